@@ -76,15 +76,19 @@ class DemographicModel:
             .drop(*CODED_FEATURES)
         )
 
-    @cached_property
-    def fit(self) -> Row:
-        """The in-sample `r2` and `mae`, unrounded; None without segments."""
+    def fit_metrics(self) -> DataFrame:
+        """One row with the in-sample `r2` and `mae`, unrounded; both null without segments."""
         variance = "if(min(total_revenue) = max(total_revenue), 0, var_pop(total_revenue))"
         r2 = r_squared("avg(residual * residual)", variance)
-        return self.predictions().agg(r2.alias("r2"), F.expr("avg(abs(residual)) AS mae")).first()
+        return self.predictions().agg(r2.alias("r2"), F.expr("avg(abs(residual)) AS mae"))
+
+    @cached_property
+    def fit(self) -> Row:
+        """The row of `fit_metrics`, computed once."""
+        return self.fit_metrics().first()
 
     def coefficient_report(self) -> DataFrame:
-        """The unstandardised coefficients in order of size, with the fit. None without segments."""
+        """The unstandardised coefficients in order of size, with the fit. Empty without segments."""
         weights = F.lit(list(self.line.coefficients.values()))
         terms = F.map_from_arrays(F.lit(list(FEATURES)), weights)
         one_row = self.segments.sparkSession.range(1, numPartitions=1)
@@ -93,7 +97,7 @@ class DemographicModel:
             F.bround(F.lit(self.fit.r2).cast("double"), 4).alias("model_r2"),
             F.bround(F.lit(self.fit.mae).cast("double"), 2).alias("model_mae"),
         )
-        return figures.withColumn("coefficient", F.bround("weight", 4)).selectExpr(
+        ranked = figures.withColumn("coefficient", F.bround("weight", 4)).selectExpr(
             "feature",
             "coefficient",
             "abs(coefficient) AS abs_coef",
@@ -102,3 +106,4 @@ class DemographicModel:
             "model_r2",
             "model_mae",
         )
+        return ranked.orderBy("coef_rank")

@@ -11,11 +11,32 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.labels import CITY_AS_STATE, GEO_CLEAN, HAS_STATE, NO_STATE
 
+# The sub-categories that are in scope when no allow-list is given: a bicycle retailer's range.
+DEFAULT_SUB_CATEGORIES = (
+    "Bike Racks",
+    "Bottles and Cages",
+    "Caps",
+    "Cleaners",
+    "Fenders",
+    "Gloves",
+    "Helmets",
+    "Hydration Packs",
+    "Jerseys",
+    "Mountain Bikes",
+    "Road Bikes",
+    "Shorts",
+    "Socks",
+    "Tires and Tubes",
+    "Vests",
+)
+
 # The longest allow-list that is written into the plan as a filter instead of being joined.
 MAX_INLINE_ALLOW_LIST = 1000
 
 
-def allow_list_of(spark: SparkSession, sub_categories: Iterable[str]) -> DataFrame:
+def allow_list_of(
+    spark: SparkSession, sub_categories: Iterable[str] = DEFAULT_SUB_CATEGORIES
+) -> DataFrame:
     """An allow-list table made from names."""
     names = F.lit(sorted(set(sub_categories))).cast("array<string>")
     return spark.range(1, numPartitions=1).select(F.explode(names).alias("sub_category"))

@@ -127,9 +127,12 @@ def pivot_measures(
     return facts.withColumn("customer_age", to_whole_number(F.col("customer_age")))
 
 
-def scrub_infinities(facts: DataFrame, amount_type: str = SHEET_AMOUNT) -> DataFrame:
-    """Make floating-point measures exact. Infinite, NaN and oversized values become null."""
-    return facts.withColumns({name: F.col(name).try_cast(amount_type) for name in MEASURES})
+def scrub_infinities(rows: DataFrame, amounts: Sequence[str] = MEASURES) -> DataFrame:
+    """Make floating-point amounts exact. Infinite, NaN and oversized values become null.
+
+    Facts from other systems pass through here first, since all later steps expect decimals.
+    """
+    return rows.withColumns({name: F.col(name).try_cast(SHEET_AMOUNT) for name in amounts})
 
 
 def _date_in_name(column: str) -> str | None:

@@ -13,27 +13,22 @@ from pyspark.sql import functions as F
 
 from salesloom.operators.reports import totals
 from salesloom.plans.analysis import run_analysis
-from salesloom.plans.folder_etl import csv_sheets, load_sheets, workbook_sheets
+from salesloom.plans.folder_etl import MIXED_SOURCE, load_sheets, mixed_sheets
 from salesloom.plans.handover import audit_facts
 from salesloom.plans.warehouse import Warehouse
-from salesloom.schema import FACT_COLUMNS
 from salesloom.sources import storage
 from salesloom.sources.landing import read_landing_folder
-from salesloom.sources.sheets import FILE_COLUMNS, is_workbook_name
+from salesloom.sources.sheets import FILE_COLUMNS, split_by_kind
 
 log = logging.getLogger(__name__)
 
-_SOURCE = ("file_kind", "file_id")
-
 
 def run_landing_folder(
     spark: SparkSession, landing: str, allow_list: DataFrame, work: str
 ) -> Warehouse:
     """Run the whole job over a folder in which CSV sheets and workbooks lie mixed."""
-    files = read_landing_folder(spark, landing)
-    return run_sheets_to_reports(
-        files.where(~is_workbook_name()), files.where(is_workbook_name()), allow_list, work
-    )
+    csv_files, workbook_files = split_by_kind(read_landing_folder(spark, landing))
+    return run_sheets_to_reports(csv_files, workbook_files, allow_list, work)
 
 
 def run_sheets_to_reports(
@@ -45,13 +40,8 @@ def run_sheets_to_reports(
     if storage.exists(spark, mark):
         log.info("These files were reshaped before; going on from %s/facts", work)
     else:
-        sheets = (
-            csv_sheets(csv_files)
-            .withColumn("file_kind", F.lit("csv"))
-            .unionByName(workbook_sheets(workbook_files).withColumn("file_kind", F.lit("workbook")))
-        )
-        facts = load_sheets(sheets, work, _SOURCE).facts
-        audit_facts(facts.select(*_SOURCE, *FACT_COLUMNS), _SOURCE)
+        facts = load_sheets(mixed_sheets(csv_files, workbook_files), work, MIXED_SOURCE).facts
+        audit_facts(facts, MIXED_SOURCE)
         storage.publish_text(spark, mark, "")
     run_analysis(spark, f"{work}/facts", allow_list, f"{work}/warehouse", f"{work}/exports")
     return Warehouse(spark, f"{work}/warehouse")

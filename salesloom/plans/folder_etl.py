@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.operators.date_guessing import with_guessed_dates
@@ -17,11 +17,20 @@ from salesloom.operators.week_dates import date_csv_weeks, date_workbook_weeks,
 from salesloom.plans.handover import describe, export_facts
 from salesloom.session import run_together
 from salesloom.sources.csv_files import write_csv
-from salesloom.sources.sheets import decode_csv_sheets, decode_workbooks, is_accepted, refused_files
+from salesloom.sources.landing import read_landing_folder
+from salesloom.sources.sheets import (
+    decode_csv_sheets,
+    decode_workbooks,
+    is_accepted,
+    refused_files,
+    split_by_kind,
+)
 from salesloom.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
+MIXED_SOURCE = ("file_kind", "file_id")
+
 
 @dataclass(frozen=True)
 class FolderEtlResult:
@@ -42,21 +51,24 @@ def workbook_sheets(files: DataFrame) -> DataFrame:
     return date_workbook_weeks(decode_workbooks(files))
 
 
+def mixed_sheets(csv_files: DataFrame, workbook_files: DataFrame) -> DataFrame:
+    """Both kinds of file as one table of sheets, told apart by `MIXED_SOURCE`."""
+    from_csv = csv_sheets(csv_files).withColumn("file_kind", F.lit("csv"))
+    from_workbooks = workbook_sheets(workbook_files).withColumn("file_kind", F.lit("workbook"))
+    return from_csv.unionByName(from_workbooks)
+
+
 def facts_of(sheets: DataFrame, source: Sequence[str] = ("file_id",)) -> DataFrame:
     """The facts of dated sheets, each carrying its sheet's `source` columns."""
     return pivot_measures(cells_of_sheets(sheets, source), source)
 
 
-def run_csv_folder_etl(files: DataFrame, output: str, guess_dates: bool = False) -> FolderEtlResult:
-    """Load CSV sheets. With `guess_dates`, headers in unlisted formats are dated too."""
-    return load_sheets(csv_sheets(files), output, guess_dates=guess_dates)
-
-
-def run_workbook_folder_etl(
-    files: DataFrame, output: str, guess_dates: bool = False
+def run_folder_etl(
+    spark: SparkSession, landing: str, output: str, guess_dates: bool = False
 ) -> FolderEtlResult:
-    """Load workbooks. With `guess_dates`, headers in unlisted formats are dated too."""
-    return load_sheets(workbook_sheets(files), output, guess_dates=guess_dates)
+    """Load all CSV sheets and workbooks that lie in a landing folder."""
+    sheets = mixed_sheets(*split_by_kind(read_landing_folder(spark, landing)))
+    return load_sheets(sheets, output, MIXED_SOURCE, guess_dates)
 
 
 def load_sheets(
@@ -65,7 +77,10 @@ def load_sheets(
     source: Sequence[str] = ("file_id",),
     guess_dates: bool = False,
 ) -> FolderEtlResult:
-    """Replace the facts and the quarantine under `output`. Each file is decoded once."""
+    """Replace the facts and the quarantine under `output`, decoding each file once.
+
+    With `guess_dates`, week headers that fit no listed format are dated too.
+    """
     decoded = materialize(sheets, "sheets")
     dated = with_guessed_dates(decoded) if guess_dates else decoded
     tally = dated.agg(

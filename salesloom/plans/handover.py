@@ -33,9 +33,9 @@ def read_exported_facts(
     return read_csv(spark, path, with_derived_columns(no_facts).schema)
 
 
-def audit_facts(facts: DataFrame, source: Sequence[str]) -> Row:
+def audit_facts(staged: DataFrame, source: Sequence[str]) -> Row:
     """Log the health audit of freshly made facts and return it. No finding stops the job."""
-    health = health_audit(with_derived_columns(facts), source).first()
+    health = health_audit(staged, source).first()
     log.info("Health audit: %s", describe(health))
     if health.duplicate_rows:
         log.warning("%d facts repeat a business key and may double revenue", health.duplicate_rows)

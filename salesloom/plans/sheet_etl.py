@@ -4,9 +4,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from salesloom.operators.common import spread
+from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.reshape import cells_of_wide_table, pivot_measures, standardise_names
 from salesloom.operators.sheet_audits import missing_measures, reshape_losses
 from salesloom.plans.handover import audit_facts, describe, export_facts
@@ -46,6 +46,8 @@ def run_sheet_etl(spark: SparkSession, input_path: str, output_path: str) -> She
     for measure, sheets in sorted(lacking.items()):
         log.warning("%d sheets have no value for %s", sheets, measure)
     exported, health = run_together(
-        spark, lambda: export_facts(facts, output_path), lambda: audit_facts(facts, ["sheet_id"])
+        spark,
+        lambda: export_facts(facts, output_path),
+        lambda: audit_facts(with_derived_columns(facts), ["sheet_id"]),
     )
     return SheetEtlResult(exported, health, losses, lacking)

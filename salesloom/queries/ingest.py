@@ -24,15 +24,15 @@ def sheet_to_facts_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sheet_folder_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of all acceptable CSV sheets, each with its own weeks, order and date format."""
-    files = read_table(spark, data_dir, "sheet_files")
-    result = folder_etl.run_csv_folder_etl(files, scratch_path(spark, "csv-sheets"))
+    sheets = folder_etl.csv_sheets(read_table(spark, data_dir, "sheet_files"))
+    result = folder_etl.load_sheets(sheets, scratch_path(spark, "csv-sheets"))
     return result.facts.select("file_id", *FACT_COLUMNS)
 
 
 def workbook_folder_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts on the first tab of all readable and complete workbooks."""
-    files = read_table(spark, data_dir, "workbook_files")
-    result = folder_etl.run_workbook_folder_etl(files, scratch_path(spark, "workbooks"))
+    sheets = folder_etl.workbook_sheets(read_table(spark, data_dir, "workbook_files"))
+    result = folder_etl.load_sheets(sheets, scratch_path(spark, "workbooks"))
     return result.facts.select("file_id", *FACT_COLUMNS)
 
 

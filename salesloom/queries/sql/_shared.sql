@@ -24,6 +24,10 @@ WITH facts AS (
            no_state OR city_as_state OR no_revenue OR out_of_scope AS excluded,
            no_state OR city_as_state OR coalesce(revenue = 0, false)
                OR (out_of_scope AND sub_category IS NOT NULL) AS audited,
+           ['Excluded: no state', 'Excluded: city as state', 'Flagged: zero revenue',
+            'Excluded: sub-category not in scope']
+               [list_position([no_state, city_as_state, revenue = 0, audited], true)]
+               AS exclusion_reason,
            if(city_as_state, 'City Filed as State', 'Clean') AS geo_flag,
            if(no_state, 'No State', 'Has State') AS state_flag
     FROM (SELECT *, sub_category IN (FROM allowed_sub_categories) AS listed FROM weekly_facts)

@@ -1,7 +1,3 @@
 SELECT state, country, sub_category, geo_flag, state_flag,
-       count(*) AS row_count,
-       sum(revenue_c) / 100 AS revenue_affected,
-       ['Excluded: no state', 'Excluded: city as state', 'Flagged: zero revenue',
-        'Excluded: sub-category not in scope']
-           [list_position([no_state, city_as_state, revenue = 0, true], true)] AS exclusion_reason
+       count(*) AS row_count, sum(revenue_c) / 100 AS revenue_affected, exclusion_reason
 FROM facts WHERE audited GROUP BY ALL

@@ -33,6 +33,11 @@ def is_workbook_name() -> Column:
     return F.lower("file_name").endswith(".xlsx")
 
 
+def split_by_kind(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The CSV sheets and the workbooks among some files. Strays go with the CSV sheets."""
+    return files.where(~is_workbook_name()), files.where(is_workbook_name())
+
+
 def decode_csv_sheets(files: DataFrame) -> DataFrame:
     """Decode CSV sheets, refusing them for a 'bad_suffix', 'no_header' or 'missing_columns'.
 
@@ -98,6 +103,18 @@ def file_check(sheets: DataFrame) -> DataFrame:
     )
 
 
+def header_mapping(sheets: DataFrame) -> DataFrame:
+    """Where each required header stands in each accepted sheet, and the column it becomes."""
+    names = F.map_from_arrays(F.lit(list(SHEET_HEADERS)), F.lit(list(SHEET_HEADERS.values())))
+    required = sheets.select("*", F.explode(F.when(is_accepted(), names)).alias("name", "column"))
+    return required.selectExpr(
+        "file_id",
+        "int(array_position(header, name)) AS column_no",
+        "name AS header_name",
+        "column AS column_name",
+    )
+
+
 def refused_files(sheets: DataFrame) -> DataFrame:
     """The files to quarantine, each with the `reason`."""
     return sheets.where(~is_accepted()).select(
