@@ -21,6 +21,7 @@ from salesloom.session import build_session
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.landing import stream_landing_folder
 from salesloom.sources.storage import require_input
+from salesloom.sources.tables import FILES_PER_BATCH
 from salesloom.streaming.sheet_ingest import SheetIngest
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -115,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--layout", choices=INPUT_LAYOUTS, default=INPUT_LAYOUTS[0])
     analyse.add_argument("--database", help="also enter the tables in this catalog database")
     watch.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
-    watch.add_argument("--files-per-batch", type=int)
+    watch.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     view.add_argument("name", choices=VIEW_ORDERS)
     query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--data", required=True, help="folder of NAME.parquet tables")

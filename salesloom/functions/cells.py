@@ -16,7 +16,7 @@ _NUMBER = rf"\A *+[+-]?(?:{_DIGITS}(?:[eE][+-]?[0-9]++)?|(?i:infinity|inf)) *+\z
 
 def is_numeric(text: Column) -> Column:
     """Whether the text, spaces aside, is a signed ASCII decimal, exponent form or infinity."""
-    return text.rlike(_NUMBER)
+    return (text != "") & text.rlike(_NUMBER)
 
 
 def to_decimal(text: Column, decimal_type: str) -> Column:

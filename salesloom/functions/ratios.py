@@ -25,18 +25,19 @@ def rounded_ratio(numerator: str, denominator: str, *, half_even: bool = False)
     """The quotient to two places. Exact halves go away from zero, or to even on request.
 
     Floating-point division misplaces halves, and Spark cuts a quotient of wide decimals to six
-    places before it can be rounded. So division only finds the two neighbouring hundredths, and an
-    exact multiplication decides between them.
+    places before it can be rounded. So wherever the quotient comes close to a half, an exact
+    multiplication decides on which side of it the value lies.
     """
     top, bottom = f"({numerator})", f"({denominator})"
-    below = f"floor(abs(try_divide(double({top}), double({bottom}))) * 100)"
-    twice_value = f"abs({top}) * 200BD"
-    twice_midpoint = f"({below} * 2BD + 1) * abs({bottom})"
-    goes_up = f"{twice_value} >= {twice_midpoint}"
-    if half_even:
-        goes_up = f"if({below} % 2 = 0, {twice_value} > {twice_midpoint}, {goes_up})"
-    sign = f"if(({top} < 0) = ({bottom} < 0), 1, -1)"
-    return F.expr(f"{sign} * try_add({below}, int({goes_up})) / 100")
+    hundredths = f"(try_divide(double({top}), double({bottom})) * 100)"
+    below = f"floor({hundredths})"
+    side = f"signum({top} * 200BD - ({below} * 2BD + 1) * {bottom}) * signum({bottom})"
+    half_goes_up = f"{below} % 2 != 0" if half_even else f"{below} >= 0"
+    # Adding zero turns a negative zero into a plain one.
+    return F.expr(
+        f"""if(abs({hundredths} - rint({hundredths})) < 0.49, rint({hundredths}) + 0,
+               {below} + int({side} > if({half_goes_up}, -1, 0))) / 100"""
+    )
 
 
 def rounded_percent(part: str, whole: str, *, half_even: bool = False) -> Column:

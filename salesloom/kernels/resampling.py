@@ -28,7 +28,7 @@ def resampled_sums(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterato
         groups, members = np.unique(group_ids, return_inverse=True)
         sums = np.zeros((len(groups), 2, resamples))
         for rows in _chunks(members, copies):
-            draws = _poisson(copies[rows.start], _uniforms(seeds[rows], resamples))
+            draws = _poisson_table(copies[rows.start]).take(_random_words(seeds[rows], resamples))
             sums[members[rows.start]] += amounts[:, rows] @ draws
         yield pa.record_batch(
             {
@@ -48,18 +48,20 @@ def _chunks(members: np.ndarray, copies: np.ndarray) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
-def _uniforms(seeds: np.ndarray, count: int) -> np.ndarray:
-    """The first `count` numbers in [0, 1) of each seed's SplitMix64 sequence."""
-    state = seeds[:, None] + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(_GAMMA)
+def _random_words(seeds: np.ndarray, count: int) -> np.ndarray:
+    """The first `count` 16-bit words of each seed's SplitMix64 sequence."""
+    steps = np.arange(1, count // 4 + 2, dtype=np.uint64)
+    state = seeds[:, None] + steps * np.uint64(_GAMMA)
     state = (state ^ (state >> np.uint64(30))) * np.uint64(_MIX_1)
     state = (state ^ (state >> np.uint64(27))) * np.uint64(_MIX_2)
-    return (state >> np.uint64(11)) * 2.0**-53
+    return (state ^ (state >> np.uint64(31))).view(np.uint16)[:, :count]
 
 
-def _poisson(mean: int, uniforms: np.ndarray) -> np.ndarray:
-    """Invert the Poisson distribution, over the counts whose probability a double can hold."""
-    reach = int(10 * np.sqrt(mean)) + 10
+def _poisson_table(mean: int) -> np.ndarray:
+    """The Poisson count for each 16-bit word, so that a draw is a single lookup."""
+    reach = int(6 * np.sqrt(mean)) + 10
     counts = np.arange(max(mean - reach, 0), mean + reach, dtype=np.float64)
     log_mass = np.concatenate([[0.0], np.cumsum(np.log(mean / counts[1:]))])
     cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
-    return counts[np.searchsorted(cumulative / cumulative[-1], uniforms)]
+    words_up_to = np.rint(cumulative / cumulative[-1] * 2**16).astype(int)
+    return np.repeat(counts, np.diff(words_up_to, prepend=0))

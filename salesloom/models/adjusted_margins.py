@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_of
 from salesloom.functions.ratios import percent
+from salesloom.functions.sums import sums
 from salesloom.models.least_squares import collect_term_sums, gram_matrix, minimum_norm_solution
 from salesloom.schema import MARKET
 from salesloom.sources.storage import materialize
@@ -24,7 +25,7 @@ Places = dict[str, dict[object, int]]
 
 def mix_adjusted_state_margins(clean: DataFrame) -> DataFrame:
     """Each market's margin as it is, and as it would be with the overall mix and calendar."""
-    amounts = [F.sum(name).alias(name) for name in ("revenue", "gross_profit")]
+    amounts = sums("revenue", "gross_profit")
     costed = clean.where("cost IS NOT NULL")
     cells = materialize(
         costed.groupBy(*MARKET, "sub_category", month_of()).agg(*amounts), "margin-cells"

@@ -1,14 +1,17 @@
 """Peer groups of markets that sell a similar mix of products."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.functions.sums import sums
 from salesloom.schema import MARKET
 from salesloom.session import run_together
-from salesloom.sources.storage import materialize
+from salesloom.sources.storage import checkpointed, materialize
 
 _MIXES_PER_PARTITION = 100_000
 
@@ -43,7 +46,7 @@ def _market_mixes(clean: DataFrame) -> DataFrame:
     """Each market's revenue shares, as an array over all products sold anywhere."""
     markets = (
         clean.groupBy(*MARKET, "sub_category")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(*sums("revenue"))
         .groupBy(*MARKET)
         .agg(
             F.sum("revenue").alias("total_revenue"),
@@ -61,17 +64,18 @@ def _market_mixes(clean: DataFrame) -> DataFrame:
 
 def _best_model(mixes: DataFrame, markets: int, clusters: int, starts: int) -> KMeansModel:
     """Fit on the distinct mixes, laid out in a fixed order so that a seed decides the outcome."""
-    points = (
-        mixes.repartition(markets // _MIXES_PER_PARTITION + 1, "mix")
-        .groupBy("mix")
-        .count()
+    distinct = mixes.groupBy("mix").count()
+    points = checkpointed(
+        distinct.repartition(markets // _MIXES_PER_PARTITION + 1, "mix")
         .sortWithinPartitions("mix")
         .select(array_to_vector("mix").alias("features"), "count")
     )
-    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-9)
-    fits = [
-        lambda seed=seed: kmeans.copy({kmeans.seed: seed}).fit(points) for seed in range(starts)
-    ]
+
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9)
+        return kmeans.setWeightCol("count").setPredictionCol("cluster_id").fit(points)
+
+    fits = [partial(fit, seed) for seed in range(starts)]
     return min(run_together(mixes.sparkSession, *fits), key=_shortfall)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.models.least_squares import LinearModel
-from salesloom.operators.common import join_null_safe
+from salesloom.operators.joins import join_stored
 from salesloom.schema import BUSINESS_KEY
-from salesloom.sources.storage import broadcast_if_small, write_parquet
+from salesloom.sources.storage import checkpointed, claim_output, write_parquet
 
 TRAIN_BEFORE = date(2016, 5, 1)
 
@@ -27,10 +27,11 @@ _MAX_COST_RATIO = 3
 _PROFILE_SCHEMA = (
     "level string, sub_category string, country string, cost_ratio double, log_price double"
 )
+_LEVEL_KEYS = {"country": ("sub_category", "country"), "product": ("sub_category",)}
 _LOG_PRICE = "coalesce(ln(try_divide(double(revenue), double(quantity))), ln(unit_price))"
 
-# The loss model's features. They are rounded to a grid, so that facts reduce to a few thousand
-# weighted points before the iterative fit begins.
+# The loss model's features. They are rounded to a grid, so that any number of facts reduce to
+# at most 62,000 weighted points before the iterative fit begins.
 _RISK_FEATURES = {
     "usual_cost": "rint(cost_ratio * 200) / 200",
     "price_gap": "gap",
@@ -83,7 +84,7 @@ def fit_cost_model(clean: DataFrame, path: str, train_before: date = TRAIN_BEFOR
                      'overall', string(NULL), string(NULL), overall_ratio, double(NULL))
             AS (level, sub_category, country, cost_ratio, log_price)"""
     )
-    write_parquet(levels.distinct(), path)
+    write_parquet(levels.distinct(), path, replace=True)
 
 
 def impute_costs(clean: DataFrame, path: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
@@ -112,10 +113,11 @@ def fit_loss_model(clean: DataFrame, path: str, train_before: date = TRAIN_BEFOR
     )
     # Half a sale of each outcome keeps the odds finite when only one, or none, was ever seen.
     prior = clean.sparkSession.range(2, numPartitions=1).selectExpr("1D", "0D", "0D", "id", "0.5D")
-    training = points.union(prior).select(
-        array_to_vector(F.array(*_RISK_FEATURES)).alias("features"), "label", "weight"
-    )
+    grid = points.union(prior).repartition(1).sortWithinPartitions(*points.columns)
+    features = array_to_vector(F.array(*_RISK_FEATURES)).alias("features")
+    training = checkpointed(grid.select(features, "label", "weight"))
     model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(training)
+    claim_output(clean.sparkSession, f"{path}/classifier")
     model.write().overwrite().save(f"{path}/classifier")
 
 
@@ -144,11 +146,11 @@ def _with_profile(facts: DataFrame, path: str) -> DataFrame:
     A model that has learnt nothing expects sales to break even.
     """
     stored = facts.sparkSession.read.schema(_PROFILE_SCHEMA).parquet(path)
-    for level, keys in {"country": ["sub_category", "country"], "product": ["sub_category"]}.items():
+    for level, keys in _LEVEL_KEYS.items():
         known = stored.where(F.col("level") == level).selectExpr(
             *keys, f"cost_ratio AS {level}_ratio", f"log_price AS {level}_price"
         )
-        facts = join_null_safe(facts, broadcast_if_small(known, path), keys, "left")
+        facts = join_stored(facts, known, path, keys, "left")
     overall = stored.where("level = 'overall'").select("cost_ratio").scalar()
     return facts.withColumns(
         {

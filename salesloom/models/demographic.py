@@ -88,7 +88,7 @@ class DemographicModel:
         return self.fit_metrics().first()
 
     def coefficient_report(self) -> DataFrame:
-        """The unstandardised coefficients in order of size, with the fit. Empty without segments."""
+        """The unstandardised coefficients by size, with the fit. Empty without segments."""
         weights = F.lit(list(self.line.coefficients.values()))
         terms = F.map_from_arrays(F.lit(list(FEATURES)), weights)
         one_row = self.segments.sparkSession.range(1, numPartitions=1)

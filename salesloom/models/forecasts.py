@@ -69,7 +69,7 @@ def revenue_forecast_intervals(clean: DataFrame, horizons: int = 3) -> DataFrame
     A market's history is cut at its level shift, and only the months since then (`fitted_from`)
     are used: both the level and the noise changed there. 'piecewise' extends that regime's line,
     and 'arima' is ARIMA(1,1,0). The model with the smaller one-month-ahead error on months it had
-    not yet seen is chosen. Revenue is never forecast below zero. Under five months there are no rows.
+    not yet seen is chosen. No forecast is negative. Under five months there are no rows.
     """
     steps = _with_horizons(_fit_both_models(_current_regime(clean)), horizons)
     use_line = F.expr("line_mae <= arima_mae")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from salesloom.functions.sums import sums
 from salesloom.models.demographic import label_of
 from salesloom.models.least_squares import (
     collect_term_sums,
@@ -21,13 +22,14 @@ from salesloom.models.least_squares import (
 
 FACTORS = ("age_band", "customer_gender", "product_category")
 
+# What is summed over cells, which are the facts that agree in their labels and their quantity.
 _SUMS = {
-    "n": "1",
-    "q": "quantity",
+    "n": "facts",
+    "q": "facts * quantity",
     "y": "revenue",
-    "qq": "quantity * quantity",
+    "qq": "facts * quantity * quantity",
     "qy": "quantity * revenue",
-    "yy": "revenue * revenue",
+    "yy": "squares",
 }
 _REPORT = pa.schema(
     [
@@ -44,8 +46,8 @@ Indicator = tuple[str, str]
 
 def one_hot_revenue_regression(clean: DataFrame) -> DataFrame:
     """One row for each term. A factor's first label in code point order is its baseline."""
-    sums = {_indicators_of(row): row for row in collect_term_sums(_label_sums(clean))}
-    terms = _solve(sums) if sums else []
+    margins = {_indicators_of(row): row for row in collect_term_sums(_label_sums(clean))}
+    terms = _solve(margins) if margins else []
     rows = [dict(zip(_REPORT.names, term)) for term in terms]
     return clean.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _REPORT))
 
@@ -54,43 +56,52 @@ def _label_sums(clean: DataFrame) -> DataFrame:
     """The sums over all facts, over each label, and over each two labels that occur together."""
     cells = (
         clean.where("quantity IS NOT NULL")
-        .groupBy(*(F.expr(f"{label_of(factor)} AS {factor}") for factor in FACTORS))
-        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in _SUMS.items()))
+        .groupBy(*(F.expr(f"{label_of(factor)} AS {factor}") for factor in FACTORS), "quantity")
+        .agg(
+            F.count("*").alias("facts"),
+            *sums("revenue"),
+            F.expr("sum(double(revenue) * double(revenue)) AS squares"),
+            F.min("revenue").alias("least"),
+            F.max("revenue").alias("greatest"),
+        )
     )
     margins = [list(chosen) for size in range(3) for chosen in combinations(FACTORS, size)]
-    return cells.groupingSets(margins, *FACTORS).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    return cells.groupingSets(margins, *FACTORS).agg(
+        *(F.expr(f"sum({value}) AS {name}") for name, value in _SUMS.items()),
+        F.expr("min(least) < max(greatest) AS varies"),
+    )
 
 
 def _indicators_of(row: Row) -> tuple[Indicator, ...]:
     return tuple((factor, row[factor]) for factor in FACTORS if row[factor] is not None)
 
 
-def _solve(sums: dict[tuple[Indicator, ...], Row]) -> list[tuple]:
-    labels = sorted(key[0] for key in sums if len(key) == 1)
+def _solve(margins: dict[tuple[Indicator, ...], Row]) -> list[tuple]:
+    labels = sorted(key[0] for key in margins if len(key) == 1)
     indicators = [label for before, label in zip(labels, labels[1:]) if before[0] == label[0]]
     require_solvable(len(indicators))
-    means, covariances = _moments(sums, indicators)
+    means, covariances = _moments(margins, indicators)
     weights = minimum_norm_solution(covariances[:-1, :-1], covariances[:-1, -1])
-    variance = covariances[-1, -1]
-    r2 = min(weights @ covariances[:-1, -1] / variance, 1.0) if variance else 1.0
+    explained, variance = weights @ covariances[:-1, -1], covariances[-1, -1]
+    r2 = explained / variance if margins[()].varies and explained < variance else 1.0
     terms = [*indicators, ("quantity", None), ("intercept", None)]
     coefficients = [*weights, means[-1] - weights @ means[:-1]]
-    return [(*term, coefficient, sums[()].n, r2) for term, coefficient in zip(terms, coefficients)]
+    return [(*term, value, margins[()].n, r2) for term, value in zip(terms, coefficients)]
 
 
 def _moments(
-    sums: dict[tuple[Indicator, ...], Row], indicators: list[Indicator]
+    margins: dict[tuple[Indicator, ...], Row], indicators: list[Indicator]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Means and covariances of the indicators, quantity and revenue, centred without rounding."""
     place = {indicator: index for index, indicator in enumerate(indicators)}
     products = np.zeros((len(place) + 2, len(place) + 2), dtype=object)
-    for key, row in sums.items():
+    for key, row in margins.items():
         if key and all(indicator in place for indicator in key):
             first, second = place[key[0]], place[key[-1]]
             products[first, second] = products[second, first] = row.n
             if first == second:
                 products[first, -2:] = products[-2:, first] = Fraction(row.q), Fraction(row.y)
-    n, q, y, qq, qy, yy = (Fraction(sums[()][name]) for name in _SUMS)
+    n, q, y, qq, qy, yy = (Fraction(margins[()][name]) for name in _SUMS)
     products[-2:, -2:] = [[qq, qy], [qy, yy]]
     totals = np.array([*np.diag(products)[:-2], q, y], dtype=object)
     centred = int(n) * products - np.outer(totals, totals)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_of, year_month
+from salesloom.functions.sums import exact_sum
 
 SERIES_LEVEL = ("series_level", "country")
 
@@ -68,4 +69,4 @@ def common_months(clean: DataFrame, keys: Sequence[str], *, skip_latest: bool =
 
 
 def _monthly_sums(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return clean.groupBy(*keys, month_of()).agg(F.sum("revenue").alias("monthly_revenue"))
+    return clean.groupBy(*keys, month_of()).agg(exact_sum("revenue").alias("monthly_revenue"))

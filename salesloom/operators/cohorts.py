@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.ratios import percent
-from salesloom.operators.reports import totals
+from salesloom.functions.sums import exact_sum, sums, totals
 from salesloom.sources.storage import materialize
 
 _COHORT = ("age_band", "customer_gender")
@@ -40,13 +40,11 @@ def cross_sell_targets(clean: DataFrame) -> DataFrame:
     """
     sales = materialize(
         clean.groupBy(*_COHORT, "sub_category").agg(
-            F.sum("revenue").alias("revenue"), F.zeroifnull(F.sum("gross_profit")).alias("profit")
+            *sums("revenue"), F.zeroifnull(exact_sum("gross_profit")).alias("profit")
         ),
         "cohort-sales",
     )
-    products = sales.groupBy("sub_category").agg(
-        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
-    )
+    products = sales.groupBy("sub_category").agg(*sums("revenue", "profit"))
     catalogue = products.select(
         "sub_category",
         percent("revenue", "sum(revenue) OVER ()").alias("overall_share"),

@@ -1,15 +1,17 @@
 """Dating week headers that were exported under an unknown locale.
 
 A header such as '08.03.2015' is ambiguous alone, but a sheet's headers are not: read in the right
-order of day, month and year, they are all valid and lie seven days apart. Every header is read in
-each order, and each sheet takes the order that does best. Windows span one sheet's header row.
+order of day, month and year, they are all valid and lie seven days apart. Each distinct text is
+read in every order, and each sheet takes the order that does best. A window spans one header row.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import serial_date
+from salesloom.operators.joins import join_lookup
 from salesloom.operators.week_dates import week_headers
+from salesloom.sources.storage import materialize
 
 # How month names begin in English, French, German, Dutch, Spanish, Italian, Portuguese and the
 # Scandinavian languages, January first.
@@ -51,7 +53,8 @@ def guess_week_dates(headers: DataFrame) -> DataFrame:
 
     Other columns, such as 'Notes', stay undated.
     """
-    read = _with_readings(headers)
+    stored = materialize(headers, "week-headers")
+    read = join_lookup(stored, _readings(stored.select("week_raw").distinct()), ["week_raw"])
     ordered = read.withColumn("field_order", _best_order())
     in_order = [F.when(F.col("field_order") == order, F.col(order)) for order in _ORDERS]
     only_reading = F.when(F.least(*_ORDERS) == F.greatest(*_ORDERS), F.least(*_ORDERS))
@@ -81,8 +84,8 @@ def with_guessed_dates(dated_sheets: DataFrame) -> DataFrame:
     return joined.withColumn("week_dates", dates).drop("guesses")
 
 
-def _with_readings(headers: DataFrame) -> DataFrame:
-    """Add the header's date in each order, and `plain_date` for forms that need no order."""
+def _readings(texts: DataFrame) -> DataFrame:
+    """Each header text's date in each order, and its `plain_date` if its form needs no order."""
     digits = F.translate(F.lower("week_raw"), _OTHER_DIGITS, "0123456789" * len(_OTHER_ZEROS))
     # The last such word is taken, because 'mar' before it may be a Tuesday.
     month_word = rf"(?s).*(?<!\p{{L}})({'|'.join(_MONTH_NAMES)})"
@@ -91,14 +94,18 @@ def _with_readings(headers: DataFrame) -> DataFrame:
         for number, names in enumerate(_MONTH_NAMES, start=1)
     )
     split = (
-        headers.withColumn("text", F.regexp_replace(digits, _TIME_OF_DAY, " "))
+        texts.withColumn("text", F.regexp_replace(digits, _TIME_OF_DAY, " "))
         .withColumn("numbers", F.regexp_extract_all("text", F.lit("[0-9]+"), 0))
         .withColumn("month_word", F.regexp_extract("text", month_word, 1))
         .withColumn("named_month", F.coalesce(*month_numbers))
     )
     serial = serial_date(F.regexp_extract("text", r"\A\s*([0-9]{5})(\.[0-9]+)?\s*\z", 1))
-    readings = {order: _reading(*places) for order, places in _ORDERS.items()}
-    return split.withColumns({"plain_date": F.coalesce(serial, _iso_week_date()), **readings})
+    return split.select(
+        "week_raw",
+        (F.size("numbers") > 0).alias("has_number"),
+        F.coalesce(serial, _iso_week_date()).alias("plain_date"),
+        *(_reading(*places).alias(order) for order, places in _ORDERS.items()),
+    )
 
 
 def _reading(year_at: int, month_at: int, day_at: int) -> Column:
@@ -156,5 +163,5 @@ def _date_from_neighbours() -> Column:
     origin = F.expr("date_sub(guess, 7 * column_no)")
     from_left = F.last(origin, ignorenulls=True).over(across)
     from_right = F.last(origin, ignorenulls=True).over(backwards)
-    in_gap = (from_left == from_right) & (F.size("numbers") > 0)
+    in_gap = (from_left == from_right) & F.col("has_number")
     return F.when(in_gap, F.date_add(from_left, 7 * F.col("column_no")))

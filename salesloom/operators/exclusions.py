@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_of, year_month
 from salesloom.functions.ratios import percent, rounded_percent
+from salesloom.functions.sums import exact_sum
 from salesloom.operators.cleaning import is_eligible, with_scope
 from salesloom.schema import FACT_COLUMNS
 
@@ -34,7 +35,7 @@ def dq_audit(flagged: DataFrame) -> DataFrame:
     return (
         flagged.where("audited")
         .groupBy(*keys, "exclusion_reason")
-        .agg(F.count("*").alias("row_count"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("row_count"), exact_sum("revenue").alias("revenue"))
         .select(
             *keys, "row_count", F.round("revenue", 2).alias("revenue_affected"), "exclusion_reason"
         )
@@ -71,7 +72,7 @@ def revenue_reconciliation(flagged: DataFrame) -> DataFrame:
     """Split each month's staged rows and revenue into 'clean', 'audited' and 'unlogged'."""
     outcome = F.expr("if(NOT excluded, 'clean', if(audited, 'audited', 'unlogged')) AS outcome")
     totals = flagged.groupBy(month_of(), outcome).agg(
-        F.count("*").alias("row_count"), F.zeroifnull(F.sum("revenue")).alias("total_revenue")
+        F.count("*").alias("row_count"), F.zeroifnull(exact_sum("revenue")).alias("total_revenue")
     )
     return totals.select(
         year_month(),
@@ -106,8 +107,8 @@ def scope_change_impact(staged: DataFrame, allow_list: DataFrame) -> DataFrame:
         .groupBy("sub_category")
         .agg(
             F.count("revenue").alias("eligible_rows"),
-            F.zeroifnull(F.sum("revenue")).alias("eligible_revenue"),
-            F.zeroifnull(F.sum("profit")).alias("eligible_profit"),
+            F.zeroifnull(exact_sum("revenue")).alias("eligible_revenue"),
+            F.zeroifnull(exact_sum("profit")).alias("eligible_profit"),
         )
     )
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.labels import CITY_AS_STATE, NO_STATE
 from salesloom.functions.ratios import rounded_percent
+from salesloom.functions.sums import exact_sum
+from salesloom.operators.joins import fingerprint, join_lookup
 from salesloom.schema import BUSINESS_KEY, DIMENSIONS, MEASURES
 
 # A measure is flagged when its rounded share of nulls is above this percentage.
@@ -24,19 +26,19 @@ def health_audit(staged: DataFrame, source: Sequence[str] = ("sheet_id",)) -> Da
     """
     keys = staged.select(*source, *DIMENSIONS, "week_start_date").distinct()
     distinct_keys = keys.select(F.count("*")).scalar()
-    totals = staged.selectExpr(
-        "count(*) AS total_rows",
-        "min(week_start_date) AS first_week",
-        "max(week_start_date) AS last_week",
-        "min(customer_age) AS min_age",
-        "max(customer_age) AS max_age",
-        f"count_if(state_flag = '{NO_STATE}') AS null_states",
-        f"count_if(geo_flag = '{CITY_AS_STATE}') AS city_states",
-        "count_if(revenue = 0) AS zero_revenue_rows",
-        "count_if(gross_profit IS NULL OR revenue = 0) AS null_margin_rows",
-        "count(DISTINCT sub_category) AS sub_categories",
-        "zeroifnull(sum(revenue)) AS total_revenue",
-        "zeroifnull(sum(gross_profit)) AS total_gross_profit",
+    totals = staged.agg(
+        F.count("*").alias("total_rows"),
+        F.min("week_start_date").alias("first_week"),
+        F.max("week_start_date").alias("last_week"),
+        F.min("customer_age").alias("min_age"),
+        F.max("customer_age").alias("max_age"),
+        F.count_if(F.col("state_flag") == NO_STATE).alias("null_states"),
+        F.count_if(F.col("geo_flag") == CITY_AS_STATE).alias("city_states"),
+        F.expr("count_if(revenue = 0) AS zero_revenue_rows"),
+        F.expr("count_if(gross_profit IS NULL OR revenue = 0) AS null_margin_rows"),
+        F.count_distinct("sub_category").alias("sub_categories"),
+        F.zeroifnull(exact_sum("revenue")).alias("total_revenue"),
+        F.zeroifnull(exact_sum("gross_profit")).alias("total_gross_profit"),
     )
     margin = rounded_percent("total_gross_profit", "total_revenue", half_even=True)
     return totals.select(
@@ -79,9 +81,12 @@ def null_rate_audit(
 def duplicate_keys(facts: DataFrame) -> DataFrame:
     """Business keys with several rows, and how many different `versions` of the measures they have.
 
-    Exact copies collapse before the first shuffle, so a key that was sent a billion times is cheap.
+    Most keys occur once. Counting key hashes, a much narrower shuffle, rules those out first.
     """
-    versions = facts.groupBy(*BUSINESS_KEY, *MEASURES).agg(
+    hashed = facts.withColumn("key_hash", fingerprint(BUSINESS_KEY))
+    repeated = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    suspects = join_lookup(hashed, repeated, ["key_hash"], "left_semi")
+    versions = suspects.groupBy(*BUSINESS_KEY, *MEASURES).agg(
         F.count("*").alias("copies"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.ratios import percent, ratio
-from salesloom.operators.common import join_null_safe
-from salesloom.operators.reports import totals
+from salesloom.functions.sums import exact_sum, sums, totals
+from salesloom.operators.joins import join_lookup, join_null_safe
 from salesloom.operators.running_totals import exact_percentiles
 from salesloom.schema import BUSINESS_KEY, MARKET
-from salesloom.sources.storage import lookup_table
 
 _COUNTRY_PRODUCT = ("country", "sub_category")
 _HAS_UNIT_AMOUNTS = "cost IS NOT NULL AND quantity > 0"
@@ -56,9 +55,11 @@ def loss_making_pricing_audit(clean: DataFrame) -> DataFrame:
 
 def revenue_margin_quadrants(clean: DataFrame) -> DataFrame:
     """Place each sub-category on either side of the median revenue and the median margin."""
-    products = clean.groupBy("sub_category").agg(
-        F.sum("revenue").cast("double").alias("total_revenue"),
-        percent("sum(gross_profit)", "sum(revenue)").alias("margin_pct"),
+    sold = clean.groupBy("sub_category").agg(*sums("revenue", "gross_profit"))
+    products = sold.select(
+        "sub_category",
+        F.col("revenue").cast("double").alias("total_revenue"),
+        percent("gross_profit", "revenue").alias("margin_pct"),
     )
     return products.selectExpr(
         "*",
@@ -116,9 +117,9 @@ def unit_price_outliers(clean: DataFrame, fence: int = 3) -> DataFrame:
     """Facts priced more than `fence` interquartile ranges outside their market's quartiles."""
     keys = (*MARKET, "sub_category")
     quartiles = exact_percentiles(clean, keys, "unit_price", [25, 75])
-    ranges = lookup_table(quartiles.selectExpr(*keys, "p25 AS q1", "p75 AS q3"), "price-ranges")
+    ranges = quartiles.selectExpr(*keys, "p25 AS q1", "p75 AS q3")
     return (
-        join_null_safe(clean, ranges, keys)
+        join_lookup(clean, ranges, keys)
         .where(f"unit_price NOT BETWEEN q1 - {fence} * (q3 - q1) AND q3 + {fence} * (q3 - q1)")
         .select(*BUSINESS_KEY, "unit_price", "q1", "q3")
     )
@@ -129,11 +130,7 @@ def _unit_amounts(clean: DataFrame) -> DataFrame:
     local = (
         clean.where(_HAS_UNIT_AMOUNTS)
         .groupBy(*_COUNTRY_PRODUCT)
-        .agg(
-            F.sum("quantity").alias("units"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("cost").alias("cost"),
-        )
+        .agg(exact_sum("quantity").alias("units"), *sums("revenue", "cost"))
     )
     product = "OVER (PARTITION BY sub_category)"
     return local.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import calendar_columns, month_of, year_month
 from salesloom.functions.ratios import percent, ratio
-from salesloom.operators.reports import totals
+from salesloom.functions.sums import sums, totals
 from salesloom.operators.running_totals import root_band, rows_where_running
 from salesloom.schema import MARKET
 from salesloom.sources.storage import materialize
@@ -63,7 +63,7 @@ def state_monthly_growth(clean: DataFrame) -> DataFrame:
     """
     keys = (*MARKET, "sub_category")
     series = Window.partitionBy(*keys).orderBy("month")
-    sold = clean.groupBy(*keys, month_of()).agg(F.sum("revenue").alias("revenue"))
+    sold = clean.groupBy(*keys, month_of()).agg(*sums("revenue"))
     spans = sold.withColumn("next_month", F.lead("month").over(series)).selectExpr(
         "*", "explode(sequence(0, coalesce(int(months_between(next_month, month)), 1) - 1)) AS step"
     )
@@ -134,16 +134,14 @@ def segment_concentration(clean: DataFrame, share_pct: int = 80) -> DataFrame:
     A large market has as many segments as the data has dealers, so they are never sorted in one
     place: only the band of revenues in which the running total crosses the target is.
     """
-    segments = clean.groupBy(*MARKET, *_CUSTOMER_SEGMENT).agg(F.sum("revenue").alias("each"))
-    histogram = segments.groupBy(*MARKET, F.expr("-each AS negated")).agg(
-        F.count("*").alias("segments"), F.sum("each").alias("revenue")
-    )
+    segments = clean.groupBy(*MARKET, *_CUSTOMER_SEGMENT).agg(*sums("revenue"))
+    revenues = materialize(segments.select(*MARKET, "revenue"), "segment-revenues")
     lacking = f"({share_pct} * revenue_total - 100 * revenue_before)"
     crosses = f"{lacking} > 0 AND {lacking} <= 100 * revenue"
     landmarks = rows_where_running(
-        histogram,
+        revenues.selectExpr("*", "-revenue AS negated", "1 AS segments"),
         MARKET,
-        order="negated",
+        order=["negated"],
         band=root_band("negated"),
         weights=("segments", "revenue"),
         wanted=f"segments_before = 0 OR ({crosses})",
@@ -163,7 +161,7 @@ def revenue_per_capita(clean: DataFrame, populations: DataFrame) -> DataFrame:
     States that are only sold in, or only listed, are kept. Those without a positive population get
     no per-head figures and do not count towards their country's.
     """
-    sales = clean.groupBy(*MARKET).agg(F.sum("revenue").alias("revenue"))
+    sales = clean.groupBy(*MARKET).agg(*sums("revenue"))
     states = (
         sales.unionByName(populations.select(*MARKET, "population"), allowMissingColumns=True)
         .groupBy(*MARKET)
@@ -189,14 +187,14 @@ def level_shift_drivers(clean: DataFrame, shift_month: date = SHIFT_MONTH) -> Da
     on both sides there is no step, and no row.
     """
     cube = materialize(
-        clean.groupBy(*_SHIFT_DIMENSIONS, month_of()).agg(F.sum("revenue").alias("revenue")),
+        clean.groupBy(*_SHIFT_DIMENSIONS, month_of()).agg(*sums("revenue")),
         "shift-cube",
     ).withColumn("earlier", F.col("month") < F.lit(shift_month))
     sides = [
         F.expr("sum(if(earlier, revenue, 0)) AS before"),
         F.expr("sum(if(earlier, 0, revenue)) AS after"),
     ]
-    months = cube.groupBy("month", "earlier").agg(F.sum("revenue").alias("revenue"))
+    months = cube.groupBy("month", "earlier").agg(*sums("revenue"))
     whole = months.agg(
         F.expr("count_if(earlier) AS months_before"),
         F.expr("count_if(NOT earlier) AS months_after"),

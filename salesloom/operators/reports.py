@@ -10,16 +10,12 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import calendar_columns, month_of, year_month
 from salesloom.functions.ratios import rounded_percent, rounded_ratio
+from salesloom.functions.sums import totals
 
 STATE_PRODUCT = ("state", "country", "product_category", "sub_category")
 DEMOGRAPHIC_SEGMENT = ("age_band", "customer_gender", "product_category", "sub_category")
 
 
-def totals(*measures: str) -> list[Column]:
-    """The sum of each measure, named `total_<measure>`."""
-    return [F.expr(f"sum({measure}) AS total_{measure}") for measure in measures]
-
-
 def margin_pct() -> Column:
     """The rounded margin of `total_gross_profit` on `total_revenue`."""
     return rounded_percent("total_gross_profit", "total_revenue").alias("margin_pct")

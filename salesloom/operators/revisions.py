@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_of, year_month
+from salesloom.functions.sums import exact_sum
 from salesloom.operators.cleaning import clean_facts, with_rule_flags
-from salesloom.operators.common import join_null_safe
 from salesloom.operators.derive import with_derived_columns
+from salesloom.operators.joins import join_lookup
 from salesloom.schema import BUSINESS_KEY, MEASURES
 
 REVISION_COLUMNS = (*BUSINESS_KEY, *MEASURES, "revision_id", "revised_at", "withdrawn")
@@ -50,7 +51,7 @@ def apply_revisions(current: DataFrame, revisions: DataFrame) -> DataFrame:
     winners = winning_revisions(
         rows.where("revision_id IS NOT NULL").unionByName(revisions.select(*REVISION_COLUMNS))
     )
-    untouched = join_null_safe(
+    untouched = join_lookup(
         rows.where("revision_id IS NULL"),
         revisions.select(*BUSINESS_KEY).distinct(),
         BUSINESS_KEY,
@@ -82,7 +83,7 @@ def restatement_impact(staged: DataFrame, revisions: DataFrame, allow_list: Data
         .groupBy(*BUSINESS_KEY)
         .agg(
             F.count("old_revenue").alias("old_rows"),
-            F.zeroifnull(F.sum("old_revenue")).alias("old_revenue"),
+            F.zeroifnull(exact_sum("old_revenue")).alias("old_revenue"),
             F.max("row_count").alias("new_rows"),
             F.max("revenue").alias("new_revenue"),
         )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.operators.common import join_null_safe
+from salesloom.operators.joins import join_lookup
 from salesloom.sources.storage import materialize
 
 
@@ -27,47 +27,36 @@ def root_band(amount: str) -> Column:
     return F.expr(f"floor(signum({amount}) * sqrt(abs(double({amount})) * 100))")
 
 
-def wanted_bands(
-    rows: DataFrame, keys: Sequence[str], weights: Sequence[str], wanted: str
-) -> DataFrame:
-    """The bands that hold wanted rows, with the weight before each. `rows` has a `band` column."""
-    group = Window.partitionBy(*keys)
-    running = {}
-    for weight in weights:
-        running[f"{weight}_before"] = F.sum(weight).over(group.orderBy("band")) - F.col(weight)
-        running[f"{weight}_total"] = F.sum(weight).over(group)
-    bands = rows.groupBy(*keys, "band").agg(*(F.sum(weight).alias(weight) for weight in weights))
-    return bands.withColumns(running).where(wanted).drop(*weights)
-
-
-def wanted_rows(
-    banded: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    weights: Sequence[str],
-    wanted: str,
-) -> DataFrame:
-    """The wanted rows among those joined to `wanted_bands`. `order` must tell all rows apart."""
-    within_band = Window.partitionBy(*keys, "band").orderBy(*order)
-    running = {
-        f"{weight}_before": F.expr(f"{weight}_before - {weight}") + F.sum(weight).over(within_band)
-        for weight in weights
-    }
-    return banded.withColumns(running).where(wanted)
-
-
 def rows_where_running(
-    histogram: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str],
     band: Column,
     weights: Sequence[str],
     wanted: str,
 ) -> DataFrame:
-    """Both steps, for one row per group and value of `order`. `band` must rise with that value."""
-    rows = materialize(histogram, "histogram").withColumn("band", band)
-    bands = wanted_bands(rows, keys, weights, wanted)
-    return wanted_rows(join_null_safe(rows, bands, [*keys, "band"]), keys, [order], weights, wanted)
+    """The wanted rows of each group, taken in order of `band` and then `order`.
+
+    Rows that tie in `order` are merged and their weights added. `rows` is read twice.
+    """
+    banded = rows.withColumn("band", band)
+    summed = [F.sum(weight).alias(weight) for weight in weights]
+    group = Window.partitionBy(*keys)
+    within_band = Window.partitionBy(*keys, "band").orderBy(*order)
+    by_band, by_row = {}, {}
+    for weight in weights:
+        before = f"{weight}_before"
+        by_band[f"{weight}_total"] = F.sum(weight).over(group)
+        by_band[before] = F.sum(weight).over(group.orderBy("band")) - F.col(weight)
+        by_row[before] = F.sum(weight).over(within_band) + F.expr(f"{before} - {weight}")
+    bands = banded.groupBy(*keys, "band").agg(*summed).withColumns(by_band).where(wanted)
+    return (
+        join_lookup(banded, bands.drop(*weights), [*keys, "band"])
+        .groupBy(*keys, "band", *order, *by_band)
+        .agg(*summed)
+        .withColumns(by_row)
+        .where(wanted)
+    )
 
 
 def exact_percentiles(
@@ -84,7 +73,12 @@ def exact_percentiles(
         for point in percents
     }
     values = rows_where_running(
-        histogram, keys, amount, root_band(amount), ["n"], " OR ".join(reaches.values())
+        materialize(histogram, "histogram"),
+        keys,
+        order=[amount],
+        band=root_band(amount),
+        weights=["n"],
+        wanted=" OR ".join(reaches.values()),
     )
     bounds = []
     for point, condition in reaches.items():

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.ratios import percent
+from salesloom.functions.sums import sums
 from salesloom.kernels.resampling import resampled_sums
-from salesloom.operators.common import fingerprint, join_null_safe
-from salesloom.operators.running_totals import wanted_bands, wanted_rows
+from salesloom.operators.joins import fingerprint
+from salesloom.operators.running_totals import rows_where_running
 from salesloom.schema import FACT_COLUMNS
-from salesloom.sources.storage import lookup_table
 
 _STRATUM = ("country", "sub_category")
 
@@ -32,22 +32,21 @@ def stratified_sample(clean: DataFrame, size: int = 200, seed: int = 0) -> DataF
     only the bands that a draw falls in.
     """
     columns = ("sheet_id", *FACT_COLUMNS)
-    rows = clean.select(*columns, fingerprint(columns, seed).alias("ticket")).withColumns(
-        {"band": F.pmod("ticket", F.lit(size * _BANDS_PER_DRAW)), "copies": F.lit(1)}
-    )
+    rows = clean.select(*columns, fingerprint(columns, seed).alias("ticket"), F.expr("1 AS copies"))
     drawn = f"least(copies_total, {size})"
     start = f"pmod(xxhash64({seed}, {', '.join(_STRATUM)}), copies_total)"
     draws = (
         f"((copies_before + copies) * {drawn} + {start}) div copies_total"
         f" - (copies_before * {drawn} + {start}) div copies_total"
     )
-    bands = lookup_table(wanted_bands(rows, _STRATUM, ["copies"], f"{draws} > 0"), "sample-bands")
-    candidates = (
-        join_null_safe(rows, bands, [*_STRATUM, "band"])
-        .groupBy(*columns, "ticket", "band", "copies_before", "copies_total")
-        .agg(F.count("*").alias("copies"))
+    chosen = rows_where_running(
+        rows,
+        _STRATUM,
+        order=["ticket", *(column for column in columns if column not in _STRATUM)],
+        band=F.pmod("ticket", F.lit(size * _BANDS_PER_DRAW)),
+        weights=["copies"],
+        wanted=f"{draws} > 0",
     )
-    chosen = wanted_rows(candidates, _STRATUM, ["ticket", *columns], ["copies"], f"{draws} > 0")
     return chosen.selectExpr("*", f"explode(sequence(1, {draws}))").selectExpr(
         *columns, "copies_total AS stratum_rows", f"copies_total / {drawn} AS sample_weight"
     )
@@ -62,16 +61,14 @@ def margin_bootstrap_interval(clean: DataFrame, resamples: int = 320, seed: int
     """
     keys = ("country", "product_category")
     rows = clean.select(*keys, "revenue", F.zeroifnull("gross_profit").alias("profit"))
-    groups = rows.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"), percent("sum(profit)", "sum(revenue)").alias("margin_pct")
-    )
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *sums("profit", "revenue"))
     amounts = rows.groupBy(fingerprint(keys).alias("group_id"), "profit", "revenue").count()
     seeded = amounts.select(
         "group_id",
         fingerprint(("group_id", "profit", "revenue"), seed).alias("seed"),
         F.col("count").alias("copies"),
-        F.expr("double(round(profit * 100)) AS profit"),
-        F.expr("double(round(revenue * 100)) AS revenue"),
+        F.expr("rint(double(profit) * 100) AS profit"),
+        F.expr("rint(double(revenue) * 100) AS revenue"),
     )
     partial_sums = seeded.sortWithinPartitions("group_id", "copies").mapInArrow(
         partial(resampled_sums, resamples=resamples),
@@ -86,5 +83,6 @@ def margin_bootstrap_interval(clean: DataFrame, resamples: int = 320, seed: int
     return (
         groups.withColumn("group_id", fingerprint(keys))
         .join(intervals, "group_id")
+        .withColumn("margin_pct", percent("profit", "revenue"))
         .selectExpr(*keys, "n_rows", "margin_pct", "ends[0] AS low_pct", "ends[1] AS high_pct")
     )

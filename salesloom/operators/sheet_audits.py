@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.cells import is_numeric
-from salesloom.operators.reshape import has_key, week_cells, week_columns, week_date_at
+from salesloom.operators.reshape import ROW_LABELS, has_key, week_cells, week_columns, week_date_at
 from salesloom.schema import DIMENSIONS, MEASURE_LABELS
 
 
@@ -38,38 +38,45 @@ def reshape_counters(wide: DataFrame) -> DataFrame:
 
 
 def reshape_losses(wide: DataFrame) -> DataFrame:
-    """One row for the whole table: the rows and cells that give no fact, each under one cause."""
-    cells = _filled_cells(wide).withColumn("dated", F.isnotnull(week_date_at(wide, "position")))
-    return cells.selectExpr(
-        "count_if(opens_row) AS raw_rows",
-        "count_if(opens_row AND NOT keyed) AS null_key_rows",
-        f"count_if(opens_row) * {len(week_columns(wide))} - count(cell_text) AS blank_cells",
-        "count_if(NOT is_number) AS junk_cells",
-        "count_if(is_number AND NOT keyed) AS null_key_cells",
-        "count_if(is_number AND keyed AND NOT dated) AS undated_cells",
-        "count_if(is_number AND keyed AND dated) AS kept_cells",
+    """One row for the whole table: the rows and cells that give no fact, each under one cause.
+
+    `sheets_lacking` maps each measure to the number of sheets in which it yields no value.
+    """
+    counts = {
+        "raw_rows": "count_if(opens_row)",
+        "null_key_rows": "count_if(opens_row AND NOT keyed)",
+        "blank_cells": f"count_if(opens_row) * {len(week_columns(wide))} - count(cell_text)",
+        "junk_cells": "count_if(NOT is_number)",
+        "null_key_cells": "count_if(is_number AND NOT keyed)",
+        "undated_cells": "count_if(is_number AND keyed AND week IS NULL)",
+        "kept_cells": "count_if(is_number AND keyed AND week IS NOT NULL)",
+    }
+    yields = {measure: _values_of(label) for label, measure in MEASURE_LABELS.items()}
+    sheets = (
+        _filled_cells(wide)
+        .withColumn("week", week_date_at(wide, "position"))
+        .groupBy("sheet_id")
+        .agg(*(F.expr(count).alias(name) for name, count in (counts | yields).items()))
+    )
+    lacking = (f"'{label}', count_if({measure} = 0)" for label, measure in MEASURE_LABELS.items())
+    return sheets.selectExpr(
+        *(f"zeroifnull(sum({name})) AS {name}" for name in counts),
+        f"map({', '.join(lacking)}) AS sheets_lacking",
     )
 
 
 def missing_measures(wide: DataFrame) -> DataFrame:
     """The expected measures that yield no value in a sheet, and the rows that list them anyway."""
-    yields = has_key() & F.exists(week_cells(wide), is_numeric)
     tallies = [
         F.expr(
             f"""struct('{label}' AS measure_name,
-                       count_if(measure_name = '{label}') AS listed_rows,
-                       count_if(measure_name = '{label}' AND yields) AS yielding_rows)"""
+                       count_if(opens_row AND measure_name = '{label}') AS listed_rows,
+                       {_values_of(label)} AS found)"""
         )
         for label in MEASURE_LABELS
     ]
-    return (
-        wide.select("sheet_id", "measure_name", yields.alias("yields"))
-        .groupBy("sheet_id")
-        .agg(F.array(*tallies).alias("tallies"))
-        .select("sheet_id", F.inline("tallies"))
-        .where("yielding_rows = 0")
-        .drop("yielding_rows")
-    )
+    sheets = _filled_cells(wide).groupBy("sheet_id").agg(F.array(*tallies).alias("tallies"))
+    return sheets.select("sheet_id", F.inline("tallies")).where("found = 0").drop("found")
 
 
 def rejected_cell_profile(cells: DataFrame) -> DataFrame:
@@ -86,11 +93,15 @@ def rejected_cell_profile(cells: DataFrame) -> DataFrame:
     )
 
 
+def _values_of(measure_label: str) -> str:
+    return f"count_if(is_number AND keyed AND measure_name = '{measure_label}')"
+
+
 def _filled_cells(wide: DataFrame) -> DataFrame:
     """The non-blank cells, and each row's first cell regardless, so that rows can be counted."""
     cells = wide.select(
         "sheet_id",
-        *DIMENSIONS,
+        *ROW_LABELS,
         has_key().alias("keyed"),
         F.posexplode_outer(week_cells(wide)).alias("position", "cell_text"),
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_of, year_month
 from salesloom.functions.ratios import percent
-from salesloom.operators.common import fingerprint
+from salesloom.functions.sums import exact_sum
+from salesloom.operators.joins import fingerprint
 from salesloom.schema import DIMENSIONS, MARKET
 
 # 2^14 registers: at most 16 KB for each sketch, and a standard error of about 0.8%.
@@ -61,7 +62,7 @@ def heavy_revenue_segments(clean: DataFrame, share: Decimal = Decimal("0.0003"))
     bounded summary. The total is taken from the same shuffle, and the facts are read once.
     """
     segments = clean.groupBy(*MARKET, "sub_category", "customer_gender", "customer_age").agg(
-        F.sum("revenue").alias("estimated_revenue")
+        exact_sum("revenue").alias("estimated_revenue")
     )
     overall = segments.select(F.sum("estimated_revenue")).scalar()
     return segments.withColumn("overall_revenue", overall).where(

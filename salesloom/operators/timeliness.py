@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_of, utc_date, year_month
 from salesloom.functions.ratios import percent, ratio
+from salesloom.functions.sums import exact_sum
 
 # A month's books close at the start (UTC) of this day of the next month.
 CLOSING_DAY = 15
@@ -14,7 +15,7 @@ def month_completeness(clean: DataFrame, week_starts_on: str = "Sunday") -> Data
     """Flag each country's months that lack weeks, and scale their revenue up to a full month."""
     months = clean.groupBy("country", month_of()).agg(
         F.count_distinct("week_start_date").cast("int").alias("weeks_reported"),
-        F.sum("revenue").alias("monthly_revenue"),
+        exact_sum("revenue").alias("monthly_revenue"),
     )
     first_week = F.next_day(F.date_sub("month", 1), week_starts_on)
     weeks_expected = F.floor(F.datediff(F.last_day("month"), first_week) / 7) + 1
@@ -40,8 +41,8 @@ def late_arrival_report(clean: DataFrame, closing_day: int = CLOSING_DAY) -> Dat
         .agg(
             F.count("*").alias("row_count"),
             F.count_if("late").alias("late_rows"),
-            F.expr("sum(if(late, 0, revenue)) AS revenue_at_close"),
-            F.sum("revenue").alias("final_revenue"),
+            exact_sum("if(late, 0, revenue)").alias("revenue_at_close"),
+            exact_sum("revenue").alias("final_revenue"),
             F.max(F.datediff("load_date", "week_start_date")).alias("max_lag_days"),
         )
     )

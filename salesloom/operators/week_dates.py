@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.cells import is_numeric
 from salesloom.functions.dates import serial_date, strict_date
+from salesloom.operators.common import with_column_once
 from salesloom.schema import SHEET_HEADERS
 
 # The formats of week headers in CSV sheets, in order of preference.
@@ -31,11 +32,9 @@ def date_csv_weeks(sheets: DataFrame, formats: Sequence[str] = HEADER_FORMATS) -
     cells = _total(F.col("numeric_cells"))
     winners = [F.when(2 * undated_cells(readings[name]) <= cells, name) for name in formats[:-1]]
     chosen = [F.when(F.col("date_format") == name, dates) for name, dates in readings.items()]
-    return (
-        _count_numeric_cells(sheets)
-        .withColumn("date_format", F.coalesce(*winners, F.lit(formats[-1])))
-        .withColumn("week_dates", F.coalesce(*chosen))
-    )
+    winner = F.coalesce(*winners, F.lit(formats[-1]))
+    voted = _count_numeric_cells(sheets).withColumn("date_format", winner)
+    return with_column_once(voted, "week_dates", F.coalesce(*chosen))
 
 
 def date_workbook_weeks(sheets: DataFrame) -> DataFrame:
@@ -43,9 +42,8 @@ def date_workbook_weeks(sheets: DataFrame) -> DataFrame:
     dates = F.transform(
         "header", lambda name: F.coalesce(serial_date(name), strict_date(name, "yyyy-MM-dd"))
     )
-    return _count_numeric_cells(sheets).withColumns(
-        {"date_format": F.lit(None).cast("string"), "week_dates": dates}
-    )
+    counted = _count_numeric_cells(sheets).withColumn("date_format", F.lit(None).cast("string"))
+    return with_column_once(counted, "week_dates", dates)
 
 
 def week_headers(dated_sheets: DataFrame) -> DataFrame:

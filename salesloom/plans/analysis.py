@@ -15,7 +15,7 @@ from salesloom.plans.handover import describe, read_exported_facts
 from salesloom.plans.warehouse import CLEAN, STAGING, Warehouse
 from salesloom.session import run_together
 from salesloom.sources.landing import read_numbered_lines
-from salesloom.sources.storage import require_input
+from salesloom.sources.storage import require_input, spread_if_few_files
 from salesloom.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -102,6 +102,7 @@ def _stage(warehouse: Warehouse, path: str, layout: str) -> None:
     elif layout == "dealer-csv":
         warehouse.stage_lines(read_numbered_lines(spark, path))
     elif layout == "line-table":
-        warehouse.stage_lines(spark.read.schema(SCHEMAS["fact_lines"]).parquet(path))
+        lines = spark.read.schema(SCHEMAS["fact_lines"]).parquet(path)
+        warehouse.stage_lines(spread_if_few_files(lines, path))
     else:
         raise SalesloomError(f"No layout {layout!r}. The layouts are: {', '.join(INPUT_LAYOUTS)}")

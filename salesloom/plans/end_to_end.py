@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.operators.reports import totals
+from salesloom.functions.sums import totals
 from salesloom.plans.analysis import run_analysis
 from salesloom.plans.folder_etl import MIXED_SOURCE, load_sheets, mixed_sheets
 from salesloom.plans.handover import audit_facts

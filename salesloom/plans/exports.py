@@ -23,12 +23,26 @@ DEMOGRAPHIC_EXPORT = "regression_demographics"
 
 
 def export_reports(clean: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write the four dashboard reports in their views' order, and return them as they read back."""
-    writes = [
-        partial(write_csv, ordered_report(clean, name), f"{output}/{name}")
-        for name in EXPORTED_REPORTS
-    ]
-    return dict(zip(EXPORTED_REPORTS, run_together(clean.sparkSession, *writes)))
+    """Write the four dashboard reports in their views' order, and return them as they read back.
+
+    The facts are read twice rather than four times: the scoreboard and the monthly trend only add
+    up, so they are made from the state report's totals.
+    """
+
+    def export(rows: DataFrame, *names: str) -> dict[str, DataFrame]:
+        writes = [
+            partial(write_csv, ordered_report(rows, name), f"{output}/{name}") for name in names
+        ]
+        return dict(zip(names, run_together(clean.sparkSession, *writes)))
+
+    written = export(clean, "state_financials", "demographic_summary")
+    state_totals = written["state_financials"].selectExpr(
+        "product_category",
+        "sub_category",
+        "make_date(sale_year, sale_month, 1) AS week_start_date",
+        *(f"total_{name} AS {name}" for name in ("revenue", "cost", "gross_profit", "quantity")),
+    )
+    return written | export(state_totals, "subcategory_scoreboard", "monthly_trend")
 
 
 def export_totals(exports: dict[str, DataFrame]) -> DataFrame:

@@ -37,5 +37,4 @@ class FactStore:
 
 
 def _by_month(rows: DataFrame) -> DataFrame:
-    """Gather each month's rows into few files. Spark splits a large month over many tasks."""
-    return rows.select("*", year_month("week_start_date")).hint("rebalance", "year_month")
+    return rows.select("*", year_month("week_start_date"))

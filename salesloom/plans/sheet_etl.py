@@ -5,28 +5,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from salesloom.operators.common import spread
 from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.reshape import cells_of_wide_table, pivot_measures, standardise_names
-from salesloom.operators.sheet_audits import missing_measures, reshape_losses
+from salesloom.operators.sheet_audits import reshape_losses
 from salesloom.plans.handover import audit_facts, describe, export_facts
 from salesloom.session import run_together
-from salesloom.sources.storage import materialize, require_input
+from salesloom.sources.storage import materialize, require_input, spread_if_few_files
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SheetEtlResult:
-    """The facts as they read back, and the job's findings.
-
-    `sheets_lacking` counts, for each measure, the sheets in which it never yields a value.
-    """
+    """The facts as they read back, their health audit, and the row of `reshape_losses`."""
 
     facts: DataFrame
     health: Row
     losses: Row
-    sheets_lacking: dict[str, int]
 
 
 def run_sheet_etl(spark: SparkSession, input_path: str, output_path: str) -> SheetEtlResult:
@@ -35,19 +30,19 @@ def run_sheet_etl(spark: SparkSession, input_path: str, output_path: str) -> She
     The job stops before it writes if the input or a required column is absent.
     """
     require_input(spark, input_path)
-    wide = spread(standardise_names(spark.read.parquet(input_path)))
-    facts, losses, lacking = run_together(
+    wide = standardise_names(spread_if_few_files(spark.read.parquet(input_path), input_path))
+    facts, losses = run_together(
         spark,
         lambda: materialize(pivot_measures(cells_of_wide_table(wide)), "facts"),
         lambda: reshape_losses(wide).first(),
-        lambda: dict(missing_measures(wide).groupBy("measure_name").count().collect()),
     )
     log.info("Reshape: %s", describe(losses))
-    for measure, sheets in sorted(lacking.items()):
-        log.warning("%d sheets have no value for %s", sheets, measure)
+    for measure, sheets in sorted(losses.sheets_lacking.items()):
+        if sheets:
+            log.warning("%d sheets have no value for %s", sheets, measure)
     exported, health = run_together(
         spark,
         lambda: export_facts(facts, output_path),
         lambda: audit_facts(with_derived_columns(facts), ["sheet_id"]),
     )
-    return SheetEtlResult(exported, health, losses, lacking)
+    return SheetEtlResult(exported, health, losses)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import utc_date
+from salesloom.operators.joins import join_lookup
 from salesloom.plans.folder_etl import csv_sheets, facts_of
 from salesloom.schema import SHEET_AMOUNT, fact_ddl
 from salesloom.sources.sheets import FILE_COLUMNS, is_accepted
-from salesloom.sources.storage import lookup_table, materialize
+from salesloom.sources.storage import materialize
 from salesloom.sources.versioned import VersionedTable
 
 _SOURCE = ("file_name", "file_id", "received_month")
@@ -40,12 +41,15 @@ class SheetStore:
         sheets' facts for themselves and then completes it.
         """
         seen = self.ledger.read()
-        sheets = materialize(csv_sheets(files.join(seen, "file_id", "left_anti")), "new-sheets")
+        if not self.ledger.is_empty():
+            new_ids = files.select("file_id").join(seen, "file_id", "left_anti")
+            files = join_lookup(files, new_ids.hint("rebalance"), ["file_id"], "left_semi")
+        sheets = materialize(csv_sheets(files), "new-sheets")
         entries = sheets.select(*FILE_COLUMNS, "status")
         if entries.isEmpty():
             return
         current = _current_versions(seen.unionByName(entries))
-        arrivals = lookup_table(current.join(entries, "file_id", "left_semi"), "new-versions")
+        arrivals = materialize(current.join(entries, "file_id", "left_semi"), "new-versions")
         self._swap_facts(sheets.join(arrivals, "file_id", "left_semi"), arrivals)
         self.ledger.append(entries.hint("rebalance"))
 
@@ -63,7 +67,8 @@ class SheetStore:
 
     def _swap_facts(self, sheets: DataFrame, arrivals: DataFrame) -> None:
         """Add the sheets' facts, rewriting only the months that hold earlier versions of them."""
-        months = self.facts.partitions_of(self.facts.read().join(arrivals, "file_name", "left_semi"))
+        outdated = self.facts.read().join(arrivals, "file_name", "left_semi")
+        months = self.facts.partitions_of(outdated)
         kept = self.facts.read(months).join(arrivals, "file_name", "left_anti")
         received_month = F.date_format(utc_date("received_at"), "yyyy-MM")
         added = facts_of(sheets.withColumn("received_month", received_month), _SOURCE)

@@ -66,9 +66,9 @@ class Warehouse:
         self.location = location
         self.database = database
 
-    def set_up(self, staged: DataFrame, allow_list: DataFrame) -> None:
-        """Replace all three tables, starting from facts with derived columns, and the views."""
-        self.replace_table(STAGING, staged)
+    def set_up(self, facts: DataFrame, allow_list: DataFrame) -> None:
+        """Stage facts with their derived columns, and replace the other tables and the views."""
+        self.replace_table(STAGING, with_derived_columns(facts))
         self.rebuild_from_staging(allow_list)
 
     def stage_lines(self, lines: DataFrame) -> DataFrame:
@@ -136,6 +136,7 @@ class Warehouse:
         table whose write was cut off cannot be read by mistake.
         """
         path = f"{self.location}/{name}"
+        storage.claim_output(self.spark, path)
         options = {"format": "parquet", "mode": "overwrite", "partitionBy": partition_by}
         if self.database:
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])

@@ -7,7 +7,16 @@ from salesloom.functions.cells import to_whole_number
 from salesloom.operators import cleaning, exclusions, reshape
 from salesloom.plans.folder_etl import csv_sheets, workbook_sheets
 from salesloom.plans.handover import export_facts, read_exported_facts
-from salesloom.queries.inputs import allow_list, clean_sales, flagged_facts, staged_facts, wide_rows
+from salesloom.queries.inputs import (
+    allow_list,
+    clean_sales,
+    csv_files,
+    fact_lines,
+    flagged_facts,
+    staged_facts,
+    wide_rows,
+    workbook_files,
+)
 from salesloom.queries.quality import health_audit
 from salesloom.schema import BUSINESS_KEY
 from salesloom.sources import sheets
@@ -18,30 +27,30 @@ from salesloom.sources.tables import read_table
 
 def wide_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank week cell of the accepted CSV sheets, as the dealer typed it."""
-    dated = csv_sheets(read_table(spark, data_dir, "sheet_files"))
+    dated = csv_sheets(csv_files(spark, data_dir))
     return reshape.cells_of_sheets(dated).drop("week_start_date")
 
 
 def wide_excel_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank week cell of the accepted workbooks, as it is stored."""
-    dated = workbook_sheets(read_table(spark, data_dir, "workbook_files"))
+    dated = workbook_sheets(workbook_files(spark, data_dir))
     return reshape.cells_of_sheets(dated).drop("week_start_date")
 
 
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required headers that CSV sheets lack, one row for each file and header."""
-    decoded = sheets.decode_csv_sheets(read_table(spark, data_dir, "sheet_files"))
-    return decoded.select("file_id", F.explode(F.split("missing_columns", ",")).alias("header_name"))
+    decoded = sheets.decode_csv_sheets(csv_files(spark, data_dir))
+    return decoded.selectExpr("file_id", "explode(split(missing_columns, ',')) AS header_name")
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column of each accepted CSV sheet becomes which fact column."""
-    return sheets.header_mapping(sheets.decode_csv_sheets(read_table(spark, data_dir, "sheet_files")))
+    return sheets.header_mapping(sheets.decode_csv_sheets(csv_files(spark, data_dir)))
 
 
 def parse_week_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week header in use in CSV sheets, the date it was given, and the numbers below it."""
-    cells = reshape.cells_of_sheets(csv_sheets(read_table(spark, data_dir, "sheet_files")))
+    cells = reshape.cells_of_sheets(csv_sheets(csv_files(spark, data_dir)))
     return _tally(reshape.numeric_cells(cells), "week_raw", "week_start_date")
 
 
@@ -75,13 +84,13 @@ def fact_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed facts in the lines of dealers' fact files, without staging them."""
-    facts, _ = parse_fact_lines(read_table(spark, data_dir, "fact_lines"))
+    facts, _ = parse_fact_lines(fact_lines(spark, data_dir))
     return facts
 
 
 def rejected_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of those files that give no fact, each with the reason."""
-    _, rejected = parse_fact_lines(read_table(spark, data_dir, "fact_lines"))
+    _, rejected = parse_fact_lines(fact_lines(spark, data_dir))
     return rejected
 
 

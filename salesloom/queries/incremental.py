@@ -10,7 +10,13 @@ from salesloom.operators.common import decimals_to_doubles
 from salesloom.plans.fact_store import FactStore
 from salesloom.plans.sheet_reload import SheetStore
 from salesloom.plans.state_report import IncrementalStateReport
-from salesloom.queries.inputs import allow_list, clean_sales, staged_facts
+from salesloom.queries.inputs import (
+    allow_list,
+    clean_sales,
+    csv_files,
+    facts_to_store,
+    staged_facts,
+)
 from salesloom.sources.storage import scratch_path
 from salesloom.sources.tables import read_table
 
@@ -22,7 +28,7 @@ FILE_LOAD_CUTS = (datetime(2016, 1, 1, tzinfo=UTC),)
 def fact_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weekly facts, merge the dealers' revisions into them, and read the table."""
     store = FactStore(spark, scratch_path(spark, "fact-store"))
-    store.load(read_table(spark, data_dir, "weekly_facts"))
+    store.load(facts_to_store(spark, data_dir))
     store.merge(read_table(spark, data_dir, "fact_revisions"))
     return store.read()
 
@@ -49,7 +55,7 @@ def incremental_state_financials(spark: SparkSession, data_dir: str) -> DataFram
 def latest_sheet_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV sheets in two deliveries, and summarise each sheet's current version."""
     store = SheetStore(spark, scratch_path(spark, "sheet-store"))
-    files = read_table(spark, data_dir, "sheet_files")
+    files = csv_files(spark, data_dir)
     for delivery in _split_by_arrival(files, "received_at", FILE_LOAD_CUTS):
         store.load(delivery)
     return decimals_to_doubles(store.summary())

@@ -9,11 +9,17 @@ from salesloom.plans import folder_etl
 from salesloom.plans.handover import export_facts
 from salesloom.plans.sheet_etl import run_sheet_etl
 from salesloom.plans.warehouse import Warehouse
-from salesloom.queries.inputs import wide_rows
+from salesloom.queries.inputs import (
+    csv_files,
+    fact_lines,
+    facts_to_store,
+    wide_rows,
+    workbook_files,
+)
 from salesloom.schema import FACT_COLUMNS
 from salesloom.sources.sheets import decode_csv_sheets, file_check
 from salesloom.sources.storage import scratch_path
-from salesloom.sources.tables import read_table, table_path
+from salesloom.sources.tables import table_path
 
 
 def sheet_to_facts_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,39 +30,38 @@ def sheet_to_facts_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sheet_folder_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of all acceptable CSV sheets, each with its own weeks, order and date format."""
-    sheets = folder_etl.csv_sheets(read_table(spark, data_dir, "sheet_files"))
+    sheets = folder_etl.csv_sheets(csv_files(spark, data_dir))
     result = folder_etl.load_sheets(sheets, scratch_path(spark, "csv-sheets"))
     return result.facts.select("file_id", *FACT_COLUMNS)
 
 
 def workbook_folder_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts on the first tab of all readable and complete workbooks."""
-    sheets = folder_etl.workbook_sheets(read_table(spark, data_dir, "workbook_files"))
+    sheets = folder_etl.workbook_sheets(workbook_files(spark, data_dir))
     result = folder_etl.load_sheets(sheets, scratch_path(spark, "workbooks"))
     return result.facts.select("file_id", *FACT_COLUMNS)
 
 
 def fact_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All weekly facts with their derived columns, written as CSV and read back."""
-    facts = read_table(spark, data_dir, "weekly_facts").select("sheet_id", *FACT_COLUMNS)
-    return export_facts(facts, scratch_path(spark, "fact-csv"))
+    return export_facts(facts_to_store(spark, data_dir), scratch_path(spark, "fact-csv"))
 
 
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table as loaded from the lines of fact CSV files, without the malformed ones."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    staged = warehouse.stage_lines(read_table(spark, data_dir, "fact_lines"))
+    staged = warehouse.stage_lines(fact_lines(spark, data_dir))
     return staged.select("file_id", "line_no", *FACT_COLUMNS)
 
 
 def sheet_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV sheet has a known suffix and the required columns."""
-    return file_check(decode_csv_sheets(read_table(spark, data_dir, "sheet_files")))
+    return file_check(decode_csv_sheets(csv_files(spark, data_dir)))
 
 
 def week_header_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week columns of accepted CSV sheets, dated in the format that each sheet mostly uses."""
-    return week_headers(folder_etl.csv_sheets(read_table(spark, data_dir, "sheet_files")))
+    return week_headers(folder_etl.csv_sheets(csv_files(spark, data_dir)))
 
 
 def guessed_week_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +72,6 @@ def guessed_week_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpivot_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each numeric week cell of the wide sheet rows."""
     cells = reshape.numeric_cells(reshape.cells_of_wide_table(wide_rows(spark, data_dir)))
-    return cells.select("sheet_id", *reshape.ROW_LABELS, "week_raw", "cell_value", "week_start_date")
+    return cells.select(
+        "sheet_id", *reshape.ROW_LABELS, "week_raw", "cell_value", "week_start_date"
+    )

@@ -3,14 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.operators.cleaning import clean_facts, with_rule_flags
-from salesloom.operators.common import spread
 from salesloom.operators.derive import with_derived_columns
 from salesloom.sources.tables import read_table
 
 
 def wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of wide sheets that share one layout."""
-    return spread(read_table(spark, data_dir, "sheet_rows"))
+    return read_table(spark, data_dir, "sheet_rows", spread=True)
+
+
+def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV sheets, one row for each file."""
+    return read_table(spark, data_dir, "sheet_files", spread=True)
+
+
+def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered workbooks, one row for each file."""
+    return read_table(spark, data_dir, "workbook_files", spread=True)
+
+
+def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of dealers' fact CSV files."""
+    return read_table(spark, data_dir, "fact_lines", spread=True)
+
+
+def facts_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly facts without their time of arrival, for jobs that write them all out."""
+    return read_table(spark, data_dir, "weekly_facts", spread=True).drop("loaded_at")
 
 
 def allow_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +38,7 @@ def allow_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All weekly facts with their derived columns. Those a query does not use are never computed."""
+    """All weekly facts with their derived columns, of which only those in use are computed."""
     return with_derived_columns(read_table(spark, data_dir, "weekly_facts"))
 
 

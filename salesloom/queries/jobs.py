@@ -3,27 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.operators.common import decimals_to_doubles
+from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.exclusions import row_count_listing
 from salesloom.plans.analysis import run_analysis
 from salesloom.plans.end_to_end import run_sheets_to_reports, sales_by_file_kind
 from salesloom.plans.exports import export_reports, export_totals
 from salesloom.plans.warehouse import CLEAN, Warehouse
-from salesloom.queries.inputs import allow_list, clean_sales, staged_facts
+from salesloom.queries.inputs import (
+    allow_list,
+    clean_sales,
+    csv_files,
+    facts_to_store,
+    workbook_files,
+)
 from salesloom.sources.storage import scratch_path
-from salesloom.sources.tables import read_table, table_path
+from salesloom.sources.tables import table_path
 
 
 def clean_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table, published from the weekly facts and read back."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    staged = staged_facts(spark, data_dir).drop("loaded_at")
+    staged = with_derived_columns(facts_to_store(spark, data_dir))
     return warehouse.publish_clean(staged, allow_list(spark, data_dir))
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three tables and six views, and reconcile the tables' row counts."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    warehouse.set_up(staged_facts(spark, data_dir).drop("loaded_at"), allow_list(spark, data_dir))
+    warehouse.set_up(facts_to_store(spark, data_dir), allow_list(spark, data_dir))
     return row_count_listing(warehouse.row_counts())
 
 
@@ -49,8 +56,8 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheets_to_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from CSV sheets and workbooks, and total the clean table it publishes."""
     warehouse = run_sheets_to_reports(
-        read_table(spark, data_dir, "sheet_files"),
-        read_table(spark, data_dir, "workbook_files"),
+        csv_files(spark, data_dir),
+        workbook_files(spark, data_dir),
         allow_list(spark, data_dir),
         scratch_path(spark, "sheets-to-reports"),
     )

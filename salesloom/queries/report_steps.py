@@ -13,7 +13,7 @@ from salesloom.operators.reports import demographic_summary, monthly_trend
 from salesloom.plans import exports
 from salesloom.plans.warehouse import Warehouse, ordered_report
 from salesloom.queries import reports, trends
-from salesloom.queries.inputs import allow_list, clean_sales, staged_facts
+from salesloom.queries.inputs import allow_list, clean_sales, facts_to_store
 from salesloom.sources.storage import scratch_path
 
 _PRODUCT = ("sub_category", "product_category", "total_revenue")
@@ -60,7 +60,7 @@ def report_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_publish_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the warehouse, and read the country view by its name, as a SQL user would."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    warehouse.set_up(staged_facts(spark, data_dir).drop("loaded_at"), allow_list(spark, data_dir))
+    warehouse.set_up(facts_to_store(spark, data_dir), allow_list(spark, data_dir))
     return decimals_to_doubles(spark.table("vw_country_summary"))
 
 

@@ -1,6 +1,6 @@
 -- Starting points for all definitions; DuckDB evaluates only those that a statement uses.
--- Columns ending in _c are whole hundredths. A quotient of whole numbers hits an exact half exactly,
--- so round() and round_even() can be trusted on it.
+-- Columns ending in _c are whole hundredths. A quotient of whole numbers hits a half exactly, so
+-- round() and round_even() can be trusted on it.
 WITH facts AS (
     SELECT *,
            (100 * revenue)::BIGINT AS revenue_c,

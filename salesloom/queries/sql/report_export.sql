@@ -1,5 +1,5 @@
-SELECT unnest(['state_financials', 'subcategory_scoreboard', 'monthly_trend', 'demographic_summary'])
-           AS report,
+SELECT unnest(['state_financials', 'subcategory_scoreboard', 'monthly_trend',
+               'demographic_summary']) AS report,
        unnest([count(DISTINCT (state, country, product_category, sub_category, year_month)),
                count(DISTINCT (sub_category, product_category)),
                count(DISTINCT year_month),

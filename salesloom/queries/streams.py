@@ -15,7 +15,7 @@ from salesloom.streaming.sheet_ingest import SheetIngest
 def stream_sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV sheets into a fact table, and total it by file and month."""
     job = SheetIngest(spark, scratch_path(spark, "sheet-ingest"))
-    job.catch_up(stream_table(spark, data_dir, "sheet_files"))
+    job.catch_up(stream_table(spark, data_dir, "sheet_files", spread=True))
     return decimals_to_doubles(job.read())
 
 

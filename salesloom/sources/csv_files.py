@@ -7,6 +7,8 @@ empty text is a pair of quotes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesloom.sources.storage import claim_output
+
 # Files whose fields may hold line breaks cannot be split on reading, so each is kept small.
 _MAX_ROWS_PER_FILE = 1_000_000
 
@@ -29,6 +31,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Missing folders are created. Sorted rows stay sorted: the file names follow the row order.
     """
+    claim_output(rows.sparkSession, path)
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)

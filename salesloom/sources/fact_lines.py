@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from salesloom.functions.cells import null_if_missing, to_decimal, to_whole_number
 from salesloom.functions.csv_text import csv_fields
 from salesloom.functions.dates import strict_date
-from salesloom.operators.common import spread, with_column_once
-from salesloom.schema import FACT_COLUMNS, MEASURES, STAGED_AMOUNT
+from salesloom.operators.common import with_column_once
+from salesloom.schema import DIMENSIONS, FACT_COLUMNS, MEASURES, STAGED_AMOUNT
 
 _DATE_FORMAT = "yyyy-MM-dd"
 
@@ -18,7 +18,7 @@ def parse_fact_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     A line is a fact if it has exactly the twelve declared fields and a valid week. Any other bad
     value, infinities included, only makes its own field null.
     """
-    split = with_column_once(spread(lines), "fields", csv_fields(F.col("line_text")))
+    split = with_column_once(lines, "fields", csv_fields(F.col("line_text")))
     dated = with_column_once(split, "week", strict_date(_field("week_start_date"), _DATE_FORMAT))
     reason = (
         F.when(F.col("line_text") == "", "empty_line")
@@ -28,23 +28,23 @@ def parse_fact_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.isnull("week"), "bad_date")
     )
     judged = dated.withColumn("reason", reason)
-    facts = judged.where("reason IS NULL").select(
-        "file_id", "line_no", *(_typed(column).alias(column) for column in FACT_COLUMNS)
-    )
     # A header is expected on the first line, and a fault anywhere else.
     rejected = judged.where("reason IS NOT NULL AND NOT (reason = 'header' AND line_no = 1)")
-    return facts, rejected.select(*lines.columns, "reason")
+    return _typed(judged.where("reason IS NULL")), rejected.select(*lines.columns, "reason")
 
 
 def _field(column: str) -> Column:
     return F.get("fields", FACT_COLUMNS.index(column))
 
 
-def _typed(column: str) -> Column:
-    if column == "week_start_date":
-        return F.col("week")
-    if column == "customer_age":
-        return to_whole_number(_field(column))
-    if column in MEASURES:
-        return to_decimal(_field(column), STAGED_AMOUNT)
-    return null_if_missing(_field(column))
+def _typed(lines: DataFrame) -> DataFrame:
+    measure_fields = F.slice("fields", -len(MEASURES), len(MEASURES))
+    amounts = F.transform(measure_fields, lambda text: to_decimal(text, STAGED_AMOUNT))
+    columns = {
+        **{dimension: null_if_missing(_field(dimension)) for dimension in DIMENSIONS},
+        "customer_age": to_whole_number(_field("customer_age")),
+        "week_start_date": F.col("week"),
+        **{measure: F.get("amounts", place) for place, measure in enumerate(MEASURES)},
+    }
+    typed = lines.withColumn("amounts", amounts).withColumns(columns)
+    return typed.select("file_id", "line_no", *FACT_COLUMNS)

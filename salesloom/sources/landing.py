@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesloom.sources.storage import lookup_table, require_input
+from salesloom.operators.joins import join_lookup
+from salesloom.sources.storage import require_input
+from salesloom.sources.tables import FILES_PER_BATCH, stream_options
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -18,17 +20,17 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """`read_landing_folder` as a stream.
 
     A stream reads each path once, so a sheet that is sent again must land in a new sub-folder.
     """
     require_input(spark, folder)
-    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_file_table(reader.load(folder, "binaryFile"))
+    files = spark.readStream.schema(_BINARY_FILE_SCHEMA).load(
+        folder, "binaryFile", recursiveFileLookup=True, **stream_options(files_per_batch)
+    )
+    return _as_file_table(files)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +54,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     shifts = splits.select(
         "file_id", "split_start", (last_line_no - F.col("last_position")).alias("shift")
     )
-    return lines.join(lookup_table(shifts, "line-shifts"), ["file_id", "split_start"]).selectExpr(
+    return join_lookup(lines, shifts, ["file_id", "split_start"]).selectExpr(
         "file_id", "file_name", "position + shift AS line_no", "line_text"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.csv_text import csv_fields, csv_records
 from salesloom.kernels.xlsx import decode_workbook_batches
-from salesloom.operators.common import spread, with_column_once
+from salesloom.operators.common import with_column_once
 from salesloom.schema import SHEET_HEADERS
 
 ACCEPTED = "accepted"
@@ -47,7 +47,7 @@ def decode_csv_sheets(files: DataFrame) -> DataFrame:
     lines = F.when(named_as_csv, csv_records(F.col("content").cast("string")))
     problem = F.when(~named_as_csv, "bad_suffix").when(F.size("lines") < 2, "no_header")
     return _check_headers(
-        with_column_once(spread(files), "lines", lines),
+        with_column_once(files, "lines", lines),
         problem,
         header=csv_fields(F.get("lines", 1)),
         records=F.transform(F.slice("lines", 3, F.size("lines")), csv_fields),
@@ -59,7 +59,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     Files are refused as CSV sheets are, or as 'unreadable'.
     """
-    candidates = spread(files).select(
+    candidates = files.select(
         *FILE_COLUMNS, F.when(is_workbook_name(), F.col("content")).alias("content")
     )
     decoded = candidates.mapInArrow(

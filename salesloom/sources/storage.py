@@ -1,19 +1,18 @@
 """Paths on whatever file system the cluster uses, and the shared scratch folder.
 
 Only markers and manifests are handled here directly; rows always go through Spark's readers and
-writers. Nothing in this module deletes anything.
+writers. Nothing here deletes anything, and Spark may overwrite only what `claim_output` allows.
 """
 
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesloom.errors import MissingInputError, SalesloomError
 
-# The largest lookup table, in bytes of Parquet, that is copied to every executor.
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+# An input of few files is shuffled for the sake of parallelism only up to this size for each core.
+_MAX_SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -49,6 +48,27 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if len(matches) else None
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
+    """Give every core a share of the rows read from `path`, ahead of costly work on each.
+
+    A Parquet row group is read by a single task, so a table of one or two files would leave most
+    cores idle. A table of many files, or a large one, is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    file_system, location = _resolve(rows.sparkSession, path)
+    if not file_system.exists(location):
+        return rows
+    size = file_system.getContentSummary(location)
+    few = size.getFileCount() < cores and size.getLength() <= cores * _MAX_SPREAD_BYTES_PER_CORE
+    return rows.repartition(cores) if few else rows
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _resolve(spark, path)
@@ -72,6 +92,22 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not publish {path}")
 
 
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Make sure that writing to `path` can replace nothing but this library's own earlier output.
+
+    A new or empty folder is claimed with a hidden marker beside it. Anything else that has no such
+    marker is refused, so a mistyped output path never costs anyone their data.
+    """
+    file_system, location = _resolve(spark, path)
+    location = file_system.makeQualified(location)
+    marker = f"{location.getParent()}/.{location.getName()}.salesloom"
+    if file_system.exists(_resolve(spark, marker)[1]):
+        return
+    if file_system.exists(location) and len(file_system.listStatus(location)):
+        raise SalesloomError(f"Refusing to replace {path}: it was not written by salesloom.")
+    publish_text(spark, marker, "")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, in the shared folder named by `spark.checkpoint.dir`.
 
@@ -82,19 +118,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder. Only a local session may do without and use a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and not context.master.startswith("local"):
         raise SalesloomError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesloom-"))
-    return context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="salesloom-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet folder at `path` and return its rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def write_parquet(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
+    """Write a new Parquet folder, or `replace` an earlier one, and return its rows as stored."""
+    if replace:
+        claim_output(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite" if replace else "error")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -103,21 +141,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession, purpose))
 
 
-def broadcast_if_small(stored: DataFrame, path: str) -> DataFrame:
-    """Mark rows read from `path` for broadcasting if the files there are small enough.
-
-    A larger table is joined by shuffle, where adaptive execution splits the hot keys.
-    """
-    file_system, location = _resolve(stored.sparkSession, path)
-    small = file_system.getContentSummary(location).getLength() <= MAX_BROADCAST_BYTES
-    return F.broadcast(stored) if small else stored
-
-
-def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Prepare the smaller side of a join with the facts: store it, then go by its measured size.
-
-    Left to itself, Spark learns the size of a computed table only after it has begun to shuffle
-    the facts.
-    """
-    path = scratch_path(rows.sparkSession, purpose)
-    return broadcast_if_small(write_parquet(rows, path), path)
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeping the partitions and their order, as a seeded fit needs."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()

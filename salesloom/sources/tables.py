@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.schema import fact_ddl
+from salesloom.sources.storage import spread_if_few_files
+
+# A stream works off a backlog in batches of this many files, so that a failure repeats only one.
+FILES_PER_BATCH = 10_000
 
 # `sheet_rows` is not declared, because its week columns change from extract to extract.
 SCHEMAS = {
@@ -24,18 +28,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, with its declared schema if it has one."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read a table, with its declared schema if it has one.
+
+    Ask to `spread` it if every row is going to be parsed or written rather than just summed.
+    """
+    path = table_path(data_dir, name)
+    rows = (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
+    return spread_if_few_files(rows, path) if spread else rows
+
+
+def stream_options(files_per_batch: int) -> dict[str, str]:
+    """Options of a file stream. By default Spark skips files a week older than its newest."""
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    spread: bool = False,
 ) -> DataFrame:
     """Read a table as a stream of its present and future files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**stream_options(files_per_batch))
     # A stream's path must be a folder or a pattern; this pattern matches a lone file too.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return spread_if_few_files(rows, table_path(data_dir, name)) if spread else rows

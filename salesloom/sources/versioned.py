@@ -36,6 +36,10 @@ class VersionedTable:
         """Whether a change of this name has been committed."""
         return storage.exists(self.spark, self._manifest_path("*", change))
 
+    def is_empty(self) -> bool:
+        """Whether no data folder is in force."""
+        return not self._current()[1]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes do not affect the result."""
         _, folders = self._current()

@@ -4,49 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import year_month
-from salesloom.operators.common import join_null_safe
+from salesloom.operators.joins import join_null_safe
 from salesloom.schema import FACT_COLUMNS, fact_ddl
 from salesloom.sources.versioned import VersionedTable
-from salesloom.streaming.job import StreamingJob, cached
+from salesloom.streaming.job import StreamingJob, stored_candidates
 
 _FACT = ("sheet_id", *FACT_COLUMNS)
-_SCHEMA = (
-    f"sheet_id bigint, {fact_ddl()}, deliveries bigint, first_loaded_at timestamp, year_month string"
-)
+_REPEATS = "repeats"
 
 
 class FactDeduplication(StreamingJob):
-    """Keeps each distinct fact once in `facts`, and notes later deliveries of it in `repeats`.
+    """Stores each distinct fact once, in its month's partition, and later deliveries in another.
 
     Streaming state would have to hold every fact for ever. The stored facts are that memory
     already, and a repeat can only lie in its own month, so each batch is checked against just the
-    months it touches. Both tables are only ever appended to.
+    months it touches. The table is only ever appended to.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.facts = VersionedTable(spark, f"{path}/facts", _SCHEMA, partition_by="year_month")
-        self.repeats = VersionedTable(spark, f"{path}/repeats", _SCHEMA)
+        self.table = VersionedTable(
+            spark,
+            f"{path}/facts",
+            f"sheet_id bigint, {fact_ddl()}, "
+            "deliveries bigint, first_loaded_at timestamp, section string",
+            partition_by="section",
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.selectExpr(*_FACT, "1L AS deliveries", "loaded_at AS first_loaded_at")
-        return deliveries.select("*", year_month("week_start_date"))
+        return stream.selectExpr(*_FACT, "1L AS deliveries", "loaded_at AS first_loaded_at")
 
     def commit(self, batch: DataFrame, change: str) -> None:
-        if self.facts.has_applied(change):
-            return
-        known = self.facts.read(self.facts.partitions_of(batch)).selectExpr(*_FACT, "true AS known")
-        with cached(join_null_safe(_collapse(batch), known, _FACT, "left")) as arrivals:
-            # The facts go last: until then, a replay finds the same ones known.
-            self.repeats.append(arrivals.where("known").hint("rebalance"), change)
-            self.facts.append(arrivals.where("known IS NULL").hint("rebalance", "year_month"), change)
+        known = stored_candidates(self.table, batch, _FACT).selectExpr(*_FACT, "true AS known")
+        arrivals = join_null_safe(_collapse(batch), known, _FACT, "left")
+        section = F.when(F.col("known"), _REPEATS).otherwise(year_month("week_start_date"))
+        self.table.append(arrivals.withColumn("section", section), change)
+
+    def distinct_facts(self) -> DataFrame:
+        """Each fact once, as of the batch that first brought it. This is a plain scan."""
+        return self.table.read().where(F.col("section") != _REPEATS)
 
     def read(self) -> DataFrame:
-        """Each distinct fact, with its number of deliveries and the earliest of them."""
-        again = _collapse(self.repeats.read()).selectExpr(
+        """Each fact once, with its number of deliveries so far and the earliest of them."""
+        again = _collapse(self.table.read([_REPEATS])).selectExpr(
             *_FACT, "deliveries AS repeats", "first_loaded_at AS first_repeat_at"
         )
-        return join_null_safe(self.facts.read(), again, _FACT, "left").selectExpr(
+        return join_null_safe(self.distinct_facts(), again, _FACT, "left").selectExpr(
             *_FACT,
             "deliveries + zeroifnull(repeats) AS deliveries",
             "least(first_loaded_at, first_repeat_at) AS first_loaded_at",
@@ -54,6 +57,6 @@ class FactDeduplication(StreamingJob):
 
 
 def _collapse(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy(*_FACT, "year_month").agg(
+    return deliveries.groupBy(*_FACT).agg(
         F.sum("deliveries").alias("deliveries"), F.min("first_loaded_at").alias("first_loaded_at")
     )

@@ -1,12 +1,20 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesloom.functions.dates import month_of, year_month
+from salesloom.operators.joins import fingerprint
+from salesloom.sources.versioned import VersionedTable
+
+# The most rows in a batch whose key hashes, eight bytes each, are sent to every executor.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class StreamingJob(ABC):
     """A stream whose batches are committed to versioned tables under one folder.
@@ -47,6 +55,22 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
 
 
+def stored_candidates(table: VersionedTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table partitioned by month that may share a key with the batch.
+
+    Only the batch's months are read. For a batch of ordinary size, rows with other keys are dropped
+    during the scan too; a larger batch leaves that to the shuffle that follows.
+    """
+    if table.is_empty():
+        return table.read()
+    months = dict(batch.groupBy(month_of()).count().select(year_month(), "count").collect())
+    stored = table.read(months)
+    if sum(months.values()) > MAX_BROADCAST_KEYS:
+        return stored
+    hashes = batch.select(fingerprint(keys).alias("key_hash")).distinct()
+    return stored.join(F.broadcast(hashes), fingerprint(keys) == F.col("key_hash"), "left_semi")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of one batch. Lost blocks are recomputed from the batch's files."""

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_of, utc_date, year_month
+from salesloom.functions.sums import totals
 from salesloom.operators.cleaning import clean_facts, with_rule_flags
 from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.exclusions import exclusion_alert, exclusion_rate
-from salesloom.operators.reports import margin_pct, totals
+from salesloom.operators.reports import margin_pct
 from salesloom.sources.versioned import VersionedTable
 from salesloom.streaming.job import StreamingJob
 
@@ -56,7 +57,7 @@ class MonthlyRevenue(RunningReport):
 
 
 class ExclusionMonitor(RunningReport):
-    """How many of each UTC day's arrivals fail each quality rule, and whether that is suspicious."""
+    """How many of each UTC day's arrivals fail each rule, and whether that is suspicious."""
 
     schema = (
         "load_date date, staged_rows bigint, no_state_rows bigint, city_rows bigint, "

@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import year_month
+from salesloom.functions.sums import exact_sum, sums
 from salesloom.operators.cleaning import clean_facts
-from salesloom.operators.common import join_null_safe
 from salesloom.operators.derive import with_derived_columns
-from salesloom.operators.revisions import as_unrevised, clean_contributions, winning_revisions
+from salesloom.operators.revisions import clean_contributions, winning_revisions
 from salesloom.schema import BUSINESS_KEY, SEGMENT_WEEK_DDL
 from salesloom.sources.versioned import VersionedTable
-from salesloom.streaming.job import StreamingJob, cached
+from salesloom.streaming.job import StreamingJob, cached, stored_candidates
 
-_SUMS = "row_count bigint, revenue decimal(28,6)"
+# One number that orders revisions by time and then id. Unlike a pair, it can be hash-aggregated.
+_VERSION_TYPE = "decimal(38,0)"
+_VERSION = f"unix_micros(revised_at) * {2**64}BD + revision_id"
 
 
 class RevisedScoreboard(StreamingJob):
     """A scoreboard, and the append-only ledger from which it is corrected.
 
-    A key's ledger entries add up to what it contributes now. The first comes from the facts. Each
+    A key's ledger entries add up to what it contributes now. The first come from the facts. Each
     revision that is newer than all its key's entries adds the difference it makes, and the same
     difference goes to the scoreboard. An older or repeated revision adds nothing.
     """
@@ -29,23 +31,27 @@ class RevisedScoreboard(StreamingJob):
         self.ledger = VersionedTable(
             spark,
             f"{path}/ledger",
-            f"sheet_id bigint, {SEGMENT_WEEK_DDL}, revision_id bigint, revised_at timestamp, "
-            f"{_SUMS}, year_month string",
+            f"sheet_id bigint, {SEGMENT_WEEK_DDL}, version {_VERSION_TYPE}, "
+            "row_count bigint, revenue decimal(18,2), year_month string",
             partition_by="year_month",
         )
-        self.board = VersionedTable(spark, f"{path}/scoreboard", f"sub_category string, {_SUMS}")
+        self.board = VersionedTable(
+            spark,
+            f"{path}/scoreboard",
+            "sub_category string, row_count bigint, revenue decimal(28,2)",
+        )
 
     def seed(self, facts: DataFrame) -> None:
         """Start from the unrevised facts, before the first batch. Only the first call counts."""
-        clean = clean_facts(with_derived_columns(facts), self.allow_list)
-        self._post(as_unrevised(clean).withColumn("row_count", F.lit(1)), "seed")
+        entries = clean_facts(with_derived_columns(facts), self.allow_list).selectExpr(
+            *BUSINESS_KEY, f"CAST(NULL AS {_VERSION_TYPE}) AS version", "1L AS row_count", "revenue"
+        )
+        self._post(entries, "seed")
 
     def commit(self, batch: DataFrame, change: str) -> None:
-        if self.ledger.has_applied(change):
-            return
-        months = self.ledger.partitions_of(batch.select(year_month("week_start_date")))
         offers = clean_contributions(winning_revisions(batch), self.allow_list)
-        with cached(_corrections(offers, self.ledger.read(months))) as corrections:
+        entries = stored_candidates(self.ledger, batch, BUSINESS_KEY)
+        with cached(_corrections(offers, entries)) as corrections:
             self._post(corrections, change)
 
     def read(self) -> DataFrame:
@@ -56,36 +62,35 @@ class RevisedScoreboard(StreamingJob):
 
     def _post(self, entries: DataFrame, change: str) -> None:
         """The ledger goes last: until then, a replay computes the same entries."""
-        board = self.board.read()
-        totals = (
-            board.unionByName(entries.select(*board.columns))
-            .groupBy("sub_category")
-            .agg(F.sum("row_count").alias("row_count"), F.sum("revenue").alias("revenue"))
-        )
-        self.board.replace(totals.where("row_count > 0"), change=change)
-        by_month = entries.select("*", year_month("week_start_date"))
-        self.ledger.append(by_month.hint("rebalance", "year_month"), change)
+        board = _by_product(self.board.read().unionByName(_by_product(entries)))
+        self.board.replace(board.where("row_count > 0"), change=change)
+        self.ledger.append(entries.select("*", year_month("week_start_date")), change)
+
+
+def _by_product(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sub_category").agg(F.sum("row_count").alias("row_count"), *sums("revenue"))
 
 
-def _corrections(offers: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The difference that each revision makes, for those newer than their key's ledger entries."""
-    standing = (
-        join_null_safe(ledger, offers.select(*BUSINESS_KEY), BUSINESS_KEY, "left_semi")
+def _corrections(offers: DataFrame, entries: DataFrame) -> DataFrame:
+    """The difference that each revision makes, for those newer than their key's ledger entries.
+
+    The two meet in an aggregation rather than a join, so a hot key is combined map-side.
+    """
+    offered = offers.selectExpr(
+        *BUSINESS_KEY,
+        f"{_VERSION} AS new_version",
+        "row_count AS new_rows",
+        "revenue AS new_revenue",
+    )
+    keys = (
+        entries.unionByName(offered, allowMissingColumns=True)
         .groupBy(*BUSINESS_KEY)
         .agg(
-            F.sum("row_count").alias("standing_rows"),
-            F.sum("revenue").alias("standing_revenue"),
-            F.max(F.struct("revised_at", "revision_id")).alias("standing_version"),
-        )
-    )
-    return (
-        join_null_safe(offers, standing, BUSINESS_KEY, "left")
-        .where("standing_version IS NULL OR struct(revised_at, revision_id) > standing_version")
-        .selectExpr(
-            *BUSINESS_KEY,
-            "revision_id",
-            "revised_at",
-            "row_count - zeroifnull(standing_rows) AS row_count",
-            "revenue - zeroifnull(standing_revenue) AS revenue",
+            F.max("version").alias("old_version"),
+            F.max("new_version").alias("version"),
+            (F.max("new_rows") - F.zeroifnull(F.sum("row_count"))).alias("row_count"),
+            (F.max("new_revenue") - F.zeroifnull(exact_sum("revenue"))).alias("revenue"),
         )
     )
+    is_newer = "version IS NOT NULL AND (old_version IS NULL OR version > old_version)"
+    return keys.where(is_newer).drop("old_version")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_of, year_month
-from salesloom.operators.reports import totals
+from salesloom.functions.sums import totals
 from salesloom.plans.folder_etl import csv_sheets, facts_of
 from salesloom.schema import SHEET_AMOUNT, fact_ddl
 from salesloom.sources.sheets import refused_files
