@@ -26,7 +26,8 @@ def assert_same_rows(
     left, right = _sorted_rows(actual), _sorted_rows(expected)
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
     for got, wanted in zip(left, right):
-        same = got == wanted or all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
+        pairs = zip(got, wanted, strict=True)
+        same = got == wanted or all(_close(*pair, tolerance) for pair in pairs)
         assert same, f"{got} != {wanted}"
 
 

@@ -24,7 +24,12 @@ _FACT_FIELDS = [
 _INSTANT = pa.timestamp("us", "UTC")
 FACT_SCHEMA = pa.schema([*_FACT_FIELDS, ("loaded_at", _INSTANT)])
 REVISION_SCHEMA = pa.schema(
-    [("revision_id", pa.int64()), *_FACT_FIELDS, ("withdrawn", pa.bool_()), ("revised_at", _INSTANT)]
+    [
+        ("revision_id", pa.int64()),
+        *_FACT_FIELDS,
+        ("withdrawn", pa.bool_()),
+        ("revised_at", _INSTANT),
+    ]
 )
 FILE_SCHEMA = pa.schema(
     [

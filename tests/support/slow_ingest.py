@@ -16,6 +16,7 @@ from tests.support.files import LABELS
 
 REQUIRED = LABELS.split(",")
 MEASURE_NAMES = ["Cost", "Quantity", "Revenue", "Unit Cost", "Unit Price"]
+SERIAL_ZERO = date(1899, 12, 30)
 FORMATS = {
     "yyyy-MM-dd HH:mm:ss": "%Y-%m-%d %H:%M:%S",
     "yyyy-MM-dd": "%Y-%m-%d",
@@ -130,7 +131,7 @@ def read_workbook(file: dict) -> Sheet:
     rows = _first_tab(zipfile.ZipFile(io.BytesIO(file["content"])))
     sheet = Sheet(file, "accepted", rows[2], [row for no, row in rows.items() if no > 2])
     sheet.dates = [
-        date(1899, 12, 30) + timedelta(int(name)) if name.isdigit() else parse_date(name, "%Y-%m-%d")
+        SERIAL_ZERO + timedelta(int(name)) if name.isdigit() else parse_date(name, "%Y-%m-%d")
         for name in sheet.header
     ]
     return Sheet(file, "missing_columns", sheet.header) if sheet.absent else sheet

@@ -34,9 +34,10 @@ def stopping_at(path_part: str) -> Iterator[None]:
             raise OSError("stopped by the test")
         publish(spark, path, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(storage, "publish_text", publish_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def planned(rows: DataFrame) -> str:

@@ -40,8 +40,9 @@ def test_segments_that_differ_only_in_where_the_null_is_are_two(spark):
 
 def test_margin_quantiles_are_within_one_percent_of_rank(spark, medium_dir, rows):
     costed = rows.dropna(subset="cost")
-    margins = (100 * costed.gross_profit / costed.revenue).groupby([costed.country, costed.sub_category])
-    exact = {slow.key_of(key): np.sort(group) for key, group in margins}
+    margins = 100 * costed.gross_profit / costed.revenue
+    groups = margins.groupby([costed.country, costed.sub_category])
+    exact = {slow.key_of(key): np.sort(group) for key, group in groups}
     found = estimates.approx_margin_quantiles(spark, medium_dir).collect()
     assert {row[:2]: row.n_rows for row in found} == {key: len(m) for key, m in exact.items()}
     for row in found:
@@ -78,12 +79,14 @@ def test_weighted_sample_estimates_total_revenue(spark, medium_dir, rows):
 def test_copies_and_single_rows_have_equal_chances(spark):
     revenues = [1] * 6 + [2, 3, 4, 5]
     facts = [fact(country=str(stratum), revenue=y) for stratum in range(1000) for y in revenues]
-    drawn = Counter(y for (y,) in values(stratified_sample(staged(spark, facts), size=3), "revenue"))
+    sample = stratified_sample(staged(spark, facts), size=3)
+    drawn = Counter(y for (y,) in values(sample, "revenue"))
     assert drawn == pytest.approx({1: 1800, 2: 300, 3: 300, 4: 300, 5: 300}, abs=60)
 
 
 def test_bootstrap_agrees_with_the_normal_interval_on_large_groups(spark, medium_dir, rows):
-    found = {row[:2]: row for row in estimates.margin_bootstrap_interval(spark, medium_dir).collect()}
+    intervals = estimates.margin_bootstrap_interval(spark, medium_dir)
+    found = {row[:2]: row for row in intervals.collect()}
     groups = rows.fillna({"gross_profit": 0}).groupby(["country", "product_category"])
     assert len(found) == len(groups)
     for key, group in groups:

@@ -41,7 +41,8 @@ def test_decimals_round_half_away_and_refuse_what_does_not_fit(spark):
         "9999999999.99": Decimal("9999999999.99"),
         "1e-999999999": Decimal(0),
         "0e99": Decimal(0),
-        **dict.fromkeys(["9999999999.995", "1e+16", "1e999999999999", "inf", "tbd", "9" * 500, None]),
+        **dict.fromkeys(["9999999999.995", "1e+16", "1e999999999999", "9" * 500]),
+        **dict.fromkeys(["inf", "tbd", None]),
     }
     assert_maps(spark, lambda text: cells.to_decimal(text, "decimal(12,2)"), expected)
 
@@ -99,7 +100,9 @@ def test_a_stray_quote_swallows_nothing(spark):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(st.integers(-(10**7), 10**7), st.integers(-(10**12), 10**12)), min_size=1))
+@given(
+    st.lists(st.tuples(st.integers(-(10**7), 10**7), st.integers(-(10**12), 10**12)), min_size=1)
+)
 def test_ratios_round_exactly_at_and_beside_halves(spark, cases):
     pairs = [
         (Decimal(unit * (2 * below + 1) + nudge).scaleb(-6), Decimal(200 * unit).scaleb(-6))

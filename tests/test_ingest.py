@@ -130,7 +130,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     for name, count in {"a.csv": 900, "b.csv": 3}.items():
         (tmp_path / name).write_text("".join(f"{name}:{no}\n" for no in range(1, count + 1)))
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = values(read_numbered_lines(spark, str(tmp_path)), "file_name", "line_no", "line_text")
+        lines = values(read_numbered_lines(spark, str(tmp_path)).drop("file_id"))
     assert len(lines) == 903
     assert all(text == f"{name}:{no}" for name, no, text in lines)
 
@@ -150,7 +150,9 @@ def test_small_sheet_gives_its_known_facts(spark):
 
 def test_sums_that_are_infinite_or_too_large_are_null(spark):
     weeks = ",".join(f"2015-03-0{day}" for day in range(1, 7))
-    content = sheet(weeks, "inf,9e11,1e13,1e30,0.0000004,123456789012.123456", "5,9e11,-1e13,5,4e-7")
+    content = sheet(
+        weeks, "inf,9e11,1e13,1e30,0.0000004,123456789012.123456", "5,9e11,-1e13,5,4e-7"
+    )
     facts = facts_of(csv_sheets(files_frame(spark, ("s.csv", content)))).orderBy("week_start_date")
     revenues = [row.revenue if row.revenue is None else str(row.revenue) for row in facts.collect()]
     assert revenues == [None, None, "0.000000", None, "0.000001", "123456789012.123456"]
@@ -243,8 +245,8 @@ def test_bad_workbooks_are_refused_without_failing_the_job(spark):
         ("one row.xlsx", workbook([["junk"]])),
         ("stateless.xlsx", workbook(grid(sheet("42064", "5").replace("State", "")))),
     )
-    statuses = [status for (status,) in values(decode_workbooks(files).orderBy("file_id"), "status")]
-    assert statuses == ["accepted", "bad_suffix", *["unreadable"] * 4, "no_header", "missing_columns"]
+    found = [row.status for row in decode_workbooks(files).orderBy("file_id").collect()]
+    assert found == ["accepted", "bad_suffix", *["unreadable"] * 4, "no_header", "missing_columns"]
 
 
 def test_folder_load_quarantines_counts_and_replaces(spark, tmp_path):
@@ -281,8 +283,8 @@ def test_sheet_etl_reports_its_losses_and_writes_regardless(spark, tmp_path):
         "null_key_cells": 1,
         "undated_cells": 1,
         "kept_cells": 3,
+        "sheets_lacking": {"Cost": 1, "Quantity": 1, "Revenue": 0, "Unit Cost": 1, "Unit Price": 1},
     }
-    assert result.sheets_lacking == {"Cost": 1, "Quantity": 1, "Unit Cost": 1, "Unit Price": 1}
     assert result.health.duplicate_rows == 1
 
 

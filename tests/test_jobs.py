@@ -16,11 +16,13 @@ from salesloom.queries import jobs
 from salesloom.queries.inputs import allow_list, clean_sales, staged_facts
 from salesloom.schema import FACT_COLUMNS, MEASURES
 from salesloom.sources import storage
+from salesloom.sources.csv_files import write_csv
+from salesloom.sources.tables import read_table
 from salesloom.streaming.sheet_ingest import SheetIngest
 from tests.support import slow_ingest, slow_models
 from tests.support.compare import assert_same_rows
 from tests.support.files import SEGMENT, SMALL_SHEET, grid, workbook
-from tests.support.rows import fact, staged, values
+from tests.support.rows import fact, frame, staged, values
 from tests.support.spark import stopping_at, with_settings
 
 EXPORTS = [
@@ -98,9 +100,10 @@ def test_sheets_to_reports_match_brute_force(spark, medium_dir):
     ]:
         facts = [row for file in slow_ingest.table(medium_dir, table) for row in read(file).facts()]
         kinds.append(slow_clean(facts, medium_dir).assign(is_csv=table == "sheet_files"))
+    summed = ("revenue", "profit", "quantity")
     expected = [
         (*key, int(group.is_csv.sum()), int((~group.is_csv).sum()))
-        + tuple(group[c].sum() if group[c].count() else None for c in ("revenue", "profit", "quantity"))
+        + tuple(group[c].sum() if group[c].count() else None for c in summed)
         for key, group in pd.concat(kinds).groupby(["country", "year_month"])
     ]
     assert_same_rows(jobs.sheets_to_reports_run(spark, medium_dir).collect(), expected)
@@ -112,12 +115,12 @@ def test_a_restart_goes_on_from_the_fact_csv_until_the_files_change(spark, landi
     def run() -> Warehouse:
         return end_to_end.run_landing_folder(spark, str(landing), allow_list_of(spark), str(work))
 
-    with stopping_at(CLEAN):
+    with stopping_at(f"{CLEAN}/_schema"):
         run()
     handed_over = sorted((work / "facts").iterdir())
     assert values(run().row_counts()) == [(18, 8, 10, 55.56)]
     assert sorted((work / "facts").iterdir()) == handed_over
-    assert sorted(path.name for path in (work / "exports").iterdir()) == EXPORTS
+    assert sorted(path.name for path in (work / "exports").glob("*/")) == EXPORTS
     refused = [(row["file_name"], row["reason"]) for row in exported(work / "quarantine")]
     assert refused == [("my notes.txt", "bad_suffix")]
     (landing / "third").write_text(SMALL_SHEET)
@@ -126,8 +129,8 @@ def test_a_restart_goes_on_from_the_fact_csv_until_the_files_change(spark, landi
 
 def test_views_are_named_ordered_and_replaced(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.set_up(staged(spark, [fact(country="Replaced")]), allow_list(spark, odd_dir))
-    warehouse.set_up(staged_facts(spark, odd_dir), allow_list(spark, odd_dir))
+    warehouse.set_up(frame(spark, [fact(country="Replaced")]), allow_list(spark, odd_dir))
+    warehouse.set_up(read_table(spark, odd_dir, "weekly_facts"), allow_list(spark, odd_dir))
     assert spark.table(CLEAN).columns == staged_facts(spark, odd_dir).columns
     assert spark.table(CLEAN).count() == clean_sales(spark, odd_dir).count()
     reopened = spark.newSession()
@@ -143,7 +146,7 @@ def test_views_are_named_ordered_and_replaced(spark, odd_dir, tmp_path):
 
 def test_a_change_of_scope_needs_no_new_staging(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), database="sales_test")
-    facts = staged(spark, [fact(sub_category="Oars"), fact(sub_category="Hats")])
+    facts = frame(spark, [fact(sub_category="Oars"), fact(sub_category="Hats")])
     oars = allow_list_of(spark, ["Oars"])
     warehouse.set_up(facts, oars.union(oars))
     assert values(spark.table("sales_test.allowed_sub_categories")) == [("Oars",)]
@@ -154,7 +157,7 @@ def test_a_change_of_scope_needs_no_new_staging(spark, tmp_path):
 
 def test_a_half_written_table_cannot_be_read(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    with stopping_at(CLEAN):
+    with stopping_at(f"{CLEAN}/_schema"):
         warehouse.publish_clean(staged(spark, [fact()]), allow_list_of(spark, ["Sea Kayaks"]))
     with pytest.raises(MissingInputError):
         warehouse.table(CLEAN)
@@ -185,8 +188,8 @@ def command(*words) -> int:
 
 def test_load_then_analyse_one_sheet(spark, landing, tmp_path, capsys):
     warehouse, output = tmp_path / "warehouse", tmp_path / "exports"
-    assert command("load", "--input", landing / "first sheet.csv", "--output", tmp_path / "etl") == 0
-    facts = tmp_path / "etl" / "facts"
+    assert command("load", "--input", landing / "first sheet.csv", "--output", tmp_path) == 0
+    facts = tmp_path / "facts"
     assert command("analyse", "--input", facts, "--warehouse", warehouse, "--output", output) == 0
     growth = [row["mom_growth_pct"] for row in exported(output / "monthly_trend")]
     assert growth == ["", "263.64", "-25.0"]
@@ -209,7 +212,7 @@ def test_analyse_dealer_files_with_an_own_allow_list(spark, tmp_path):
 
 
 def test_absent_input_stops_a_command_before_it_writes(spark, tmp_path, capsys):
-    paths = ["--input", tmp_path / "absent", "--warehouse", tmp_path / "w", "--output", tmp_path / "o"]
+    paths = ["--input", tmp_path / "absent", "--warehouse", tmp_path, "--output", tmp_path]
     assert command("analyse", *paths) == 1
     assert "Input not found" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
@@ -228,9 +231,22 @@ def test_query_command_writes_all_rows(spark, odd_dir, tmp_path):
     assert len(exported(tmp_path / "o")) == 7
 
 
-def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: "s3a://made-up-bucket/shared/")
-    assert storage.scratch_path(spark, "x").startswith("s3a://made-up-bucket/shared/salesloom-")
+def test_only_own_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "ledger.csv").write_text("kept")
+    for path in ("theirs", "theirs/ledger.csv"):
+        with pytest.raises(SalesloomError, match="Refusing to replace"):
+            write_csv(spark.range(1), str(tmp_path / path))
+    assert (tmp_path / "theirs" / "ledger.csv").read_text() == "kept"
+    write_csv(spark.range(5), str(tmp_path / "ours"))
+    assert write_csv(spark.range(2), f"{tmp_path}/ours/").count() == 2
+
+
+def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: f"{tmp_path}/shared/")
+    assert storage.scratch_path(spark, "x").startswith(f"{tmp_path}/shared/salesloom-")
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")

@@ -88,7 +88,7 @@ def test_collinear_features_share_the_shortest_coefficients(spark):
 
 
 def test_constant_revenue_is_a_perfect_fit(spark):
-    facts = staged(spark, [fact(customer_age=age, quantity=age, revenue=0.1) for age in (20, 30, 40)])
+    facts = staged(spark, [fact(customer_age=n, quantity=n, revenue=0.1) for n in (20, 30, 40)])
     report = DemographicModel(demographic_summary(facts)).coefficient_report()
     assert set(values(report, "coefficient", "direction", "model_r2")) == {(0, "positive", 1)}
     assert set(values(one_hot_revenue_regression(facts), "model_r2")) == {(1,)}
@@ -104,7 +104,8 @@ def test_small_features_survive_beside_huge_ones():
 def slow_one_hot(rows: pd.DataFrame) -> list[tuple]:
     rows = rows.dropna(subset="quantity").replace(slow.NULL, "None")
     indicators = pd.get_dummies(rows[list(FACTORS)], prefix_sep="=", drop_first=True)
-    weights, intercept, fitted = slow.least_squares(indicators.assign(q=rows.quantity), rows.revenue)
+    features = indicators.assign(quantity=rows.quantity)
+    weights, intercept, fitted = slow.least_squares(features, rows.revenue)
     terms = [*(name.split("=") for name in indicators), ("quantity", None), ("intercept", None)]
     r2, _ = slow.r2_and_mae(rows.revenue, fitted)
     return [(*term, float(w), len(rows), r2) for term, w in zip(terms, [*weights, intercept])]
@@ -117,10 +118,8 @@ def test_indicator_regression_matches_numpy(spark, odd_dir, rows):
 
 def test_indicator_regression_with_collinear_labels(spark):
     sales = [("F", "a", 1, 10), ("F", "a", 1, 12), ("M", "b", 3, 71), ("U", "c", 2, 5)]
-    facts = staged(
-        spark,
-        [fact(customer_gender=g, product_category=c, quantity=q, revenue=y) for g, c, q, y in sales],
-    )
+    names = ("customer_gender", "product_category", "quantity", "revenue")
+    facts = staged(spark, [fact(**dict(zip(names, sale))) for sale in sales])
     table = facts.toPandas().astype({"quantity": float, "revenue": float})
     assert_same_rows(one_hot_revenue_regression(facts).collect(), slow_one_hot(table), 1e-7)
 
@@ -143,22 +142,24 @@ def test_elasticity_of_constant_and_of_exact_demand(spark):
 
 def test_adjusted_margins_match_backfitting(spark, odd_dir, rows):
     costed = rows.dropna(subset="cost")
-    weight, margin = costed.revenue, 100 * (costed.revenue - costed.cost) / costed.revenue
+    weight = costed.revenue.to_numpy()
+    margin = 100 * costed.gross_profit.to_numpy() / weight
     kinds = [costed.country + "|" + costed.state, costed.sub_category, costed.year_month]
     codes = [pd.factorize(kind)[0] for kind in kinds]
     overall = np.average(margin, weights=weight)
     effects = np.zeros((3, len(costed)))
     for _ in range(2000):
         for effect, code in zip(effects, codes):
-            left = margin.to_numpy() - overall - effects.sum(0)
-            effect += (np.bincount(code, weight.to_numpy() * left) / np.bincount(code, weight))[code]
+            left = margin - overall - effects.sum(0)
+            effect += (np.bincount(code, weight * left) / np.bincount(code, weight))[code]
     markets = costed.assign(adjusted=overall + effects[0]).groupby(["country", "state"])
     expected = [
         (*slow.key_of(key), group.revenue.sum())
         + (100 * group.gross_profit.sum() / group.revenue.sum(), group.adjusted.iloc[0])
         for key, group in markets
     ]
-    assert_same_rows(regressions.mix_adjusted_state_margins(spark, odd_dir).collect(), expected, 1e-7)
+    actual = regressions.mix_adjusted_state_margins(spark, odd_dir)
+    assert_same_rows(actual.collect(), expected, 1e-7)
 
 
 def test_markets_that_differ_only_in_mix_get_the_same_adjusted_margin(spark):
@@ -232,7 +233,9 @@ def test_recent_costs_never_reach_the_model(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("training", [[], [fact(cost=50)]])
 def test_models_score_what_they_have_never_seen(spark, tmp_path, training):
-    unseen = fact(week_start_date=RECENT, country=None, sub_category="New", quantity=0, unit_price=None)
+    unseen = fact(
+        week_start_date=RECENT, country=None, sub_category="New", quantity=0, unit_price=None
+    )
     facts = staged(spark, [*training, unseen])
     costs.fit_cost_model(facts, str(tmp_path / "cost"))
     costs.fit_loss_model(facts, str(tmp_path / "loss"))

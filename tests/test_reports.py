@@ -96,8 +96,8 @@ def test_ranks_tie_on_exact_sums(spark):
 def test_tied_cohorts_share_a_rank_and_leave_a_gap(spark):
     sales = [(20, "F", 1), (20, "M", 9), (30, "F", 10), (40, "F", 2), (40, None, 3)]
     rows = [fact(customer_age=a, customer_gender=g, revenue=r) for a, g, r in sales]
-    ranks = dict(values(cohorts.cohort_gender_share(staged(spark, rows)), "age_band", "cohort_rank"))
-    assert ranks == {"17-24": 1, "25-34": 1, "35-44": 3}
+    ranks = values(cohorts.cohort_gender_share(staged(spark, rows)), "age_band", "cohort_rank")
+    assert dict(ranks) == {"17-24": 1, "25-34": 1, "35-44": 3}
 
 
 def test_equal_margins_tie_towards_the_first_country(spark):
@@ -144,7 +144,8 @@ def test_segments_that_reach_the_share_exactly_suffice(spark):
         for state, revenues in sales.items()
         for sheet_id, revenue in enumerate(revenues)
     ]
-    needed = values(markets.segment_concentration(staged(spark, rows)), "state", "segments_for_80_pct")
+    states = markets.segment_concentration(staged(spark, rows))
+    needed = values(states, "state", "segments_for_80_pct")
     assert dict(needed) == {"Even": 8, "Exact": 1, "Short": 2, "Lone": 1}
 
 

@@ -24,7 +24,7 @@ from tests.support.spark import stopping_at
 
 
 def run_roughly(spark, make_job, data_dir: str, table: str, work: Path, stop_at: str):
-    """Feed a table in three shuffled files, with a restart after the first and a stop in the next."""
+    """Feed a table in three shuffled files, restarting after the first and stopping in the next."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     order = random.Random(3).sample(range(len(rows)), len(rows))
     source = work / f"{table}.parquet"
@@ -43,7 +43,10 @@ def run_roughly(spark, make_job, data_dir: str, table: str, work: Path, stop_at:
 
 @pytest.mark.parametrize(
     ("report", "definition"),
-    [(MonthlyRevenue, "stream_clean_monthly_revenue"), (ExclusionMonitor, "stream_exclusion_monitor")],
+    [
+        (MonthlyRevenue, "stream_clean_monthly_revenue"),
+        (ExclusionMonitor, "stream_exclusion_monitor"),
+    ],
 )
 def test_running_reports(spark, odd_dir, odd_db, tmp_path, report, definition):
     def make_job():
@@ -62,7 +65,7 @@ def test_deduplication(spark, odd_dir, odd_db, tmp_path):
     expected = odd_db.sql(sql_definition("stream_dedup_facts")).to_arrow_table()
     assert_same_rows(job.read().toArrow(), expected)
     distinct = ["sheet_id", *FACT_COLUMNS]
-    assert_same_rows(job.facts.read().select(distinct).toArrow(), expected.select(distinct))
+    assert_same_rows(job.distinct_facts().select(distinct).toArrow(), expected.select(distinct))
 
 
 def test_revised_scoreboard(spark, odd_dir, odd_db, tmp_path):

@@ -130,7 +130,7 @@ def huber_gradient(y, intercept, slope, cutoff) -> float:
 def test_robust_trends_minimise_the_huber_loss(spark, odd_dir, rows):
     series = slow.monthly_series(rows, ["country", "state"])
     fits = trends.robust_state_trends(spark, odd_dir).collect()
-    assert {(fit.country, fit.state) for fit in fits} == {k for k, y in series.items() if len(y) >= 6}
+    assert {fit[:2] for fit in fits} == {key for key, y in series.items() if len(y) >= 6}
     for fit in fits:
         y = series[fit.country, fit.state]
         x = np.arange(1, len(y) + 1)
