@@ -12,8 +12,7 @@ from salesloom.errors import SalesloomError
 from salesloom.operators.cleaning import allow_list_of
 from salesloom.plans.analysis import INPUT_LAYOUTS, run_analysis
 from salesloom.plans.end_to_end import run_landing_folder
-from salesloom.plans.folder_etl import MIXED_SOURCE, run_folder_etl
-from salesloom.plans.handover import audit_facts
+from salesloom.plans.folder_etl import run_folder_etl
 from salesloom.plans.sheet_etl import run_sheet_etl
 from salesloom.plans.warehouse import VIEW_ORDERS, Warehouse
 from salesloom.queries.catalog import all_queries
@@ -34,8 +33,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a sheet or workbook, or a folder of them, into an audited fact CSV."""
-    result = run_folder_etl(spark, args.input, args.output, args.guess_dates)
-    audit_facts(result.facts, MIXED_SOURCE)
+    run_folder_etl(spark, args.input, args.output, guess_dates=args.guess_dates)
 
 
 def _reshape(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,7 +7,7 @@ The patterns are possessive, so they take linear time and no stack on fields of
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # A quote opens a quoted field only at the start of a field; anywhere else it is just a character.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++'

@@ -33,7 +33,37 @@ def cohort_gender_share(clean: DataFrame) -> DataFrame:
 
 
 def cross_sell_targets(clean: DataFrame) -> DataFrame:
-    """Products of above-average margin that a cohort buys less of than customers overall.
+    """Products of above-average margin that a cohort buys less of than customers overall."""
+    return _offers(clean).selectExpr(
+        *_COHORT,
+        "sub_category",
+        "total_revenue",
+        "own_share / overall_share AS affinity",
+        "product_margin_pct",
+        "is_target",
+    )
+
+
+def cross_sell_uplift(clean: DataFrame) -> DataFrame:
+    """What each cross-sell target is worth, ranked by profit.
+
+    The shortfall is what the cohort would spend on the product, beyond today, if it gave it the
+    same share of its present spending as customers overall. It is valued at the product's margin.
+    """
+    shortfalls = (
+        _offers(clean)
+        .where("is_target")
+        .withColumn("extra_revenue", F.expr("cohort_revenue * (overall_share - own_share) / 100"))
+        .withColumn("extra_profit", F.expr("extra_revenue * product_margin_pct / 100"))
+    )
+    rank = F.rank().over(Window.orderBy(F.desc("extra_profit")))
+    return shortfalls.select(
+        *_COHORT, "sub_category", "extra_revenue", "extra_profit", rank.alias("profit_rank")
+    )
+
+
+def _offers(clean: DataFrame) -> DataFrame:
+    """Each cohort's share of each product, beside the product's overall share and margin.
 
     Every cohort is shown the whole catalogue, because a product it never bought is the clearest
     target. The catalogue travels as one array, which the allow-list bounds.
@@ -55,17 +85,11 @@ def cross_sell_targets(clean: DataFrame) -> DataFrame:
         F.sum("revenue").alias("cohort_revenue"),
         F.expr("map_from_entries(collect_list((sub_category, revenue))) AS bought"),
     )
-    offers = (
+    is_target = F.expr("own_share < overall_share AND product_margin_pct > overall_margin_pct")
+    return (
         cohorts.withColumn("catalogue", catalogue.scalar())
         .select("*", F.inline_outer("catalogue"))
         .withColumn("total_revenue", F.expr("zeroifnull(bought[sub_category])"))
         .withColumn("own_share", percent("total_revenue", "cohort_revenue"))
-    )
-    return offers.selectExpr(
-        *_COHORT,
-        "sub_category",
-        "total_revenue",
-        "own_share / overall_share AS affinity",
-        "product_margin_pct",
-        "own_share < overall_share AND product_margin_pct > overall_margin_pct AS is_target",
+        .withColumn("is_target", is_target)
     )

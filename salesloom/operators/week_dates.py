@@ -4,7 +4,7 @@ The work stays within each file's own row, so it needs no shuffle. Two arrays ar
 parallel to `header`: `numeric_cells`, the count below each week header, and `week_dates`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from salesloom.functions.cells import is_numeric
 from salesloom.functions.dates import serial_date, strict_date
 from salesloom.operators.common import with_column_once
+from salesloom.operators.joins import join_lookup
 from salesloom.schema import SHEET_HEADERS
+from salesloom.sources.storage import materialize
 
 # The formats of week headers in CSV sheets, in order of preference.
 HEADER_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy")
@@ -24,17 +26,25 @@ def date_csv_weeks(sheets: DataFrame, formats: Sequence[str] = HEADER_FORMATS) -
     A format is passed over only if more than half of the sheet's numbers stand under headers that
     do not fit it. Empty columns thus have no say. The last format is taken regardless.
     """
+    voted = _count_numeric_cells(sheets).withColumn("date_format", _winning_format(formats))
+    return _with_week_dates(voted, formats)
 
-    def dates_in(date_format: str) -> Column:
-        return F.transform("header", lambda name: strict_date(name, date_format))
 
-    readings = {date_format: dates_in(date_format) for date_format in formats}
-    cells = _total(F.col("numeric_cells"))
-    winners = [F.when(2 * undated_cells(readings[name]) <= cells, name) for name in formats[:-1]]
-    chosen = [F.when(F.col("date_format") == name, dates) for name, dates in readings.items()]
-    winner = F.coalesce(*winners, F.lit(formats[-1]))
-    voted = _count_numeric_cells(sheets).withColumn("date_format", winner)
-    return with_column_once(voted, "week_dates", F.coalesce(*chosen))
+def date_csv_blocks(blocks: DataFrame, formats: Sequence[str] = HEADER_FORMATS) -> DataFrame:
+    """`date_csv_weeks` for sheets that were read in blocks: a file's blocks vote together."""
+    counted = materialize(_count_numeric_cells(blocks), "sheet-blocks")
+    columns = (
+        counted.selectExpr("file_id", "inline(arrays_zip(header, numeric_cells))")
+        .groupBy("file_id", "header")
+        .agg(F.sum("numeric_cells").alias("numeric_cells"))
+    )
+    votes = (
+        columns.groupBy("file_id")
+        .agg(F.expr("collect_list((header, numeric_cells)) AS tallies"))
+        .select("file_id", "tallies.header", "tallies.numeric_cells")
+        .select("file_id", _winning_format(formats).alias("date_format"))
+    )
+    return _with_week_dates(join_lookup(counted, votes, ["file_id"], "left"), formats)
 
 
 def date_workbook_weeks(sheets: DataFrame) -> DataFrame:
@@ -64,17 +74,28 @@ def undated_cells(dates: Column) -> Column:
     return _total(F.zip_with(dates, "numeric_cells", lambda date, n: F.nvl2(date, F.lit(0), n)))
 
 
+def _dates_in(date_format: str) -> Column:
+    return F.transform("header", lambda name: strict_date(name, date_format))
+
+
+def _winning_format(formats: Sequence[str]) -> Column:
+    cells = _total(F.col("numeric_cells"))
+    fitting = [F.when(2 * undated_cells(_dates_in(name)) <= cells, name) for name in formats[:-1]]
+    return F.coalesce(*fitting, F.lit(formats[-1]))
+
+
+def _with_week_dates(voted: DataFrame, formats: Sequence[str]) -> DataFrame:
+    chosen = [F.when(F.col("date_format") == name, _dates_in(name)) for name in formats]
+    return with_column_once(voted, "week_dates", F.coalesce(*chosen))
+
+
 def _count_numeric_cells(sheets: DataFrame) -> DataFrame:
     def count_below(name: Column, position: Column) -> Column:
-        numbers = _count(F.col("records"), lambda record: is_numeric(F.get(record, position)))
-        return F.when(name.isin(*SHEET_HEADERS), 0).otherwise(numbers)
+        numbers = F.filter("records", lambda record: is_numeric(F.get(record, position)))
+        return F.when(name.isin(*SHEET_HEADERS), 0).otherwise(F.size(numbers)).cast("bigint")
 
     return sheets.withColumn("numeric_cells", F.transform("header", count_below))
 
 
-def _count(items: Column, condition: Callable[[Column], Column]) -> Column:
-    return F.size(F.filter(items, condition)).cast("bigint")
-
-
 def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.expr("0L"), lambda total, count: total + count)

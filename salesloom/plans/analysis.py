@@ -14,7 +14,7 @@ from salesloom.plans import exports
 from salesloom.plans.handover import describe, read_exported_facts
 from salesloom.plans.warehouse import CLEAN, STAGING, Warehouse
 from salesloom.session import run_together
-from salesloom.sources.landing import read_numbered_lines
+from salesloom.sources.large_files import read_numbered_lines
 from salesloom.sources.storage import require_input, spread_if_few_files
 from salesloom.sources.tables import SCHEMAS
 
@@ -100,7 +100,7 @@ def _stage(warehouse: Warehouse, path: str, layout: str) -> None:
     if layout == "fact-csv":
         warehouse.replace_table(STAGING, read_exported_facts(spark, path))
     elif layout == "dealer-csv":
-        warehouse.stage_lines(read_numbered_lines(spark, path))
+        warehouse.stage_lines(read_numbered_lines(spark, [path]))
     elif layout == "line-table":
         lines = spark.read.schema(SCHEMAS["fact_lines"]).parquet(path)
         warehouse.stage_lines(spread_if_few_files(lines, path))

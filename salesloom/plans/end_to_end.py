@@ -7,18 +7,25 @@ other set of files replaces everything.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.sums import totals
 from salesloom.plans.analysis import run_analysis
-from salesloom.plans.folder_etl import MIXED_SOURCE, load_sheets, mixed_sheets
-from salesloom.plans.handover import audit_facts
+from salesloom.plans.folder_etl import (
+    MIXED_SOURCE,
+    csv_sheets,
+    landed_sheets,
+    load_sheets,
+    mixed_sheets,
+    workbook_sheets,
+)
 from salesloom.plans.warehouse import Warehouse
 from salesloom.sources import storage
 from salesloom.sources.landing import read_landing_folder
-from salesloom.sources.sheets import FILE_COLUMNS, split_by_kind
+from salesloom.sources.sheets import FILE_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -27,24 +34,20 @@ def run_landing_folder(
     spark: SparkSession, landing: str, allow_list: DataFrame, work: str
 ) -> Warehouse:
     """Run the whole job over a folder in which CSV sheets and workbooks lie mixed."""
-    csv_files, workbook_files = split_by_kind(read_landing_folder(spark, landing))
-    return run_sheets_to_reports(csv_files, workbook_files, allow_list, work)
+    landed = read_landing_folder(spark, landing)
+    return _run(landed, lambda: landed_sheets(landed), allow_list, work)
 
 
 def run_sheets_to_reports(
     csv_files: DataFrame, workbook_files: DataFrame, allow_list: DataFrame, work: str
 ) -> Warehouse:
     """Run the whole job over two file tables, and return the warehouse it published."""
-    spark = csv_files.sparkSession
-    mark = f"{work}/facts/_MADE_FROM_{_fingerprint(csv_files, workbook_files)}"
-    if storage.exists(spark, mark):
-        log.info("These files were reshaped before; going on from %s/facts", work)
-    else:
-        facts = load_sheets(mixed_sheets(csv_files, workbook_files), work, MIXED_SOURCE).facts
-        audit_facts(facts, MIXED_SOURCE)
-        storage.publish_text(spark, mark, "")
-    run_analysis(spark, f"{work}/facts", allow_list, f"{work}/warehouse", f"{work}/exports")
-    return Warehouse(spark, f"{work}/warehouse")
+
+    def decode() -> DataFrame:
+        return mixed_sheets(csv_sheets(csv_files), workbook_sheets(workbook_files))
+
+    files = csv_files.select(*FILE_COLUMNS).union(workbook_files.select(*FILE_COLUMNS))
+    return _run(files, decode, allow_list, work)
 
 
 def sales_by_file_kind(clean: DataFrame) -> DataFrame:
@@ -57,9 +60,22 @@ def sales_by_file_kind(clean: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(csv_files: DataFrame, workbook_files: DataFrame) -> str:
+def _run(
+    files: DataFrame, decode: Callable[[], DataFrame], allow_list: DataFrame, work: str
+) -> Warehouse:
+    spark = files.sparkSession
+    mark = f"{work}/facts/_MADE_FROM_{_fingerprint(files)}"
+    if storage.exists(spark, mark):
+        log.info("These files were reshaped before; going on from %s/facts", work)
+    else:
+        load_sheets(decode(), work, MIXED_SOURCE, audit=True)
+        storage.publish_text(spark, mark, "")
+    run_analysis(spark, f"{work}/facts", allow_list, f"{work}/warehouse", f"{work}/exports")
+    return Warehouse(spark, f"{work}/warehouse")
+
+
+def _fingerprint(files: DataFrame) -> str:
     """Names a set of deliveries, in any order, without reading their content."""
-    files = csv_files.select(*FILE_COLUMNS).union(workbook_files.select(*FILE_COLUMNS))
     count, total = files.agg(
         F.count("*"), F.sum(F.xxhash64(*FILE_COLUMNS).cast("decimal(20,0)"))
     ).first()

@@ -5,25 +5,27 @@
 """
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from salesloom.operators import week_dates
 from salesloom.operators.date_guessing import with_guessed_dates
 from salesloom.operators.reshape import cells_of_sheets, pivot_measures
-from salesloom.operators.week_dates import date_csv_weeks, date_workbook_weeks, undated_cells
-from salesloom.plans.handover import describe, export_facts
+from salesloom.plans.handover import audit_and_export, describe, export_facts
 from salesloom.session import run_together
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.landing import read_landing_folder
+from salesloom.sources.large_files import read_sheet_blocks
 from salesloom.sources.sheets import (
     decode_csv_sheets,
     decode_workbooks,
     is_accepted,
+    is_workbook_name,
     refused_files,
-    split_by_kind,
 )
 from salesloom.sources.storage import materialize
 
@@ -31,31 +33,48 @@ log = logging.getLogger(__name__)
 
 MIXED_SOURCE = ("file_kind", "file_id")
 
+# A CSV sheet larger than this is decoded in blocks, by many tasks.
+MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class FolderEtlResult:
-    """The facts and refused files as they read back, and counts of files and undated cells."""
+    """What a load wrote, as it reads back, and what it found. `health` is None without an audit."""
 
     facts: DataFrame
+    health: Row | None
     quarantine: DataFrame
     counts: Row
 
 
 def csv_sheets(files: DataFrame) -> DataFrame:
     """CSV files as decoded sheets with dated weeks."""
-    return date_csv_weeks(decode_csv_sheets(files))
+    return week_dates.date_csv_weeks(decode_csv_sheets(files))
 
 
 def workbook_sheets(files: DataFrame) -> DataFrame:
     """Workbooks as decoded sheets with dated weeks."""
-    return date_workbook_weeks(decode_workbooks(files))
+    return week_dates.date_workbook_weeks(decode_workbooks(files))
+
 
+def mixed_sheets(from_csv: DataFrame, from_workbooks: DataFrame) -> DataFrame:
+    """The sheets of both kinds of file in one table, told apart by `MIXED_SOURCE`."""
+    return from_csv.withColumn("file_kind", F.lit("csv")).unionByName(
+        from_workbooks.withColumn("file_kind", F.lit("workbook"))
+    )
 
-def mixed_sheets(csv_files: DataFrame, workbook_files: DataFrame) -> DataFrame:
-    """Both kinds of file as one table of sheets, told apart by `MIXED_SOURCE`."""
-    from_csv = csv_sheets(csv_files).withColumn("file_kind", F.lit("csv"))
-    from_workbooks = workbook_sheets(workbook_files).withColumn("file_kind", F.lit("workbook"))
-    return from_csv.unionByName(from_workbooks)
+
+def landed_sheets(landed: DataFrame) -> DataFrame:
+    """`mixed_sheets` for all files of a landing folder. Strays are checked as CSV, and refused."""
+    text_files = landed.where(~is_workbook_name())
+    is_large = F.col("length") > MAX_WHOLE_FILE_BYTES
+    from_csv = csv_sheets(text_files.where(~is_large))
+    # These paths are part of the folder's listing, which Spark holds in this process anyway.
+    large = [_as_pattern(row.path) for row in text_files.where(is_large).select("path").collect()]
+    if large:
+        blocks = decode_csv_sheets(read_sheet_blocks(landed.sparkSession, large))
+        from_csv = from_csv.unionByName(week_dates.date_csv_blocks(blocks))
+    return mixed_sheets(from_csv, workbook_sheets(landed.where(is_workbook_name())))
 
 
 def facts_of(sheets: DataFrame, source: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -64,17 +83,19 @@ def facts_of(sheets: DataFrame, source: Sequence[str] = ("file_id",)) -> DataFra
 
 
 def run_folder_etl(
-    spark: SparkSession, landing: str, output: str, guess_dates: bool = False
+    spark: SparkSession, landing: str, output: str, *, guess_dates: bool = False
 ) -> FolderEtlResult:
-    """Load all CSV sheets and workbooks that lie in a landing folder."""
-    sheets = mixed_sheets(*split_by_kind(read_landing_folder(spark, landing)))
-    return load_sheets(sheets, output, MIXED_SOURCE, guess_dates)
+    """Load and audit all CSV sheets and workbooks that lie in a landing folder."""
+    sheets = landed_sheets(read_landing_folder(spark, landing))
+    return load_sheets(sheets, output, MIXED_SOURCE, audit=True, guess_dates=guess_dates)
 
 
 def load_sheets(
     sheets: DataFrame,
     output: str,
     source: Sequence[str] = ("file_id",),
+    *,
+    audit: bool = False,
     guess_dates: bool = False,
 ) -> FolderEtlResult:
     """Replace the facts and the quarantine under `output`, decoding each file once.
@@ -83,18 +104,34 @@ def load_sheets(
     """
     decoded = materialize(sheets, "sheets")
     dated = with_guessed_dates(decoded) if guess_dates else decoded
-    tally = dated.agg(
-        F.count_if(is_accepted()).alias("accepted_files"),
-        F.count_if(~is_accepted()).alias("refused_files"),
-        F.zeroifnull(F.sum(undated_cells(F.col("week_dates")))).alias("undated_cells"),
+    facts, facts_path = facts_of(dated, source), f"{output}/facts"
+
+    def hand_over() -> tuple[DataFrame, Row | None]:
+        if audit:
+            return audit_and_export(facts, facts_path, source)
+        return export_facts(facts, facts_path), None
+
+    (exported, health), quarantine, counts = run_together(
+        sheets.sparkSession,
+        hand_over,
+        lambda: write_csv(refused_files(decoded).distinct(), f"{output}/quarantine"),
+        lambda: _counts(dated, source).first(),
     )
-    result = FolderEtlResult(
-        *run_together(
-            sheets.sparkSession,
-            lambda: export_facts(facts_of(dated, source), f"{output}/facts"),
-            lambda: write_csv(refused_files(decoded).hint("rebalance"), f"{output}/quarantine"),
-            tally.first,
-        )
+    log.info("Sheets: %s", describe(counts))
+    return FolderEtlResult(exported, health, quarantine, counts)
+
+
+def _counts(sheets: DataFrame, source: Sequence[str]) -> DataFrame:
+    files = sheets.groupBy(*source, is_accepted().alias("accepted")).agg(
+        F.sum(week_dates.undated_cells(F.col("week_dates"))).alias("undated")
+    )
+    return files.selectExpr(
+        "count_if(accepted) AS accepted_files",
+        "count_if(NOT accepted) AS refused_files",
+        "zeroifnull(sum(undated)) AS undated_cells",
     )
-    log.info("Sheets: %s", describe(result.counts))
-    return result
+
+
+def _as_pattern(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

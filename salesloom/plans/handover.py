@@ -9,7 +9,7 @@ from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.fact_audits import health_audit
 from salesloom.schema import SHEET_AMOUNT, fact_ddl
 from salesloom.sources.csv_files import read_csv, read_csv_header, write_csv
-from salesloom.sources.storage import require_input
+from salesloom.sources.storage import materialize, require_input
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +33,14 @@ def read_exported_facts(
     return read_csv(spark, path, with_derived_columns(no_facts).schema)
 
 
-def audit_facts(staged: DataFrame, source: Sequence[str]) -> Row:
-    """Log the health audit of freshly made facts and return it. No finding stops the job."""
-    health = health_audit(staged, source).first()
+def audit_and_export(facts: DataFrame, path: str, source: Sequence[str]) -> tuple[DataFrame, Row]:
+    """Log the health audit of freshly made facts, then export them whatever it found."""
+    stored = materialize(facts, "facts")
+    health = health_audit(with_derived_columns(stored), source).first()
     log.info("Health audit: %s", describe(health))
     if health.duplicate_rows:
         log.warning("%d facts repeat a business key and may double revenue", health.duplicate_rows)
-    return health
+    return export_facts(stored, path), health
 
 
 def describe(figures: Row) -> str:

@@ -5,12 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.reshape import cells_of_wide_table, pivot_measures, standardise_names
 from salesloom.operators.sheet_audits import reshape_losses
-from salesloom.plans.handover import audit_facts, describe, export_facts
+from salesloom.plans.handover import audit_and_export, describe
 from salesloom.session import run_together
-from salesloom.sources.storage import materialize, require_input, spread_if_few_files
+from salesloom.sources.storage import require_input, spread_if_few_files
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +30,14 @@ def run_sheet_etl(spark: SparkSession, input_path: str, output_path: str) -> She
     """
     require_input(spark, input_path)
     wide = standardise_names(spread_if_few_files(spark.read.parquet(input_path), input_path))
-    facts, losses = run_together(
+    facts = pivot_measures(cells_of_wide_table(wide))
+    (exported, health), losses = run_together(
         spark,
-        lambda: materialize(pivot_measures(cells_of_wide_table(wide)), "facts"),
+        lambda: audit_and_export(facts, output_path, ["sheet_id"]),
         lambda: reshape_losses(wide).first(),
     )
     log.info("Reshape: %s", describe(losses))
     for measure, sheets in sorted(losses.sheets_lacking.items()):
         if sheets:
             log.warning("%d sheets have no value for %s", sheets, measure)
-    exported, health = run_together(
-        spark,
-        lambda: export_facts(facts, output_path),
-        lambda: audit_facts(with_derived_columns(facts), ["sheet_id"]),
-    )
     return SheetEtlResult(exported, health, losses)

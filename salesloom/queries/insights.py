@@ -43,6 +43,11 @@ def cross_sell_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_doubles(cohorts.cross_sell_targets(clean_sales(spark, data_dir)))
 
 
+def cross_sell_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue and profit to be won from each of those offers, the best first in rank."""
+    return cohorts.cross_sell_uplift(clean_sales(spark, data_dir))
+
+
 def state_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each country depends on its largest states."""
     return decimals_to_doubles(markets.state_concentration(clean_sales(spark, data_dir)))

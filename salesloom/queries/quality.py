@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesloom.operators import exclusions, fact_audits, margins, sheet_audits, timeliness
+from salesloom.operators import (
+    exclusions,
+    fact_audits,
+    label_audits,
+    margins,
+    sheet_audits,
+    timeliness,
+)
 from salesloom.operators.common import decimals_to_doubles
 from salesloom.operators.reshape import cells_of_wide_table
 from salesloom.plans.warehouse import Warehouse
@@ -46,6 +53,16 @@ def dimension_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_audits.dimension_domains(staged_facts(spark, data_dir))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings, the label each was meant to be, and the revenue it takes from that label."""
+    return decimals_to_doubles(label_audits.label_variants(staged_facts(spark, data_dir)))
+
+
+def misfiled_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sub-categories filed under the wrong category, which show twice on the scoreboard."""
+    return decimals_to_doubles(label_audits.misfiled_categories(staged_facts(spark, data_dir)))
+
+
 def age_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the unfiltered facts fall into age bands."""
     return fact_audits.age_band_coverage(staged_facts(spark, data_dir))

@@ -58,6 +58,19 @@ country_months AS (
           UNION ALL
           SELECT 'all', NULL, year_month, y FROM months)
 ),
+cohort_products AS (
+    SELECT *, sum(earned) OVER (PARTITION BY age_band, customer_gender) AS cohort_earned,
+           sum(earned) OVER product AS product_earned, sum(kept) OVER product AS product_kept,
+           sum(earned) OVER () AS all_earned, sum(kept) OVER () AS all_kept
+    FROM (SELECT age_band, customer_gender, sub_category,
+                 sum(revenue_c) AS earned, sum(profit_c) AS kept
+          FROM (SELECT age_band, customer_gender, sub_category, revenue_c, profit_c FROM clean
+                UNION ALL
+                SELECT *, unnest((SELECT list(DISTINCT sub_category) FROM clean)), 0, 0
+                FROM (SELECT DISTINCT age_band, customer_gender FROM clean))
+          GROUP BY ALL)
+    WINDOW product AS (PARTITION BY sub_category)
+),
 winning_revisions AS (
     FROM fact_revisions
     QUALIFY row_number() OVER (

@@ -1,17 +1,5 @@
-WITH grid AS (
-    SELECT age_band, customer_gender, sub_category,
-           sum(revenue_c) AS earned, coalesce(sum(profit_c), 0) AS kept
-    FROM (SELECT age_band, customer_gender, sub_category, revenue_c, profit_c FROM clean
-          UNION ALL
-          SELECT *, unnest((SELECT list(DISTINCT sub_category) FROM clean)), 0, 0
-          FROM (SELECT DISTINCT age_band, customer_gender FROM clean))
-    GROUP BY ALL
-)
 SELECT age_band, customer_gender, sub_category, earned / 100 AS total_revenue,
-       (earned * sum(earned) OVER ()) / (sum(earned) OVER cohort * sum(earned) OVER product)
-           AS affinity,
-       100 * sum(kept) OVER product / sum(earned) OVER product AS product_margin_pct,
-       affinity < 1 AND product_margin_pct > 100 * sum(kept) OVER () / sum(earned) OVER ()
-           AS is_target
-FROM grid
-WINDOW cohort AS (PARTITION BY age_band, customer_gender), product AS (PARTITION BY sub_category)
+       (earned * all_earned) / (cohort_earned * product_earned) AS affinity,
+       100 * product_kept / product_earned AS product_margin_pct,
+       affinity < 1 AND product_kept * all_earned > all_kept * product_earned AS is_target
+FROM cohort_products

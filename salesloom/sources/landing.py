@@ -1,9 +1,8 @@
 """Folders of delivered files, read into the same shapes as the file tables of a data folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.operators.joins import join_lookup
 from salesloom.sources.storage import require_input
 from salesloom.sources.tables import FILES_PER_BATCH, stream_options
 
@@ -11,18 +10,19 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each file below the folder: `file_id`, `file_name`, `received_at`, `content`.
+    """One row for each file below the folder: `file_identity`, `path`, `length` and `content`.
 
     Spark passes over files of zero length and names that start with '_' or '.'.
     """
     require_input(spark, folder)
-    return _as_file_table(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(*file_identity(), "path", "length", "content")
 
 
 def stream_landing_folder(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """`read_landing_folder` as a stream.
+    """The `file_identity` and `content` of present and future files, as a stream.
 
     A stream reads each path once, so a sheet that is sent again must land in a new sub-folder.
     """
@@ -30,44 +30,16 @@ def stream_landing_folder(
     files = spark.readStream.schema(_BINARY_FILE_SCHEMA).load(
         folder, "binaryFile", recursiveFileLookup=True, **stream_options(files_per_batch)
     )
-    return _as_file_table(files)
+    return files.select(*file_identity(), "content")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files: `file_id`, `file_name`, `line_no` (from 1) and `line_text`.
+def file_identity() -> list[Column]:
+    """The `file_id`, `file_name` and `received_at` of the file that a row is being read from.
 
-    Large files stay split over many tasks and no line is shuffled. A first pass counts the lines
-    of each split, which tells the second pass where each split's numbering starts.
+    The id is the same on every read, and new when the file is delivered again.
     """
-    require_input(spark, path)
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        _file_id(),
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    splits = lines.groupBy("file_id", "split_start").agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = splits.select(
-        "file_id", "split_start", (last_line_no - F.col("last_position")).alias("shift")
-    )
-    return join_lookup(lines, shifts, ["file_id", "split_start"]).selectExpr(
-        "file_id", "file_name", "position + shift AS line_no", "line_text"
-    )
-
-
-def _as_file_table(files: DataFrame) -> DataFrame:
-    return files.select(
-        _file_id(),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        "content",
-    )
-
-
-def _file_id() -> Column:
-    """An id that is the same on every read, and new when a file is delivered again."""
-    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id")
+    return [
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.expr("_metadata.file_modification_time AS received_at"),
+    ]

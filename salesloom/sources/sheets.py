@@ -33,11 +33,6 @@ def is_workbook_name() -> Column:
     return F.lower("file_name").endswith(".xlsx")
 
 
-def split_by_kind(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The CSV sheets and the workbooks among some files. Strays go with the CSV sheets."""
-    return files.where(~is_workbook_name()), files.where(is_workbook_name())
-
-
 def decode_csv_sheets(files: DataFrame) -> DataFrame:
     """Decode CSV sheets, refusing them for a 'bad_suffix', 'no_header' or 'missing_columns'.
 

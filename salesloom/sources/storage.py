@@ -55,7 +55,7 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
-    """Give every core a share of the rows read from `path`, ahead of costly work on each.
+    """Give every core a share of Parquet rows just read from `path`, ahead of costly work.
 
     A Parquet row group is read by a single task, so a table of one or two files would leave most
     cores idle. A table of many files, or a large one, is left as it is.
@@ -66,7 +66,7 @@ def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
         return rows
     size = file_system.getContentSummary(location)
     few = size.getFileCount() < cores and size.getLength() <= cores * _MAX_SPREAD_BYTES_PER_CORE
-    return rows.repartition(cores) if few else rows
+    return rows.repartition(cores, "_metadata.row_index") if few else rows
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -78,6 +78,11 @@ class VersionedTable:
         manifest = self._manifest_path(f"{version + 1:012d}", change or "unnamed")
         storage.publish_text(self.spark, manifest, json.dumps(in_force, indent=0))
 
+    def compact(self, partitions: Collection[str] | None = None) -> None:
+        """Rewrite partitions that many appends have left in small files. No row changes."""
+        gathered = self.read(partitions).hint("rebalance", *filter(None, [self.partition_by]))
+        self.replace(gathered, partitions)
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/write=w{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"

@@ -108,7 +108,7 @@ def parse_date(text: str, pattern: str) -> date | None:
 def read_csv_sheet(file: dict) -> Sheet:
     if "." in file["file_name"] and not file["file_name"].lower().endswith(".csv"):
         return Sheet(file, "bad_suffix")
-    text = io.StringIO(file["content"].removeprefix("﻿"), newline="")
+    text = io.StringIO(file["content"].removeprefix("\ufeff"), newline="")
     records = [record for record in csv.reader(text) if record]
     if len(records) < 2:
         return Sheet(file, "no_header")

@@ -90,7 +90,7 @@ def test_utc_dates_ignore_the_session_time_zone(spark):
 def test_csv_splitting_undoes_csv_writing(spark, records, line_end):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows(records)
-    content = texts_frame(spark, ["﻿" + text.getvalue()])
+    content = texts_frame(spark, ["\ufeff" + text.getvalue()])
     assert content.select(F.transform(csv_records(F.col("text")), csv_fields)).first()[0] == records
 
 

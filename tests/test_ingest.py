@@ -10,14 +10,15 @@ import pytest
 
 from salesloom.errors import MissingColumnsError, MissingInputError
 from salesloom.operators import reshape
-from salesloom.operators.week_dates import week_headers
+from salesloom.operators.week_dates import date_csv_blocks, week_headers
+from salesloom.plans import folder_etl
 from salesloom.plans.folder_etl import csv_sheets, facts_of, load_sheets, workbook_sheets
 from salesloom.plans.sheet_etl import run_sheet_etl
 from salesloom.queries import fact_steps, ingest
 from salesloom.schema import FACT_COLUMNS
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.fact_lines import parse_fact_lines
-from salesloom.sources.landing import read_numbered_lines
+from salesloom.sources.large_files import read_numbered_lines, read_sheet_blocks
 from salesloom.sources.sheets import decode_csv_sheets, decode_workbooks, file_check
 from tests.support import slow_ingest as slow
 from tests.support.compare import assert_same_rows
@@ -130,11 +131,39 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     for name, count in {"a.csv": 900, "b.csv": 3}.items():
         (tmp_path / name).write_text("".join(f"{name}:{no}\n" for no in range(1, count + 1)))
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = values(read_numbered_lines(spark, str(tmp_path)).drop("file_id"))
+        lines = values(read_numbered_lines(spark, [str(tmp_path)]).drop("file_id", "received_at"))
     assert len(lines) == 903
     assert all(text == f"{name}:{no}" for name, no, text in lines)
 
 
+def test_a_sheet_read_in_blocks_gives_the_same_facts_as_read_whole(spark, tmp_path):
+    # Early blocks on their own would choose another date format than the file as a whole.
+    plain = [f"{SEGMENT},Cost,{n}," for n in range(20)]
+    broken = [f'F,30,Boats,Oars,"a\r\n\r\n""{n % 7}""\nb",Aland,Revenue,,{n}' for n in range(60)]
+    content = "\r\n".join(["\ufeffjunk", "", f"{LABELS},2015-03-01,3/8/2015", *plain, *broken])
+    (tmp_path / "large.csv").write_bytes(content.encode())
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        blocks = read_sheet_blocks(spark, [str(tmp_path)], lines_per_block=7)
+    from_blocks = facts_of(date_csv_blocks(decode_csv_sheets(blocks))).drop("file_id")
+    whole = facts_of(csv_sheets(files_frame(spark, ("large.csv", content)))).drop("file_id")
+    assert blocks.count() > 10
+    assert whole.count() == 7
+    assert_same_rows(from_blocks.collect(), whole.collect())
+
+
+def test_large_landed_files_are_loaded_or_refused_like_small_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_etl, "MAX_WHOLE_FILE_BYTES", 1000)
+    large = sheet("2015-03-01,Total", *["1,1"] * 5000)
+    files = {"small.csv": sheet("3/1/2015", "7"), "a+b [1] 5%.csv": large, "large.bak": large}
+    (tmp_path / "landing").mkdir()
+    for name, content in files.items():
+        (tmp_path / "landing" / name).write_text(content)
+    result = folder_etl.run_folder_etl(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert sorted(values(result.facts, "revenue")) == [(7,), (5000,)]
+    assert values(result.quarantine, "file_name", "reason") == [("large.bak", "bad_suffix")]
+    assert (*result.counts, result.health.total_rows) == (2, 1, 5000, 2)
+
+
 def test_small_sheet_gives_its_known_facts(spark):
     cells = reshape.cells_of_sheets(csv_sheets(files_frame(spark, ("s.csv", SMALL_SHEET))))
     assert reshape.numeric_cells(cells).count() == 17
@@ -169,7 +198,7 @@ def test_csv_files_are_refused_for_the_first_reason_that_applies(spark):
     files = files_frame(
         spark,
         ("no suffix", good),
-        ("LOUD.CSV", '﻿"two\nlines"\r\n\r\n' + good.partition("\n")[2] + "\r\n\r\n"),
+        ("LOUD.CSV", '\ufeff"two\nlines"\r\n\r\n' + good.partition("\n")[2] + "\r\n\r\n"),
         ("old.csv.bak", ""),
         ("empty.csv", ""),
         ("junk only.csv", "junk\n\n"),

@@ -1,5 +1,7 @@
 """Quality rules, audits and reports on rows whose results can be worked out by hand."""
 
+import unicodedata
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -10,12 +12,16 @@ from hypothesis import strategies as st
 from salesloom.operators import cohorts, exclusions, fact_audits, margins, markets, reports
 from salesloom.operators.cleaning import allow_list_of, clean_facts, with_rule_flags, with_scope
 from salesloom.operators.derive import with_derived_columns
+from salesloom.operators.label_audits import TEXT_DIMENSIONS
 from salesloom.operators.running_totals import exact_percentiles
 from salesloom.plans.folder_etl import csv_sheets, facts_of
 from salesloom.plans.warehouse import ordered_report
+from salesloom.queries.quality import label_variants
 from salesloom.sources.storage import materialize
+from tests.support.compare import assert_same_rows
 from tests.support.files import SMALL_SHEET
 from tests.support.rows import fact, files_frame, frame, monthly_facts, staged, values
+from tests.support.slow_ingest import table
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +124,21 @@ def test_health_margin_is_zero_without_positive_revenue(spark):
     assert (health.overall_margin_pct, health.duplicate_rows) == (0, 1)
 
 
+def test_label_variants_match_brute_force(spark, odd_dir):
+    facts, expected = table(odd_dir, "weekly_facts"), []
+    for dimension in TEXT_DIMENSIONS:
+        counts = Counter(row[dimension] for row in facts if row[dimension] is not None)
+        usual = {}
+        for label in sorted(counts, key=lambda label: (-counts[label], label)):
+            plain = unicodedata.normalize("NFKC", label.strip(" ")).casefold()
+            if usual.setdefault(plain, label) != label:
+                sold = [row["revenue"] for row in facts if row[dimension] == label]
+                known = [revenue for revenue in sold if revenue is not None]
+                revenue = float(sum(known)) if known else None
+                expected.append((dimension, label, counts[label], revenue, usual[plain]))
+    assert_same_rows(label_variants(spark, odd_dir).collect(), expected)
+
+
 def test_alerts_use_the_unrounded_rate(spark):
     rows = [fact(sheet_id=1), fact(sheet_id=2), *[fact(sheet_id=2, state=None)] * 4]
     rows += [fact(sheet_id=3), *[fact(sheet_id=3, state=None)] * 3]

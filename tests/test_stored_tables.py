@@ -37,6 +37,10 @@ def test_table_changes_are_whole_named_and_isolated(spark, tmp_path):
     table.replace(rows.limit(0), partitions=["2015-01", None])
     assert values(table.read()) == [(2, "2015-02")]
     assert before.count() == 3
+    table.append(rows)
+    table.compact(["2015-02"])
+    assert len(files_of(table, "2015-02")) == 1
+    assert table.read().count() == 4
     with pytest.raises(ValueError, match="named with"):
         table.append(rows, "../elsewhere")
 
