@@ -45,7 +45,7 @@ _ORDERS = {"month_first": (2, 0, 1), "day_first": (2, 1, 0), "year_first": (0, 1
 
 
 def guess_week_dates(headers: DataFrame) -> DataFrame:
-    """Give the rows of `week_headers` their likeliest date, and say in `date_source` whence.
+    """Give the rows of `week_headers` their likeliest date, and name its `date_source`.
 
     - 'listed': the sheet's listed format gave the same date;
     - 'guessed': the header was read in the sheet's `field_order`, or allows only one reading;
@@ -58,13 +58,13 @@ def guess_week_dates(headers: DataFrame) -> DataFrame:
     ordered = read.withColumn("field_order", _best_order())
     in_order = [F.when(F.col("field_order") == order, F.col(order)) for order in _ORDERS]
     only_reading = F.when(F.least(*_ORDERS) == F.greatest(*_ORDERS), F.least(*_ORDERS))
-    guessed = ordered.withColumn("guess", F.coalesce("plain_date", *in_order, only_reading))
+    guessed = ordered.withColumn("guess", F.coalesce(*in_order, only_reading))
     return guessed.withColumn("gap_date", _date_from_neighbours()).selectExpr(
         "file_id",
         "column_no",
         "week_raw",
         "numeric_cells",
-        "field_order",
+        "if(needs_order AND guess IS NOT NULL, field_order, NULL) AS field_order",
         "coalesce(guess, gap_date) AS week_start_date",
         """CASE WHEN guess = week_start_date THEN 'listed'
                 WHEN guess IS NOT NULL THEN 'guessed'
@@ -85,7 +85,7 @@ def with_guessed_dates(dated_sheets: DataFrame) -> DataFrame:
 
 
 def _readings(texts: DataFrame) -> DataFrame:
-    """Each header text's date in each order, and its `plain_date` if its form needs no order."""
+    """Each header text's date in each order. A form that needs no order reads the same in all."""
     digits = F.translate(F.lower("week_raw"), _OTHER_DIGITS, "0123456789" * len(_OTHER_ZEROS))
     # The last such word is taken, because 'mar' before it may be a Tuesday.
     month_word = rf"(?s).*(?<!\p{{L}})({'|'.join(_MONTH_NAMES)})"
@@ -100,11 +100,13 @@ def _readings(texts: DataFrame) -> DataFrame:
         .withColumn("named_month", F.coalesce(*month_numbers))
     )
     serial = serial_date(F.regexp_extract("text", r"\A\s*([0-9]{5})(\.[0-9]+)?\s*\z", 1))
-    return split.select(
+    full_year_first = F.expr("if(length(get(numbers, 0)) = 4, year_first, NULL)")
+    read = split.withColumns({order: _reading(*places) for order, places in _ORDERS.items()})
+    return read.withColumn("plain", F.coalesce(serial, _iso_week_date(), full_year_first)).select(
         "week_raw",
         (F.size("numbers") > 0).alias("has_number"),
-        F.coalesce(serial, _iso_week_date()).alias("plain_date"),
-        *(_reading(*places).alias(order) for order, places in _ORDERS.items()),
+        F.isnull("plain").alias("needs_order"),
+        *(F.coalesce("plain", order).alias(order) for order in _ORDERS),
     )
 
 
@@ -152,8 +154,7 @@ def _best_order() -> Column:
             F.lit(order).alias("name"),
         )
         scores.append(score)
-    best = F.greatest(*scores)
-    return F.when(best["dated"] > 0, best["name"])
+    return F.greatest(*scores)["name"]
 
 
 def _date_from_neighbours() -> Column:

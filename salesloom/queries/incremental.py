@@ -10,13 +10,7 @@ from salesloom.operators.common import decimals_to_doubles
 from salesloom.plans.fact_store import FactStore
 from salesloom.plans.sheet_reload import SheetStore
 from salesloom.plans.state_report import IncrementalStateReport
-from salesloom.queries.inputs import (
-    allow_list,
-    clean_sales,
-    csv_files,
-    facts_to_store,
-    staged_facts,
-)
+from salesloom.queries.inputs import allow_list, clean_sales, csv_files, staged_facts
 from salesloom.sources.storage import scratch_path
 from salesloom.sources.tables import read_table
 
@@ -28,7 +22,7 @@ FILE_LOAD_CUTS = (datetime(2016, 1, 1, tzinfo=UTC),)
 def fact_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weekly facts, merge the dealers' revisions into them, and read the table."""
     store = FactStore(spark, scratch_path(spark, "fact-store"))
-    store.load(facts_to_store(spark, data_dir))
+    store.load(read_table(spark, data_dir, "weekly_facts"))
     store.merge(read_table(spark, data_dir, "fact_revisions"))
     return store.read()
 

@@ -52,6 +52,11 @@ def test_every_export_gives_the_same_weeks(spark):
     assert dict(zip(EXPORTS, dated)) == dict.fromkeys(EXPORTS, WEEKS)
 
 
+def test_a_lone_ambiguous_header_follows_its_plain_neighbours(spark):
+    for first in guesses(spark, "1/3/2015,2015-03-08,2015-03-15", "3/1/2015,2015-03-08,2015-03-15"):
+        assert first[0] == (date(2015, 3, 1), "guessed")
+
+
 def test_only_a_gap_in_the_weekly_run_is_filled(spark):
     gap, no_gap, no_dates = guesses(
         spark,
@@ -81,8 +86,8 @@ def test_guessing_rescues_the_facts_of_a_foreign_sheet(spark, tmp_path):
 
 def test_guesses_on_delivered_sheets_keep_listed_dates_and_add_only_real_weeks(spark, medium_dir):
     columns = ("file_id", "column_no", "week_start_date")
-    listed = set(values(week_header_dates(spark, medium_dir).dropna(), *columns))
-    guessed = set(values(guessed_week_dates(spark, medium_dir).dropna(), *columns))
+    listed = set(values(week_header_dates(spark, medium_dir).select(*columns).dropna()))
+    guessed = set(values(guessed_week_dates(spark, medium_dir).select(*columns).dropna()))
     weeks = {week for _, _, week in listed}
     assert listed < guessed
     assert all((week - min(weeks)) % timedelta(7) == timedelta(0) for _, _, week in guessed)
