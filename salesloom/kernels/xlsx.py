@@ -11,7 +11,7 @@ import pyarrow as pa
 
 _HEADER_ROW = 2
 _MAX_COLUMNS = 16_384
-_RECORDS_PER_BATCH = 20_000
+_RECORDS_PER_BLOCK = 2000
 
 # Workbooks from early Macs count days from 1904, this many days after the usual start.
 _DAYS_TO_1904 = 1462
@@ -34,25 +34,36 @@ Record = list[str | None]
 def decode_workbook_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the `content` column with `header` and `records`, both null if it is unreadable.
 
-    Workbooks are compressed, so output is flushed by its decoded size rather than by file count.
+    Workbooks are compressed, so output is sized by its records and not by its files: a long tab
+    becomes several rows, each with the header and a block of the records.
     """
-    texts = pa.list_(pa.string())
     for batch in batches:
-        files = batch.drop_columns("content")
-        headers, tabs, pending = [], [], 0
-        for done, content in enumerate(batch["content"], start=1):
-            try:
-                header, records = read_first_tab(content.as_py() or b"")
-            except _DAMAGE:
-                header, records = None, None
-            headers.append(header)
-            tabs.append(records)
-            pending += len(records or ())
-            if pending >= _RECORDS_PER_BATCH or done == len(batch):
-                decoded = files.slice(done - len(tabs), len(tabs))
-                decoded = decoded.append_column("header", pa.array(headers, texts))
-                yield decoded.append_column("records", pa.array(tabs, pa.list_(texts)))
-                headers, tabs, pending = [], [], 0
+        files, blocks, pending = batch.drop_columns("content"), [], 0
+        for position, content in enumerate(batch["content"]):
+            for header, records in _blocks_of(content.as_py() or b""):
+                blocks.append((position, header, records))
+                pending += len(records or ())
+                if pending >= _RECORDS_PER_BLOCK:
+                    yield _as_batch(files, blocks)
+                    blocks, pending = [], 0
+        if blocks:
+            yield _as_batch(files, blocks)
+
+
+def _blocks_of(content: bytes) -> list[tuple]:
+    try:
+        header, records = read_first_tab(content)
+    except _DAMAGE:
+        return [(None, None)]
+    starts = range(0, max(len(records), 1), _RECORDS_PER_BLOCK)
+    return [(header, records[start : start + _RECORDS_PER_BLOCK]) for start in starts]
+
+
+def _as_batch(files: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
+    positions, headers, records = zip(*blocks)
+    texts = pa.list_(pa.string())
+    decoded = files.take(list(positions)).append_column("header", pa.array(headers, texts))
+    return decoded.append_column("records", pa.array(records, pa.list_(texts)))
 
 
 def read_first_tab(content: bytes) -> tuple[list[str], list[Record]]:

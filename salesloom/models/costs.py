@@ -150,7 +150,7 @@ def _with_profile(facts: DataFrame, path: str) -> DataFrame:
         known = stored.where(F.col("level") == level).selectExpr(
             *keys, f"cost_ratio AS {level}_ratio", f"log_price AS {level}_price"
         )
-        facts = join_stored(facts, known, path, keys, "left")
+        facts = join_stored(facts, known, keys, "left")
     overall = stored.where("level = 'overall'").select("cost_ratio").scalar()
     return facts.withColumns(
         {

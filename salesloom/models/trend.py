@@ -7,6 +7,7 @@ from salesloom.functions.ratios import ratio, rounded_percent, rounded_ratio
 from salesloom.functions.statistics import fit_label, is_significant, r_squared
 from salesloom.models.lines import line_statistics, with_line
 from salesloom.models.series import with_month_index
+from salesloom.sources.storage import materialize
 
 # What the stakeholder table shows in its last row: the marker, and the two possible verdicts.
 SUMMARY_MARKER = "MODEL_SUMMARY"
@@ -58,7 +59,8 @@ def trend_report(monthly: DataFrame) -> DataFrame:
 
     The summary row borrows the last three columns for the equation, the fit and the verdict.
     """
-    months = trend_residuals(monthly)
+    stored = materialize(monthly, "months")
+    months = trend_residuals(stored)
     month_rows = months.select(
         *(
             _fixed(name, 2).alias(name) if kind == "double" else F.col(name).cast("string")
@@ -69,7 +71,7 @@ def trend_report(monthly: DataFrame) -> DataFrame:
     equation = F.format_string("intercept=%s slope=%s", _fixed("intercept", 2), _fixed("slope", 2))
     quality = F.format_string("R2=%s MAE=%s pvalue=%s", _fixed("r2", 4), _fixed("mae", 2), p_value)
     verdict = F.when(F.col("significant"), f"sig={SIGNIFICANT}").otherwise(f"sig={NOT_SIGNIFICANT}")
-    summary_row = trend_regression(monthly).select(
+    summary_row = trend_regression(stored).select(
         F.lit(SUMMARY_MARKER).alias("year_month"),
         equation.alias("predicted_revenue"),
         quality.alias("residual"),

@@ -74,13 +74,15 @@ def guess_week_dates(headers: DataFrame) -> DataFrame:
 
 def with_guessed_dates(dated_sheets: DataFrame) -> DataFrame:
     """Replace the `week_dates` of sheets with guessed ones, so that fewer cells are lost."""
+    # A large file has several rows, each with the same header.
+    columns = week_headers(dated_sheets).withColumn("numeric_cells", F.lit(0)).distinct()
     guesses = (
-        guess_week_dates(week_headers(dated_sheets))
+        guess_week_dates(columns)
         .groupBy("file_id")
         .agg(F.expr("map_from_entries(collect_list((column_no, week_start_date))) AS guesses"))
     )
     dates = F.expr("transform(header, (name, position) -> guesses[position + 1])")
-    joined = dated_sheets.join(guesses, "file_id", "left")
+    joined = join_lookup(dated_sheets, guesses, ["file_id"], "left")
     return joined.withColumn("week_dates", dates).drop("guesses")
 
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.sources.storage import scratch_path, stored_bytes, write_parquet
+from salesloom.sources.storage import materialize
 
-# The largest lookup table, in bytes of Parquet, that is copied to every executor.
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+# The largest lookup table, in uncompressed bytes, that is copied to every executor.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Beyond that size, at most this many keys are treated as hot. They are picked from a sample, in
 # which they must occur often enough not to be chance.
@@ -36,27 +36,35 @@ def join_null_safe(
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`join_stored` for a computed table, which is stored first so that its size is known."""
-    path = scratch_path(facts.sparkSession, "lookup")
-    return join_stored(facts, write_parquet(lookup, path), path, keys, how)
+    """`join_stored` for a computed table, which is stored first because it is read twice."""
+    return join_stored(facts, materialize(lookup, "lookup"), keys, how)
 
 
 def join_stored(
-    facts: DataFrame, stored: DataFrame, path: str, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join facts to rows from `path`, one for each key, without gathering a hot key in one task.
+    """Join facts to a table with one row for each key, without gathering a hot key in one task.
 
     A small table is broadcast. Of a large one, only the rows of the commonest keys are, and the
     other facts are joined by shuffle. Which keys count as common affects the speed and never the
     result. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    if stored_bytes(facts.sparkSession, path) <= MAX_BROADCAST_BYTES:
+    if _measured_bytes(stored) <= MAX_BROADCAST_BYTES:
         return join_null_safe(facts, F.broadcast(stored), keys, how)
     is_hot = fingerprint(keys).isin(_hot_fingerprints(facts, keys))
     hot = join_null_safe(facts.where(is_hot), F.broadcast(stored.where(is_hot)), keys, how)
     return hot.unionByName(join_null_safe(facts.where(~is_hot), stored, keys, how))
 
 
+def _measured_bytes(table: DataFrame) -> int:
+    """The table's size in memory. Its files say little, as Parquet stores a long text only once."""
+    widths = [str(16 * len(table.columns))]
+    for name, kind in table.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            widths.append(f"zeroifnull(octet_length(string({name})))")
+    return table.selectExpr(f"zeroifnull(sum(0L + {' + '.join(widths)}))").first()[0]
+
+
 def _hot_fingerprints(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     sampled = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
     common = sampled.groupBy(fingerprint(keys)).count().where(f"count >= {_MIN_SAMPLED_ROWS}")

@@ -60,7 +60,7 @@ def coerce_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrub_infinities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same numbers as exact amounts, which are null for the infinite ones."""
+    """Each numeric cell text as an exact amount, which is null for the infinite ones."""
     return reshape.scrub_infinities(coerce_values(spark, data_dir), ["cell_value"])
 
 
@@ -76,7 +76,7 @@ def pivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those facts as the analysis receives them: exported, and opened again from the path alone."""
+    """The facts of the wide sheet rows, exported and then opened again from the path alone."""
     path = scratch_path(spark, "fact-csv")
     export_facts(pivot_measures(spark, data_dir), path)
     return read_exported_facts(spark, path)
@@ -89,7 +89,7 @@ def fact_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of those files that give no fact, each with the reason."""
+    """The lines of dealers' fact files that give no fact, each with the reason."""
     _, rejected = parse_fact_lines(fact_lines(spark, data_dir))
     return rejected
 
@@ -181,12 +181,12 @@ def scalar_count_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those counts, with an alert if the rate is suspicious."""
+    """The staged, clean and excluded counts, with an alert if the rate is suspicious."""
     return scalar_count_join(spark, data_dir).select("*", exclusions.exclusion_alert())
 
 
 def row_count_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those counts as the three rows that a warehouse set-up would report, without building it."""
+    """The three row counts that a warehouse set-up would report, without building it."""
     return exclusions.row_count_listing(scalar_count_join(spark, data_dir))
 
 

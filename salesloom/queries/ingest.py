@@ -65,7 +65,7 @@ def week_header_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guessed_week_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same week columns, dated also where no listed format fits them."""
+    """The week columns of accepted CSV sheets, dated also where no listed format fits them."""
     return guess_week_dates(week_header_dates(spark, data_dir))
 
 

@@ -44,7 +44,7 @@ def cross_sell_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_sell_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue and profit to be won from each of those offers, the best first in rank."""
+    """The revenue and profit to be won from each cross-sell target, ranked."""
     return cohorts.cross_sell_uplift(clean_sales(spark, data_dir))
 
 

@@ -98,7 +98,7 @@ def complete_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demographic model's input: those segments with their labels as numbers."""
+    """The demographic model's input: the usable segments with their labels as numbers."""
     summary = demographic_summary(clean_sales(spark, data_dir))
     return decimals_to_doubles(demographic.encoded_segments(summary))
 

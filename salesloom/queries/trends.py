@@ -16,7 +16,7 @@ def trend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each month lies from that line."""
+    """How far each month lies from the trend line."""
     return decimals_to_doubles(trend.trend_residuals(monthly_trend(clean_sales(spark, data_dir))))
 
 

@@ -8,7 +8,7 @@ measure with one column for each week. Both decoders return one row for each fil
 - `missing_columns`: the required headers it lacks, joined with commas;
 - `header` and `records`: its cell texts, null unless it is accepted.
 
-A bad file never fails the job.
+A large file may take several rows that share out its records. A bad file never fails the job.
 """
 
 from pyspark.sql import Column, DataFrame

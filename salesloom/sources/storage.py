@@ -48,12 +48,6 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if len(matches) else None
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files below a path."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
     """Give every core a share of Parquet rows just read from `path`, ahead of costly work.
 

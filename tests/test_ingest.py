@@ -158,10 +158,13 @@ def test_large_landed_files_are_loaded_or_refused_like_small_ones(spark, tmp_pat
     (tmp_path / "landing").mkdir()
     for name, content in files.items():
         (tmp_path / "landing" / name).write_text(content)
-    result = folder_etl.run_folder_etl(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
-    assert sorted(values(result.facts, "revenue")) == [(7,), (5000,)]
+    (tmp_path / "landing" / "long.xlsx").write_bytes(workbook(grid(large)[:-1]))
+    result = folder_etl.run_folder_etl(
+        spark, str(tmp_path / "landing"), str(tmp_path / "out"), guess_dates=True
+    )
+    assert sorted(values(result.facts, "revenue")) == [(7,), (4999,), (5000,)]
     assert values(result.quarantine, "file_name", "reason") == [("large.bak", "bad_suffix")]
-    assert (*result.counts, result.health.total_rows) == (2, 1, 5000, 2)
+    assert (*result.counts, result.health.total_rows) == (3, 1, 9999, 3)
 
 
 def test_small_sheet_gives_its_known_facts(spark):
