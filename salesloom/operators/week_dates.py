@@ -32,7 +32,7 @@ def date_csv_weeks(sheets: DataFrame, formats: Sequence[str] = HEADER_FORMATS) -
 
 def date_csv_blocks(blocks: DataFrame, formats: Sequence[str] = HEADER_FORMATS) -> DataFrame:
     """`date_csv_weeks` for sheets that were read in blocks: a file's blocks vote together."""
-    counted = materialize(_count_numeric_cells(blocks), "sheet-blocks")
+    counted = materialize(_count_numeric_cells(blocks), "sheet-blocks", bulky=True)
     columns = (
         counted.selectExpr("file_id", "inline(arrays_zip(header, numeric_cells))")
         .groupBy("file_id", "header")

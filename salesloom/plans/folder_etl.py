@@ -102,7 +102,7 @@ def load_sheets(
 
     With `guess_dates`, week headers that fit no listed format are dated too.
     """
-    decoded = materialize(sheets, "sheets")
+    decoded = materialize(sheets, "sheets", bulky=True)
     dated = with_guessed_dates(decoded) if guess_dates else decoded
     facts, facts_path = facts_of(dated, source), f"{output}/facts"
 

@@ -44,7 +44,7 @@ class SheetStore:
         if not self.ledger.is_empty():
             new_ids = files.select("file_id").join(seen, "file_id", "left_anti")
             files = join_lookup(files, new_ids.hint("rebalance"), ["file_id"], "left_semi")
-        sheets = materialize(csv_sheets(files), "new-sheets")
+        sheets = materialize(csv_sheets(files), "new-sheets", bulky=True)
         entries = sheets.select(*FILE_COLUMNS, "status")
         if entries.isEmpty():
             return

@@ -14,6 +14,14 @@ from salesloom.errors import MissingInputError, SalesloomError
 # An input of few files is shuffled for the sake of parallelism only up to this size for each core.
 _MAX_SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
 
+# Spark unpacks up to 4,096 rows of a row group at once, however large they are. Sheets are mostly
+# blank and pack very tightly, so only small row groups keep such a batch within memory.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+}
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as it knows it."""
@@ -122,17 +130,21 @@ def _shared_folder(spark: SparkSession) -> str:
     return (folder or context.getCheckpointDir()).rstrip("/")
 
 
-def write_parquet(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, *, replace: bool = False, **options) -> DataFrame:
     """Write a new Parquet folder, or `replace` an earlier one, and return its rows as stored."""
     if replace:
         claim_output(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite" if replace else "error")
+    rows.write.options(**options).parquet(path, mode="overwrite" if replace else "error")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once for several later uses. Unlike a cache, the copy outlives any executor."""
-    return write_parquet(rows, scratch_path(rows.sparkSession, purpose))
+def materialize(rows: DataFrame, purpose: str, *, bulky: bool = False) -> DataFrame:
+    """Compute rows once for several later uses. Unlike a cache, the copy outlives any executor.
+
+    Rows are `bulky` if each holds a whole sheet.
+    """
+    options = _SMALL_ROW_GROUPS if bulky else {}
+    return write_parquet(rows, scratch_path(rows.sparkSession, purpose), **options)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
