@@ -20,7 +20,7 @@ from salesloom.plans.folder_etl import (
     landed_sheets,
     load_sheets,
     mixed_sheets,
-    workbook_sheets,
+    stored_workbook_sheets,
 )
 from salesloom.plans.warehouse import Warehouse
 from salesloom.sources import storage
@@ -44,7 +44,7 @@ def run_sheets_to_reports(
     """Run the whole job over two file tables, and return the warehouse it published."""
 
     def decode() -> DataFrame:
-        return mixed_sheets(csv_sheets(csv_files), workbook_sheets(workbook_files))
+        return mixed_sheets(csv_sheets(csv_files), stored_workbook_sheets(workbook_files))
 
     files = csv_files.select(*FILE_COLUMNS).union(workbook_files.select(*FILE_COLUMNS))
     return _run(files, decode, allow_list, work)

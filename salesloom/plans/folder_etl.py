@@ -21,6 +21,7 @@ from salesloom.sources.csv_files import write_csv
 from salesloom.sources.landing import read_landing_folder
 from salesloom.sources.large_files import read_sheet_blocks
 from salesloom.sources.sheets import (
+    FILE_COLUMNS,
     decode_csv_sheets,
     decode_workbooks,
     is_accepted,
@@ -57,6 +58,11 @@ def workbook_sheets(files: DataFrame) -> DataFrame:
     return week_dates.date_workbook_weeks(decode_workbooks(files))
 
 
+def stored_workbook_sheets(files: DataFrame) -> DataFrame:
+    """`workbook_sheets` for repeated reads. Unlike CSV, they cost less to store than to redo."""
+    return materialize(workbook_sheets(files), "workbooks", bulky=True)
+
+
 def mixed_sheets(from_csv: DataFrame, from_workbooks: DataFrame) -> DataFrame:
     """The sheets of both kinds of file in one table, told apart by `MIXED_SOURCE`."""
     return from_csv.withColumn("file_kind", F.lit("csv")).unionByName(
@@ -74,7 +80,7 @@ def landed_sheets(landed: DataFrame) -> DataFrame:
     if large:
         blocks = decode_csv_sheets(read_sheet_blocks(landed.sparkSession, large))
         from_csv = from_csv.unionByName(week_dates.date_csv_blocks(blocks))
-    return mixed_sheets(from_csv, workbook_sheets(landed.where(is_workbook_name())))
+    return mixed_sheets(from_csv, stored_workbook_sheets(landed.where(is_workbook_name())))
 
 
 def facts_of(sheets: DataFrame, source: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -98,12 +104,11 @@ def load_sheets(
     audit: bool = False,
     guess_dates: bool = False,
 ) -> FolderEtlResult:
-    """Replace the facts and the quarantine under `output`, decoding each file once.
+    """Replace the facts and the quarantine under `output`. Each takes one pass over `sheets`.
 
     With `guess_dates`, week headers that fit no listed format are dated too.
     """
-    decoded = materialize(sheets, "sheets", bulky=True)
-    dated = with_guessed_dates(decoded) if guess_dates else decoded
+    dated = with_guessed_dates(sheets) if guess_dates else sheets
     facts, facts_path = facts_of(dated, source), f"{output}/facts"
 
     def hand_over() -> tuple[DataFrame, Row | None]:
@@ -111,25 +116,25 @@ def load_sheets(
             return audit_and_export(facts, facts_path, source)
         return export_facts(facts, facts_path), None
 
-    (exported, health), quarantine, counts = run_together(
-        sheets.sparkSession,
-        hand_over,
-        lambda: write_csv(refused_files(decoded).distinct(), f"{output}/quarantine"),
-        lambda: _counts(dated, source).first(),
+    (exported, health), (quarantine, counts) = run_together(
+        sheets.sparkSession, hand_over, lambda: _account_for_files(dated, f"{output}/quarantine")
     )
     log.info("Sheets: %s", describe(counts))
     return FolderEtlResult(exported, health, quarantine, counts)
 
 
-def _counts(sheets: DataFrame, source: Sequence[str]) -> DataFrame:
-    files = sheets.groupBy(*source, is_accepted().alias("accepted")).agg(
+def _account_for_files(sheets: DataFrame, quarantine_path: str) -> tuple[DataFrame, Row]:
+    """Quarantine the refused files, and count the files and the cells under undated headers."""
+    per_file = sheets.groupBy(*FILE_COLUMNS, "status", "missing_columns").agg(
         F.sum(week_dates.undated_cells(F.col("week_dates"))).alias("undated")
     )
-    return files.selectExpr(
-        "count_if(accepted) AS accepted_files",
-        "count_if(NOT accepted) AS refused_files",
-        "zeroifnull(sum(undated)) AS undated_cells",
+    files = materialize(per_file, "file-log")
+    counts = files.agg(
+        F.count_if(is_accepted()).alias("accepted_files"),
+        F.count_if(~is_accepted()).alias("refused_files"),
+        F.zeroifnull(F.sum("undated")).alias("undated_cells"),
     )
+    return write_csv(refused_files(files), quarantine_path), counts.first()
 
 
 def _as_pattern(path: str) -> str:

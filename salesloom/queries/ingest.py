@@ -37,7 +37,7 @@ def csv_sheet_folder_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_folder_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts on the first tab of all readable and complete workbooks."""
-    sheets = folder_etl.workbook_sheets(workbook_files(spark, data_dir))
+    sheets = folder_etl.stored_workbook_sheets(workbook_files(spark, data_dir))
     result = folder_etl.load_sheets(sheets, scratch_path(spark, "workbooks"))
     return result.facts.select("file_id", *FACT_COLUMNS)
 

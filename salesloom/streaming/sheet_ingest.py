@@ -9,7 +9,7 @@ from salesloom.plans.folder_etl import csv_sheets, facts_of
 from salesloom.schema import SHEET_AMOUNT, fact_ddl
 from salesloom.sources.sheets import refused_files
 from salesloom.sources.versioned import VersionedTable
-from salesloom.streaming.job import StreamingJob, cached
+from salesloom.streaming.job import StreamingJob
 
 
 class SheetIngest(StreamingJob):
@@ -28,9 +28,9 @@ class SheetIngest(StreamingJob):
         )
 
     def commit(self, batch: DataFrame, change: str) -> None:
-        with cached(csv_sheets(batch)) as sheets:
-            self.facts.append(facts_of(sheets), change)
-            self.quarantine.append(refused_files(sheets).hint("rebalance"), change)
+        sheets = csv_sheets(batch)
+        self.facts.append(facts_of(sheets), change)
+        self.quarantine.append(refused_files(sheets).hint("rebalance"), change)
 
     def read(self) -> DataFrame:
         """The stored facts' count and totals for each file and month."""
