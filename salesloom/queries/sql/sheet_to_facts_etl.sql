@@ -1,7 +1,9 @@
 WITH sums AS (
     SELECT sheet_id, customer_gender, customer_age AS age_text, product_category, sub_category,
            state, country, week_start_date, measure_name,
-           try_cast(sum(cell_text::DOUBLE) AS DECIMAL(18, 6)) AS amount
+           if(bool_and(abs(cell_text::DOUBLE) < 1e20),
+              try_cast(sum(try_cast(cell_text AS DECIMAL(38, 12))) AS DECIMAL(18, 6)), NULL)
+               AS amount
     FROM cells WHERE is_number AND keyed GROUP BY ALL
 ),
 pivoted AS (
