@@ -19,7 +19,7 @@ from salesloom.queries.catalog import all_queries
 from salesloom.session import build_session
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.landing import stream_landing_folder
-from salesloom.sources.storage import require_input
+from salesloom.sources.storage import require_input, temporary_scratch
 from salesloom.sources.tables import FILES_PER_BATCH
 from salesloom.streaming.sheet_ingest import SheetIngest
 
@@ -133,8 +133,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesloom").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.command(build_session(), args)
+        with temporary_scratch(spark):
+            args.command(spark, args)
     except SalesloomError as error:
         print(f"salesloom: {error}", file=sys.stderr)
         return 1

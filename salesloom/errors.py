@@ -1,4 +1,4 @@
-"""Errors that stop a job before it has changed anything."""
+"""Errors that are reported to the person running a job, rather than as a stack trace."""
 
 from collections.abc import Sequence
 

@@ -58,7 +58,7 @@ def guess_week_dates(headers: DataFrame) -> DataFrame:
     ordered = read.withColumn("field_order", _best_order())
     in_order = [F.when(F.col("field_order") == order, F.col(order)) for order in _ORDERS]
     only_reading = F.when(F.least(*_ORDERS) == F.greatest(*_ORDERS), F.least(*_ORDERS))
-    guessed = ordered.withColumn("guess", F.coalesce(*in_order, only_reading))
+    guessed = ordered.withColumn("guess", F.coalesce(*in_order, only_reading, "week_start_date"))
     return guessed.withColumn("gap_date", _date_from_neighbours()).selectExpr(
         "file_id",
         "column_no",

@@ -72,7 +72,7 @@ def export_analysis(warehouse: Warehouse, output_path: str) -> DataFrame:
         spark,
         lambda: _fit_and_export_demographics(reports["demographic_summary"], output_path),
         lambda: trend_regression(monthly).first(),
-        lambda: dict(exports.export_totals(reports).select("report", "row_count").collect()),
+        lambda: dict(exports.confirmed_totals(reports).select("report", "row_count").collect()),
         lambda: exports.export_trend_model(monthly, output_path),
     )
     figures = [

@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.errors import SalesloomError
 from salesloom.models.demographic import DemographicModel
 from salesloom.models.trend import trend_report
 from salesloom.plans.warehouse import ordered_report
@@ -45,17 +46,20 @@ def export_reports(clean: DataFrame, output: str) -> dict[str, DataFrame]:
     return written | export(state_totals, "subcategory_scoreboard", "monthly_trend")
 
 
-def export_totals(exports: dict[str, DataFrame]) -> DataFrame:
-    """Each export's rows and revenue. They cut the same sales, so their revenue must agree."""
-    totals = (
+def confirmed_totals(exports: dict[str, DataFrame]) -> DataFrame:
+    """Each export's rows and revenue. They cut the same sales, so unequal revenue is an error."""
+    each = [
         rows.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             F.zeroifnull(F.sum(EXPORTED_REPORTS[name])).alias("total_revenue"),
         )
         for name, rows in exports.items()
-    )
-    return reduce(DataFrame.unionByName, totals)
+    ]
+    totals = reduce(DataFrame.unionByName, each).toArrow()
+    if len(totals["total_revenue"].unique()) > 1:
+        raise SalesloomError(f"The exports disagree; did the input change? {totals.to_pylist()}")
+    return each[0].sparkSession.createDataFrame(totals)
 
 
 def export_trend_model(monthly: DataFrame, output: str) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from salesloom.errors import SalesloomError
 from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.fact_audits import health_audit
 from salesloom.schema import SHEET_AMOUNT, fact_ddl
 from salesloom.sources.csv_files import read_csv, read_csv_header, write_csv
-from salesloom.sources.storage import materialize, require_input
+from salesloom.sources.storage import exists, materialize, require_input
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,8 @@ def read_exported_facts(
 ) -> DataFrame:
     """Read what `export_facts` wrote. The header decides only which source columns there are."""
     require_input(spark, path)
+    if exists(spark, f"{path}/_temporary"):
+        raise SalesloomError(f"The job that writes {path} has not finished.")
     sources = [name for name in read_csv_header(spark, path) if name in _SOURCE_TYPES]
     fields = [*(f"{name} {_SOURCE_TYPES[name]}" for name in sources), fact_ddl(amount_type)]
     no_facts = spark.createDataFrame([], ", ".join(fields))

@@ -7,7 +7,7 @@ from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.exclusions import row_count_listing
 from salesloom.plans.analysis import run_analysis
 from salesloom.plans.end_to_end import run_sheets_to_reports, sales_by_file_kind
-from salesloom.plans.exports import export_reports, export_totals
+from salesloom.plans.exports import confirmed_totals, export_reports
 from salesloom.plans.warehouse import CLEAN, Warehouse
 from salesloom.queries.inputs import (
     allow_list,
@@ -37,7 +37,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four dashboard reports, and give each one's rows and revenue as read back."""
     exports = export_reports(clean_sales(spark, data_dir), scratch_path(spark, "exports"))
-    return decimals_to_doubles(export_totals(exports))
+    return decimals_to_doubles(confirmed_totals(exports))
 
 
 def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:

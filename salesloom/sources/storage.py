@@ -1,11 +1,13 @@
 """Paths on whatever file system the cluster uses, and the shared scratch folder.
 
 Only markers and manifests are handled here directly; rows always go through Spark's readers and
-writers. Nothing here deletes anything, and Spark may overwrite only what `claim_output` allows.
+writers. Spark may overwrite only what `claim_output` allows.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,9 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.max": 8,
 }
 
+# The folder of each session that is inside `temporary_scratch`.
+_own_scratch: dict[SparkSession, str] = {}
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as it knows it."""
@@ -115,8 +120,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     All scratch paths of one application lie under one folder, so they can be expired together.
     """
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/salesloom-{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/salesloom-{spark.sparkContext.applicationId}"
+    return f"{_own_scratch.get(spark, folder)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a newly made scratch folder, and remove that folder when the block ends.
+
+    Results may still read from scratch, so they must be written or collected inside the block.
+    """
+    folder = scratch_path(spark, "run")
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    _own_scratch[spark] = folder
+    try:
+        yield
+    finally:
+        _own_scratch.pop(spark, None)
+        file_system.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -6,6 +6,7 @@ the facts. Each batch stores the whole report anew.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from salesloom.functions.dates import month_of, utc_date, year_month
 from salesloom.functions.sums import totals
@@ -13,9 +14,14 @@ from salesloom.operators.cleaning import clean_facts, with_rule_flags
 from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.exclusions import exclusion_alert, exclusion_rate
 from salesloom.operators.reports import margin_pct
+from salesloom.session import with_settings
 from salesloom.sources.versioned import VersionedTable
 from salesloom.streaming.job import StreamingJob
 
+# A stream keeps the settings it starts with. A cluster's thousands of shuffle partitions would
+# each commit a state store in every batch, for a report of a few hundred rows.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
+
 
 class RunningReport(StreamingJob):
     """A streaming aggregate, stored under the subclass's `schema`."""
@@ -28,6 +34,10 @@ class RunningReport(StreamingJob):
         self.allow_list = allow_list
         self.table = VersionedTable(spark, f"{path}/report", self.schema)
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with with_settings(stream.sparkSession, _FEW_STATE_STORES):
+            return super().start(stream, interval)
+
     def commit(self, batch: DataFrame, change: str) -> None:
         # Replacing is safe to repeat, and a replayed batch must be computed for its state to be
         # saved, so the change goes unnamed.

@@ -52,7 +52,7 @@ class RevisedScoreboard(StreamingJob):
         offers = clean_contributions(winning_revisions(batch), self.allow_list)
         entries = stored_candidates(self.ledger, batch, BUSINESS_KEY)
         with cached(_corrections(offers, entries)) as corrections:
-            self._post(corrections, change)
+            self._post(corrections.hint("rebalance"), change)
 
     def read(self) -> DataFrame:
         """The sub-categories that have clean rows, ranked by revenue. Ties share a rank."""

@@ -1,4 +1,4 @@
-"""Changing session settings for a while, stopping jobs midway, and looking at plans."""
+"""Stopping jobs midway, and looking at plans."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,21 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from salesloom.sources import storage
 
 
-@contextmanager
-def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping_at(path_part: str) -> Iterator[None]:
     """The block must be cut off just as it is about to publish a marker under such a path."""

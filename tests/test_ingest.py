@@ -16,6 +16,7 @@ from salesloom.plans.folder_etl import csv_sheets, facts_of, load_sheets, workbo
 from salesloom.plans.sheet_etl import run_sheet_etl
 from salesloom.queries import fact_steps, ingest
 from salesloom.schema import FACT_COLUMNS
+from salesloom.session import with_settings
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.fact_lines import parse_fact_lines
 from salesloom.sources.large_files import read_numbered_lines, read_sheet_blocks
@@ -24,7 +25,6 @@ from tests.support import slow_ingest as slow
 from tests.support.compare import assert_same_rows
 from tests.support.files import LABELS, SEGMENT, SMALL_SHEET, grid, sheet, workbook
 from tests.support.rows import files_frame, texts_frame, values
-from tests.support.spark import with_settings
 
 
 @pytest.fixture(scope="module")

@@ -10,11 +10,13 @@ from salesloom import cli
 from salesloom.errors import MissingInputError, SalesloomError
 from salesloom.operators.cleaning import allow_list_of
 from salesloom.plans import end_to_end
-from salesloom.plans.exports import export_reports
+from salesloom.plans.exports import confirmed_totals, export_reports
+from salesloom.plans.handover import export_facts, read_exported_facts
 from salesloom.plans.warehouse import CLEAN, REJECTED_LINES, VIEW_ORDERS, Warehouse
 from salesloom.queries import jobs
 from salesloom.queries.inputs import allow_list, clean_sales, staged_facts
 from salesloom.schema import FACT_COLUMNS, MEASURES
+from salesloom.session import with_settings
 from salesloom.sources import storage
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.tables import read_table
@@ -23,7 +25,7 @@ from tests.support import slow_ingest, slow_models
 from tests.support.compare import assert_same_rows
 from tests.support.files import SEGMENT, SMALL_SHEET, grid, workbook
 from tests.support.rows import fact, frame, staged, values
-from tests.support.spark import stopping_at, with_settings
+from tests.support.spark import stopping_at
 
 EXPORTS = [
     "demographic_summary",
@@ -182,6 +184,32 @@ def test_exports_stay_ordered_across_files(spark, odd_dir, tmp_path):
         assert keys == sorted(keys)
 
 
+def test_exports_that_disagree_on_revenue_are_an_error(spark):
+    exports = {
+        "state_financials": spark.sql("SELECT 10.00 AS total_revenue"),
+        "monthly_trend": spark.sql("SELECT 10.01 AS monthly_revenue"),
+    }
+    with pytest.raises(SalesloomError, match="disagree"):
+        confirmed_totals(exports)
+
+
+def test_an_unfinished_fact_csv_is_not_analysed(spark, tmp_path):
+    export_facts(frame(spark, [fact()]).drop("loaded_at"), str(tmp_path))
+    assert read_exported_facts(spark, str(tmp_path)).count() == 1
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(SalesloomError, match="not finished"):
+        read_exported_facts(spark, str(tmp_path))
+
+
+def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
+    earlier = storage.materialize(spark.range(3), "earlier")
+    with storage.temporary_scratch(spark):
+        (file,) = storage.materialize(spark.range(1).coalesce(1), "inside").inputFiles()
+        assert storage.exists(spark, file)
+    assert not storage.exists(spark, file)
+    assert earlier.count() == 3
+
+
 def command(*words) -> int:
     return cli.main([str(word) for word in words])
 

@@ -13,13 +13,14 @@ from salesloom.operators.revisions import winning_revisions
 from salesloom.plans.folder_etl import csv_sheets, facts_of
 from salesloom.queries.catalog import all_queries
 from salesloom.queries.definitions import sql_definition
+from salesloom.session import with_settings
 from salesloom.sources.storage import materialize
 from salesloom.sources.tables import read_table
 from salesloom.streaming import job
 from salesloom.streaming.dedup import FactDeduplication
 from tests.support.compare import assert_same_rows
 from tests.support.rows import fact, frame, values
-from tests.support.spark import executed, planned, with_settings
+from tests.support.spark import executed, planned
 
 QUERIES = all_queries()
 NO_AUTOMATIC_HELP = {
