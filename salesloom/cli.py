@@ -9,17 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.errors import SalesloomError
+from salesloom.operators import fact_audits
 from salesloom.operators.cleaning import allow_list_of
 from salesloom.plans.analysis import INPUT_LAYOUTS, run_analysis
 from salesloom.plans.end_to_end import run_landing_folder
 from salesloom.plans.folder_etl import run_folder_etl
+from salesloom.plans.handover import read_exported_facts, source_columns
 from salesloom.plans.sheet_etl import run_sheet_etl
 from salesloom.plans.warehouse import VIEW_ORDERS, Warehouse
 from salesloom.queries.catalog import all_queries
 from salesloom.session import build_session
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.landing import stream_landing_folder
-from salesloom.sources.storage import require_input, temporary_scratch
+from salesloom.sources.storage import materialize, require_input, temporary_scratch
 from salesloom.sources.tables import FILES_PER_BATCH
 from salesloom.streaming.sheet_ingest import SheetIngest
 
@@ -41,6 +43,15 @@ def _reshape(spark: SparkSession, args: argparse.Namespace) -> None:
     run_sheet_etl(spark, args.input, args.output)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a fact CSV's health, null rates, labels and age bands."""
+    facts = materialize(read_exported_facts(spark, args.input), "facts")
+    fact_audits.health_audit(facts, source_columns(facts)).show(truncate=False, vertical=True)
+    fact_audits.null_rate_audit(facts, source=()).show()
+    fact_audits.dimension_domains(facts).show(args.rows, truncate=40)
+    fact_audits.age_band_coverage(facts).show()
+
+
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the warehouse from fact files, and export the reports and models."""
     allow_list = _allow_list(spark, args)
@@ -77,7 +88,7 @@ def _allow_list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _present(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        write_csv(rows, args.output)
+        write_csv(rows, args.output, single_file=args.single_file)
     else:
         rows.show(args.rows, truncate=40)
 
@@ -101,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     run, load = add_job("run", _run), add_job("load", _load)
     add_job("reshape", _reshape)
     analyse, watch = add_job("analyse", _analyse), add_job("watch", _watch)
-    view = add("view", _view)
+    audit, view = add("audit", _audit), add("view", _view)
     queries = all_queries()
     query = add(
         "query",
@@ -115,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--database", help="also enter the tables in this catalog database")
     watch.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
     watch.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    audit.add_argument("--input", required=True, help="the fact CSV")
     view.add_argument("name", choices=VIEW_ORDERS)
     query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--data", required=True, help="folder of NAME.parquet tables")
@@ -124,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--allow-list", help="Parquet table, or text with a sub-category per line")
     for sub in (view, query):
         sub.add_argument("--output", help="write all rows to this CSV folder instead of printing")
-        sub.add_argument("--rows", type=int, default=40, help="how many rows to print")
+        sub.add_argument("--single-file", action="store_true", help="write them as one file")
+    for sub in (audit, view, query):
+        sub.add_argument("--rows", type=int, default=60, help="how many rows to print")
     return parser
 
 

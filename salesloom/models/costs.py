@@ -38,6 +38,10 @@ _RISK_FEATURES = {
     "discount_depth": "pow(least(gap, 0), 2)",
 }
 
+# One fact that was sent a million times must not bend the whole curve. So the sales at one point
+# weigh at most this share of all (or a hundred sales), with their outcomes kept in proportion.
+_MAX_POINT_SHARE = 0.01
+
 
 def fit_cost_model(clean: DataFrame, path: str, train_before: date = TRAIN_BEFORE) -> None:
     """Store the usual cost ratio and price of each product in each country, and their fallbacks.
@@ -111,9 +115,12 @@ def fit_loss_model(clean: DataFrame, path: str, train_before: date = TRAIN_BEFOR
         .groupBy(*_RISK_FEATURES, F.expr("double(cost > revenue) AS label"))
         .agg(F.count("*").cast("double").alias("weight"))
     )
+    at_point = f"sum(weight) OVER (PARTITION BY {', '.join(_RISK_FEATURES)})"
+    most = f"greatest({_MAX_POINT_SHARE} * sum(weight) OVER (), 100)"
+    damped = points.withColumn("weight", F.expr(f"weight * least(1, {most} / {at_point})"))
     # Half a sale of each outcome keeps the odds finite when only one, or none, was ever seen.
     prior = clean.sparkSession.range(2, numPartitions=1).selectExpr("1D", "0D", "0D", "id", "0.5D")
-    grid = points.union(prior).repartition(1).sortWithinPartitions(*points.columns)
+    grid = damped.union(prior).repartition(1).sortWithinPartitions(*points.columns)
     features = array_to_vector(F.array(*_RISK_FEATURES)).alias("features")
     training = checkpointed(grid.select(features, "label", "weight"))
     model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(training)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.labels import CITY_AS_STATE, NO_STATE
-from salesloom.functions.ratios import rounded_percent
-from salesloom.functions.sums import exact_sum
+from salesloom.functions.ratios import rounded_percent, rounded_ratio
+from salesloom.functions.sums import exact_sum, sums
 from salesloom.operators.joins import fingerprint, join_lookup
 from salesloom.schema import BUSINESS_KEY, DIMENSIONS, MEASURES
 
@@ -59,20 +59,31 @@ def health_audit(staged: DataFrame, source: Sequence[str] = ("sheet_id",)) -> Da
     )
 
 
+def sheet_ratios(staged: DataFrame) -> DataFrame:
+    """Each sheet's margin and revenue per unit; null where returns cancel out the divisor."""
+    sheets = staged.groupBy("sheet_id").agg(*sums("revenue", "gross_profit", "quantity"))
+    return sheets.select(
+        "sheet_id",
+        rounded_percent("gross_profit", "revenue").alias("margin_pct"),
+        rounded_ratio("revenue", "quantity").alias("revenue_per_unit"),
+    )
+
+
 def null_rate_audit(
-    facts: DataFrame, source: str = "sheet_id", limit_pct: float = NULL_RATE_LIMIT_PCT
+    facts: DataFrame, source: Sequence[str] = ("sheet_id",), limit_pct: float = NULL_RATE_LIMIT_PCT
 ) -> DataFrame:
     """The share of nulls in each measure, for each source and, under a null source, overall."""
-    per_source = facts.groupBy(source).agg(
+    counts = facts.groupBy(*source).agg(
         F.count("*").alias("row_count"),
         *(F.count_if(F.isnull(measure)).alias(measure) for measure in MEASURES),
     )
-    with_overall = per_source.rollup(source).agg(
-        *(F.sum(count).alias(count) for count in ("row_count", *MEASURES))
-    )
+    if source:
+        counts = counts.rollup(*source).agg(
+            *(F.sum(count).alias(count) for count in ("row_count", *MEASURES))
+        )
     return (
-        with_overall.unpivot([source, "row_count"], list(MEASURES), "column_name", "null_rows")
-        .select(source, "column_name", "row_count", "null_rows")
+        counts.unpivot([*source, "row_count"], list(MEASURES), "column_name", "null_rows")
+        .select(*source, "column_name", "row_count", "null_rows")
         .withColumn("null_pct", rounded_percent("null_rows", "row_count", half_even=True))
         .withColumn("flagged", F.col("null_pct") > limit_pct)
     )

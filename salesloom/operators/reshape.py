@@ -115,14 +115,7 @@ def pivot_measures(
     """
     usable = numeric_cells(cells).where(has_key(nullable_keys) & F.isnotnull("week_start_date"))
     amounts = usable.withColumn("amount", to_decimal(F.col("cell_text"), _CELL_AMOUNT))
-    sums = [
-        F.expr(
-            f"""if(bool_or(measure_name = '{label}' AND amount IS NULL), NULL,
-                   try_cast(try_sum(if(measure_name = '{label}', amount, NULL)) AS {SHEET_AMOUNT}))
-                AS {measure}"""
-        )
-        for label, measure in MEASURE_LABELS.items()
-    ]
+    sums = [_sum_of(label).alias(measure) for label, measure in MEASURE_LABELS.items()]
     facts = amounts.groupBy(*source, *DIMENSIONS, "week_start_date").agg(*sums)
     return facts.withColumn("customer_age", to_whole_number(F.col("customer_age")))
 
@@ -135,6 +128,13 @@ def scrub_infinities(rows: DataFrame, amounts: Sequence[str] = MEASURES) -> Data
     return rows.withColumns({name: F.col(name).try_cast(SHEET_AMOUNT) for name in amounts})
 
 
+def _sum_of(measure_label: str) -> Column:
+    """A measure's sum. An infinite cell has a null `amount`, and spoils the sum it is in."""
+    own = f"FILTER (WHERE measure_name = '{measure_label}')"
+    total = f"try_cast(try_sum(amount) {own} AS {SHEET_AMOUNT})"
+    return F.expr(f"if(bool_or(amount IS NULL) {own}, NULL, {total})")
+
+
 def _date_in_name(column: str) -> str | None:
     for name_format in _WEEK_NAME_FORMATS:
         try:

@@ -64,10 +64,10 @@ def confirmed_totals(exports: dict[str, DataFrame]) -> DataFrame:
 
 def export_trend_model(monthly: DataFrame, output: str) -> DataFrame:
     """Write the trend model's table as a single file, and return it as it reads back."""
-    return write_csv(trend_report(monthly), f"{output}/{TREND_EXPORT}")
+    return write_csv(trend_report(monthly), f"{output}/{TREND_EXPORT}", single_file=True)
 
 
 def export_demographic_model(model: DemographicModel, output: str) -> DataFrame:
     """Write the four coefficients in rank order, and return them as they read back."""
-    in_order = model.coefficient_report().coalesce(1).sortWithinPartitions("coef_rank")
-    return write_csv(in_order.drop("coef_rank", "direction"), f"{output}/{DEMOGRAPHIC_EXPORT}")
+    table = model.coefficient_report().drop("coef_rank", "direction")
+    return write_csv(table, f"{output}/{DEMOGRAPHIC_EXPORT}", single_file=True)

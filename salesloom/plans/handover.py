@@ -4,18 +4,19 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from salesloom.errors import SalesloomError
+from salesloom.errors import MissingColumnsError, SalesloomError
 from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.fact_audits import health_audit
-from salesloom.schema import SHEET_AMOUNT, fact_ddl
+from salesloom.schema import FACT_COLUMNS, SHEET_AMOUNT, fact_ddl
 from salesloom.sources.csv_files import read_csv, read_csv_header, write_csv
 from salesloom.sources.storage import exists, materialize, require_input
 
 log = logging.getLogger(__name__)
 
 # The columns that may stand before the facts' own to say where each came from.
-_SOURCE_TYPES = {"sheet_id": "bigint", "file_kind": "string", "file_id": "bigint"}
+_SOURCE_DDL = "sheet_id bigint, file_kind string, file_id bigint"
 
 
 def export_facts(facts: DataFrame, path: str) -> DataFrame:
@@ -23,17 +24,30 @@ def export_facts(facts: DataFrame, path: str) -> DataFrame:
     return write_csv(with_derived_columns(facts), path)
 
 
-def read_exported_facts(
-    spark: SparkSession, path: str, amount_type: str = SHEET_AMOUNT
-) -> DataFrame:
-    """Read what `export_facts` wrote. The header decides only which source columns there are."""
+def read_exported_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a fact CSV with the declared types. Columns go by name; source columns are optional.
+
+    The derived columns are computed afresh rather than parsed, so that a file from another tool,
+    or one corrected by hand, cannot contradict itself.
+    """
     require_input(spark, path)
     if exists(spark, f"{path}/_temporary"):
         raise SalesloomError(f"The job that writes {path} has not finished.")
-    sources = [name for name in read_csv_header(spark, path) if name in _SOURCE_TYPES]
-    fields = [*(f"{name} {_SOURCE_TYPES[name]}" for name in sources), fact_ddl(amount_type)]
-    no_facts = spark.createDataFrame([], ", ".join(fields))
-    return read_csv(spark, path, with_derived_columns(no_facts).schema)
+    header = read_csv_header(spark, path)
+    absent = [name for name in FACT_COLUMNS if name not in header]
+    if absent:
+        raise MissingColumnsError(absent)
+    declared = StructType.fromDDL(f"{_SOURCE_DDL}, {fact_ddl(SHEET_AMOUNT)}")
+    known = [name for name in declared.names if name in header]
+    schema = StructType(
+        [declared[name] if name in known else StructField(name, StringType()) for name in header]
+    )
+    return with_derived_columns(read_csv(spark, path, schema).select(known))
+
+
+def source_columns(facts: DataFrame) -> list[str]:
+    """The columns that say where each of these facts came from."""
+    return facts.columns[: facts.columns.index(FACT_COLUMNS[0])]
 
 
 def audit_and_export(facts: DataFrame, path: str, source: Sequence[str]) -> tuple[DataFrame, Row]:

@@ -83,11 +83,17 @@ class Warehouse:
 
     def rebuild_from_staging(self, allow_list: DataFrame) -> None:
         """Replace the allow-list, the clean table and the views. Enough for a change of scope."""
-        names = allow_list.select("sub_category").dropna().distinct()
-        stored_list = self.replace_table(ALLOW_LIST, names)
-        self.publish_clean(self.table(STAGING), stored_list)
+        self.publish_clean(self.table(STAGING), self.publish_allow_list(allow_list))
         self.publish_views()
 
+    def publish_allow_list(self, allow_list: DataFrame) -> DataFrame:
+        """Replace the allow-list table, with one row for each sub-category.
+
+        A new list is often the stored one with a name added, so it is copied before that goes.
+        """
+        names = allow_list.select("sub_category").dropna().distinct()
+        return self.replace_table(ALLOW_LIST, storage.materialize(names, "allow-list"))
+
     def publish_clean(self, staged: DataFrame, allow_list: DataFrame) -> DataFrame:
         """Replace the clean table, which is partitioned by year."""
         return self.replace_table(CLEAN, clean_facts(staged, allow_list), "sale_year")

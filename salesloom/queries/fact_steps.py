@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.cells import to_whole_number
-from salesloom.operators import cleaning, exclusions, reshape
+from salesloom.operators import cleaning, exclusions, fact_audits, reshape
 from salesloom.plans.folder_etl import csv_sheets, workbook_sheets
 from salesloom.plans.handover import export_facts, read_exported_facts
+from salesloom.plans.warehouse import Warehouse
 from salesloom.queries.inputs import (
     allow_list,
     clean_sales,
@@ -115,6 +116,11 @@ def row_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_facts(spark, data_dir).select(*BUSINESS_KEY, "gross_profit", "margin_pct")
 
 
+def safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sheet's unfiltered margin and revenue per unit, null where the divisor is zero."""
+    return fact_audits.sheet_ratios(staged_facts(spark, data_dir))
+
+
 def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band that each age falls in, and its number of facts."""
     return _tally(staged_facts(spark, data_dir), "customer_age", "age_band")
@@ -147,6 +153,14 @@ def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return health_audit(spark, data_dir).select("first_week", "last_week", "min_age", "max_age")
 
 
+def allowlist_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allow-list as published, with the number of clean facts that each entry admits."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    stored = warehouse.publish_allow_list(allow_list(spark, data_dir))
+    products = exclusions.scope_change_impact(staged_facts(spark, data_dir), stored)
+    return products.where("in_scope").selectExpr("sub_category", "eligible_rows AS clean_rows")
+
+
 def allowlist_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts whose sub-category is in scope, whatever else is wrong with them."""
     facts = read_table(spark, data_dir, "weekly_facts")

@@ -26,14 +26,18 @@ _DIALECT = {
 _NULL_ON_READ = "\x00null\x00"
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> DataFrame:
     """Replace the CSV folder at `path` and return its rows as they read back.
 
-    Missing folders are created. Sorted rows stay sorted: the file names follow the row order.
+    Missing folders are created. Sorted rows stay sorted: the file names follow the row order. A
+    `single_file` is written by one task, so it is for small results only.
     """
     claim_output(rows.sparkSession, path)
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    if single_file:
+        writer = rows.coalesce(1).write
+    else:
+        writer = rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
+    writer.options(**_DIALECT).mode("overwrite").csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

@@ -155,6 +155,8 @@ def test_a_change_of_scope_needs_no_new_staging(spark, tmp_path):
     warehouse.rebuild_from_staging(allow_list_of(spark, ["Hats"]))
     assert values(spark.table("sales_test.sales_clean"), "sub_category") == [("Hats",)]
     assert values(warehouse.view("dq_audit"), "sub_category") == [("Oars",)]
+    warehouse.rebuild_from_staging(spark.table("allowed_sub_categories").union(oars))
+    assert warehouse.table(CLEAN).count() == 2
 
 
 def test_a_half_written_table_cannot_be_read(spark, tmp_path):
@@ -239,6 +241,18 @@ def test_analyse_dealer_files_with_an_own_allow_list(spark, tmp_path):
     ]
 
 
+def test_a_fact_csv_from_another_tool_is_derived_afresh_and_audited(spark, tmp_path, capsys):
+    lines = [",".join([*FACT_COLUMNS, "margin_pct", "age_band"])]
+    lines += [f"{SEGMENT.replace('30', '0')},2015-03-01,6.0,1.0,1e1,,10.0,99.0,nan"] * 2
+    (tmp_path / "facts.csv").write_bytes("\r\n".join(lines).encode())
+    facts = read_exported_facts(spark, str(tmp_path / "facts.csv"))
+    assert values(facts, "revenue", "margin_pct", "age_band") == [(10, 40, None)] * 2
+    assert command("audit", "--input", tmp_path / "facts.csv") == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "duplicate_rows|1" in printed
+    assert "|unit_cost|2|2|100.0|true|" in printed
+
+
 def test_absent_input_stops_a_command_before_it_writes(spark, tmp_path, capsys):
     paths = ["--input", tmp_path / "absent", "--warehouse", tmp_path, "--output", tmp_path]
     assert command("analyse", *paths) == 1
@@ -255,8 +269,12 @@ def test_watch_takes_each_landed_file_once(spark, landing, tmp_path):
 
 
 def test_query_command_writes_all_rows(spark, odd_dir, tmp_path):
-    assert command("query", "age_band_coverage", "--data", odd_dir, "--output", tmp_path / "o") == 0
-    assert len(exported(tmp_path / "o")) == 7
+    options = ["--data", odd_dir, "--output", tmp_path, "--single-file"]
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert command("query", "age_band_coverage", *options) == 0
+    counts = [int(row["row_count"]) for row in exported(tmp_path)]
+    assert (len(counts), len(list(tmp_path.glob("*.csv")))) == (7, 1)
+    assert counts == sorted(counts, reverse=True)
 
 
 def test_only_own_earlier_output_is_ever_replaced(spark, tmp_path):

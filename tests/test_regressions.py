@@ -219,6 +219,15 @@ def test_loss_risk_ranks_and_is_calibrated_on_held_out_rows(spark, data_root, si
     assert known.loss_probability.mean() == pytest.approx(known.is_loss.mean(), abs=0.02)
 
 
+def test_a_flood_of_one_fact_does_not_bend_the_loss_model(spark, medium_dir, tmp_path):
+    clean = clean_sales(spark, medium_dir)
+    copies = staged(spark, [fact(cost=99)]).withColumn("n", F.expr("explode(sequence(1, 20000))"))
+    costs.fit_loss_model(clean.unionByName(copies.drop("n")), str(tmp_path))
+    known = costs.score_loss_risk(clean, str(tmp_path)).dropna(subset="is_loss").toPandas()
+    assert slow.area_under_roc(known.is_loss, known.loss_probability) >= 0.8
+    assert known.loss_probability.mean() == pytest.approx(known.is_loss.mean(), abs=0.03)
+
+
 def test_recent_costs_never_reach_the_model(spark, odd_dir, tmp_path):
     clean = clean_sales(spark, odd_dir)
     tampered = clean.withColumn(
