@@ -29,6 +29,8 @@ def with_line(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             "sum_xy": F.expr("sum(month_index * monthly_revenue)").over(whole),
         }
     )
+    # With u = 2x - ends, which sums to zero, the slope is 6 sum(uy) / n(n^2 - 1). The three SQL
+    # fragments are numerators over that denominator: half the slope, the intercept and the fit.
     tilt = "3 * (2 * sum_xy - ends * sum_y)"
     intercept = f"greatest(n_months * n_months - 1, 1) * sum_y - ends * {tilt}"
     fitted = f"{intercept} + 2 * month_index * {tilt}"

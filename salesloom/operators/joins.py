@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesloom.sources.storage import materialize
 
 # The largest lookup table, in uncompressed bytes, that is copied to every executor.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 # Beyond that size, at most this many keys are treated as hot. They are picked from a sample, in
 # which they must occur often enough not to be chance.
@@ -53,7 +53,7 @@ def join_stored(
         return join_null_safe(facts, F.broadcast(stored), keys, how)
     is_hot = fingerprint(keys).isin(_hot_fingerprints(facts, keys))
     hot = join_null_safe(facts.where(is_hot), F.broadcast(stored.where(is_hot)), keys, how)
-    return hot.unionByName(join_null_safe(facts.where(~is_hot), stored, keys, how))
+    return hot.unionByName(join_null_safe(facts.where(~is_hot), stored.hint("merge"), keys, how))
 
 
 def _measured_bytes(table: DataFrame) -> int:

@@ -136,6 +136,8 @@ def segment_concentration(clean: DataFrame, share_pct: int = 80) -> DataFrame:
     """
     segments = clean.groupBy(*MARKET, *_CUSTOMER_SEGMENT).agg(*sums("revenue"))
     revenues = materialize(segments.select(*MARKET, "revenue"), "segment-revenues")
+    # What the larger segments leave of the target, times 100 so that it stays exact. Wanted are the
+    # largest segment, and the run of equal ones that makes up what is lacking.
     lacking = f"({share_pct} * revenue_total - 100 * revenue_before)"
     crosses = f"{lacking} > 0 AND {lacking} <= 100 * revenue"
     landmarks = rows_where_running(

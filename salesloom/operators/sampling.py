@@ -35,6 +35,8 @@ def stratified_sample(clean: DataFrame, size: int = 200, seed: int = 0) -> DataF
     rows = clean.select(*columns, fingerprint(columns, seed).alias("ticket"), F.expr("1 AS copies"))
     drawn = f"least(copies_total, {size})"
     start = f"pmod(xxhash64({seed}, {', '.join(_STRATUM)}), copies_total)"
+    # A draw is made each time that (position * drawn + start) passes a multiple of the stratum's
+    # size. This counts the draws within a stretch of rows, be it a band or one row's copies.
     draws = (
         f"((copies_before + copies) * {drawn} + {start}) div copies_total"
         f" - (copies_before * {drawn} + {start}) div copies_total"

@@ -5,7 +5,7 @@ is run again. So each change writes its rows to a new folder under `data/` and t
 small manifest under `commits/` that lists the folders now in force. A change that stopped before
 its manifest was published has not happened.
 
-A table has one writer at a time. Folders that the last manifest does not list can be expired.
+A table has one writer at a time. It never deletes; `unused_folders` lists what can be expired.
 """
 
 import json
@@ -16,6 +16,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesloom.errors import SalesloomError
 from salesloom.sources import storage
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -75,6 +76,8 @@ class VersionedTable:
         version, folders = self._current()
         dropped = set(folders if partitions is None else self._within(folders, partitions))
         in_force = [folder for folder in folders if folder not in dropped] + self._write(rows)
+        if self._current()[0] != version:
+            raise SalesloomError(f"Another job changed {self.path} meanwhile; run this one again.")
         manifest = self._manifest_path(f"{version + 1:012d}", change or "unnamed")
         storage.publish_text(self.spark, manifest, json.dumps(in_force, indent=0))
 
@@ -83,14 +86,23 @@ class VersionedTable:
         gathered = self.read(partitions).hint("rebalance", *filter(None, [self.partition_by]))
         self.replace(gathered, partitions)
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that were replaced or never committed. Expire them while no job runs."""
+        in_force = set(self._current()[1])
+        writes = storage.matching_names(self.spark, f"{self.path}/data/write=*")
+        stored = (folder for write in writes for folder in self._folders_of(f"data/{write}"))
+        return [f"{self.path}/{folder}" for folder in stored if folder not in in_force]
+
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/write=w{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        rows.to(self.schema).write.parquet(target, partitionBy=self.partition_by)
+        write = f"data/write=w{uuid.uuid4().hex}"
+        rows.to(self.schema).write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
-            return [folder]
-        written = storage.matching_names(self.spark, f"{target}/{self.partition_by}=*")
-        return [f"{folder}/{partition}" for partition in written]
+            return [write]
+        found = storage.matching_names(self.spark, f"{self.path}/{write}/{self.partition_by}=*")
+        return [f"{write}/{partition}" for partition in found]
 
     def _current(self) -> tuple[int, list[str]]:
         """The latest version number and the folders it lists."""

@@ -4,11 +4,16 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from salesloom.session import build_session
 from tests.support.compare import connect
 from tests.support.folders import write_empty_folder, write_odd_folder
 
+# The same examples on every run, however busy the machine is.
+settings.register_profile("steady", derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

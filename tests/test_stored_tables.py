@@ -5,6 +5,7 @@ from itertools import permutations
 
 import pytest
 
+from salesloom.errors import SalesloomError
 from salesloom.operators.revisions import apply_revisions, as_unrevised
 from salesloom.plans.fact_store import FactStore
 from salesloom.plans.sheet_reload import SheetStore
@@ -37,6 +38,7 @@ def test_table_changes_are_whole_named_and_isolated(spark, tmp_path):
     table.replace(rows.limit(0), partitions=["2015-01", None])
     assert values(table.read()) == [(2, "2015-02")]
     assert before.count() == 3
+    assert len(table.unused_folders()) == 2
     table.append(rows)
     table.compact(["2015-02"])
     assert len(files_of(table, "2015-02")) == 1
@@ -45,6 +47,18 @@ def test_table_changes_are_whole_named_and_isolated(spark, tmp_path):
         table.append(rows, "../elsewhere")
 
 
+def test_a_writer_that_was_overtaken_commits_nothing(spark, tmp_path):
+    class Overtaken(VersionedTable):
+        def _write(self, rows):
+            VersionedTable(spark, self.path, "id bigint").append(spark.range(2))
+            return super()._write(rows)
+
+    table = Overtaken(spark, str(tmp_path), "id bigint")
+    with pytest.raises(SalesloomError, match="Another job"):
+        table.append(spark.range(5))
+    assert table.read().count() == 2
+
+
 def test_revisions_give_the_same_rows_in_any_order(spark):
     facts = as_unrevised(frame(spark, [fact(state=None)] * 2 + [fact(state="Kept")] * 2))
     deliveries = [
