@@ -1,7 +1,7 @@
 """Dating the week columns of decoded sheets.
 
-The work stays within each file's own row, so it needs no shuffle. Two arrays are added that run
-parallel to `header`: `numeric_cells`, the count below each week header, and `week_dates`.
+Two arrays are added that run parallel to `header`: `numeric_cells`, the count below each week
+header, and `week_dates`. For a file that is held in one row, this takes no shuffle.
 """
 
 from collections.abc import Sequence
@@ -59,7 +59,7 @@ def date_workbook_weeks(sheets: DataFrame) -> DataFrame:
 def week_headers(dated_sheets: DataFrame) -> DataFrame:
     """One row for each week column of each accepted sheet, numbered by its place in the header."""
     columns = dated_sheets.select("*", F.posexplode_outer("header").alias("position", "week_raw"))
-    return columns.where(~F.col("week_raw").isin(*SHEET_HEADERS)).selectExpr(
+    weeks = columns.where(~F.col("week_raw").isin(*SHEET_HEADERS)).selectExpr(
         "file_id",
         "position + 1 AS column_no",
         "week_raw",
@@ -67,6 +67,8 @@ def week_headers(dated_sheets: DataFrame) -> DataFrame:
         "date_format",
         "week_dates[position] AS week_start_date",
     )
+    over_all_blocks = weeks.groupBy(weeks.drop("numeric_cells").columns)
+    return over_all_blocks.agg(F.sum("numeric_cells").alias("numeric_cells")).select(weeks.columns)
 
 
 def undated_cells(dates: Column) -> Column:

@@ -19,7 +19,7 @@ from salesloom.plans.handover import audit_and_export, describe, export_facts
 from salesloom.session import run_together
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.landing import read_landing_folder
-from salesloom.sources.large_files import read_sheet_blocks
+from salesloom.sources.large_files import cut_into_blocks, read_sheet_blocks
 from salesloom.sources.sheets import (
     FILE_COLUMNS,
     decode_csv_sheets,
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 MIXED_SOURCE = ("file_kind", "file_id")
 
 # A CSV sheet larger than this is decoded in blocks, by many tasks.
-MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+MAX_WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,13 @@ class FolderEtlResult:
 
 
 def csv_sheets(files: DataFrame) -> DataFrame:
-    """CSV files as decoded sheets with dated weeks."""
-    return week_dates.date_csv_weeks(decode_csv_sheets(files))
+    """CSV files as decoded sheets with dated weeks. A large file is shared out in blocks."""
+    is_large = F.octet_length("content") > MAX_WHOLE_FILE_BYTES
+    large = files.where(is_large)
+    if large.isEmpty():
+        return _from_whole_files(files)
+    from_blocks = _from_blocks(cut_into_blocks(large))
+    return _from_whole_files(files.where(~is_large)).unionByName(from_blocks)
 
 
 def workbook_sheets(files: DataFrame) -> DataFrame:
@@ -74,12 +79,12 @@ def landed_sheets(landed: DataFrame) -> DataFrame:
     """`mixed_sheets` for all files of a landing folder. Strays are checked as CSV, and refused."""
     text_files = landed.where(~is_workbook_name())
     is_large = F.col("length") > MAX_WHOLE_FILE_BYTES
-    from_csv = csv_sheets(text_files.where(~is_large))
+    from_csv = _from_whole_files(text_files.where(~is_large))
     # These paths are part of the folder's listing, which Spark holds in this process anyway.
     large = [_as_pattern(row.path) for row in text_files.where(is_large).select("path").collect()]
     if large:
-        blocks = decode_csv_sheets(read_sheet_blocks(landed.sparkSession, large))
-        from_csv = from_csv.unionByName(week_dates.date_csv_blocks(blocks))
+        blocks = read_sheet_blocks(landed.sparkSession, large)
+        from_csv = from_csv.unionByName(_from_blocks(blocks))
     return mixed_sheets(from_csv, stored_workbook_sheets(landed.where(is_workbook_name())))
 
 
@@ -123,6 +128,14 @@ def load_sheets(
     return FolderEtlResult(exported, health, quarantine, counts)
 
 
+def _from_whole_files(files: DataFrame) -> DataFrame:
+    return week_dates.date_csv_weeks(decode_csv_sheets(files))
+
+
+def _from_blocks(blocks: DataFrame) -> DataFrame:
+    return week_dates.date_csv_blocks(decode_csv_sheets(blocks))
+
+
 def _account_for_files(sheets: DataFrame, quarantine_path: str) -> tuple[DataFrame, Row]:
     """Quarantine the refused files, and count the files and the cells under undated headers."""
     per_file = sheets.groupBy(*FILE_COLUMNS, "status", "missing_columns").agg(

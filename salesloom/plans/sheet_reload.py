@@ -45,13 +45,13 @@ class SheetStore:
             new_ids = files.select("file_id").join(seen, "file_id", "left_anti")
             files = join_lookup(files, new_ids.hint("rebalance"), ["file_id"], "left_semi")
         sheets = materialize(csv_sheets(files), "new-sheets", bulky=True)
-        entries = sheets.select(*FILE_COLUMNS, "status")
-        if entries.isEmpty():
+        if sheets.select("file_id").isEmpty():
             return
+        entries = sheets.select(*FILE_COLUMNS, "status").distinct()
         current = _current_versions(seen.unionByName(entries))
         arrivals = materialize(current.join(entries, "file_id", "left_semi"), "new-versions")
         self._swap_facts(sheets.join(arrivals, "file_id", "left_semi"), arrivals)
-        self.ledger.append(entries.hint("rebalance"))
+        self.ledger.append(entries)
 
     def summary(self) -> DataFrame:
         """For each sheet name: its current file, its number of versions, and its stored facts."""

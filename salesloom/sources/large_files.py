@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.csv_text import csv_records
+from salesloom.operators.common import with_column_once
 from salesloom.operators.joins import join_lookup
 from salesloom.sources.landing import file_identity
 from salesloom.sources.sheets import FILE_COLUMNS
@@ -72,3 +73,17 @@ def read_sheet_blocks(
     return join_lookup(blocks, preambles, ["file_id"]).select(
         *FILE_COLUMNS, content.alias("content")
     )
+
+
+def cut_into_blocks(files: DataFrame, records_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """The same blocks for large sheets in a file table, shared out over all cores."""
+    texts = F.expr(
+        f"""transform(
+                sequence(3, greatest(size(records), 3), {records_per_block}),
+                start -> concat_ws('\\n', slice(records, 1, 2),
+                                   slice(records, start, {records_per_block})))"""
+    )
+    split = with_column_once(files, "records", csv_records(F.col("content").cast("string")))
+    blocks = split.select(*FILE_COLUMNS, F.posexplode(texts).alias("block_no", "content"))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return blocks.repartition(cores, "file_id", "block_no").drop("block_no")

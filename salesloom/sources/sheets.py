@@ -6,7 +6,7 @@ measure with one column for each week. Both decoders return one row for each fil
 - `file_id`, `file_name`, `received_at`, as delivered;
 - `status`: 'accepted', or the reason why the file is refused;
 - `missing_columns`: the required headers it lacks, joined with commas;
-- `header` and `records`: its cell texts, null unless it is accepted.
+- `header`, `records` and their number, `data_rows`: its cell texts, null unless it is accepted.
 
 A large file may take several rows that share out its records. A bad file never fails the job.
 """
@@ -41,12 +41,13 @@ def decode_csv_sheets(files: DataFrame) -> DataFrame:
     named_as_csv = F.expr("NOT contains(file_name, '.') OR endswith(lower(file_name), '.csv')")
     lines = F.when(named_as_csv, csv_records(F.col("content").cast("string")))
     problem = F.when(~named_as_csv, "bad_suffix").when(F.size("lines") < 2, "no_header")
-    return _check_headers(
+    checked = _check_headers(
         with_column_once(files, "lines", lines),
         problem,
         header=csv_fields(F.get("lines", 1)),
-        records=F.transform(F.slice("lines", 3, F.size("lines")), csv_fields),
+        records=F.slice("lines", 3, F.size("lines")),
     )
+    return checked.withColumn("records", F.transform("records", csv_fields))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def _check_headers(files: DataFrame, problem: Column, header: Column, records: C
         F.when(incomplete, F.array_join("absent", ",")).alias("missing_columns"),
         F.when(complete, header).alias("header"),
         F.when(complete, records).alias("records"),
-    )
+    ).withColumn("data_rows", F.array_size("records").cast("bigint"))
 
 
 def file_check(sheets: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def file_check(sheets: DataFrame) -> DataFrame:
         "status",
         "missing_columns",
         F.array_size(week_headers).alias("week_columns"),
-        F.array_size("records").cast("bigint").alias("data_rows"),
+        "data_rows",
     )
 
 

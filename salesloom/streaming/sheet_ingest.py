@@ -30,7 +30,7 @@ class SheetIngest(StreamingJob):
     def commit(self, batch: DataFrame, change: str) -> None:
         sheets = csv_sheets(batch)
         self.facts.append(facts_of(sheets), change)
-        self.quarantine.append(refused_files(sheets).hint("rebalance"), change)
+        self.quarantine.append(refused_files(sheets).distinct(), change)
 
     def read(self) -> DataFrame:
         """The stored facts' count and totals for each file and month."""

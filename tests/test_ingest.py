@@ -19,7 +19,7 @@ from salesloom.schema import FACT_COLUMNS
 from salesloom.session import with_settings
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.fact_lines import parse_fact_lines
-from salesloom.sources.large_files import read_numbered_lines, read_sheet_blocks
+from salesloom.sources.large_files import cut_into_blocks, read_numbered_lines, read_sheet_blocks
 from salesloom.sources.sheets import decode_csv_sheets, decode_workbooks, file_check
 from tests.support import slow_ingest as slow
 from tests.support.compare import assert_same_rows
@@ -143,12 +143,14 @@ def test_a_sheet_read_in_blocks_gives_the_same_facts_as_read_whole(spark, tmp_pa
     content = "\r\n".join(["\ufeffjunk", "", f"{LABELS},2015-03-01,3/8/2015", *plain, *broken])
     (tmp_path / "large.csv").write_bytes(content.encode())
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        blocks = read_sheet_blocks(spark, [str(tmp_path)], lines_per_block=7)
-    from_blocks = facts_of(date_csv_blocks(decode_csv_sheets(blocks))).drop("file_id")
-    whole = facts_of(csv_sheets(files_frame(spark, ("large.csv", content)))).drop("file_id")
-    assert blocks.count() > 10
+        from_disk = read_sheet_blocks(spark, [str(tmp_path)], lines_per_block=7)
+    table = files_frame(spark, ("large.csv", content))
+    whole = facts_of(csv_sheets(table)).drop("file_id")
     assert whole.count() == 7
-    assert_same_rows(from_blocks.collect(), whole.collect())
+    for blocks in (from_disk, cut_into_blocks(table, records_per_block=7)):
+        assert blocks.count() > 10
+        facts = facts_of(date_csv_blocks(decode_csv_sheets(blocks))).drop("file_id")
+        assert_same_rows(facts.collect(), whole.collect())
 
 
 def test_large_landed_files_are_loaded_or_refused_like_small_ones(spark, tmp_path, monkeypatch):

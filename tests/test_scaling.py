@@ -10,10 +10,12 @@ from salesloom.functions.sums import exact_sum
 from salesloom.operators import joins
 from salesloom.operators.reshape import cells_of_wide_table, pivot_measures
 from salesloom.operators.revisions import winning_revisions
+from salesloom.plans import folder_etl
 from salesloom.plans.folder_etl import csv_sheets, facts_of
 from salesloom.queries.catalog import all_queries
 from salesloom.queries.definitions import sql_definition
 from salesloom.session import with_settings
+from salesloom.sources.large_files import cut_into_blocks
 from salesloom.sources.storage import materialize
 from salesloom.sources.tables import read_table
 from salesloom.streaming import job
@@ -126,6 +128,17 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, odd_dir, odd_db,
     assert_same_rows(actual, odd_db.sql(sql_definition(name)).to_arrow_table())
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["week_header_dates", "csv_sheet_folder_etl", "latest_sheet_reload", "stream_sheet_ingest"],
+)
+def test_results_are_the_same_when_sheets_are_cut_into_blocks(spark, medium_dir, monkeypatch, name):
+    whole = QUERIES[name](spark, medium_dir).toArrow()
+    monkeypatch.setattr(folder_etl, "MAX_WHOLE_FILE_BYTES", 20)
+    monkeypatch.setattr(folder_etl, "cut_into_blocks", lambda files: cut_into_blocks(files, 4))
+    assert_same_rows(QUERIES[name](spark, medium_dir).toArrow(), whole)
+
+
 def test_a_batch_too_large_to_broadcast_still_finds_its_repeats(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(job, "MAX_BROADCAST_KEYS", 0)
     dedup = FactDeduplication(spark, str(tmp_path))
