@@ -10,6 +10,8 @@ from salesloom.functions.ratios import percent
 from salesloom.functions.sums import exact_sum
 from salesloom.operators.joins import fingerprint
 from salesloom.schema import DIMENSIONS, MARKET
+from salesloom.session import with_settings
+from salesloom.sources.storage import materialize, write_parquet
 
 # 2^14 registers: at most 16 KB for each sketch, and a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -17,6 +19,9 @@ _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
+# By default a task keeps 128 sketches in memory, and sorts its facts if there are more groups.
+_KEEP_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 
 def segment_sketches(clean: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the customer segments active in each country and month."""
@@ -27,6 +32,12 @@ def segment_sketches(clean: DataFrame) -> DataFrame:
     return sketches.select("country", year_month(), "sketch")
 
 
+def store_segment_sketches(clean: DataFrame, path: str) -> DataFrame:
+    """Replace the stored `segment_sketches` at `path`, and return them as stored."""
+    with with_settings(clean.sparkSession, _KEEP_SKETCHES_IN_MEMORY):
+        return write_parquet(segment_sketches(clean), path, replace=True)
+
+
 def active_segments(sketches: DataFrame) -> DataFrame:
     """Estimated segments for each month and for 'all' months, from the sketches alone.
 
@@ -50,9 +61,9 @@ def margin_quantiles(clean: DataFrame) -> DataFrame:
         .groupBy("country", "sub_category")
         .agg(F.count("*").alias("n_rows"), points.alias("points"))
     )
-    return groups.selectExpr("*", "points[0] AS p05", "points[1] AS p50", "points[2] AS p95").drop(
-        "points"
-    )
+    named = groups.selectExpr("*", "points[0] AS p05", "points[1] AS p50", "points[2] AS p95")
+    with with_settings(clean.sparkSession, _KEEP_SKETCHES_IN_MEMORY):
+        return materialize(named.drop("points"), "margin-quantiles")
 
 
 def heavy_revenue_segments(clean: DataFrame, share: Decimal = Decimal("0.0003")) -> DataFrame:

@@ -6,13 +6,13 @@ from salesloom.operators import sampling, sketches
 from salesloom.operators.common import decimals_to_doubles
 from salesloom.queries.inputs import clean_sales
 from salesloom.sources.csv_files import write_csv
-from salesloom.sources.storage import scratch_path, write_parquet
+from salesloom.sources.storage import scratch_path
 
 
 def approx_active_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch for each country and month, and estimate active segments from those."""
-    monthly = sketches.segment_sketches(clean_sales(spark, data_dir))
-    return sketches.active_segments(write_parquet(monthly, scratch_path(spark, "segment-sketches")))
+    clean, path = clean_sales(spark, data_dir), scratch_path(spark, "segment-sketches")
+    return sketches.active_segments(sketches.store_segment_sketches(clean, path))
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

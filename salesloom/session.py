@@ -15,12 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches are kept for a few hundred groups; beyond this many, Spark would sort the facts.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM only interprets longer methods, so such a stage is faster without fused code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A task that writes to a few partitions need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
