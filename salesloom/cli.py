@@ -13,6 +13,7 @@ from salesloom.operators import fact_audits
 from salesloom.operators.cleaning import allow_list_of
 from salesloom.plans.analysis import INPUT_LAYOUTS, run_analysis
 from salesloom.plans.end_to_end import run_landing_folder
+from salesloom.plans.fact_store import FactStore
 from salesloom.plans.folder_etl import run_folder_etl
 from salesloom.plans.handover import read_exported_facts, source_columns
 from salesloom.plans.sheet_etl import run_sheet_etl
@@ -61,6 +62,16 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     summary.show(truncate=False, vertical=True)
 
 
+def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a Parquet table of dealers' revisions into a stored fact table."""
+    require_input(spark, args.input)
+    store = FactStore(spark, args.output)
+    if args.facts and store.table.is_empty():
+        require_input(spark, args.facts)
+        store.load(spark.read.parquet(args.facts))
+    store.merge(spark.read.parquet(args.input))
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the CSV sheets that arrive in a landing folder into a fact table."""
     files = stream_landing_folder(spark, args.input, args.files_per_batch)
@@ -112,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     run, load = add_job("run", _run), add_job("load", _load)
     add_job("reshape", _reshape)
     analyse, watch = add_job("analyse", _analyse), add_job("watch", _watch)
+    revise = add_job("revise", _revise)
     audit, view = add("audit", _audit), add("view", _view)
     queries = all_queries()
     query = add(
@@ -123,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load.add_argument("--guess-dates", action="store_true", help="date headers of any locale")
     analyse.add_argument("--layout", choices=INPUT_LAYOUTS, default=INPUT_LAYOUTS[0])
-    analyse.add_argument("--database", help="also enter the tables in this catalog database")
+    analyse.add_argument("--database", help="also enter tables and reports in this database")
+    revise.add_argument("--facts", help="Parquet facts to start from, if the table is new")
     watch.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
     watch.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     audit.add_argument("--input", required=True, help="the fact CSV")
@@ -133,7 +146,10 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (analyse, view):
         sub.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
     for sub in (run, analyse):
-        sub.add_argument("--allow-list", help="Parquet table, or text with a sub-category per line")
+        sub.add_argument(
+            "--allow-list",
+            help="Parquet table, or text with one sub-category per line; default: a bicycle range",
+        )
     for sub in (view, query):
         sub.add_argument("--output", help="write all rows to this CSV folder instead of printing")
         sub.add_argument("--single-file", action="store_true", help="write them as one file")

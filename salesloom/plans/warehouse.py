@@ -58,7 +58,8 @@ def ordered_report(clean: DataFrame, name: str) -> DataFrame:
 class Warehouse:
     """Parquet tables under one location, which SQL in this session can read by name.
 
-    Views are named `vw_<report>`. Given a `database`, the tables are entered in the catalog too.
+    Views are named `vw_<report>`. Given a `database`, the tables are entered in the catalog too,
+    and so are the views' rows, for dashboards that connect through other sessions.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -85,6 +86,9 @@ class Warehouse:
         """Replace the allow-list, the clean table and the views. Enough for a change of scope."""
         self.publish_clean(self.table(STAGING), self.publish_allow_list(allow_list))
         self.publish_views()
+        if self.database:
+            for name in VIEW_ORDERS:
+                self.replace_table(f"vw_{name}", self.view(name))
 
     def publish_allow_list(self, allow_list: DataFrame) -> DataFrame:
         """Replace the allow-list table, with one row for each sub-category.

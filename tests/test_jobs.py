@@ -11,9 +11,11 @@ from salesloom.errors import MissingInputError, SalesloomError
 from salesloom.operators.cleaning import allow_list_of
 from salesloom.plans import end_to_end
 from salesloom.plans.exports import confirmed_totals, export_reports
+from salesloom.plans.fact_store import FactStore
 from salesloom.plans.handover import export_facts, read_exported_facts
 from salesloom.plans.warehouse import CLEAN, REJECTED_LINES, VIEW_ORDERS, Warehouse
 from salesloom.queries import jobs
+from salesloom.queries.definitions import sql_definition
 from salesloom.queries.inputs import allow_list, clean_sales, staged_facts
 from salesloom.schema import FACT_COLUMNS, MEASURES
 from salesloom.session import with_settings
@@ -155,6 +157,8 @@ def test_a_change_of_scope_needs_no_new_staging(spark, tmp_path):
     warehouse.rebuild_from_staging(allow_list_of(spark, ["Hats"]))
     assert values(spark.table("sales_test.sales_clean"), "sub_category") == [("Hats",)]
     assert values(warehouse.view("dq_audit"), "sub_category") == [("Oars",)]
+    elsewhere = spark.newSession().table("sales_test.vw_dq_audit")
+    assert values(elsewhere, "sub_category") == [("Oars",)]
     warehouse.rebuild_from_staging(spark.table("allowed_sub_categories").union(oars))
     assert warehouse.table(CLEAN).count() == 2
 
@@ -260,6 +264,14 @@ def test_absent_input_stops_a_command_before_it_writes(spark, tmp_path, capsys):
     assert not list(tmp_path.iterdir())
 
 
+def test_revise_starts_from_the_facts_only_once(spark, odd_dir, empty_dir, odd_db, tmp_path):
+    options = ["--facts", f"{odd_dir}/weekly_facts.parquet", "--output", tmp_path]
+    for folder in (odd_dir, empty_dir):
+        assert command("revise", "--input", f"{folder}/fact_revisions.parquet", *options) == 0
+    expected = odd_db.sql(sql_definition("fact_revision_upsert")).to_arrow_table()
+    assert_same_rows(FactStore(spark, str(tmp_path)).read().toArrow(), expected)
+
+
 def test_watch_takes_each_landed_file_once(spark, landing, tmp_path):
     words = ["watch", "--input", landing, "--output", tmp_path / "job"]
     assert command(*words) == 0
