@@ -59,6 +59,12 @@ def calendar_columns(date: str = "month") -> list[Column]:
     ]
 
 
+def weeks_in(month: str = "month", week_starts_on: str = "Sunday") -> Column:
+    """How many weeks start in a month, given as its first day: four or five."""
+    first_week = F.next_day(F.date_sub(month, 1), week_starts_on)
+    return (F.datediff(F.last_day(month), first_week) / 7 + 1).cast("int")
+
+
 def utc_date(instant: str) -> Column:
     """The UTC calendar date of a timestamp."""
     micros = f"unix_micros({instant})"

@@ -10,32 +10,21 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import year_month
 from salesloom.functions.ratios import ratio
-from salesloom.functions.statistics import student_t_95
-from salesloom.models.breaks import with_best_split
-from salesloom.models.lines import line_statistics, with_line
 from salesloom.models.series import common_months
 from salesloom.schema import MARKET
 
-# A forecast with intervals rests on at least this many months at the current level. The last two
-# of them are the fewest on which the models can be compared out of sample.
-_MIN_REGIME_MONTHS = 5
-_MONTHS_BEFORE_FIRST_TRIAL = 3
-
-# Intervals need changes that die away, so there the autoregression is kept within this bound.
-_MAX_PHI = 0.95
-
 
 def differenced_revenue_forecast(clean: DataFrame, horizons: int = 3) -> DataFrame:
     """ARIMA(1,1,0) forecasts for each market and category: each change is `phi` times the last."""
     keys = (*MARKET, "product_category")
     series = common_months(clean, keys, skip_latest=True).where("n_months >= 4")
     models = (
-        _with_changes(series, keys)
+        with_changes(series, keys)
         .groupBy(*keys)
-        .agg(F.expr(f"{_phi()} AS phi"), *_end_of_series())
+        .agg(F.expr(f"{phi_sql()} AS phi"), *end_of_series())
     )
-    return _with_horizons(models, horizons).select(
-        *keys, "horizon", "year_month", "phi", _arima_forecast().alias("forecast_revenue")
+    return with_horizons(models, horizons).select(
+        *keys, "horizon", "year_month", "phi", arima_forecast().alias("forecast_revenue")
     )
 
 
@@ -43,7 +32,7 @@ def forecast_backtest(clean: DataFrame, warm_up_months: int = 6) -> DataFrame:
     """How well three simple rules would have forecast each market's next month."""
     in_order = Window.partitionBy(*MARKET).orderBy("month_index")
     revenue = F.col("monthly_revenue").cast("double")
-    series = _with_line_so_far(common_months(clean, MARKET, skip_latest=True), MARKET)
+    series = with_line_so_far(common_months(clean, MARKET, skip_latest=True), MARKET)
     errors = series.select(
         *MARKET,
         "month_index",
@@ -63,81 +52,8 @@ def forecast_backtest(clean: DataFrame, warm_up_months: int = 6) -> DataFrame:
     )
 
 
-def revenue_forecast_intervals(clean: DataFrame, horizons: int = 3) -> DataFrame:
-    """Forecast each market with the better of two models, and give 95% prediction intervals.
-
-    A market's history is cut at its level shift, and only the months since then (`fitted_from`)
-    are used: both the level and the noise changed there. 'piecewise' extends that regime's line,
-    and 'arima' is ARIMA(1,1,0). The model with the smaller one-month-ahead error on months it had
-    not yet seen is chosen. No forecast is negative. Under five months there are no rows.
-    """
-    steps = _with_horizons(_fit_both_models(_current_regime(clean)), horizons)
-    use_line = F.expr("line_mae <= arima_mae")
-    line_forecast = F.expr("intercept + slope * (n_months + horizon)")
-    line_variance = F.expr(
-        """sse / (n_months - 2) * (1 + 1 / n_months
-           + 12 * pow((n_months - 1) / 2 + horizon, 2) / (pow(n_months, 3) - n_months))"""
-    )
-    # A shock k months before the forecast month has grown to 1 + phi + ... + phi^k by then.
-    arima_variance = F.expr(
-        """arima_sse / (n_months - 3) * aggregate(
-               sequence(1, horizon), 0D, (total, k) -> total + pow((1 - pow(phi, k)) / (1 - phi), 2)
-           )"""
-    )
-    forecast = F.when(use_line, line_forecast).otherwise(_arima_forecast())
-    reach = F.when(use_line, student_t_95("n_months - 2") * F.sqrt(line_variance)).otherwise(
-        student_t_95("n_months - 3") * F.sqrt(arima_variance)
-    )
-    zero = F.lit(0.0)
-    return steps.select(
-        *MARKET,
-        "horizon",
-        "year_month",
-        F.when(use_line, "piecewise").otherwise("arima").alias("model"),
-        "fitted_from",
-        F.least("line_mae", "arima_mae").alias("backtest_mae"),
-        F.greatest(forecast, zero).alias("forecast_revenue"),
-        F.greatest(forecast - reach, zero).alias("lower_95"),
-        (F.greatest(forecast, zero) + reach).alias("upper_95"),
-    )
-
-
-def _current_regime(clean: DataFrame) -> DataFrame:
-    """Each market's months since its level shift, numbered afresh from 1."""
-    series = common_months(clean, MARKET, skip_latest=True)
-    return (
-        with_best_split(series, MARKET, min_after=_MIN_REGIME_MONTHS)
-        .withColumn("month_index", F.expr("month_index - coalesce(split_index, 1) + 1"))
-        .where(f"month_index >= 1 AND n_months >= {_MIN_REGIME_MONTHS}")
-        .select(*MARKET, "month", "year_month", "month_index", "monthly_revenue")
-    )
-
-
-def _fit_both_models(regime: DataFrame) -> DataFrame:
-    """One row for each market with both fits, and both mean errors on months not yet seen."""
-    market = f"PARTITION BY {', '.join(MARKET)}"
-    earlier = f"{market} ORDER BY month_index ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def damped_phi(window: str) -> Column:
-        return F.expr(f"greatest(least({_phi(f'OVER ({window})')}, {_MAX_PHI}D), -{_MAX_PHI}D)")
-
-    months = _with_line_so_far(_with_changes(regime, MARKET), MARKET).withColumns(
-        {"phi": damped_phi(market), "phi_so_far": damped_phi(earlier)}
-    )
-    on_trial = f"FILTER (WHERE month_index > {_MONTHS_BEFORE_FIRST_TRIAL})"
-    return line_statistics(
-        with_line(months, MARKET),
-        MARKET,
-        F.expr("min(year_month) AS fitted_from"),
-        F.expr("max(phi) AS phi"),
-        F.expr("sum(pow(change - phi * previous_change, 2)) AS arima_sse"),
-        F.expr(f"avg(abs(change - phi_so_far * previous_change)) {on_trial} AS arima_mae"),
-        F.expr(f"avg(abs(monthly_revenue - line_so_far)) {on_trial} AS line_mae"),
-        *_end_of_series(),
-    )
-
-
-def _with_changes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_changes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each month's `change` on the month before, and the `previous_change`."""
     in_order = Window.partitionBy(*keys).orderBy("month_index")
     change = F.col("monthly_revenue") - F.lag("monthly_revenue").over(in_order)
     return series.withColumn("change", change.cast("double")).withColumn(
@@ -145,13 +61,13 @@ def _with_changes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _phi(over: str = "") -> str:
+def phi_sql(over: str = "") -> str:
     """The slope through the origin of each change on the one before; 0 if all of those are 0."""
     products, squares = "sum(change * previous_change)", "sum(pow(previous_change, 2))"
     return f"coalesce(try_divide({products} {over}, {squares} {over}), 0D)"
 
 
-def _with_line_so_far(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_line_so_far(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `line_so_far`: the least-squares line of all earlier months, extended to this one."""
     earlier = Window.partitionBy(*keys).orderBy("month_index")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
@@ -168,7 +84,8 @@ def _with_line_so_far(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.withColumn("line_so_far", extended).drop("earlier_y", "earlier_xy")
 
 
-def _end_of_series() -> list[Column]:
+def end_of_series() -> list[Column]:
+    """Aggregates for where a forecast starts: `last_month`, `last_revenue` and `last_change`."""
     return [
         F.expr("max(month) AS last_month"),
         F.expr("double(max_by(monthly_revenue, month)) AS last_revenue"),
@@ -176,11 +93,14 @@ def _end_of_series() -> list[Column]:
     ]
 
 
-def _with_horizons(models: DataFrame, horizons: int) -> DataFrame:
+def with_horizons(models: DataFrame, horizons: int) -> DataFrame:
+    """One row for each model and `horizon`, with the `month` and `year_month` that it reaches."""
     steps = models.selectExpr("*", f"explode(sequence(1, {horizons})) AS horizon")
-    return steps.select("*", year_month("add_months(last_month, horizon)"))
+    dated = steps.withColumn("month", F.add_months("last_month", F.col("horizon")))
+    return dated.select("*", year_month())
 
 
-def _arima_forecast() -> Column:
+def arima_forecast() -> Column:
+    """The last revenue plus the changes forecast up to `horizon`."""
     growth = "aggregate(sequence(1, horizon), 0D, (total, k) -> total + pow(phi, k))"
     return F.expr(f"last_revenue + last_change * {growth}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.dates import month_of, utc_date, year_month
+from salesloom.functions.dates import month_of, utc_date, weeks_in, year_month
 from salesloom.functions.ratios import percent, ratio
 from salesloom.functions.sums import exact_sum
 
@@ -17,10 +17,8 @@ def month_completeness(clean: DataFrame, week_starts_on: str = "Sunday") -> Data
         F.count_distinct("week_start_date").cast("int").alias("weeks_reported"),
         exact_sum("revenue").alias("monthly_revenue"),
     )
-    first_week = F.next_day(F.date_sub("month", 1), week_starts_on)
-    weeks_expected = F.floor(F.datediff(F.last_day("month"), first_week) / 7) + 1
     run_rate = ratio("monthly_revenue * greatest(weeks_expected, weeks_reported)", "weeks_reported")
-    return months.withColumn("weeks_expected", weeks_expected.cast("int")).select(
+    return months.withColumn("weeks_expected", weeks_in("month", week_starts_on)).select(
         "country",
         year_month(),
         "weeks_reported",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesloom.models import breaks, forecasts, trend, trend_checks
+from salesloom.models import breaks, forecast_intervals, forecasts, trend, trend_checks
 from salesloom.operators.common import decimals_to_doubles
 from salesloom.operators.reports import monthly_trend
 from salesloom.plans.exports import export_trend_model
@@ -78,4 +78,4 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three months of forecasts with 95% intervals, from the model that suits each state best."""
-    return forecasts.revenue_forecast_intervals(clean_sales(spark, data_dir))
+    return forecast_intervals.revenue_forecast_intervals(clean_sales(spark, data_dir))

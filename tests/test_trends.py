@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesloom.kernels.huber import huber_line
 from salesloom.models import breaks, forecasts, trend, trend_checks
+from salesloom.models.forecast_intervals import revenue_forecast_intervals
 from salesloom.operators.reports import monthly_trend
 from salesloom.plans.exports import export_trend_model
 from salesloom.queries import report_steps, trends
@@ -188,7 +189,7 @@ def test_short_histories_give_no_rows(spark):
     assert breaks.break_month_search(history(5)).isEmpty()
     assert forecasts.differenced_revenue_forecast(history(4)).isEmpty()
     assert forecasts.forecast_backtest(history(7)).isEmpty()
-    assert forecasts.revenue_forecast_intervals(history(5)).isEmpty()
+    assert revenue_forecast_intervals(history(5)).isEmpty()
     assert trend_checks.trend_form_comparison(history(2)).isEmpty()
     assert trend_checks.trend_diagnostics(history(2)).isEmpty()
 
@@ -203,24 +204,34 @@ def test_differences_that_halve_go_on_halving(spark):
     ]
 
 
-def test_each_market_gets_the_model_that_describes_it(spark):
-    series = {
+def test_each_market_gets_the_model_that_describes_its_weekly_revenue(spark):
+    sundays = np.array([4, 4, 5, 4, 5, 4, 4, 5, 4, 4, 5])
+    weekly = {
+        "Flat": [1, 1, 1, 1, 900, 900, 900, 900, 900, 900, 5],
         "Line": [1, 1, 1, 1, 1000, 1010, 1020, 1030, 1040, 1050, 5],
         "Settling": [1, 1, 1, 1, 1000, 1064, 1096, 1112, 1120, 1124, 5],
     }
-    facts = [row for state, y in series.items() for row in monthly_facts(y, state=state)]
-    first = forecasts.revenue_forecast_intervals(staged(spark, facts)).where("horizon = 1")
+    facts = [row for state, y in weekly.items() for row in monthly_facts(sundays * y, state=state)]
+    first = revenue_forecast_intervals(staged(spark, facts)).where("horizon = 1")
     assert sorted(values(first, "state", "model", "fitted_from", "forecast_revenue")) == [
-        ("Line", "piecewise", "2015-05", 1060),
-        ("Settling", "arima", "2015-05", 1126),
+        ("Flat", "piecewise_level", "2015-05", 5 * 900),
+        ("Line", "piecewise_trend", "2015-05", 5 * 1060),
+        ("Settling", "arima", "2015-05", 5 * 1126),
     ]
 
 
-def test_intervals_cover_held_out_months(spark, medium_dir):
+def test_forecasts_cover_held_out_months_and_beat_a_rolling_mean(spark, medium_dir):
     past = clean_sales(spark, medium_dir).where(F.col("week_start_date") < date(2016, 5, 1))
-    forecast = forecasts.revenue_forecast_intervals(past).toPandas().fillna({"country": slow.NULL})
-    actual = slow.clean_rows(medium_dir).groupby(["country", "state", "year_month"]).revenue.sum()
-    scored = forecast.merge(actual.reset_index(), how="left").fillna({"revenue": 0})
+    forecast = revenue_forecast_intervals(past).toPandas().fillna({"country": slow.NULL})
+    rows = slow.clean_rows(medium_dir)
+    actual = rows.groupby(["country", "state", "year_month"]).revenue.sum().reset_index()
+    scored = forecast.merge(actual, how="left").fillna({"revenue": 0})
     assert set(scored.year_month) == {"2016-04", "2016-05", "2016-06"}
     assert scored.forecast_revenue.between(scored.lower_95, scored.upper_95).all()
     assert 0.85 <= scored.revenue.between(scored.lower_95, scored.upper_95).mean() <= 0.995
+    # Markets that hardly sell are easy to cover, so the active ones are also judged alone.
+    recent = rows[rows.year_month.between("2016-01", "2016-03")].groupby(["country", "state"])
+    active = scored.merge(recent.revenue.agg(["size", "sum"]).query("size >= 15").reset_index())
+    assert 0.9 <= active.revenue.between(active.lower_95, active.upper_95).mean() <= 0.995
+    rolling_error = (active.revenue - active["sum"] / 3).abs().mean()
+    assert (active.revenue - active.forecast_revenue).abs().mean() < rolling_error
