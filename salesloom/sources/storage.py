@@ -24,6 +24,9 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.max": 8,
 }
 
+# What an output folder may hold: part files, markers, partitions, and the two halves of a model.
+_OUTPUT_NAMES = "{part-*,_*,.*,*=*,data,metadata}"
+
 # The folder of each session that is inside `temporary_scratch`.
 _own_scratch: dict[SparkSession, str] = {}
 
@@ -102,17 +105,20 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 def claim_output(spark: SparkSession, path: str) -> None:
     """Make sure that writing to `path` can replace nothing but this library's own earlier output.
 
-    A new or empty folder is claimed with a hidden marker beside it. Anything else that has no such
-    marker is refused, so a mistyped output path never costs anyone their data.
+    A new or empty folder is claimed with a hidden marker beside it. Any other is refused unless it
+    has that marker and holds only what a job writes, so a mistyped path never costs anyone data.
     """
     file_system, location = _resolve(spark, path)
     location = file_system.makeQualified(location)
     marker = f"{location.getParent()}/.{location.getName()}.salesloom"
-    if file_system.exists(_resolve(spark, marker)[1]):
-        return
-    if file_system.exists(location) and len(file_system.listStatus(location)):
-        raise SalesloomError(f"Refusing to replace {path}: it was not written by salesloom.")
-    publish_text(spark, marker, "")
+    claimed = file_system.exists(_resolve(spark, marker)[1])
+    if file_system.exists(location):
+        written = spark._jvm.org.apache.hadoop.fs.GlobFilter(_OUTPUT_NAMES)
+        own = len(file_system.listStatus(location, written)) if claimed else 0
+        if len(file_system.listStatus(location)) > own:
+            raise SalesloomError(f"Refusing to replace {path}: salesloom did not write all of it.")
+    if not claimed:
+        publish_text(spark, marker, "")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -298,6 +298,9 @@ def test_only_own_earlier_output_is_ever_replaced(spark, tmp_path):
     assert (tmp_path / "theirs" / "ledger.csv").read_text() == "kept"
     write_csv(spark.range(5), str(tmp_path / "ours"))
     assert write_csv(spark.range(2), f"{tmp_path}/ours/").count() == 2
+    (tmp_path / "ours" / "remarks.txt").write_text("added by hand")
+    with pytest.raises(SalesloomError, match="Refusing to replace"):
+        write_csv(spark.range(1), str(tmp_path / "ours"))
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one(

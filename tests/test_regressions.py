@@ -234,9 +234,9 @@ def test_recent_costs_never_reach_the_model(spark, odd_dir, tmp_path):
         "cost", F.when(F.col("week_start_date") >= RECENT, 1).otherwise(F.col("cost"))
     )
     scores = []
-    for name, facts in {"true": clean, "tampered": tampered}.items():
-        costs.fit_loss_model(facts, str(tmp_path / name))
-        scores.append(costs.score_loss_risk(facts, str(tmp_path / name)).drop("is_loss").collect())
+    for facts in (clean, tampered):
+        costs.fit_loss_model(facts, str(tmp_path))
+        scores.append(costs.score_loss_risk(facts, str(tmp_path)).drop("is_loss").collect())
     assert_same_rows(*scores, tolerance=1e-6)
 
 
