@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -58,5 +59,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     raised after the others have ended.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,8 @@ _SMALL_ROW_GROUPS = {
 # What an output folder may hold: part files, markers, partitions, and the two halves of a model.
 _OUTPUT_NAMES = "{part-*,_*,.*,*=*,data,metadata}"
 
-# The folder of each session that is inside `temporary_scratch`.
-_own_scratch: dict[SparkSession, str] = {}
+# The folder of the innermost `temporary_scratch` block.
+_own_scratch: ContextVar[str] = ContextVar("own_scratch")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -127,7 +128,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     All scratch paths of one application lie under one folder, so they can be expired together.
     """
     folder = f"{_shared_folder(spark)}/salesloom-{spark.sparkContext.applicationId}"
-    return f"{_own_scratch.get(spark, folder)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_scratch.get(folder)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -135,15 +136,16 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the block a newly made scratch folder, and remove that folder when the block ends.
 
     Results may still read from scratch, so they must be written or collected inside the block.
+    Blocks may be nested. Other threads keep their own scratch, unless `run_together` starts them.
     """
     folder = scratch_path(spark, "run")
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
-    _own_scratch[spark] = folder
+    outer = _own_scratch.set(folder)
     try:
         yield
     finally:
-        _own_scratch.pop(spark, None)
+        _own_scratch.reset(outer)
         file_system.delete(location, True)
 
 
