@@ -82,6 +82,7 @@ def align(layout: Node, reference: Node, site: int) -> list[int]:
 
     A node that is matched takes the slot of its partner in the host's reference layout. Any other
     takes one that follows from its label and its parent's slot, so like insertions meet as well.
+    The paragraphs of one parent are a repeated field, and share a slot wherever they stand.
     """
     matcher = TreeMatcher()
 
@@ -90,13 +91,14 @@ def align(layout: Node, reference: Node, site: int) -> list[int]:
         pairs = matcher.match(node, partner)[1] if partner else {}
         for place, child in enumerate(node.children):
             other = partner.children[pairs[place]] if place in pairs else None
-            yield from slots(child, other, _hash(slot, child.label, pairs.get(place)))
+            position = None if child.tag in PROSE else pairs.get(place)
+            yield from slots(child, other, _hash(slot, child.label, position))
 
     return list(slots(layout, reference, site))
 
 
 class TreeMatcher:
-    """Simple tree matching (Yang, 1991): the largest top-down, order-keeping map of equal labels."""
+    """Simple tree matching (Yang, 1991): the largest top-down, ordered map of equal labels."""
 
     def __init__(self):
         self._known: dict[tuple[int, int], tuple[int, dict[int, int]]] = {}
@@ -149,8 +151,7 @@ def induce_wrapper(
     if varying < _MIN_VARYING_SHARE * sum(node.slot.chars for node in region):
         return [node in region for node in nodes], []
     # Where a fixed line shares a slot with the article, only many pages can tell it from a quote.
-    mixed = (node.slot for node in content if node.slot.pages > 3)
-    constants = {text for slot in mixed if 2 * slot.constant < slot.chars for text in slot.constants}
+    constants = {text for node in content if node.slot.pages > 3 for text in node.slot.constants}
     return [node in content for node in nodes], sorted(constants)
 
 
