@@ -3,7 +3,10 @@
 Each task tokenizes its documents and packs them as they come, with a fixed number of windows open.
 A piece goes to the window that it fills best. If none has room, the fullest is closed to make way.
 What is still open at the end is merged with the leftovers of a few other tasks, longest piece
-first. Only those leftovers are shuffled, and only documents longer than a window are cut.
+first. Only those leftovers are shuffled.
+
+A document is cut if it is longer than a window, or to top up a window that would otherwise close
+with too much padding. So padding stays small even if all documents have the same awkward length.
 """
 
 from bisect import bisect_left, insort
@@ -55,6 +58,12 @@ class Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def split(self, length: int) -> tuple["Piece", "Piece"]:
+        """The first `length` ids, and the rest."""
+        at = length * _ID_TYPE.itemsize
+        rest = self._replace(start=self.start + length, length=self.length - length)
+        return self._replace(length=length, ids=self.ids[:at]), rest._replace(ids=self.ids[at:])
+
 
 @dataclass
 class _Window:
@@ -65,21 +74,29 @@ class _Window:
 class OpenWindows:
     """Best-fit packing with at most `limit` windows open, which are kept in order of their room."""
 
-    def __init__(self, capacity: int, limit: int):
-        self._capacity, self._limit = capacity, limit
+    def __init__(self, capacity: int, limit: int, max_room: float):
+        self._capacity, self._limit, self._max_room = capacity, limit, max_room
         self._open: list[_Window] = []
 
     def pack(self, pieces: Iterable[Piece]) -> Iterator[list[Piece]]:
         """Place the pieces, and give the windows that are closed on the way."""
         room = attrgetter("room")
         for piece in pieces:
+            crowded = len(self._open) == self._limit
+            if crowded and self._open[-1].room < piece.length < self._capacity:
+                fullest = self._open.pop(0)
+                if fullest.room > self._max_room:
+                    head, piece = piece.split(fullest.room)
+                    fullest.pieces.append(head)
+                yield fullest.pieces
             best = bisect_left(self._open, piece.length, key=room)
             window = self._open.pop(best) if best < len(self._open) else _Window(self._capacity)
             window.pieces.append(piece)
             window.room -= piece.length
-            insort(self._open, window, key=room)
-            if window.room == 0 or len(self._open) > self._limit:
-                yield self._open.pop(0).pieces
+            if window.room:
+                insort(self._open, window, key=room)
+            else:
+                yield window.pieces
 
     def leftovers(self) -> list[list[Piece]]:
         """The windows that are still open."""
@@ -93,12 +110,14 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     open_windows: int = 128,
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """One row for each piece of a document's token ids, which always end in `end_id`.
 
     A piece has `doc_id`, its `start` and `length` among the document's `doc_tokens`, its `ids` as
     little-endian 32-bit numbers, and its `sequence_id` and `offset` there. Every id lies in exactly
-    one piece, and a sequence's pieces follow each other without gap, up to `capacity`.
+    one piece, and a sequence's pieces follow each other without gap. All but the last
+    sequence of each merge fall short of `capacity` by at most the share `max_padding`.
 
     A null or empty text is just `end_id`. A long text fills whole sequences, and its rest is packed
     like any other. Repeated rows and rows without id are all packed. Of windows that fit equally
@@ -107,12 +126,14 @@ def pack_documents(
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("The capacity and the number of open windows must be positive.")
+    max_room = max_padding * capacity
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, encoder, numbers = OpenWindows(capacity, open_windows), None, iter(())
+        windows, encoder, numbers = OpenWindows(capacity, open_windows, max_room), None, iter(())
         for batch in batches:
             if encoder is None:
-                encoder, numbers = Encoder(tokenizer), count(batch["task"][0].as_py() << _TASK_SHIFT)
+                encoder = Encoder(tokenizer)
+                numbers = count(batch["task"][0].as_py() << _TASK_SHIFT)
             for part, ids in encoder.encode(batch):
                 pieces = _cut(part["doc_id"].to_pylist(), ids, end_id, capacity)
                 yield _rows(windows.pack(pieces), numbers)
@@ -120,10 +141,9 @@ def pack_documents(
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
         order = [("length", "descending"), *((name, "ascending") for name in Piece._fields)]
-        pieces = (Piece(**row) for row in rows.select(Piece._fields).sort_by(order).to_pylist())
-        windows = OpenWindows(capacity, len(rows))
+        pieces = [Piece(**row) for row in rows.select(Piece._fields).sort_by(order).to_pylist()]
         numbers = count(key[0].as_py() << _TASK_SHIFT | _MERGED)
-        return pa.table(_rows([*windows.pack(pieces), *windows.leftovers()], numbers))
+        return pa.table(_rows(_merged(pieces, capacity, max_room), numbers))
 
     schema = from_arrow_schema(_PIECES)
     texts = identified(documents, F.spark_partition_id().alias("task")).drop("text_hash")
@@ -154,6 +174,16 @@ def training_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 4096)
     )
 
 
+def _merged(pieces: list[Piece], capacity: int, max_room: float) -> Iterator[list[Piece]]:
+    """Best fit with all windows open. Those that stay too empty are then poured into each other."""
+    windows, last = OpenWindows(capacity, len(pieces), max_room), OpenWindows(capacity, 1, max_room)
+    yield from windows.pack(pieces)
+    for window in windows.leftovers():
+        full_enough = capacity - sum(piece.length for piece in window) <= max_room
+        yield from [window] if full_enough else last.pack(window)
+    yield from last.leftovers()
+
+
 def _cut(doc_ids: list, ids: pa.LargeListArray, end_id: int, capacity: int) -> Iterator[Piece]:
     ends = ids.offsets.to_numpy()[1:]
     tokens = np.insert(ids.values.to_numpy().astype(_ID_TYPE, copy=False), ends, end_id)
