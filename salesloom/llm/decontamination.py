@@ -146,7 +146,9 @@ def _prefixes(
         .groupBy("shingle")
         .agg(F.sum("frequency").alias("frequency"))
     )
-    rarity = Window.partitionBy("passage").orderBy(F.asc_nulls_first("frequency"), "shingle", "place")
+    rarity = Window.partitionBy("passage").orderBy(
+        F.asc_nulls_first("frequency"), "shingle", "place"
+    )
     return (
         join_lookup(shingles, frequencies, ["shingle"], "left")
         .withColumn("rank", F.row_number().over(rarity))
@@ -221,7 +223,9 @@ def _find_candidates(
         words = split_words(part["text"], ALPHANUMERIC, lower=True)
         rows = part.select(IDENTITY).append_column("n_words", pa.array(words.counts))
         kinds = [pa.int64()] * 3 + [pa.list_(pa.string())]
-        yield pa.record_batch([*rows.columns, *(pa.nulls(len(rows), kind) for kind in kinds)], names)
+        yield pa.record_batch(
+            [*rows.columns, *(pa.nulls(len(rows), kind) for kind in kinds)], names
+        )
         for width, shingles, text, position in _wanted_shingles(words, wanted.value, widths):
             start = np.maximum(position - (window_words - width), 0)
             end = np.minimum(position + window_words, words.counts[text])

@@ -95,7 +95,9 @@ class _Element:
         elements = (part for part in self.content if type(part) is not tuple)
         children = []
         # Nameless boxes are told apart by their place alone, so they never form a run.
-        for _, run in groupby(elements, lambda part: id(part) if part.label in _BOXES else part.layout):
+        for _, run in groupby(
+            elements, lambda part: id(part) if part.label in _BOXES else part.layout
+        ):
             for element in run:
                 element.step = self.size
             children.append(element.layout)

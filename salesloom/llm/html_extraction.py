@@ -53,12 +53,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     outlines = materialize(_distinct_outlines(parsed), "page-outlines")
     layouts = materialize(_aligned_layouts(parsed, outlines), "layouts")
     wrappers = _wrappers(layouts, _slot_statistics(outlines, layouts))
-    content = "filter(blocks, b -> content[b.node] AND NOT array_contains(constants, xxhash64(b.text)))"
+    is_content = "content[b.node] AND NOT array_contains(constants, xxhash64(b.text))"
     return join_lookup(parsed.drop("layout"), wrappers, ["layout_id"]).select(
         "page_id",
         "url",
         host_of(F.col("url")).alias("host"),
-        F.array_join(F.expr(f"{content}.text"), "\n").alias("text"),
+        F.array_join(F.expr(f"filter(blocks, b -> {is_content}).text"), "\n").alias("text"),
     )
 
 
@@ -162,7 +162,9 @@ def _wrappers(layouts: DataFrame, statistics: DataFrame) -> DataFrame:
                 by_id = {each["slot"]: Slot(**each["figures"]) for each in known.as_py()}
                 wrappers.append(induce_wrapper(Node.parse(layout.as_py()), slots.as_py(), by_id))
             content, constants = zip(*wrappers)
-            columns = [batch["layout_id"], pa.array(content), pa.array(constants, pa.list_(pa.int64()))]
+            columns = [
+                batch["layout_id"], pa.array(content), pa.array(constants, pa.list_(pa.int64()))
+            ]
             yield pa.record_batch(columns, ["layout_id", "content", "constants"])
 
     schema = "layout_id long, content array<boolean>, constants array<long>"

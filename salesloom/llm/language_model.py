@@ -181,7 +181,9 @@ def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
         _, _, place, grams = _padded_grams(part["text"], order)
         ends = np.flatnonzero(place >= 0)
         for length in range(1, order + 1):
-            gram, first, count = np.unique(grams[length][ends], return_index=True, return_counts=True)
+            gram, first, count = np.unique(
+                grams[length][ends], return_index=True, return_counts=True
+            )
             yield pa.record_batch(
                 {
                     "order": np.full(len(gram), length, np.int32),

@@ -53,7 +53,9 @@ _NOTICES = (
     Template("mpl-2.0", "the {Mozilla Public License}, v. {2.0}"),
     Template("epl-2.0", "the {Eclipse Public License} v. {2.0}"),
     Template("gfdl", "GNU {Free Documentation License}"),
-    Template("unlicense", "This is free and {unencumbered software} released into the public domain"),
+    Template(
+        "unlicense", "This is free and {unencumbered software} released into the public domain"
+    ),
     Template("cc0-1.0", "{CC0 1.0} Universal"),
     Template("all-rights-reserved", "{All rights reserved}"),
 )

@@ -54,7 +54,9 @@ def judge_documents(
     """
     outcomes = [F.when(F.expr(condition), name) for name, condition in rules.items()]
     failed = F.array_compact(F.array(*outcomes).cast("array<string>"))
-    judged = materialize(text_statistics(documents, host).withColumn("failed_rules", failed), "rules")
+    judged = materialize(
+        text_statistics(documents, host).withColumn("failed_rules", failed), "rules"
+    )
     rates = host_failure_rates(judged).select("host", "host_failure_rate")
     blocked = F.coalesce(F.col("host_failure_rate") > max_host_failure_rate, F.lit(False))
     return (
@@ -69,7 +71,9 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
     counts = (
         judged.where("host IS NOT NULL")
         .groupBy("host")
-        .agg(F.expr("count(*) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures"))
+        .agg(
+            F.expr("count(*) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures")
+        )
     )
     hosts = materialize(counts, "hosts")
     alpha, beta = _beta_prior(hosts)

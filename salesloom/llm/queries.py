@@ -78,7 +78,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     Such shards are cut anew when their number changes, so there is no `grown_shard`.
     """
     return assign_shards(read_table(spark, data_dir, "documents"), shards=SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(null) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(null) AS grown_shard",
     )
 
 

@@ -95,9 +95,9 @@ def _with_points(rows: DataFrame, max_group_bytes: float) -> DataFrame:
     """Give equal texts one `point`, but each document its own where they weigh too much."""
     groups = rows.groupBy("text_hash").agg((F.sum("size") > max_group_bytes).alias("heavy"))
     # By their weight, there are at most fifty heavy groups for each shard.
-    marked = rows.join(F.broadcast(materialize(groups.where("heavy"), "heavy")), "text_hash", "left")
+    heavy = F.broadcast(materialize(groups.where("heavy"), "heavy-groups"))
     point = F.when(F.col("heavy"), F.xxhash64(*IDENTITY)).otherwise(F.col("text_hash"))
-    return marked.withColumn("point", point).drop("heavy")
+    return rows.join(heavy, "text_hash", "left").withColumn("point", point).drop("heavy")
 
 
 def _grow_tree(points: DataFrame, shards: int, dimensions: int) -> DataFrame:

@@ -59,7 +59,7 @@ class TokenLedger:
         A null text has no tokens but counts as a document, and texts of any length are counted
         whole. Null is a source, language or id like any other. Of a batch's rows with one id, one
         counts: that of most bytes, then of the last source and language, then of most tokens.
-        Deleting wins over revising, and deleting an unknown id does nothing, as an empty batch does.
+        Deleting wins over revising, and an unknown id or an empty batch changes no total.
         """
         if self._table.has_applied(batch):
             return False

@@ -68,7 +68,9 @@ class Encoder:
         """Slices of the batch, each with the ids of every `text` in it. Null has none."""
         parts = list(text_slices([batch]))
         texts = [part["text"].fill_null("") for part in parts]
-        return zip(parts, self._by_fragments(texts) if self.splits_at_words else map(self._each, texts))
+        return zip(
+            parts, self._by_fragments(texts) if self.splits_at_words else map(self._each, texts)
+        )
 
     def _by_fragments(self, slices: list[pa.Array]) -> Iterator[pa.LargeListArray]:
         fragments, bounds = zip(*map(_fragments, slices))

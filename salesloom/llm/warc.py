@@ -51,14 +51,18 @@ _RECORD_FIELDS = {
 }
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _DAMAGE = (ValueError, OSError, OverflowError, zlib.error)
 
 
 def list_packages(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
     """The `package` paths below a folder. No content is read."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(
+        pathGlobFilter=pattern, recursiveFileLookup=True
+    )
     return reader.load(folder).select(F.col("path").alias("package"))
 
 
@@ -94,7 +98,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
         .dropDuplicates(["refers_to"])
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    resolved = join_salted(records.where(is_revisit), originals, ["refers_to"], ["record_id"], "left")
+    resolved = join_salted(
+        records.where(is_revisit), originals, ["refers_to"], ["record_id"], "left"
+    )
     return resolved.unionByName(records.where(~is_revisit), allowMissingColumns=True)
 
 
@@ -241,7 +247,9 @@ def _write_package(package: str, pages: Iterator[dict], date: str, max_bytes: in
                 entries.append((url, page["digest"]))
                 if offsets[-1] >= max_bytes:
                     break
-        lines = (_index_line(*entry, *span, date) for entry, span in zip(entries, pairwise(offsets)))
+        lines = (
+            _index_line(*entry, *span, date) for entry, span in zip(entries, pairwise(offsets))
+        )
         index = "".join(sorted(lines)).encode()
         members.writestr(_INDEX, index, zipfile.ZIP_DEFLATED, compresslevel=1)
         contents = [(_ARCHIVE, offsets[-1], checksum), (_INDEX, len(index), hashlib.sha256(index))]
@@ -255,7 +263,12 @@ def _write_package(package: str, pages: Iterator[dict], date: str, max_bytes: in
 
 
 def _page_record(
-    page_id: int | None, url: str | None, payload: bytes, digest: str, revisits: int | None, date: str
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    revisits: int | None,
+    date: str,
 ) -> tuple[str, bytes]:
     """A page's target URI and its record. A record's id follows from its page and payload."""
 

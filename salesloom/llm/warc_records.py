@@ -9,7 +9,9 @@ _BREAK = b"\r\n"
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the fields that are not None. No value may hold a line break."""
     named = {**fields, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in named.items() if value is not None)]
+    lines = [
+        "WARC/1.1", *(f"{name}: {value}" for name, value in named.items() if value is not None)
+    ]
     return b"".join(["\r\n".join(lines).encode(), _BREAK * 2, block, _BREAK * 2])
 
 
