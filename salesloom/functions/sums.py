@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 # The types that Spark gives to the sum of a staged amount, and of a difference of two.
 _SUMS_OF_CENTS = "'decimal(22,2)', 'decimal(23,2)'"
 
+_LOW_BITS = 20
+
 
 def exact_sum(amount: str) -> Column:
     """The same value and type as `sum(amount)`, for a decimal column or SQL expression.
 
     Spark adds wide decimals as heap objects, which costs more than scanning and grouping together.
-    Staged amounts are added as whole cents in a 64-bit integer instead, which holds totals up to
-    9e16. The test of the type is a constant, so the optimiser keeps only one of the two sums.
+    Staged amounts are added as whole cents instead, their high and low bits in two 64-bit integers.
+    These hold any total that the decimal can, over up to eight trillion rows in a group. The test
+    of the type is a constant, so the optimiser keeps only one of the two ways.
     """
+    cents = f"bigint(rint(double({amount}) * 100))"
+    high, low = f"sum({cents} >> {_LOW_BITS})", f"sum({cents} & {(1 << _LOW_BITS) - 1})"
     return F.expr(
         f"""if(typeof(sum({amount})) IN ({_SUMS_OF_CENTS}),
-               CAST(sum(bigint(rint(double({amount}) * 100))) * 0.01 AS decimal(19,2)),
+               CAST(({high} * {1 << _LOW_BITS}BD + {low}) * 0.01 AS decimal(22,2)),
                sum({amount}))"""
     )
 
