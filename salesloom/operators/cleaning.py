@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.labels import CITY_AS_STATE, GEO_CLEAN, HAS_STATE, NO_STATE
+from salesloom.operators.joins import join_lookup
 
 # The sub-categories that are in scope when no allow-list is given: a bicycle retailer's range.
 DEFAULT_SUB_CATEGORIES = (
@@ -54,10 +55,9 @@ def with_scope(
     sub_category = F.col("sub_category")
     if 0 < len(first) <= max_inline:
         return facts.withColumn("in_scope", sub_category.isin([row[0] for row in first]))
-    listed = names.distinct().toDF("listed_name")
-    joined = facts.join(listed, sub_category == F.col("listed_name"), "left")
-    in_scope = F.when(sub_category.isNotNull(), F.isnotnull("listed_name"))
-    return joined.withColumn("in_scope", in_scope).drop("listed_name")
+    listed = names.distinct().withColumn("in_scope", F.lit(True))
+    joined = join_lookup(facts, listed, ["sub_category"], "left")
+    return joined.withColumn("in_scope", F.when(sub_category.isNotNull(), F.isnotnull("in_scope")))
 
 
 def is_eligible() -> Column:

@@ -10,17 +10,16 @@ from salesloom.sources.storage import materialize
 # The largest lookup table, in uncompressed bytes, that is copied to every executor.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
-# Beyond that size, at most this many keys are treated as hot. They are picked from a sample, in
-# which they must occur often enough not to be chance.
-_MAX_HOT_KEYS = 500
+# Beyond that size, at most this many keys are treated as hot, so no other key has more than this
+# fraction of the rows. They are picked from a sample, in which they must not occur just by chance.
+_MAX_HOT_KEYS = 50_000
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 
 
 def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. Unlike Spark's own, it tells (a, null) from (null, a)."""
-    parts = ", ".join(f"isnull({column}), {column}" for column in columns)
-    return F.expr(f"xxhash64({seed}, {parts})")
+    return F.expr(_fingerprint_sql(columns, seed))
 
 
 def join_null_safe(
@@ -51,11 +50,17 @@ def join_stored(
     """
     if _measured_bytes(stored) <= MAX_BROADCAST_BYTES:
         return join_null_safe(facts, F.broadcast(stored), keys, how)
-    is_hot = fingerprint(keys).isin(_hot_fingerprints(facts, keys))
+    common = ", ".join(f"{value}L" for value in _hot_fingerprints(facts, keys))
+    is_hot = F.expr(f"{_fingerprint_sql(keys)} IN ({common})" if common else "false")
     hot = join_null_safe(facts.where(is_hot), F.broadcast(stored.where(is_hot)), keys, how)
     return hot.unionByName(join_null_safe(facts.where(~is_hot), stored.hint("merge"), keys, how))
 
 
+def _fingerprint_sql(columns: Sequence[str], seed: int = 0) -> str:
+    parts = ", ".join(f"isnull({column}), {column}" for column in columns)
+    return f"xxhash64({seed}, {parts})"
+
+
 def _measured_bytes(table: DataFrame) -> int:
     """The table's size in memory. Its files say little, as Parquet stores a long text only once."""
     widths = [str(16 * len(table.columns))]
