@@ -1,4 +1,4 @@
-"""One partition's share of the matrix X'X."""
+"""Some rows' share of the product of X'WX with a vector."""
 
 from collections.abc import Iterator
 
@@ -6,14 +6,19 @@ import numpy as np
 import pyarrow as pa
 
 
-def partial_gram(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Sum X'X over sparse rows (`positions`, `values`) and emit its non-zero `cell`s, flattened."""
-    gram = np.zeros((width, width))
-    for batch in batches:
-        positions = batch["positions"]
-        rows = np.repeat(np.arange(len(batch)), positions.value_lengths().to_numpy())
-        block = np.zeros((len(batch), width))
-        block[rows, positions.flatten().to_numpy()] = batch["values"].flatten().to_numpy()
-        gram += block.T @ block
-    cells = np.flatnonzero(gram)
-    yield pa.record_batch({"cell": cells, "value": gram.ravel()[cells]})
+def gram_product(rows: pa.RecordBatch, ids: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """X'WXv for sparse rows (`terms`, `values`, `weight`). The vector follows the sorted `ids`."""
+    row = rows["terms"].value_parent_indices().to_numpy()
+    column = np.searchsorted(ids, rows["terms"].flatten().to_numpy())
+    values = rows["values"].flatten().to_numpy()
+    fitted = np.bincount(row, values * vector[column], len(rows)) * rows["weight"].to_numpy()
+    return np.bincount(column, values * fitted[row], len(ids))
+
+
+def partial_products(
+    batches: Iterator[pa.RecordBatch], ids: np.ndarray, vector: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A partition's `gram_product`, as the `place` and `value` of its non-zero elements."""
+    total = sum((gram_product(batch, ids, vector) for batch in batches), np.zeros(len(ids)))
+    places = np.flatnonzero(total)
+    yield pa.record_batch({"place": places, "value": total[places]})

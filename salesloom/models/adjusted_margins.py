@@ -1,103 +1,84 @@
 """State margins with the effects of product mix and sales month taken out.
 
 A fact's margin is modelled as the sum of a market effect, a product effect and a month effect,
-fitted by revenue-weighted least squares. Markets may be any number, so their effects are eliminated
-from the equations on the cluster (the Frisch-Waugh-Lovell theorem). What remains has one unknown
-for each product and each month, and is solved directly instead of by passes over the data.
+fitted by revenue-weighted least squares. The market effects are eliminated from the equations on
+the cluster (the Frisch-Waugh-Lovell theorem). What remains has one unknown for each product and
+each month, of which there may be any number.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_of
 from salesloom.functions.ratios import percent
 from salesloom.functions.sums import sums
-from salesloom.models.least_squares import collect_term_sums, gram_matrix, minimum_norm_solution
+from salesloom.models.sparse_equations import SparseEquations
+from salesloom.operators.joins import join_stored
 from salesloom.schema import MARKET
 from salesloom.sources.storage import materialize
 
-_FACTORS = ("sub_category", "month")
-
-# For each factor, the place of each of its levels among the unknowns.
-Places = dict[str, dict[object, int]]
+# The ids of a cell's two unknowns. A product's is even and a month's is odd.
+_TERMS = "array(xxhash64(sub_category) & -2L, xxhash64(month) | 1L) AS terms"
 
 
 def mix_adjusted_state_margins(clean: DataFrame) -> DataFrame:
     """Each market's margin as it is, and as it would be with the overall mix and calendar."""
-    amounts = sums("revenue", "gross_profit")
-    costed = clean.where("cost IS NOT NULL")
-    cells = materialize(
-        costed.groupBy(*MARKET, "sub_category", month_of()).agg(*amounts), "margin-cells"
-    )
-    product_months = collect_term_sums(cells.groupBy(*_FACTORS).agg(*amounts))
-    places = _number_levels(product_months)
-    markets = _market_mixes(cells, places)
-    effects = _effects(markets, product_months, places) if product_months else np.zeros(1)
-    mix_effect = F.expr(
-        """aggregate(zip_with(positions, revenues, (place, revenue) -> effects[place] * revenue),
-                     0D, (total, part) -> total + part) / total_revenue"""
-    )
-    return markets.withColumn("effects", F.lit(effects.tolist())).select(
-        *MARKET,
-        "total_revenue",
-        "raw_margin_pct",
-        (F.col("raw_margin_pct") - mix_effect).alias("adjusted_margin_pct"),
-    )
-
+    grouped = clean.where("cost IS NOT NULL").groupBy(*MARKET, "sub_category", month_of())
+    cells = materialize(grouped.agg(*sums("revenue", "gross_profit")), "margin-cells")
+    cells = cells.selectExpr("*", _TERMS)
+    markets = materialize(_market_mixes(cells), "market-mixes")
+    figures = [*MARKET, "total_revenue", "raw_margin_pct"]
+    shares = markets.selectExpr(*figures, "inline(arrays_zip(terms, values)) AS (id, revenue)")
+    adjusted = "raw_margin_pct - sum(effect * revenue) / total_revenue AS adjusted_margin_pct"
+    with_effects = join_stored(shares, _effects(cells, markets), ["id"])
+    return with_effects.groupBy(*figures).agg(F.expr(adjusted))
 
-def _number_levels(product_months: list[Row]) -> Places:
-    places, taken = {}, 0
-    for factor in _FACTORS:
-        levels = sorted({row[factor] for row in product_months})
-        places[factor] = {level: place for place, level in enumerate(levels, start=taken)}
-        taken += len(levels)
-    return places
-
-
-def _market_mixes(cells: DataFrame, places: Places) -> DataFrame:
-    """Each market's totals, and its `revenues` at the `positions` of its products and months."""
-
-    def place_of(factor: str) -> Column:
-        first = min(places[factor].values(), default=0)
-        return F.array_position(F.lit(list(places[factor])), F.col(factor)) + (first - 1)
 
+def _market_mixes(cells: DataFrame) -> DataFrame:
+    """Each market's totals, and as `values` its revenue with each of its `terms`."""
     levels = (
-        cells.select("*", F.posexplode(F.array(*map(place_of, _FACTORS))).alias("factor", "place"))
-        .groupBy(*MARKET, "factor", "place")
+        cells.withColumn("id", F.explode("terms"))
+        .groupBy(*MARKET, "id")
         .agg(F.sum("revenue").alias("revenue"), F.sum("gross_profit").alias("profit"))
     )
-    once = "FILTER (WHERE factor = 0)"
+    once = "FILTER (WHERE id & 1 = 0)"
     markets = levels.groupBy(*MARKET).agg(
         F.expr(f"sum(revenue) {once} AS total_revenue"),
         percent(f"sum(profit) {once}", f"sum(revenue) {once}").alias("raw_margin_pct"),
-        F.expr("sort_array(collect_list((place, double(revenue) AS revenue))) AS mix"),
+        F.expr("collect_list((id, double(revenue) AS revenue)) AS mix"),
     )
-    return markets.selectExpr("*", "mix.place AS positions", "mix.revenue AS revenues")
+    return markets.selectExpr("*", "mix.id AS terms", "mix.revenue AS values").drop("mix")
 
 
-def _effects(markets: DataFrame, product_months: list[Row], places: Places) -> np.ndarray:
-    """The product and month effects in margin points, each kind with a weighted mean of zero."""
-    width = sum(map(len, places.values()))
-    # The margin rides along as one more column, so one product gives both sides of the equations.
-    absorbed = gram_matrix(
-        markets.selectExpr(
-            f"array_append(positions, {width}L) AS positions",
-            """transform(array_append(revenues, raw_margin_pct * total_revenue),
-                         value -> value / sqrt(total_revenue)) AS values""",
-        ),
-        width + 1,
+def _effects(cells: DataFrame, markets: DataFrame) -> DataFrame:
+    """The `effect` of each term's `id` in margin points, each kind with a weighted mean of zero.
+
+    Products in months add to the equations, and each market takes away what its effect explains.
+    """
+    added = cells.groupBy("terms").agg(
+        F.expr("array(1D, 1D) AS values"),
+        F.expr("double(sum(revenue)) AS weight"),
+        F.expr("100 * double(sum(gross_profit)) AS pull"),
+    )
+    absorbed = markets.selectExpr(
+        "terms", "values", "-1 / double(total_revenue)", "-raw_margin_pct"
     )
-    weights, moments = np.zeros((width, width)), np.zeros(width)
-    for row in product_months:
-        both = [places[factor][row[factor]] for factor in _FACTORS]
-        weights[np.ix_(both, both)] += float(row.revenue)
-        moments[both] += 100 * float(row.gross_profit)
-    revenue = np.diag(weights)
-    effects = minimum_norm_solution(
-        weights - absorbed[:-1, :-1], moments - absorbed[:-1, -1], magnitudes=revenue
+    rows = materialize(added.union(absorbed), "margin-equations")
+    terms = (
+        rows.selectExpr("weight", "pull", "inline(arrays_zip(terms, values)) AS (id, value)")
+        .groupBy("id")
+        .agg(
+            F.expr("sum(greatest(weight, 0)) AS revenue"),
+            F.expr("sum(pull * value) AS moment"),
+            F.expr("sum(pull * pull / weight) FILTER (WHERE weight > 0) AS squares"),
+        )
+        .toArrow()
+        .sort_by("id")
+        .to_pandas()
     )
-    for levels in places.values():
-        kind = list(levels.values())
-        effects[kind] -= np.average(effects[kind], weights=revenue[kind])
-    return effects
+    equations = SparseEquations(rows, terms.id.to_numpy(), terms.revenue.to_numpy())
+    effects = equations.solve(terms.moment.to_numpy(), terms.squares.sum())
+    kinds = terms.assign(earned=effects * terms.revenue).groupby(terms.id & 1)
+    centred = effects - kinds.earned.transform("sum") / kinds.revenue.transform("sum")
+    return cells.sparkSession.createDataFrame(pa.table({"id": terms.id, "effect": centred}))

@@ -51,21 +51,26 @@ def label_codes(summary: DataFrame) -> DataFrame:
 
 
 def encoded_segments(summary: DataFrame) -> DataFrame:
-    """The model's input: the complete segments with their codes."""
+    """The model's input: the complete segments with their codes. The summary is computed once."""
     columns = (*DEMOGRAPHIC_SEGMENT, "total_revenue", "total_quantity")
     segments = materialize(complete_segments(summary).select(*columns), "segments")
-    codes = label_codes(segments)
-    for feature, column in CODED_FEATURES.items():
-        own = codes.where(F.col("feature") == feature).selectExpr("label", f"code AS {feature}")
-        segments = segments.join(own, F.expr(f"{label_of(column)} = label")).drop("label")
-    return segments
+    domains = (
+        F.expr(f"sort_array(collect_set({label_of(column)}))").alias(feature)
+        for feature, column in CODED_FEATURES.items()
+    )
+    codes = (
+        f"int(array_position(labels.{feature}, {label_of(column)}) - 1) AS {feature}"
+        for feature, column in CODED_FEATURES.items()
+    )
+    labelled = segments.withColumn("labels", segments.select(F.struct(*domains)).scalar())
+    return labelled.selectExpr(*columns, *codes)
 
 
 class DemographicModel:
     """Segment revenue fitted on the three codes and on quantity, by unweighted least squares."""
 
     def __init__(self, summary: DataFrame):
-        self.segments = materialize(encoded_segments(summary), "encoded-segments")
+        self.segments = encoded_segments(summary)
         self.line = fit_linear_model(self.segments, FEATURES, "total_revenue")
 
     def predictions(self) -> DataFrame:

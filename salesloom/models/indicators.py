@@ -1,108 +1,121 @@
 """Revenue per fact on one indicator for each age band, gender and category, plus quantity.
 
-With indicators, the normal equations are just counts and sums over single labels and pairs of
-labels. So no feature vector is ever built: one aggregation of the facts gives the exact equations.
+No feature vector is ever built. Facts with the same labels are one weighted row of the equations,
+so one aggregation of the facts gives them all. Every label gets an effect, which keeps the
+equations well conditioned even if a baseline is rare; a coefficient is the difference of two.
 """
 
-from fractions import Fraction
-from itertools import combinations
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from salesloom.functions.sums import sums
 from salesloom.models.demographic import label_of
-from salesloom.models.least_squares import (
-    collect_term_sums,
-    minimum_norm_solution,
-    require_solvable,
-)
+from salesloom.models.sparse_equations import SparseEquations
+from salesloom.sources.storage import materialize
 
 FACTORS = ("age_band", "customer_gender", "product_category")
 
-# What is summed over cells, which are the facts that agree in their labels and their quantity.
-_SUMS = {
-    "n": "facts",
-    "q": "facts * quantity",
-    "y": "revenue",
-    "qq": "facts * quantity * quantity",
-    "qy": "quantity * revenue",
-    "yy": "squares",
-}
-_REPORT = pa.schema(
-    [
-        ("feature", pa.string()),
-        ("label", pa.string()),
-        ("coefficient", pa.float64()),
-        ("n_rows", pa.int64()),
-        ("model_r2", pa.float64()),
-    ]
-)
-
-Indicator = tuple[str, str]
+_ROW = """struct<names: array<struct<feature: string, label: string>>, values: array<double>,
+    weight: double, pull: double, squares: double>"""
+_REPORT = "feature string, label string, coefficient double, n_rows bigint, model_r2 double"
 
 
 def one_hot_revenue_regression(clean: DataFrame) -> DataFrame:
-    """One row for each term. A factor's first label in code point order is its baseline."""
-    margins = {_indicators_of(row): row for row in collect_term_sums(_label_sums(clean))}
-    terms = _solve(margins) if margins else []
-    rows = [dict(zip(_REPORT.names, term)) for term in terms]
-    return clean.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _REPORT))
-
-
-def _label_sums(clean: DataFrame) -> DataFrame:
-    """The sums over all facts, over each label, and over each two labels that occur together."""
-    cells = (
+    """One row for each term. A factor's first label in code point order is its baseline.
+
+    There may be any number of labels. Collinear terms take the shortest coefficients.
+    """
+    cells = materialize(_cells(clean), "label-cells")
+    overall = cells.selectExpr(
+        "sum(n) AS n",
+        "double(sum(quantity)) / sum(n) AS quantity",
+        "double(sum(revenue)) / sum(n) AS revenue",
+        "min(least_quantity) < max(most_quantity) AS quantity_varies",
+        "min(least_revenue) < max(most_revenue) AS revenue_varies",
+    ).first()
+    if not overall.n:
+        return clean.sparkSession.createDataFrame([], _REPORT)
+    rows = _equation_rows(cells, overall)
+    terms = _term_sums(rows)
+    squares = terms.squares[terms.feature == "quantity"].item()
+    equations = SparseEquations(rows, terms.id.to_numpy(), terms.diagonal.to_numpy())
+    effects = equations.solve(terms.moment.to_numpy(), squares)
+    r2 = min(effects @ terms.moment / squares, 1.0) if overall.revenue_varies else 1.0
+    report = _coefficients(terms, equations, effects, overall).assign(n_rows=overall.n, model_r2=r2)
+    return clean.sparkSession.createDataFrame(report, _REPORT)
+
+
+def _cells(clean: DataFrame) -> DataFrame:
+    """The count, sums, ranges and spreads of the facts that agree in all their labels."""
+    return (
         clean.where("quantity IS NOT NULL")
-        .groupBy(*(F.expr(f"{label_of(factor)} AS {factor}") for factor in FACTORS), "quantity")
+        .groupBy(*(F.expr(f"{label_of(factor)} AS {factor}") for factor in FACTORS))
         .agg(
-            F.count("*").alias("facts"),
-            *sums("revenue"),
-            F.expr("sum(double(revenue) * double(revenue)) AS squares"),
-            F.min("revenue").alias("least"),
-            F.max("revenue").alias("greatest"),
+            F.count("*").alias("n"),
+            *sums("quantity", "revenue"),
+            *(F.min(name).alias(f"least_{name}") for name in ("quantity", "revenue")),
+            *(F.max(name).alias(f"most_{name}") for name in ("quantity", "revenue")),
+            F.regr_sxx("revenue", "quantity").alias("qq"),
+            F.regr_sxy("revenue", "quantity").alias("qy"),
+            F.regr_syy("revenue", "quantity").alias("yy"),
         )
     )
-    margins = [list(chosen) for size in range(3) for chosen in combinations(FACTORS, size)]
-    return cells.groupingSets(margins, *FACTORS).agg(
-        *(F.expr(f"sum({value}) AS {name}") for name, value in _SUMS.items()),
-        F.expr("min(least) < max(greatest) AS varies"),
+
+
+def _equation_rows(cells: DataFrame, overall: Row) -> DataFrame:
+    """Two centred rows for each cell: one for its means, and one for the spread within it.
+
+    `pull` is a row's weight times its revenue, and `squares` its share of the total sum of squares.
+    """
+
+    def centred(name: str) -> str:
+        return f"(double({name}) / n - {overall[name]!r}D)" if overall[f"{name}_varies"] else "0D"
+
+    quantity = "named_struct('feature', 'quantity', 'label', string(NULL))"
+    labels = ", ".join(f"named_struct('feature', '{name}', 'label', {name})" for name in FACTORS)
+    q, y = centred("quantity"), centred("revenue")
+    means = f"array({labels}, {quantity}), array(1D, 1D, 1D, {q}), n * 1D, n * {y}, n * {y} * {y}"
+    spread = f"array({quantity}), array(1D), qq, qy, yy"
+    rows = cells.selectExpr(f"inline(array(CAST(({means}) AS {_ROW}), CAST(({spread}) AS {_ROW})))")
+    return rows.withColumn("terms", F.expr("transform(names, name -> xxhash64(name))"))
+
+
+def _term_sums(rows: DataFrame) -> pd.DataFrame:
+    """Each term's `diagonal` element and `moment` in the equations, in order of its `id`."""
+    return (
+        rows.selectExpr("weight", "pull", "squares", "inline(arrays_zip(terms, names, values))")
+        .groupBy(F.col("terms").alias("id"), "names.feature", "names.label")
+        .agg(
+            F.expr("sum(weight * values * values) AS diagonal"),
+            F.expr("sum(pull * values) AS moment"),
+            F.sum("squares").alias("squares"),
+        )
+        .toArrow()
+        .sort_by("id")
+        .to_pandas()
     )
 
 
-def _indicators_of(row: Row) -> tuple[Indicator, ...]:
-    return tuple((factor, row[factor]) for factor in FACTORS if row[factor] is not None)
-
-
-def _solve(margins: dict[tuple[Indicator, ...], Row]) -> list[tuple]:
-    labels = sorted(key[0] for key in margins if len(key) == 1)
-    indicators = [label for before, label in zip(labels, labels[1:]) if before[0] == label[0]]
-    require_solvable(len(indicators))
-    means, covariances = _moments(margins, indicators)
-    weights = minimum_norm_solution(covariances[:-1, :-1], covariances[:-1, -1])
-    explained, variance = weights @ covariances[:-1, -1], covariances[-1, -1]
-    r2 = explained / variance if margins[()].varies and explained < variance else 1.0
-    terms = [*indicators, ("quantity", None), ("intercept", None)]
-    coefficients = [*weights, means[-1] - weights @ means[:-1]]
-    return [(*term, value, margins[()].n, r2) for term, value in zip(terms, coefficients)]
-
-
-def _moments(
-    margins: dict[tuple[Indicator, ...], Row], indicators: list[Indicator]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Means and covariances of the indicators, quantity and revenue, centred without rounding."""
-    place = {indicator: index for index, indicator in enumerate(indicators)}
-    products = np.zeros((len(place) + 2, len(place) + 2), dtype=object)
-    for key, row in margins.items():
-        if key and all(indicator in place for indicator in key):
-            first, second = place[key[0]], place[key[-1]]
-            products[first, second] = products[second, first] = row.n
-            if first == second:
-                products[first, -2:] = products[-2:, first] = Fraction(row.q), Fraction(row.y)
-    n, q, y, qq, qy, yy = (Fraction(margins[()][name]) for name in _SUMS)
-    products[-2:, -2:] = [[qq, qy], [qy, yy]]
-    totals = np.array([*np.diag(products)[:-2], q, y], dtype=object)
-    centred = int(n) * products - np.outer(totals, totals)
-    return totals.astype(float) / int(n), centred.astype(float) / float(n * n)
+def _coefficients(
+    terms: pd.DataFrame, equations: SparseEquations, effects: np.ndarray, overall: Row
+) -> pd.DataFrame:
+    """Turn the effects into the shortest differences from the baselines, and an intercept."""
+    labels = terms[terms.feature != "quantity"].sort_values(["feature", "label"])
+    places = labels.index.to_numpy()
+    baselines = labels.index.to_series().groupby(labels.feature).transform("first").to_numpy()
+
+    def contrasts(vector: np.ndarray) -> np.ndarray:
+        return vector - np.bincount(places, vector[baselines], len(vector))
+
+    def metric(vector: np.ndarray) -> np.ndarray:
+        own = contrasts(vector)
+        return own - np.bincount(baselines, own[places], len(vector))
+
+    effects = equations.shortest(effects, metric)
+    slope = effects[terms.feature == "quantity"].item()
+    intercept = overall.revenue + effects[np.unique(baselines)].sum() - slope * overall.quantity
+    report = terms[["feature", "label"]].assign(coefficient=contrasts(effects))
+    report.loc[len(report)] = ["intercept", None, intercept]
+    return report.drop(np.unique(baselines)).sort_values(["feature", "label"])

@@ -1,4 +1,4 @@
-"""Multiple regression through the normal equations.
+"""Multiple regression on a few features, through the normal equations.
 
 Spark sums the equations over the rows; only they, one for each term, are solved in NumPy. MLlib's
 solver is not used because it picks an arbitrary solution when features are collinear.
@@ -6,18 +6,11 @@ solver is not used because it picks an arbitrary solution when features are coll
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.errors import SalesloomError
-from salesloom.kernels.gram import partial_gram
-
-# The most terms that a model may have. Its equations then take 32 MB.
-MAX_TERMS = 2048
-
 # An eigenvalue of the unit-scaled equations counts as zero below this, for each term.
 _RANK_TOLERANCE = 1e-13
 
@@ -52,16 +45,13 @@ def fit_linear_model(rows: DataFrame, features: Sequence[str], target: str) -> L
     return LinearModel(intercept, dict(zip(features, weights.tolist())))
 
 
-def minimum_norm_solution(
-    gram: np.ndarray, moments: np.ndarray, magnitudes: np.ndarray | None = None
-) -> np.ndarray:
+def minimum_norm_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """The shortest x with `gram @ x = moments`.
 
-    Rank is judged with every term scaled to unit size (`magnitudes`, by default the diagonal), so
-    that a 0/1 code beside a quantity in the billions is not taken for noise. Length is measured in
-    the original units.
+    Rank is judged with every term scaled to unit size, so that a 0/1 code beside a quantity in the
+    billions is not taken for noise. Length is measured in the original units.
     """
-    scale = np.sqrt(np.diag(gram) if magnitudes is None else magnitudes)
+    scale = np.sqrt(np.diag(gram))
     scale[scale == 0] = 1
     values, vectors = np.linalg.eigh(gram / np.outer(scale, scale))
     kept = values > _RANK_TOLERANCE * len(values)
@@ -69,33 +59,3 @@ def minimum_norm_solution(
     solution = directions[:, kept] @ (directions[:, kept].T @ moments / values[kept])
     undetermined, _ = np.linalg.qr(directions[:, ~kept])
     return solution - undetermined @ (undetermined.T @ solution)
-
-
-def gram_matrix(rows: DataFrame, width: int) -> np.ndarray:
-    """X'X for any number of sparse rows, given as arrays of `positions` and `values`."""
-    require_solvable(width)
-    shares = rows.select("positions", "values").mapInArrow(
-        partial(partial_gram, width=width), "cell bigint, value double"
-    )
-    cells = shares.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros(width * width)
-    gram[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return gram.reshape(width, width)
-
-
-def collect_term_sums(sums: DataFrame) -> list[Row]:
-    """Fetch sums over single terms or pairs of terms, unless there are more than a model has."""
-    limit = MAX_TERMS**2 // 2
-    rows = sums.limit(limit + 1).collect()
-    if len(rows) > limit:
-        require_solvable(MAX_TERMS + 1)
-    return rows
-
-
-def require_solvable(terms: int) -> None:
-    """Stop if a model would have more than `MAX_TERMS` terms."""
-    if terms > MAX_TERMS:
-        raise SalesloomError(
-            f"The model would have more than {MAX_TERMS} terms. "
-            "One of its label columns probably holds free text."
-        )
