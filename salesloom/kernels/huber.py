@@ -20,7 +20,9 @@ def huber_line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def huber_line(y: np.ndarray, cutoff: float) -> np.ndarray:
-    """The intercept and slope, over x = 1, 2, ..., of least Huber loss; zeros if `cutoff` is 0.
+    """The intercept and slope, over x = 1, 2, ..., of least Huber loss.
+
+    They are zeros if `cutoff` is 0, and NaN if the fit does not converge.
 
     Reweighted least squares always lowers the loss, but slowly. A Newton step lands on the minimum
     once the right points lie within the cutoff. Each pass takes whichever does better.
@@ -34,13 +36,13 @@ def huber_line(y: np.ndarray, cutoff: float) -> np.ndarray:
         residuals = target - design @ line
         pull = design.T @ np.clip(residuals, -1, 1)
         if np.abs(pull).max() <= _TOLERANCE * len(y):
-            break
+            return line * cutoff
         inside = np.abs(residuals) <= 1
         weightings = [inside] if inside.sum() >= 2 else []
         weightings.append(1 / np.maximum(np.abs(residuals), 1))
         steps = [np.linalg.solve((design.T * weights) @ design, pull) for weights in weightings]
         line = line + steps[np.argmin([_loss(residuals - design @ step) for step in steps])]
-    return line * cutoff
+    return np.full(2, np.nan)
 
 
 def _loss(residuals: np.ndarray) -> float:

@@ -1,5 +1,6 @@
 """Peer groups of markets that sell a similar mix of products."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -13,7 +14,10 @@ from salesloom.schema import MARKET
 from salesloom.session import run_together
 from salesloom.sources.storage import checkpointed, materialize
 
+log = logging.getLogger(__name__)
+
 _MIXES_PER_PARTITION = 100_000
+_MAX_STEPS = 100
 
 
 def state_mix_clusters(clean: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
@@ -72,11 +76,14 @@ def _best_model(mixes: DataFrame, markets: int, clusters: int, starts: int) -> K
     )
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9)
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=1e-9)
         return kmeans.setWeightCol("count").setPredictionCol("cluster_id").fit(points)
 
     fits = [partial(fit, seed) for seed in range(starts)]
-    return min(run_together(mixes.sparkSession, *fits), key=_shortfall)
+    best = min(run_together(mixes.sparkSession, *fits), key=_shortfall)
+    if best.summary.numIter >= _MAX_STEPS:
+        log.warning("The clusters did not converge in %d steps", _MAX_STEPS)
+    return best
 
 
 def _shortfall(model: KMeansModel) -> tuple[int, float]:

@@ -4,6 +4,7 @@ Both models learn from costed facts before a cut-off week, are stored, and score
 copy. They never look at the cost of a row they score, so later costed rows measure them honestly.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.models.least_squares import LinearModel
-from salesloom.operators.joins import join_stored
-from salesloom.schema import BUSINESS_KEY
+from salesloom.operators.joins import fingerprint, join_stored
+from salesloom.schema import BUSINESS_KEY, MEASURES
 from salesloom.sources.storage import checkpointed, claim_output, write_parquet
 
+log = logging.getLogger(__name__)
+
 TRAIN_BEFORE = date(2016, 5, 1)
 
 # A group's own mean counts for half once it has this many rows; the rest is its wider group's.
@@ -30,17 +33,12 @@ _PROFILE_SCHEMA = (
 _LEVEL_KEYS = {"country": ("sub_category", "country"), "product": ("sub_category",)}
 _LOG_PRICE = "coalesce(ln(try_divide(double(revenue), double(quantity))), ln(unit_price))"
 
-# The loss model's features. They are rounded to a grid, so that any number of facts reduce to
-# at most 62,000 weighted points before the iterative fit begins.
 _RISK_FEATURES = {
-    "usual_cost": "rint(cost_ratio * 200) / 200",
+    "usual_cost": "cost_ratio",
     "price_gap": "gap",
     "discount_depth": "pow(least(gap, 0), 2)",
 }
-
-# One fact that was sent a million times must not bend the whole curve. So the sales at one point
-# weigh at most this share of all (or a hundred sales), with their outcomes kept in proportion.
-_MAX_POINT_SHARE = 0.01
+_MAX_FIT_STEPS = 200
 
 
 def fit_cost_model(clean: DataFrame, path: str, train_before: date = TRAIN_BEFORE) -> None:
@@ -103,27 +101,35 @@ def impute_costs(clean: DataFrame, path: str, train_before: date = TRAIN_BEFORE)
     )
 
 
-def fit_loss_model(clean: DataFrame, path: str, train_before: date = TRAIN_BEFORE) -> None:
-    """Store a logistic model of selling below cost.
+def fit_loss_model(
+    clean: DataFrame,
+    path: str,
+    train_before: date = TRAIN_BEFORE,
+    max_training_rows: int = 50_000_000,
+) -> None:
+    """Store a logistic model of selling below cost, fitted across the cluster.
 
     It weighs how thin the product's margin usually is in that country against how far the sale's
-    price lies from the usual one.
+    price lies from the usual one. A fact that was sent many times is one sale. If there are more
+    than `max_training_rows` costed facts, about that many are drawn by a hash of their values.
     """
     fit_cost_model(clean, f"{path}/profile", train_before)
-    points = (
-        _with_risk_features(clean.where(_is_training_row(train_before)), path)
-        .groupBy(*_RISK_FEATURES, F.expr("double(cost > revenue) AS label"))
-        .agg(F.count("*").cast("double").alias("weight"))
+    costed = clean.where(_is_training_row(train_before)).select(*BUSINESS_KEY, *MEASURES)
+    draw = F.shiftrightunsigned(fingerprint(costed.columns), 11) / 2.0**53
+    sales = costed.where(draw * costed.count() < max_training_rows).distinct()
+    points = _with_risk_features(sales, path).selectExpr(
+        *_RISK_FEATURES, "double(cost > revenue) AS label", "1D AS weight"
     )
-    at_point = f"sum(weight) OVER (PARTITION BY {', '.join(_RISK_FEATURES)})"
-    most = f"greatest({_MAX_POINT_SHARE} * sum(weight) OVER (), 100)"
-    damped = points.withColumn("weight", F.expr(f"weight * least(1, {most} / {at_point})"))
     # Half a sale of each outcome keeps the odds finite when only one, or none, was ever seen.
     prior = clean.sparkSession.range(2, numPartitions=1).selectExpr("1D", "0D", "0D", "id", "0.5D")
-    grid = damped.union(prior).repartition(1).sortWithinPartitions(*points.columns)
     features = array_to_vector(F.array(*_RISK_FEATURES)).alias("features")
-    training = checkpointed(grid.select(features, "label", "weight"))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(training)
+    training = checkpointed(points.union(prior).select(features, "label", "weight"))
+    learner = LogisticRegression(
+        weightCol="weight", regParam=1e-4, tol=1e-5, maxIter=_MAX_FIT_STEPS
+    )
+    model = learner.fit(training)
+    if model.summary.totalIterations >= _MAX_FIT_STEPS:
+        log.warning("The loss model did not converge in %d steps", _MAX_FIT_STEPS)
     claim_output(clean.sparkSession, f"{path}/classifier")
     model.write().overwrite().save(f"{path}/classifier")
 
@@ -171,6 +177,6 @@ def _with_risk_features(facts: DataFrame, path: str) -> DataFrame:
     gap = f"least(greatest(coalesce({_LOG_PRICE} - log_price, 0), -1), 1)"
     return (
         _with_profile(facts, f"{path}/profile")
-        .withColumn("gap", F.expr(f"rint({gap} * 25) / 25"))
+        .withColumn("gap", F.expr(gap))
         .withColumns({name: F.expr(value) for name, value in _RISK_FEATURES.items()})
     )

@@ -99,6 +99,8 @@ def robust_state_trends(clean: DataFrame, min_months: int = 6) -> DataFrame:
         "n_months",
         "slope AS ols_slope",
         "cutoff",
-        "slope + slope_shift AS robust_slope",
+        """if(isnan(slope_shift),
+              raise_error(concat_ws(' ', 'The robust trend did not converge for', country, state)),
+              slope + slope_shift) AS robust_slope""",
         "intercept + intercept_shift AS robust_intercept",
     )

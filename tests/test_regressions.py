@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesloom.errors import SalesloomError
-from salesloom.models import costs, least_squares
+from salesloom.models import clusters, costs, least_squares, sparse_equations
 from salesloom.models.adjusted_margins import mix_adjusted_state_margins
 from salesloom.models.clusters import state_mix_clusters
-from salesloom.models.demographic import FEATURES, DemographicModel
+from salesloom.models.demographic import CODED_FEATURES, FEATURES, DemographicModel
 from salesloom.models.elasticity import price_elasticity
 from salesloom.models.indicators import FACTORS, one_hot_revenue_regression
 from salesloom.operators.reports import demographic_summary
@@ -72,8 +72,12 @@ def test_fit_metrics_cover_both_models(spark, odd_dir, rows):
 
 
 def test_a_null_label_shares_the_code_of_the_text_none(spark, odd_dir):
-    codes = dict(values(report_steps.label_encode(spark, odd_dir), "customer_gender", "gender_enc"))
+    encoded = report_steps.label_encode(spark, odd_dir)
+    codes = dict(values(encoded, "customer_gender", "gender_enc"))
     assert (codes["F"], codes["M"], codes["None"], codes[None]) == (0, 1, 2, 2)
+    for feature, column in CODED_FEATURES.items():
+        coded = {(code, label or "None") for label, code in values(encoded, column, feature)}
+        assert coded == set(enumerate(sorted({label for _, label in coded})))
 
 
 def test_collinear_features_share_the_shortest_coefficients(spark):
@@ -124,10 +128,67 @@ def test_indicator_regression_with_collinear_labels(spark):
     assert_same_rows(one_hot_revenue_regression(facts).collect(), slow_one_hot(table), 1e-7)
 
 
-def test_a_model_with_too_many_terms_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(least_squares, "MAX_TERMS", 4)
-    with pytest.raises(SalesloomError, match="more than 4 terms"):
-        one_hot_revenue_regression(staged(spark, [fact(customer_gender=g) for g in "abcdefgh"]))
+@pytest.fixture(scope="module")
+def many_labels(spark):
+    chance = np.random.default_rng(0)
+    facts = [
+        fact(
+            product_category=f"c{n % 5000}",
+            sub_category=f"s{n % 5000}",
+            state=f"m{chance.integers(6)}",
+            customer_gender="FM"[chance.integers(2)],
+            week_start_date=date(2015, chance.integers(1, 5), 1),
+            quantity=chance.integers(1, 9),
+            revenue=chance.integers(70, 500),
+        )
+        for n in range(20_000)
+    ]
+    return staged(spark, facts)
+
+
+def as_table(facts) -> pd.DataFrame:
+    return facts.toPandas().astype(dict.fromkeys(["quantity", "revenue", "gross_profit"], float))
+
+
+def test_indicator_regression_with_5000_labels_matches_the_within_estimator(many_labels):
+    table = as_table(many_labels).assign(male=lambda rows: 1.0 * (rows.customer_gender == "M"))
+    groups = table.groupby("product_category")[["male", "quantity", "revenue"]]
+    within = (table[["male", "quantity", "revenue"]] - groups.transform("mean")).to_numpy()
+    slopes = np.linalg.lstsq(within[:, :2], within[:, 2])[0]
+    levels = groups.mean() @ [*-slopes, 1]
+    expected = [
+        ("product_category", label, level - levels.iloc[0]) for label, level in levels[1:].items()
+    ]
+    expected += [("customer_gender", "M", slopes[0]), ("quantity", None, slopes[1])]
+    actual = values(one_hot_revenue_regression(many_labels), "feature", "label", "coefficient")
+    assert_same_rows(actual, [*expected, ("intercept", None, levels.iloc[0])], 1e-7)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_many_collinear_labels_of_any_weight_take_the_shortest_coefficients(spark, seed):
+    chance = np.random.default_rng(seed)
+    facts = []
+    for _ in range(70):
+        labels = dict(
+            customer_gender=f"g{chance.integers(60)}", product_category=f"c{chance.integers(60)}"
+        )
+        amounts = dict(quantity=chance.integers(1, 9), revenue=chance.integers(1, 500))
+        facts += [
+            fact(**labels, **amounts, customer_age=chance.integers(20, 50))
+        ] * chance.integers(1, 40)
+    clean = staged(spark, facts)
+    assert_same_rows(
+        one_hot_revenue_regression(clean).collect(), slow_one_hot(as_table(clean)), 1e-5
+    )
+
+
+def test_fits_that_do_not_converge_say_so(spark, odd_dir, monkeypatch, caplog):
+    monkeypatch.setattr(sparse_equations, "_SPARE_STEPS", -1000)
+    with pytest.raises(SalesloomError, match="did not converge"):
+        regressions.one_hot_revenue_regression(spark, odd_dir)
+    monkeypatch.setattr(clusters, "_MAX_STEPS", 1)
+    regressions.state_mix_clusters(spark, odd_dir)
+    assert "did not converge" in caplog.text
 
 
 def test_elasticity_of_constant_and_of_exact_demand(spark):
@@ -140,7 +201,7 @@ def test_elasticity_of_constant_and_of_exact_demand(spark):
     assert_same_rows(fits.collect(), [("Exact", -1.0, 0.0, 1.0), ("Constant", 0.0, 0.0, 1.0)], 1e-7)
 
 
-def test_adjusted_margins_match_backfitting(spark, odd_dir, rows):
+def backfitted_margins(rows: pd.DataFrame) -> list[tuple]:
     costed = rows.dropna(subset="cost")
     weight = costed.revenue.to_numpy()
     margin = 100 * costed.gross_profit.to_numpy() / weight
@@ -153,13 +214,23 @@ def test_adjusted_margins_match_backfitting(spark, odd_dir, rows):
             left = margin - overall - effects.sum(0)
             effect += (np.bincount(code, weight * left) / np.bincount(code, weight))[code]
     markets = costed.assign(adjusted=overall + effects[0]).groupby(["country", "state"])
-    expected = [
+    return [
         (*slow.key_of(key), group.revenue.sum())
         + (100 * group.gross_profit.sum() / group.revenue.sum(), group.adjusted.iloc[0])
         for key, group in markets
     ]
+
+
+def test_adjusted_margins_match_backfitting(spark, odd_dir, rows):
     actual = regressions.mix_adjusted_state_margins(spark, odd_dir)
-    assert_same_rows(actual.collect(), expected, 1e-7)
+    assert_same_rows(actual.collect(), backfitted_margins(rows), 1e-7)
+
+
+@pytest.mark.parametrize("fetched", [0, sparse_equations.MAX_FETCHED_ENTRIES])
+def test_adjusted_margins_with_5000_products(spark, monkeypatch, many_labels, fetched):
+    monkeypatch.setattr(sparse_equations, "MAX_FETCHED_ENTRIES", fetched)
+    actual = mix_adjusted_state_margins(many_labels).collect()
+    assert_same_rows(actual, backfitted_margins(as_table(many_labels)), 1e-7)
 
 
 def test_markets_that_differ_only_in_mix_get_the_same_adjusted_margin(spark):
