@@ -1,6 +1,6 @@
 """Each market's revenue forecast from the model that suits it, with prediction intervals.
 
-A market's history is cut at its level shift and only the last piece is used, since both the level
+If a market's level shifted significantly, only its history since then is used, as both the level
 and the noise changed there. Revenue is modelled per week, because a month has four or five. Three
 models compete on their one-month-ahead error over months they had not yet seen:
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import weeks_in
-from salesloom.functions.statistics import student_t_95
+from salesloom.functions.statistics import SIGNIFICANCE_LEVEL, student_t_95, student_t_p_value
 from salesloom.models import forecasts
 from salesloom.models.breaks import with_best_split
 from salesloom.models.lines import line_statistics, with_line
@@ -56,12 +56,24 @@ def revenue_forecast_intervals(clean: DataFrame, horizons: int = 3) -> DataFrame
 
 
 def _last_piece(clean: DataFrame) -> DataFrame:
-    """Each market's months since its level shift, numbered afresh, with revenue per week."""
+    """Each market's months since its level shift, if any, numbered afresh, with revenue per week.
+
+    The best split is the best of several, so its p-value is multiplied by their number.
+    """
     series = common_months(clean, MARKET, skip_latest=True).withColumn(
         "monthly_revenue", F.round(F.col("monthly_revenue") / weeks_in(), 4)
     )
+    market = f"OVER (PARTITION BY {', '.join(MARKET)})"
+    splits = with_best_split(series, MARKET, min_after=_MIN_PIECE_MONTHS).selectExpr(
+        "*",
+        f"count(gain) {market} AS tried",
+        f"max(gain) {market} AS saved",
+        f"n_months * var_pop(monthly_revenue) {market} AS spread",
+    )
+    t = "sqrt(try_divide(saved * (n_months - 2), greatest(spread - saved, 1e-12 * spread)))"
+    shifted = student_t_p_value(t, "n_months - 2") * F.col("tried") < SIGNIFICANCE_LEVEL
     return (
-        with_best_split(series, MARKET, min_after=_MIN_PIECE_MONTHS)
+        splits.withColumn("split_index", F.when(shifted, F.col("split_index")))
         .withColumn("month_index", F.expr("month_index - coalesce(split_index, 1) + 1"))
         .where(f"month_index >= 1 AND n_months >= {_MIN_PIECE_MONTHS}")
         .select(*MARKET, "month", "year_month", "month_index", "monthly_revenue")

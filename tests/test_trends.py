@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from salesloom.kernels import huber
 from salesloom.kernels.huber import huber_line
 from salesloom.models import breaks, forecasts, trend, trend_checks
 from salesloom.models.forecast_intervals import revenue_forecast_intervals
@@ -220,6 +221,27 @@ def test_each_market_gets_the_model_that_describes_its_weekly_revenue(spark):
     ]
 
 
+def test_a_market_without_a_break_keeps_its_whole_history(spark):
+    sundays = np.array([4, 4, 5, 4, 5, 4, 4, 5, 4, 4, 5, 4])
+    weekly = [100, 120, 90, 110, 95, 125, 105, 115, 98, 122, 108, 5]
+    forecast = revenue_forecast_intervals(staged(spark, monthly_facts(sundays * weekly)))
+    assert set(values(forecast, "fitted_from")) == {("2015-01",)}
+
+
+def test_fits_are_read_as_weak_or_significant(spark):
+    assert trend.trend_regression(months(spark, [5, 1, 6, 2, 5])).first()[-1] == "weak"
+    (summary,) = trend.trend_report(months(spark, [1, 2, 4, 5, 6])).tail(1)
+    assert summary.residual_pct == "sig=SIGNIFICANT (p < 0.05)"
+
+
+def test_a_robust_trend_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(huber, "_MAX_STEPS", 1)
+    with pytest.raises(Exception, match="did not converge for Aland North"):
+        trend_checks.robust_state_trends(
+            staged(spark, monthly_facts([1, 2, 90, 4, 6, 6, 7]))
+        ).collect()
+
+
 def test_forecasts_cover_held_out_months_and_beat_a_rolling_mean(spark, medium_dir):
     past = clean_sales(spark, medium_dir).where(F.col("week_start_date") < date(2016, 5, 1))
     forecast = revenue_forecast_intervals(past).toPandas().fillna({"country": slow.NULL})
