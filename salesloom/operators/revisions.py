@@ -30,34 +30,9 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return ranked.where("place = 1").drop("place")
 
 
-def as_unrevised(facts: DataFrame) -> DataFrame:
-    """Facts in the shape of `REVISION_COLUMNS`, with no revision yet."""
-    return facts.selectExpr(
-        *BUSINESS_KEY,
-        *MEASURES,
-        "bigint(NULL) AS revision_id",
-        "timestamp(NULL) AS revised_at",
-        "false AS withdrawn",
-    )
-
-
-def apply_revisions(current: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Merge revisions into rows of `REVISION_COLUMNS`, some of which may be revised already.
-
-    Withdrawals stay behind as rows, so an older revision that arrives later cannot bring the key
-    back. Applying revisions twice, or in any order and grouping, gives the same rows.
-    """
-    rows = current.select(*REVISION_COLUMNS)
-    winners = winning_revisions(
-        rows.where("revision_id IS NOT NULL").unionByName(revisions.select(*REVISION_COLUMNS))
-    )
-    untouched = join_lookup(
-        rows.where("revision_id IS NULL"),
-        revisions.select(*BUSINESS_KEY).distinct(),
-        BUSINESS_KEY,
-        "left_anti",
-    )
-    return untouched.unionByName(winners)
+def unrevised(facts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The facts whose business key has no revision."""
+    return join_lookup(facts, revisions.select(*BUSINESS_KEY).distinct(), BUSINESS_KEY, "left_anti")
 
 
 def clean_contributions(revisions: DataFrame, allow_list: DataFrame) -> DataFrame:

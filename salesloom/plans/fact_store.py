@@ -1,40 +1,59 @@
 """A stored fact table that takes dealers' revisions without being reloaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesloom.functions.dates import year_month
-from salesloom.operators.revisions import apply_revisions, as_unrevised
+from salesloom.operators.revisions import REVISION_COLUMNS, unrevised, winning_revisions
 from salesloom.schema import FACT_COLUMNS, fact_ddl
+from salesloom.sources.storage import materialize
 from salesloom.sources.versioned import VersionedTable
 
-_SCHEMA = (
-    f"sheet_id bigint, {fact_ddl()}, "
-    "revision_id bigint, revised_at timestamp, withdrawn boolean, year_month string"
-)
+_FACT = ("sheet_id", *FACT_COLUMNS)
 
 
 class FactStore:
-    """Facts by month. A merge rewrites only the months it revises, and all of them or none."""
+    """The facts as loaded, by month, and beside them the revisions that override some of them.
+
+    A merge only appends its winning revisions, so it costs what it changes and rewrites no fact.
+    Readers see the two as one table. `purge` now and then frees the space of overridden facts.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, _SCHEMA, partition_by="year_month")
+        columns = f"sheet_id bigint, {fact_ddl()}"
+        self.table = VersionedTable(spark, path, f"{columns}, year_month string", "year_month")
+        self.revisions = VersionedTable(
+            spark,
+            f"{path}/revisions",
+            f"{columns}, revision_id bigint, revised_at timestamp, withdrawn boolean",
+            cluster_by="sheet_id",
+        )
 
     def load(self, facts: DataFrame) -> None:
-        """Replace the whole table with unrevised facts."""
-        self.table.replace(_by_month(as_unrevised(facts)))
+        """Replace the loaded facts. Revisions that were merged before go on overriding them."""
+        self.table.replace(facts.select(*_FACT, year_month("week_start_date")))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply updates, inserts and withdrawals. Those already applied or outdated do nothing."""
+        offered = revisions.select(*REVISION_COLUMNS)
+        if self.revisions.is_empty():
+            self.revisions.append(winning_revisions(offered))
+            return
+        known = self.revisions.read().where(self.revisions.clusters_of(offered))
+        winners = winning_revisions(offered.unionByName(known))
+        new = materialize(winners.join(known, "revision_id", "left_anti"), "new-revisions")
+        if not new.isEmpty():
+            self.revisions.append(new)
+
+    def purge(self) -> None:
+        """Rewrite the months that have revisions without their overridden facts."""
+        revisions = self.revisions.read()
         months = self.table.partitions_of(revisions.select(year_month("week_start_date")))
-        if months:
-            merged = apply_revisions(self.table.read(months), revisions)
-            self.table.replace(_by_month(merged), months)
+        self.table.replace(unrevised(self.table.read(months), revisions), months)
 
     def read(self) -> DataFrame:
         """The current facts, each with the `revision_id` that last set it, if any."""
-        current = self.table.read().where("NOT withdrawn")
-        return current.select("sheet_id", *FACT_COLUMNS, "revision_id")
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
-    return rows.select("*", year_month("week_start_date"))
+        revisions = self.revisions.read()
+        loaded = unrevised(self.table.read(), revisions).select(*_FACT, F.lit(None).cast("bigint"))
+        revised = winning_revisions(revisions).where("NOT withdrawn")
+        return revised.select(*_FACT, "revision_id").union(loaded)

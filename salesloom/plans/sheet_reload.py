@@ -1,78 +1,79 @@
 """Stored facts of named sheets, where a sheet that is sent again replaces its earlier version."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.dates import utc_date
 from salesloom.operators.joins import join_lookup
 from salesloom.plans.folder_etl import csv_sheets, facts_of
 from salesloom.schema import SHEET_AMOUNT, fact_ddl
 from salesloom.sources.sheets import FILE_COLUMNS, is_accepted
-from salesloom.sources.storage import materialize
 from salesloom.sources.versioned import VersionedTable
 
-_SOURCE = ("file_name", "file_id", "received_month")
+# Facts count only under the load that the ledger names for their file.
+_VERSION = ["file_id", "load_id"]
 
 
 class SheetStore:
-    """The facts of each sheet's current version, and a ledger of every file seen.
+    """A ledger of every file seen, and the facts of each sheet's current version.
 
     The current version is the accepted file of that name with the greatest `received_at`, then
-    `file_id`. Facts are partitioned by the month their file arrived in.
+    `file_id`. A load appends the facts of new versions, and its ledger entries retire the old ones,
+    so it neither reads nor rewrites stored facts. `purge` now and then frees their space.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.facts = VersionedTable(
-            spark,
-            f"{path}/facts",
-            f"file_name string, file_id bigint, {fact_ddl(SHEET_AMOUNT)}, received_month string",
-            partition_by="received_month",
+            spark, f"{path}/facts", f"file_id bigint, load_id string, {fact_ddl(SHEET_AMOUNT)}"
         )
         self.ledger = VersionedTable(
             spark,
             f"{path}/ledger",
-            "file_id bigint, file_name string, received_at timestamp, status string",
+            "file_id bigint, file_name string, received_at timestamp, "
+            "status string, load_id string",
         )
 
     def load(self, files: DataFrame) -> None:
         """Load those CSV files that the ledger does not list yet.
 
-        The ledger is written last. If the job stops before that, the next run swaps the same
-        sheets' facts for themselves and then completes it.
+        The ledger is written last. If the job stops before that, its facts never count.
         """
         seen = self.ledger.read()
         if not self.ledger.is_empty():
             new_ids = files.select("file_id").join(seen, "file_id", "left_anti")
             files = join_lookup(files, new_ids.hint("rebalance"), ["file_id"], "left_semi")
-        sheets = materialize(csv_sheets(files), "new-sheets", bulky=True)
+        sheets = csv_sheets(files)
         if sheets.select("file_id").isEmpty():
             return
-        entries = sheets.select(*FILE_COLUMNS, "status").distinct()
-        current = _current_versions(seen.unionByName(entries))
-        arrivals = materialize(current.join(entries, "file_id", "left_semi"), "new-versions")
-        self._swap_facts(sheets.join(arrivals, "file_id", "left_semi"), arrivals)
+        load_id = F.lit(uuid.uuid4().hex).alias("load_id")
+        entries = sheets.select(*FILE_COLUMNS, "status", load_id).distinct()
+        arrivals = _current_versions(seen.unionByName(entries)).where(F.col("load_id") == load_id)
+        current = join_lookup(sheets, arrivals.select("file_id"), ["file_id"], "left_semi")
+        self.facts.append(facts_of(current).select("*", load_id))
         self.ledger.append(entries)
 
+    def read(self) -> DataFrame:
+        """The facts of every sheet's current version, with its `file_name`."""
+        current = _current_versions(self.ledger.read()).drop("versions")
+        return join_lookup(self.facts.read(), current, _VERSION)
+
+    def purge(self) -> None:
+        """Rewrite the facts without those of retired versions. No load may run meanwhile."""
+        self.facts.replace(self.read())
+
     def summary(self) -> DataFrame:
         """For each sheet name: its current file, its number of versions, and its stored facts."""
-        stored = self.facts.read().groupBy("file_name")
+        stored = self.facts.read().groupBy(*_VERSION)
         figures = stored.agg(
             F.count("*").alias("fact_rows"),
             F.sum("revenue").alias("total_revenue"),
             F.min("week_start_date").alias("first_week"),
             F.max("week_start_date").alias("last_week"),
         )
-        sheets = _current_versions(self.ledger.read()).join(figures, "file_name", "left")
-        return sheets.fillna({"fact_rows": 0})
-
-    def _swap_facts(self, sheets: DataFrame, arrivals: DataFrame) -> None:
-        """Add the sheets' facts, rewriting only the months that hold earlier versions of them."""
-        outdated = self.facts.read().join(arrivals, "file_name", "left_semi")
-        months = self.facts.partitions_of(outdated)
-        kept = self.facts.read(months).join(arrivals, "file_name", "left_anti")
-        received_month = F.date_format(utc_date("received_at"), "yyyy-MM")
-        added = facts_of(sheets.withColumn("received_month", received_month), _SOURCE)
-        self.facts.replace(kept.unionByName(added).hint("rebalance", "received_month"), months)
+        sheets = _current_versions(self.ledger.read()).join(figures, _VERSION, "left")
+        columns = ["file_name", "file_id", "versions", *figures.drop(*_VERSION).columns]
+        return sheets.fillna({"fact_rows": 0}).select(columns)
 
 
 def _current_versions(ledger: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def _current_versions(ledger: DataFrame) -> DataFrame:
         ledger.where(is_accepted())
         .groupBy("file_name")
         .agg(
-            F.max_by("file_id", F.struct("received_at", "file_id")).alias("file_id"),
-            F.count("*").alias("versions"),
+            F.max(F.struct("received_at", *_VERSION)).alias("last"), F.count("*").alias("versions")
         )
+        .select("file_name", "last.file_id", "last.load_id", "versions")
     )

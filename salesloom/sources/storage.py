@@ -7,9 +7,10 @@ writers. Spark may overwrite only what `claim_output` allows.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.errors import MissingInputError, SalesloomError
@@ -59,10 +60,26 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, pattern)]
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    """The last of `matching_names`, found without fetching the others."""
-    matches = _matches(spark, pattern)
-    return matches[-1].getPath().getName() if len(matches) else None
+def size_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path or glob pattern, and their bytes."""
+    file_system, _ = _resolve(spark, path)
+    sizes = [file_system.getContentSummary(found.getPath()) for found in _matches(spark, path)]
+    return sum(size.getFileCount() for size in sizes), sum(size.getLength() for size in sizes)
+
+
+def list_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """Every file at or below a path: its path from there, bytes, and time of change in ms."""
+    file_system, _ = _resolve(spark, path)
+    waiting = [
+        ("" if top.isDirectory() else top.getPath().getName(), top) for top in _matches(spark, path)
+    ]
+    while waiting:
+        name, status = waiting.pop()
+        if status.isDirectory():
+            inside = file_system.listStatus(status.getPath())
+            waiting += [(f"{name}/{each.getPath().getName()}", each) for each in inside]
+        else:
+            yield name, status.getLen(), status.getModificationTime()
 
 
 def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
@@ -91,7 +108,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
+    """Create a small text file that appears whole or not at all.
+
+    Of several jobs that publish one path, all but one get `FileExistsError`. That needs a file
+    system that can create a name exclusively, as HDFS and mounted ones can.
+    """
     file_system, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
@@ -99,8 +120,18 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"Could not publish {path}")
+    if file_system.getUri().getScheme() == "file":
+        # Renaming would replace a rival's file here, whereas linking fails.
+        name, content = (file_system.pathToFile(each).toPath() for each in (location, draft))
+        published = False
+        with suppress(Py4JJavaError):
+            published = spark._jvm.java.nio.file.Files.createLink(name, content) is not None
+        file_system.delete(draft, False)
+    else:
+        published = file_system.rename(draft, location)
+    if not published:
+        problem = FileExistsError if file_system.exists(location) else OSError
+        raise problem(f"Could not publish {path}")
 
 
 def claim_output(spark: SparkSession, path: str) -> None:
@@ -119,7 +150,8 @@ def claim_output(spark: SparkSession, path: str) -> None:
         if len(file_system.listStatus(location)) > own:
             raise SalesloomError(f"Refusing to replace {path}: salesloom did not write all of it.")
     if not claimed:
-        publish_text(spark, marker, "")
+        with suppress(FileExistsError):
+            publish_text(spark, marker, "")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -2,61 +2,92 @@
 
 Overwriting Parquet in place loses rows if the job stops halfway, and appending doubles them if it
 is run again. So each change writes its rows to a new folder under `data/` and then publishes a
-small manifest under `commits/` that lists the folders now in force. A change that stopped before
-its manifest was published has not happened.
+small manifest, `commits/<version>.json`, that lists the folders now in force. A change that stopped
+before its manifest was published has not happened, and of two writers only one gets a version.
 
-A table has one writer at a time. It never deletes; `unused_folders` lists what can be expired.
+A table never deletes; `unused_folders` lists what can be expired.
 """
 
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
+from contextlib import suppress
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesloom.errors import SalesloomError
 from salesloom.sources import storage
 
+# A change that leaves a partition in more folders than this merges the small ones.
+MAX_FOLDERS = 8
+
+# The most values of the cluster column that are pushed into a scan one by one.
+MAX_PUSHED_VALUES = 1000
+
+# Parquet skips whole pages by their least and greatest value, so a clustered table has short ones.
+_CLUSTERED_PAGES = {"parquet.page.row.count.limit": 2000}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class _Commit(NamedTuple):
+    version: int
+    change: str | None
+    folders: list[str]
+
+
 class VersionedTable:
-    """The table at `path`, optionally partitioned by a column of calendar periods like yyyy-MM."""
+    """The table at `path`, optionally partitioned by a column of few values, such as yyyy-MM.
+
+    If it is clustered by a whole-number column, every file is sorted by that.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        cluster_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
+        self._layout = [column for column in (partition_by, cluster_by) if column]
 
     def has_applied(self, change: str) -> bool:
         """Whether a change of this name has been committed."""
-        return storage.exists(self.spark, self._manifest_path("*", change))
+        marker = self._marker_path(change)
+        return self._current().change == change or storage.exists(self.spark, marker)
 
     def is_empty(self) -> bool:
         """Whether no data folder is in force."""
-        return not self._current()[1]
+        return not self._current().folders
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes do not affect the result."""
-        _, folders = self._current()
-        if partitions is not None:
-            folders = self._within(folders, partitions)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(
-            *self.schema.names
-        )
+        return self._read(self._within(self._current().folders, partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows fall in. The calendar bounds their number."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
+    def clusters_of(self, rows: DataFrame) -> Column:
+        """A condition by which a scan skips most of what has other cluster values than `rows`."""
+        values = rows.select(self.cluster_by).dropna().distinct()
+        few = [value for (value,) in values.take(MAX_PUSHED_VALUES + 1)]
+        column = F.col(self.cluster_by)
+        if len(few) <= MAX_PUSHED_VALUES:
+            return column.isin(few) | column.isNull()
+        return column.between(*values.agg(F.min(column), F.max(column)).first()) | column.isNull()
+
     def append(self, rows: DataFrame, change: str | None = None) -> None:
         """Add rows."""
         self.replace(rows, partitions=(), change=change)
@@ -71,31 +102,73 @@ class VersionedTable:
 
         `rows` may be computed from this table. Nothing happens if `change` was applied before.
         """
-        if change and self.has_applied(change):
-            return
-        version, folders = self._current()
-        dropped = set(folders if partitions is None else self._within(folders, partitions))
-        in_force = [folder for folder in folders if folder not in dropped] + self._write(rows)
-        if self._current()[0] != version:
-            raise SalesloomError(f"Another job changed {self.path} meanwhile; run this one again.")
-        manifest = self._manifest_path(f"{version + 1:012d}", change or "unnamed")
-        storage.publish_text(self.spark, manifest, json.dumps(in_force, indent=0))
+        base = self._current()
+        if not (change and self.has_applied(change)):
+            self._commit(base, self._within(base.folders, partitions), rows, change)
+            self._merge_small_folders()
 
     def compact(self, partitions: Collection[str] | None = None) -> None:
-        """Rewrite partitions that many appends have left in small files. No row changes."""
-        gathered = self.read(partitions).hint("rebalance", *filter(None, [self.partition_by]))
-        self.replace(gathered, partitions)
+        """Rewrite whole partitions in few files. No row changes."""
+        base = self._current()
+        self._rewrite(base, self._within(base.folders, partitions))
 
     def unused_folders(self) -> list[str]:
         """Data folders that were replaced or never committed. Expire them while no job runs."""
-        in_force = set(self._current()[1])
+        in_force = set(self._current().folders)
         writes = storage.matching_names(self.spark, f"{self.path}/data/write=*")
         stored = (folder for write in writes for folder in self._folders_of(f"data/{write}"))
         return [f"{self.path}/{folder}" for folder in stored if folder not in in_force]
 
+    def _merge_small_folders(self) -> None:
+        """A folder larger than all smaller ones together stays, so a row is seldom rewritten."""
+        base, partitions, small = self._current(), defaultdict(list), []
+        for folder in base.folders:
+            partitions[self.partition_by and folder.rpartition("=")[2]].append(folder)
+        for folders in (each for each in partitions.values() if len(each) > MAX_FOLDERS):
+            sizes = {
+                each: storage.size_of(self.spark, f"{self.path}/{each}")[1] for each in folders
+            }
+            while len(sizes) > 2 and 2 * max(sizes.values()) > sum(sizes.values()):
+                del sizes[max(sizes, key=sizes.get)]
+            small += sizes
+        if small:
+            self._rewrite(base, small)
+
+    def _rewrite(self, base: _Commit, folders: list[str]) -> None:
+        rows = self._read(folders)
+        if self.cluster_by:
+            gathered = rows.repartitionByRange(*self._layout, F.xxhash64(*rows.columns))
+        else:
+            gathered = rows.hint("rebalance", *self._layout)
+        self._commit(base, folders, gathered, None)
+
+    def _commit(
+        self, base: _Commit, dropped: list[str], rows: DataFrame, change: str | None
+    ) -> None:
+        folders = sorted(set(base.folders) - set(dropped)) + self._write(rows)
+        # Only the latest manifest is ever read, so the change that it names gets a marker first.
+        if base.change:
+            with suppress(FileExistsError):
+                storage.publish_text(self.spark, self._marker_path(base.change), "")
+        manifest = json.dumps({"change": change, "folders": folders}, indent=0)
+        try:
+            storage.publish_text(self.spark, self._manifest_path(base.version + 1), manifest)
+        except FileExistsError as lost:
+            raise SalesloomError(f"Another job changed {self.path}; run this one again.") from lost
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+        stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return stored.select(*self.schema.names)
+
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"data/write=w{uuid.uuid4().hex}"
-        rows.to(self.schema).write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        write, typed = f"data/write=w{uuid.uuid4().hex}", rows.to(self.schema)
+        writer = typed.write
+        if self.cluster_by:
+            writer = typed.sortWithinPartitions(*self._layout).write.options(**_CLUSTERED_PAGES)
+        writer.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -104,20 +177,29 @@ class VersionedTable:
         found = storage.matching_names(self.spark, f"{self.path}/{write}/{self.partition_by}=*")
         return [f"{write}/{partition}" for partition in found]
 
-    def _current(self) -> tuple[int, list[str]]:
-        """The latest version number and the folders it lists."""
-        name = storage.last_matching_name(self.spark, f"{self.path}/commits/*.json")
-        if name is None:
-            return 0, []
-        manifest = storage.read_text(self.spark, f"{self.path}/commits/{name}")
-        return int(name.split(".")[0]), json.loads(manifest)
-
-    def _manifest_path(self, version: str, change: str) -> str:
+    def _current(self) -> _Commit:
+        """The latest commit. Versions have no gaps, so it is found by doubling and halving."""
+        version, step, rising = 0, 1, True
+        while step:
+            found = storage.exists(self.spark, self._manifest_path(version + step))
+            version, rising = version + step * found, rising and found
+            step = step * 2 if rising else step // 2
+        if not version:
+            return _Commit(0, None, [])
+        manifest = storage.read_text(self.spark, self._manifest_path(version))
+        return _Commit(version, **json.loads(manifest))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
+
+    def _marker_path(self, change: str) -> str:
         if not re.fullmatch(r"[\w-]+", change):
             raise ValueError(f"A change is named with letters, digits, '_' and '-': {change!r}")
-        return f"{self.path}/commits/{version}.{change}.json"
+        return f"{self.path}/changes/{change}"
 
     @staticmethod
-    def _within(folders: list[str], partitions: Collection[str]) -> list[str]:
+    def _within(folders: list[str], partitions: Collection[str] | None) -> list[str]:
+        if partitions is None:
+            return folders
         wanted = {partition or _NULL_PARTITION for partition in partitions}
         return [folder for folder in folders if folder.rpartition("=")[2] in wanted]

@@ -17,8 +17,8 @@ class FactDeduplication(StreamingJob):
     """Stores each distinct fact once, in its month's partition, and later deliveries in another.
 
     Streaming state would have to hold every fact for ever. The stored facts are that memory
-    already, and a repeat can only lie in its own month, so each batch is checked against just the
-    months it touches. The table is only ever appended to.
+    already, and a repeat can only lie in its own month and sheet, so each batch is checked against
+    just those that it touches. The table is only ever appended to.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,6 +29,7 @@ class FactDeduplication(StreamingJob):
             f"sheet_id bigint, {fact_ddl()}, "
             "deliveries bigint, first_loaded_at timestamp, section string",
             partition_by="section",
+            cluster_by="sheet_id",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

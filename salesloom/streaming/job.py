@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesloom.functions.dates import month_of, year_month
 from salesloom.operators.joins import fingerprint
+from salesloom.sources.storage import temporary_scratch
 from salesloom.sources.versioned import VersionedTable
 
 # The most rows in a batch whose key hashes, eight bytes each, are sent to every executor.
@@ -44,7 +45,7 @@ class StreamingJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.commit(batch, f"batch-{batch_id}"))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -54,17 +55,22 @@ class StreamingJob(ABC):
         """Process all that has arrived since the last run, and return."""
         self.start(stream).awaitTermination()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(self.spark):
+            self.commit(batch, f"batch-{batch_id}")
+
 
 def stored_candidates(table: VersionedTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a table partitioned by month that may share a key with the batch.
+    """The rows of a table, by month and clustered by sheet, that may share a key with the batch.
 
-    Only the batch's months are read. For a batch of ordinary size, rows with other keys are dropped
-    during the scan too; a larger batch leaves that to the shuffle that follows.
+    Only the batch's months are read, and of those only the pages that can hold its sheets.
+    For a batch of ordinary size, rows with other keys are dropped during the scan too; a larger
+    batch leaves that to the shuffle that follows.
     """
     if table.is_empty():
         return table.read()
     months = dict(batch.groupBy(month_of()).count().select(year_month(), "count").collect())
-    stored = table.read(months)
+    stored = table.read(months).where(table.clusters_of(batch))
     if sum(months.values()) > MAX_BROADCAST_KEYS:
         return stored
     hashes = batch.select(fingerprint(keys).alias("key_hash")).distinct()

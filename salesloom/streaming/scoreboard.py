@@ -34,6 +34,7 @@ class RevisedScoreboard(StreamingJob):
             f"sheet_id bigint, {SEGMENT_WEEK_DDL}, version {_VERSION_TYPE}, "
             "row_count bigint, revenue decimal(18,2), year_month string",
             partition_by="year_month",
+            cluster_by="sheet_id",
         )
         self.board = VersionedTable(
             spark,

@@ -1,5 +1,6 @@
 """Stopping jobs midway, and looking at plans."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -34,3 +35,29 @@ def executed(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     rows.collect()
     return planned(rows)
+
+
+@contextmanager
+def scans_of(spark: SparkSession, name: str) -> Iterator[list[str]]:
+    """After the block, the list has an entry for each scan of a file or folder of that name."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    scans = []
+    bus.waitUntilEmpty()
+    earlier = store.executionsList().lastOption()
+    last_id = earlier.get().executionId() if earlier.isDefined() else -1
+    yield scans
+    bus.waitUntilEmpty()
+    executions = store.executionsList().reverseIterator()
+    while executions.hasNext() and (execution := executions.next()).executionId() > last_id:
+        scans += re.findall(
+            rf"Location: .*/{re.escape(name)}]", execution.physicalPlanDescription()
+        )
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet readers hand on when a query without adaptive execution runs."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = (leaves.apply(place) for place in range(leaves.size()))
+    scans = (node for node in nodes if "parquet" in node.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

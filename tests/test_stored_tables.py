@@ -6,11 +6,11 @@ from itertools import permutations
 import pytest
 
 from salesloom.errors import SalesloomError
-from salesloom.operators.revisions import apply_revisions, as_unrevised
 from salesloom.plans.fact_store import FactStore
 from salesloom.plans.sheet_reload import SheetStore
 from salesloom.plans.state_report import IncrementalStateReport
 from salesloom.queries.incremental import latest_sheet_reload
+from salesloom.sources import storage
 from salesloom.sources.versioned import VersionedTable
 from tests.support import slow_ingest as slow
 from tests.support.compare import assert_same_rows
@@ -59,22 +59,56 @@ def test_a_writer_that_was_overtaken_commits_nothing(spark, tmp_path):
     assert table.read().count() == 2
 
 
-def test_revisions_give_the_same_rows_in_any_order(spark):
-    facts = as_unrevised(frame(spark, [fact(state=None)] * 2 + [fact(state="Kept")] * 2))
+def test_of_two_writers_that_publish_at_once_only_one_gets_the_version(
+    spark, tmp_path, monkeypatch
+):
+    table, publish = VersionedTable(spark, str(tmp_path), "id bigint"), storage.publish_text
+
+    def publish_just_after_a_rival(*arguments):
+        monkeypatch.undo()
+        table.append(spark.range(2), "rival")
+        publish(*arguments)
+
+    monkeypatch.setattr(storage, "publish_text", publish_just_after_a_rival)
+    with pytest.raises(SalesloomError, match="Another job"):
+        table.append(spark.range(5), "own")
+    table.append(spark.range(5), "own")
+    assert table.read().count() == 7
+    assert table.has_applied("rival") and table.has_applied("own")
+
+
+def test_revisions_give_the_same_rows_in_any_order(spark, tmp_path):
     deliveries = [
         [revision(9, 1, state=None, revenue=1), revision(4, 2, state="New", revenue=4)],
         [revision(2, 3, withdrawn=True, state=None), revision(5, 1, withdrawn=True, state="New")],
         [revision(1, 3, state=None, revenue=3)] * 2,
     ]
-    for order in list(permutations(deliveries))[::2]:
-        rows = facts
+    for number, order in enumerate(list(permutations(deliveries))[::2]):
+        store = FactStore(spark, f"{tmp_path}/{number}")
+        store.load(frame(spark, [fact(state=None)] * 2 + [fact(state="Kept")] * 2))
         for delivery in order:
-            rows = apply_revisions(rows, frame(spark, delivery, REVISION_SCHEMA))
-        assert sorted(values(rows.where("NOT withdrawn"), "state", "revision_id")) == [
-            ("Kept", None),
-            ("Kept", None),
-            ("New", 4),
-        ]
+            store.merge(frame(spark, delivery, REVISION_SCHEMA))
+        expected = [("Kept", None), ("Kept", None), ("New", 4)]
+        assert sorted(values(store.read(), "state", "revision_id")) == expected
+
+
+def test_revising_one_sheet_in_every_month_rewrites_no_file(spark, tmp_path):
+    weeks = [date(2015, month, 7) for month in range(1, 13)]
+    store = FactStore(spark, str(tmp_path))
+    store.load(
+        frame(spark, [fact(sheet_id=n, week_start_date=week) for n in range(5) for week in weeks])
+    )
+    files = sorted(store.table.read().inputFiles())
+    changes = [
+        revision(n, 1, sheet_id=3, week_start_date=week, revenue=1) for n, week in enumerate(weeks)
+    ]
+    store.merge(frame(spark, changes, REVISION_SCHEMA))
+    assert sorted(store.table.read().inputFiles()) == files
+    merged = sorted(values(store.read(), "sheet_id", "revenue"))
+    assert merged == [(n, 1 if n == 3 else 100) for n in range(5) for _ in weeks]
+    store.purge()
+    assert store.table.read().count() == 48
+    assert sorted(values(store.read(), "sheet_id", "revenue")) == merged
 
 
 def test_merge_survives_a_stop_and_leaves_other_months_alone(spark, tmp_path):
@@ -123,6 +157,7 @@ def test_a_resent_sheet_replaces_all_its_facts_and_no_others(spark, tmp_path):
     )
     store = SheetStore(spark, str(tmp_path))
     store.load(files.where("file_id <= 3"))
+    first_load = set(store.facts.read().inputFiles())
     with stopping_at("ledger/commits"):
         store.load(files)
     store.load(files)
@@ -131,9 +166,13 @@ def test_a_resent_sheet_replaces_all_its_facts_and_no_others(spark, tmp_path):
         ("b.csv", 2, 2, 1, 10),
         ("c.csv", 7, 2, 0, None),
     ]
+    assert first_load <= set(store.facts.read().inputFiles())
     stored = sorted(tmp_path.rglob("*"))
     store.load(files)
     assert sorted(tmp_path.rglob("*")) == stored
+    assert sorted(values(store.read(), "file_name", "revenue")) == [("a.csv", 7), ("b.csv", 10)]
+    store.purge()
+    assert sorted(values(store.facts.read(), "revenue")) == [(7,), (10,)]
 
 
 def test_latest_sheets_match_brute_force(spark, medium_dir):

@@ -7,20 +7,25 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from salesloom.operators.common import decimals_to_doubles
 from salesloom.queries.definitions import sql_definition
 from salesloom.queries.inputs import allow_list
 from salesloom.queries.streams import stream_sheet_ingest
-from salesloom.schema import FACT_COLUMNS
+from salesloom.schema import BUSINESS_KEY, FACT_COLUMNS
+from salesloom.session import with_settings
 from salesloom.sources.tables import read_table, stream_table
+from salesloom.sources.versioned import MAX_FOLDERS
 from salesloom.streaming.dedup import FactDeduplication
+from salesloom.streaming.job import stored_candidates
 from salesloom.streaming.running_reports import ExclusionMonitor, MonthlyRevenue
 from salesloom.streaming.scoreboard import RevisedScoreboard
 from salesloom.streaming.sheet_ingest import SheetIngest
 from tests.support import slow_ingest as slow
 from tests.support.compare import assert_same_rows
-from tests.support.spark import stopping_at
+from tests.support.rows import fact, frame
+from tests.support.spark import rows_scanned, stopping_at
 
 
 def run_roughly(spark, make_job, data_dir: str, table: str, work: Path, stop_at: str):
@@ -123,3 +128,17 @@ def test_a_stored_batch_that_is_offered_again_counts_once(spark, odd_dir, tmp_pa
     job.catch_up(stream)
     counted = sum(day.staged_rows for day in job.read().collect())
     assert counted == 2 * read_table(spark, odd_dir, "weekly_facts").count()
+
+
+def test_a_small_late_batch_reads_little_of_its_month_and_files_stay_few(spark, tmp_path):
+    job = FactDeduplication(spark, str(tmp_path))
+    one = job.prepare(frame(spark, [fact(sheet_id=31_416)]))
+    job.commit(one.withColumn("sheet_id", F.expr("explode(sequence(1L, 200000L))")), "month")
+    large_files = set(job.table.read().inputFiles())
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert 0 < rows_scanned(stored_candidates(job.table, one, BUSINESS_KEY)) < 20_000
+    for number in range(50):
+        job.table.append(one.withColumn("section", F.lit("2015-03")), f"batch-{number}")
+    files = set(job.table.read().inputFiles())
+    assert large_files < files and len(files - large_files) <= MAX_FOLDERS
+    assert job.table.read().count() == 200_050
