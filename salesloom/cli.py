@@ -9,19 +9,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.errors import SalesloomError
-from salesloom.operators import fact_audits
 from salesloom.operators.cleaning import allow_list_of
-from salesloom.plans.analysis import INPUT_LAYOUTS, run_analysis
+from salesloom.plans.analysis import run_analysis
 from salesloom.plans.end_to_end import run_landing_folder
+from salesloom.plans.fact_reload import INPUT_LAYOUTS, read_fact_files, run_fact_reload
+from salesloom.plans.fact_repair import run_fact_repair
 from salesloom.plans.fact_store import FactStore
 from salesloom.plans.folder_etl import run_folder_etl
-from salesloom.plans.handover import read_exported_facts, source_columns
+from salesloom.plans.handover import audit_facts, source_columns
 from salesloom.plans.sheet_etl import run_sheet_etl
 from salesloom.plans.warehouse import VIEW_ORDERS, Warehouse
 from salesloom.queries.catalog import all_queries
+from salesloom.schema import FACT_COLUMNS
 from salesloom.session import build_session
 from salesloom.sources.csv_files import write_csv
-from salesloom.sources.landing import stream_landing_folder
+from salesloom.sources.fact_lines import split_judged
+from salesloom.sources.landing import stream_landing_folder, unread_files
 from salesloom.sources.storage import materialize, require_input, temporary_scratch
 from salesloom.sources.tables import FILES_PER_BATCH
 from salesloom.streaming.sheet_ingest import SheetIngest
@@ -31,7 +34,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from a landing folder of sheets and workbooks to all reports and models."""
-    run_landing_folder(spark, args.input, _allow_list(spark, args), args.output)
+    options = {"guess_dates": args.guess_dates, "require_scope": True}
+    run_landing_folder(spark, args.input, _allow_list(spark, args), args.output, **options)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -45,23 +49,36 @@ def _reshape(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print a fact CSV's health, null rates, labels and age bands."""
-    facts = materialize(read_exported_facts(spark, args.input), "facts")
-    fact_audits.health_audit(facts, source_columns(facts)).show(truncate=False, vertical=True)
-    fact_audits.null_rate_audit(facts, source=()).show()
-    fact_audits.dimension_domains(facts).show(args.rows, truncate=40)
-    fact_audits.age_band_coverage(facts).show()
+    """Print the health, null rates, labels, age bands and rejected lines of fact files."""
+    judged = read_fact_files(spark, args.input, args.layout).drop("outcomes")
+    facts, rejected = split_judged(materialize(judged, "judged-lines"))
+    _, report = audit_facts(facts, source_columns(facts))
+    report.show(args.rows, truncate=40)
+    rejected.groupBy("reason").count().show()
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the warehouse from fact files, and export the reports and models."""
-    allow_list = _allow_list(spark, args)
+    settings = args.warehouse, args.output, args.layout, args.database
     summary = run_analysis(
-        spark, args.input, allow_list, args.warehouse, args.output, args.layout, args.database
+        spark, args.input, _allow_list(spark, args), *settings, require_scope=True
     )
     summary.show(truncate=False, vertical=True)
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store fact files as a typed table, with an account of their numbers and a quarantine."""
+    run_fact_reload(spark, args.input, args.output, args.layout)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend a Parquet table of staged facts, and publish a warehouse's clean table from it."""
+    require_input(spark, args.input)
+    staged = spark.read.parquet(args.input)
+    facts = staged.select(*source_columns(staged), *FACT_COLUMNS)
+    run_fact_repair(Warehouse(spark, args.output), facts, _allow_list(spark, args))
+
+
 def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a Parquet table of dealers' revisions into a stored fact table."""
     require_input(spark, args.input)
@@ -75,7 +92,9 @@ def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the CSV sheets that arrive in a landing folder into a fact table."""
     files = stream_landing_folder(spark, args.input, args.files_per_batch)
-    SheetIngest(spark, args.output).start(files, args.interval).awaitTermination()
+    job = SheetIngest(spark, args.output, guess_dates=args.guess_dates)
+    job.refuse(unread_files(spark, args.input))
+    job.start(files, args.interval).awaitTermination()
 
 
 def _view(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     run, load = add_job("run", _run), add_job("load", _load)
     add_job("reshape", _reshape)
     analyse, watch = add_job("analyse", _analyse), add_job("watch", _watch)
+    reload, repair = add_job("reload", _reload), add_job("repair", _repair)
     revise = add_job("revise", _revise)
     audit, view = add("audit", _audit), add("view", _view)
     queries = all_queries()
@@ -133,19 +153,21 @@ def _parser() -> argparse.ArgumentParser:
         epilog="\n".join(f"{name}: {inspect.getdoc(queries[name])}" for name in sorted(queries)),
     )
 
-    load.add_argument("--guess-dates", action="store_true", help="date headers of any locale")
-    analyse.add_argument("--layout", choices=INPUT_LAYOUTS, default=INPUT_LAYOUTS[0])
+    for sub in (run, load, watch):
+        sub.add_argument("--guess-dates", action="store_true", help="date headers of any locale")
+    for sub in (analyse, audit, reload):
+        sub.add_argument("--layout", choices=INPUT_LAYOUTS, default=INPUT_LAYOUTS[0])
     analyse.add_argument("--database", help="also enter tables and reports in this database")
     revise.add_argument("--facts", help="Parquet facts to start from, if the table is new")
     watch.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
     watch.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    audit.add_argument("--input", required=True, help="the fact CSV")
+    audit.add_argument("--input", required=True, help="the fact files")
     view.add_argument("name", choices=VIEW_ORDERS)
     query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--data", required=True, help="folder of NAME.parquet tables")
     for sub in (analyse, view):
         sub.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
-    for sub in (run, analyse):
+    for sub in (run, analyse, repair):
         sub.add_argument(
             "--allow-list",
             help="Parquet table, or text with one sub-category per line; default: a bicycle range",

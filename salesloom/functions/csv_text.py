@@ -13,6 +13,9 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
+# The same grammar for a part of a file, where a quoted field may be closed only in a later part.
+_SETTLED = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|(?<=[^,\r\n])")'
+
 
 def csv_records(content: Column) -> Column:
     """The records of a CSV file. Empty lines are skipped; quoted fields may span lines."""
@@ -28,6 +31,26 @@ def csv_fields(record: Column) -> Column:
     )
 
 
+def ends_in_quotes(lines: Column, *, starts_in_quotes: bool) -> Column:
+    """Whether some whole lines leave a quoted field open."""
+    return _resumed(lines, starts_in_quotes).rlike(rf'\A(?:{_SETTLED}|[\r\n])*+"')
+
+
+def closes_quotes(lines: Column) -> Column:
+    """Whether lines that start inside a quoted field hold its closing quote."""
+    return _resumed(lines, True).rlike(rf"\A{_QUOTED}")
+
+
+def rest_of_record(lines: Column) -> Column:
+    """Of lines that start inside a quoted field, all up to the end of that record."""
+    through_break = F.regexp_extract(_resumed(lines, True), rf"\A{_SETTLED}*+[\r\n]", 0)
+    return F.coalesce(F.substr(F.nullif(through_break, F.lit("")), F.lit(3)), lines)
+
+
+def _resumed(lines: Column, in_quotes: bool) -> Column:
+    return F.concat(F.lit('"x'), lines) if in_quotes else lines
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))

@@ -4,7 +4,8 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -31,18 +32,20 @@ _DAMAGE = (
 Record = list[str | None]
 
 
-def decode_workbook_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the `content` column with `header` and `records`, both null if it is unreadable.
+def decode_workbook_batches(
+    batches: Iterator[pa.RecordBatch], label_headers: Collection[str]
+) -> Iterator[pa.RecordBatch]:
+    """Replace `content` with the `header`, `serials` and `records` of `first_tab_blocks`.
 
     Workbooks are compressed, so output is sized by its records and not by its files: a long tab
-    becomes several rows, each with the header and a block of the records.
+    becomes several rows. An unreadable workbook is one row of nulls.
     """
     for batch in batches:
         files, blocks, pending = batch.drop_columns("content"), [], 0
         for position, content in enumerate(batch["content"]):
-            for header, records in _blocks_of(content.as_py() or b""):
-                blocks.append((position, header, records))
-                pending += len(records or ())
+            for block in _sound_blocks(content.as_py() or b"", label_headers):
+                blocks.append((position, *block))
+                pending += len(block[-1] or ())
                 if pending >= _RECORDS_PER_BLOCK:
                     yield _as_batch(files, blocks)
                     blocks, pending = [], 0
@@ -50,38 +53,67 @@ def decode_workbook_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             yield _as_batch(files, blocks)
 
 
-def _blocks_of(content: bytes) -> list[tuple]:
+def _sound_blocks(content: bytes, label_headers: Collection[str]) -> Iterator[tuple]:
+    """All blocks or none. A long tab is first read through for damage, keeping nothing."""
     try:
-        header, records = read_first_tab(content)
+        blocks = first_tab_blocks(content, label_headers)
+        first, later = next(blocks), sum(1 for _ in blocks)
     except _DAMAGE:
-        return [(None, None)]
-    starts = range(0, max(len(records), 1), _RECORDS_PER_BLOCK)
-    return [(header, records[start : start + _RECORDS_PER_BLOCK]) for start in starts]
+        return iter([(None, None, None)])
+    return first_tab_blocks(content, label_headers) if later else iter([first])
 
 
 def _as_batch(files: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
-    positions, headers, records = zip(*blocks)
+    positions, headers, serials, records = zip(*blocks)
     texts = pa.list_(pa.string())
-    decoded = files.take(list(positions)).append_column("header", pa.array(headers, texts))
-    return decoded.append_column("records", pa.array(records, pa.list_(texts)))
+    return (
+        files.take(list(positions))
+        .append_column("header", pa.array(headers, texts))
+        .append_column("serials", pa.array(serials, texts))
+        .append_column("records", pa.array(records, pa.list_(texts)))
+    )
 
 
-def read_first_tab(content: bytes) -> tuple[list[str], list[Record]]:
-    """The header row and the rows below it. Blank and error cells are None."""
+def first_tab_blocks(
+    content: bytes, label_headers: Collection[str]
+) -> Iterator[tuple[list[str], Record, list[Record]]]:
+    """The header row, its day serials, and the rows below it, a block at a time as they are parsed.
+
+    Only a header that is stored as a number has a serial. Blank cells are None. An error cell is
+    None under one of the `label_headers`, and elsewhere its text, such as '#REF!'.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         tab_part, strings_part = _locate_parts(archive, workbook)
         strings = [_text_of(item) for item in _elements(archive, strings_part, "si")]
-        header, records, row_no = [], [], 0
-        for row in _elements(archive, tab_part, "row"):
+        rows, cells, row_no = _elements(archive, tab_part, "row"), {}, 0
+        for row in rows:
             row_no = int(row.get("r", row_no + 1))
-            if row_no == _HEADER_ROW:
-                header = [text or "" for text in _cell_texts(row, strings)]
-            elif row_no > _HEADER_ROW:
-                records.append(_cell_texts(row, strings)[: len(header)])
-    if any(item.get("date1904") in ("1", "true") for item in workbook.findall("{*}workbookPr")):
-        header = [str(int(text) + _DAYS_TO_1904) if text.isdecimal() else text for text in header]
-    return header, records
+            if row_no >= _HEADER_ROW:
+                cells = _cells(row, strings) if row_no == _HEADER_ROW else {}
+                break
+        heading = [cells.get(place, ("s", "")) for place in range(max(cells, default=-1) + 1)]
+        header = [text for _, text in heading]
+        serials = [_serial(text, workbook) if kind == "n" else None for kind, text in heading]
+
+        def record_of(row: ElementTree.Element) -> Record:
+            record = [None] * len(header)
+            for place, (kind, text) in _cells(row, strings).items():
+                if place < len(header) and not (kind == "e" and header[place] in label_headers):
+                    record[place] = text
+            return record
+
+        records = map(record_of, rows)
+        blocks = iter(lambda: list(islice(records, _RECORDS_PER_BLOCK)), [])
+        for block in chain([next(blocks, [])], blocks):
+            yield header, serials, block
+
+
+def _serial(text: str, workbook: ElementTree.Element) -> str | None:
+    """The whole days of a stored number, counted from the usual start."""
+    days = text.partition(".")[0]
+    early = any(item.get("date1904") in ("1", "true") for item in workbook.findall("{*}workbookPr"))
+    return str(int(days) + _DAYS_TO_1904 * early) if days.isdecimal() else None
 
 
 def _locate_parts(
@@ -114,20 +146,21 @@ def _elements(
                 element.clear()
 
 
-def _cell_texts(row: ElementTree.Element, strings: list[str]) -> Record:
+def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, tuple[str, str]]:
+    """The kind and text of each filled cell, by its place from 0."""
     namespace = row.tag.removesuffix("row")
-    texts, column_no = {}, 0
+    cells, column_no = {}, 0
     for cell in row.findall(namespace + "c"):
         column_no = _column_no(cell.get("r", "")) or column_no + 1
-        kind, stored = cell.get("t"), cell.findtext(namespace + "v")
+        kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
         if kind == "inlineStr":
-            texts[column_no] = "".join(_text_of(item) for item in cell.findall(namespace + "is"))
-        elif stored and kind != "e":
-            texts[column_no] = _stored_text(kind, stored, strings)
-    return [texts.get(number) for number in range(1, max(texts, default=0) + 1)]
+            cells[column_no - 1] = kind, "".join(map(_text_of, cell.findall(namespace + "is")))
+        elif stored:
+            cells[column_no - 1] = kind, _stored_text(kind, stored, strings)
+    return cells
 
 
-def _stored_text(kind: str | None, stored: str, strings: list[str]) -> str:
+def _stored_text(kind: str, stored: str, strings: list[str]) -> str:
     if kind == "s":
         return strings[int(stored)]
     if kind == "b":

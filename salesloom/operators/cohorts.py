@@ -1,10 +1,13 @@
 """Who buys what. A cohort is an age band, split by gender."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesloom.functions.dates import month_of, year_month
 from salesloom.functions.ratios import percent
 from salesloom.functions.sums import exact_sum, sums, totals
+from salesloom.operators.joins import join_null_safe
+from salesloom.schema import MARKET
 from salesloom.sources.storage import materialize
 
 _COHORT = ("age_band", "customer_gender")
@@ -93,3 +96,45 @@ def _offers(clean: DataFrame) -> DataFrame:
         .withColumn("own_share", percent("total_revenue", "cohort_revenue"))
         .withColumn("is_target", is_target)
     )
+
+
+def cohort_lifetime_value(clean: DataFrame) -> DataFrame:
+    """Follow buyers from their first month, by age band, gender and that `start_month`.
+
+    A buyer is one gender and age in one market on one sheet. A cohort has a row for every month up
+    to the latest of all, with its `active_buyers` then, and its revenue and profit so far for each
+    of its `buyers`. A fact without a cost adds no profit.
+    """
+    buyer = ["sheet_id", *_COHORT, "customer_age", *MARKET]
+    cohort = [*_COHORT, "start"]
+    months = (
+        clean.groupBy(*buyer, month_of())
+        .agg(*sums("revenue", "gross_profit"))
+        .withColumn("start", F.min("month").over(Window.partitionBy(*buyer)))
+        .groupBy(*cohort, "month")
+        .agg(F.count("*").alias("active_buyers"), *sums("revenue", "gross_profit"))
+    )
+    months = materialize(months, "cohort-months")
+    calendar = (
+        months.where("month = start")
+        .withColumn("latest", months.select(F.max("month")).scalar())
+        .selectExpr(
+            *cohort,
+            "active_buyers AS buyers",
+            "posexplode(sequence(start, latest, INTERVAL 1 MONTH)) AS (months_since, month)",
+        )
+    )
+    so_far = Window.partitionBy(*cohort).orderBy("months_since")
+
+    def per_buyer(amount: str) -> Column:
+        return F.zeroifnull(F.sum(amount).over(so_far)).cast("double") / F.col("buyers")
+
+    return join_null_safe(calendar, months, [*cohort, "month"], "left").select(
+        *_COHORT,
+        year_month("start").alias("start_month"),
+        "months_since",
+        "buyers",
+        F.zeroifnull("active_buyers").alias("active_buyers"),
+        per_buyer("revenue").alias("revenue_per_buyer"),
+        per_buyer("gross_profit").alias("profit_per_buyer"),
+    )

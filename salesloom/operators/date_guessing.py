@@ -1,8 +1,10 @@
 """Dating week headers that were exported under an unknown locale.
 
 A header such as '08.03.2015' is ambiguous alone, but a sheet's headers are not: read in the right
-order of day, month and year, they are all valid and lie seven days apart. Each distinct text is
-read in every order, and each sheet takes the order that does best. A window spans one header row.
+order of day, month and year, they lie seven days apart. Each distinct text is read in every order,
+and a sheet's headers of one style take the order that does best. A header that then has no
+neighbouring week, but would have one in another order, was typed the wrong way round. A window
+spans one header row.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,27 +46,25 @@ _BUDDHIST_ERA_FROM, _BUDDHIST_ERA_OFFSET = 2400, 543
 _ORDERS = {"month_first": (2, 0, 1), "day_first": (2, 1, 0), "year_first": (0, 1, 2)}
 
 
-def guess_week_dates(headers: DataFrame) -> DataFrame:
+def guess_week_dates(headers: DataFrame, week_starts_on: str = "Sunday") -> DataFrame:
     """Give the rows of `week_headers` their likeliest date, and name its `date_source`.
 
-    - 'listed': the sheet's listed format gave the same date;
-    - 'guessed': the header was read in the sheet's `field_order`, or allows only one reading;
+    - 'listed': the sheet's listed format gave the same date, which is shown as `listed_date`;
+    - 'guessed': the header was read in its `field_order`, or allows only one reading;
     - 'neighbours': it holds a number but no date ('wk 17'), and stands in a gap of the weekly run.
 
-    Other columns, such as 'Notes', stay undated.
+    Other columns, such as 'Notes', stay undated. The usual first day of a week only breaks ties.
     """
     stored = materialize(headers, "week-headers")
     read = join_lookup(stored, _readings(stored.select("week_raw").distinct()), ["week_raw"])
-    ordered = read.withColumn("field_order", _best_order())
-    in_order = [F.when(F.col("field_order") == order, F.col(order)) for order in _ORDERS]
-    only_reading = F.when(F.least(*_ORDERS) == F.greatest(*_ORDERS), F.least(*_ORDERS))
-    guessed = ordered.withColumn("guess", F.coalesce(*in_order, only_reading, "week_start_date"))
+    guessed = _with_mended_strays(_with_best_orders(read, week_starts_on))
     return guessed.withColumn("gap_date", _date_from_neighbours()).selectExpr(
         "file_id",
         "column_no",
         "week_raw",
         "numeric_cells",
-        "if(needs_order AND guess IS NOT NULL, field_order, NULL) AS field_order",
+        "if(needs_order, choice.name, NULL) AS field_order",
+        "week_start_date AS listed_date",
         "coalesce(guess, gap_date) AS week_start_date",
         """CASE WHEN guess = week_start_date THEN 'listed'
                 WHEN guess IS NOT NULL THEN 'guessed'
@@ -72,21 +72,30 @@ def guess_week_dates(headers: DataFrame) -> DataFrame:
     )
 
 
-def with_guessed_dates(dated_sheets: DataFrame) -> DataFrame:
-    """Replace the `week_dates` of sheets with guessed ones, so that fewer cells are lost."""
-    guesses = (
-        guess_week_dates(week_headers(dated_sheets))
-        .groupBy("file_id")
-        .agg(F.expr("map_from_entries(collect_list((column_no, week_start_date))) AS guesses"))
+def guessed_headers(dated_sheets: DataFrame) -> DataFrame:
+    """The week columns whose date rests on a guess, as no listed format gives it. It is stored."""
+    guesses = guess_week_dates(week_headers(dated_sheets))
+    return materialize(guesses.where("date_source != 'listed'"), "guessed-headers")
+
+
+def with_guessed_dates(dated_sheets: DataFrame, guesses: DataFrame) -> DataFrame:
+    """Put the `guessed_headers` into the sheets' `week_dates`, and mark them in `week_guessed`."""
+    by_file = guesses.groupBy("file_id").agg(
+        F.expr("map_from_entries(collect_list((column_no - 1, week_start_date))) AS guesses")
     )
-    dates = F.expr("transform(header, (name, position) -> guesses[position + 1])")
-    joined = join_lookup(dated_sheets, guesses, ["file_id"], "left")
-    return joined.withColumn("week_dates", dates).drop("guesses")
+    each_week = "transform(week_dates, (listed, position) -> {})".format
+    columns = {
+        "week_dates": F.expr(each_week("coalesce(guesses[position], listed)")),
+        "week_guessed": F.expr(each_week("guesses[position] IS NOT NULL")),
+    }
+    joined = join_lookup(dated_sheets, by_file, ["file_id"], "left")
+    return joined.withColumns(columns).drop("guesses")
 
 
 def _readings(texts: DataFrame) -> DataFrame:
     """Each header text's date in each order. A form that needs no order reads the same in all."""
-    digits = F.translate(F.lower("week_raw"), _OTHER_DIGITS, "0123456789" * len(_OTHER_ZEROS))
+    unaccented = F.regexp_replace(F.lower("week_raw"), r"\p{M}", "")
+    digits = F.translate(unaccented, _OTHER_DIGITS, "0123456789" * len(_OTHER_ZEROS))
     # The last such word is taken, because 'mar' before it may be a Tuesday.
     month_word = rf"(?s).*(?<!\p{{L}})({'|'.join(_MONTH_NAMES)})"
     month_numbers = (
@@ -104,6 +113,7 @@ def _readings(texts: DataFrame) -> DataFrame:
     read = split.withColumns({order: _reading(*places) for order, places in _ORDERS.items()})
     return read.withColumn("plain", F.coalesce(serial, _iso_week_date(), full_year_first)).select(
         "week_raw",
+        F.regexp_replace(F.trim("text"), r"[\p{L}0-9]+", "x").alias("style"),
         (F.size("numbers") > 0).alias("has_number"),
         F.isnull("plain").alias("needs_order"),
         *(F.coalesce("plain", order).alias(order) for order in _ORDERS),
@@ -141,20 +151,47 @@ def _iso_week_date() -> Column:
     return F.when(F.col("text").rlike(_ISO_WEEK), F.when(exists, date))
 
 
-def _best_order() -> Column:
-    """The order that dates most of the sheet's headers; weekly steps break a tie."""
-    sheet = Window.partitionBy("file_id")
+def _with_best_orders(read: DataFrame, week_starts_on: str) -> DataFrame:
+    """Add `ranked`: a header's valid readings, first that in the best order for its style.
+
+    The best order gives most headers a neighbouring week. Ties go to the one that dates most, then
+    to the one with most weeks on their usual day. Dates with dots put the day first by custom.
+    """
+    sheet, style = Window.partitionBy("file_id"), Window.partitionBy("file_id", "style")
+    read = read.withColumn("possible", F.flatten(F.collect_list(F.array(*_ORDERS)).over(sheet)))
     scores = []
     for preference, order in enumerate(_ORDERS):
-        step = F.abs(F.datediff(order, F.lag(order).over(sheet.orderBy("column_no"))))
+        on_usual_day = F.next_day(F.date_sub(order, 1), week_starts_on) == F.col(order)
         score = F.struct(
-            F.count(order).over(sheet).alias("dated"),
-            F.count_if(step == 7).over(sheet).alias("weekly_steps"),
+            F.count_if(_has_neighbour(F.col(order), "possible")).over(style).alias("weekly"),
+            F.count(order).over(style).alias("dated"),
+            F.count_if(on_usual_day).over(style).alias("usual"),
+            (F.col("style").contains(".") & F.lit(order == "day_first")).alias("customary"),
             F.lit(-preference).alias("preference"),
             F.lit(order).alias("name"),
+            F.col(order).alias("date"),
         )
         scores.append(score)
-    return F.greatest(*scores)["name"]
+    best_first = read.withColumn("ranked", F.sort_array(F.array(*scores), asc=False))
+    return best_first.withColumn("ranked", F.expr("filter(ranked, each -> each.date IS NOT NULL)"))
+
+
+def _with_mended_strays(ranked: DataFrame) -> DataFrame:
+    """Add `choice` and its date as `guess`: the best reading beside another week, else the best."""
+    others = F.array_remove(
+        F.collect_list(F.expr("get(ranked, 0).date")).over(Window.partitionBy("file_id")),
+        F.expr("get(ranked, 0).date"),
+    )
+    fitting = F.filter("ranked", lambda reading: _has_neighbour(reading["date"], "others"))
+    return (
+        ranked.withColumn("others", others)
+        .withColumn("choice", F.coalesce(F.get(fitting, 0), F.get("ranked", 0)))
+        .withColumn("guess", F.coalesce("choice.date", "week_start_date"))
+    )
+
+
+def _has_neighbour(date: Column, dates: str) -> Column:
+    return F.arrays_overlap(dates, F.array(F.date_sub(date, 7), F.date_add(date, 7)))
 
 
 def _date_from_neighbours() -> Column:

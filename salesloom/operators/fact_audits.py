@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.labels import CITY_AS_STATE, NO_STATE
 from salesloom.functions.ratios import rounded_percent, rounded_ratio
-from salesloom.functions.sums import exact_sum, sums
-from salesloom.operators.joins import fingerprint, join_lookup
+from salesloom.functions.sums import sums
 from salesloom.schema import BUSINESS_KEY, DIMENSIONS, MEASURES
 
 # A measure is flagged when its rounded share of nulls is above this percentage.
@@ -18,45 +17,102 @@ NULL_RATE_LIMIT_PCT = 5
 AMOUNT_TOLERANCE = "0.01"
 _UNIT_AMOUNTS = {"revenue": "unit_price", "cost": "unit_cost"}
 
+# The kinds of fact that a profile counts by their amounts.
+_TALLIES = {
+    "total_rows": "true",
+    "zero_revenue_rows": "revenue <=> 0",
+    "null_margin_rows": "gross_profit IS NULL OR revenue = 0",
+    **{f"null_{measure}": f"{measure} IS NULL" for measure in MEASURES},
+}
 
-def health_audit(staged: DataFrame, source: Sequence[str] = ("sheet_id",)) -> DataFrame:
-    """One row: size, ranges, duplicated keys, flagged rows and totals.
 
-    Only the count of duplicates needs a shuffle, and that carries nothing but the keys.
+def fact_profile(staged: DataFrame, source: Sequence[str] | None = ("sheet_id",)) -> DataFrame:
+    """All that the audits count, by country, product and age band, from one scan of the facts.
+
+    `keys` counts business keys, which begin with the `source` columns. That alone needs a shuffle
+    of the facts, so without a source it is left null.
     """
-    keys = staged.select(*source, *DIMENSIONS, "week_start_date").distinct()
-    distinct_keys = keys.select(F.count("*")).scalar()
-    totals = staged.agg(
-        F.count("*").alias("total_rows"),
+    rows = staged.withColumns({name: F.expr(f"bigint({test})") for name, test in _TALLIES.items()})
+    added = [*(F.sum(name).alias(name) for name in _TALLIES), *sums("revenue", "gross_profit")]
+    if source is not None:
+        labels = ("age_band", "geo_flag", "state_flag")
+        rows = rows.groupBy(*source, *DIMENSIONS, "week_start_date", *labels).agg(*added)
+    return rows.groupBy("country", "product_category", "sub_category", "age_band").agg(
+        *added,
+        F.expr("bigint(NULL)" if source is None else "count(*)").alias("keys"),
         F.min("week_start_date").alias("first_week"),
         F.max("week_start_date").alias("last_week"),
         F.min("customer_age").alias("min_age"),
         F.max("customer_age").alias("max_age"),
-        F.count_if(F.col("state_flag") == NO_STATE).alias("null_states"),
-        F.count_if(F.col("geo_flag") == CITY_AS_STATE).alias("city_states"),
-        F.expr("count_if(revenue = 0) AS zero_revenue_rows"),
-        F.expr("count_if(gross_profit IS NULL OR revenue = 0) AS null_margin_rows"),
+        F.expr(f"sum(if(state_flag = '{NO_STATE}', total_rows, 0)) AS null_states"),
+        F.expr(f"sum(if(geo_flag = '{CITY_AS_STATE}', total_rows, 0)) AS city_states"),
+    )
+
+
+def health_audit(staged: DataFrame, source: Sequence[str] | None = ("sheet_id",)) -> DataFrame:
+    """One row: size, ranges, duplicated keys, flagged rows and totals."""
+    return health_of(fact_profile(staged, source))
+
+
+def health_of(profile: DataFrame) -> DataFrame:
+    """The row of `health_audit`, from a `fact_profile`."""
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(name)).alias(name)
+
+    totals = profile.agg(
+        total("total_rows"),
+        F.min("first_week").alias("first_week"),
+        F.max("last_week").alias("last_week"),
+        F.min("min_age").alias("min_age"),
+        F.max("max_age").alias("max_age"),
+        F.expr("if(count(*) = 0, 0, sum(total_rows - keys)) AS duplicate_rows"),
+        *map(total, ("null_states", "city_states", "zero_revenue_rows", "null_margin_rows")),
         F.count_distinct("sub_category").alias("sub_categories"),
-        F.zeroifnull(exact_sum("revenue")).alias("total_revenue"),
-        F.zeroifnull(exact_sum("gross_profit")).alias("total_gross_profit"),
+        total("revenue").alias("total_revenue"),
+        total("gross_profit").alias("total_gross_profit"),
     )
     margin = rounded_percent("total_gross_profit", "total_revenue", half_even=True)
-    return totals.select(
-        "total_rows",
-        "first_week",
-        "last_week",
-        "min_age",
-        "max_age",
-        (F.col("total_rows") - distinct_keys).alias("duplicate_rows"),
-        "null_states",
-        "city_states",
-        "zero_revenue_rows",
-        "null_margin_rows",
-        "sub_categories",
-        "total_revenue",
-        "total_gross_profit",
-        F.when(F.col("total_revenue") > 0, margin).otherwise(0.0).alias("overall_margin_pct"),
+    positive = F.col("total_revenue") > 0
+    return totals.withColumn("overall_margin_pct", F.when(positive, margin).otherwise(0.0))
+
+
+def audit_report(profile: DataFrame, columns: int) -> DataFrame:
+    """The whole audit of facts with so many `columns`, from their stored `fact_profile`.
+
+    Each row is an `item` of a `section`: 'health', 'null_pct', or the facts by 'country',
+    'product_category' and 'age_band'. It has a `figure` or a `week_value`, and is `flagged` if keys
+    are duplicated or a measure is null too often.
+    """
+    health = health_of(profile).withColumn("columns", F.lit(columns))
+    cells = (
+        f"'{name}', double(NULL), {name}"
+        if kind == "date"
+        else f"'{name}', double({name}), date(NULL)"
+        for name, kind in health.dtypes
+    )
+    figures = health.selectExpr(
+        "'health' AS section",
+        f"stack({len(health.columns)}, {', '.join(cells)}) AS (item, figure, week_value)",
+    )
+    shares = (
+        rounded_percent(f"sum(null_{name})", "sum(total_rows)", half_even=True).alias(name)
+        for name in MEASURES
+    )
+    nulls = profile.agg(F.lit("null_pct").alias("section"), *shares)
+    labels = (
+        profile.unpivot(
+            "total_rows", ["country", "product_category", "age_band"], "section", "item"
+        )
+        .where("item IS NOT NULL OR section = 'age_band'")
+        .groupBy("section", "item")
+        .agg(F.sum("total_rows").cast("double").alias("figure"))
     )
+    others = nulls.unpivot("section", list(MEASURES), "item", "figure").unionByName(labels)
+    flagged = f"""(section = 'null_pct' AND figure > {NULL_RATE_LIMIT_PCT})
+        OR (section = 'health' AND item = 'duplicate_rows' AND figure > 0)"""
+    report = figures.unionByName(others, allowMissingColumns=True)
+    return report.withColumn("flagged", F.expr(f"({flagged}) IS TRUE"))
 
 
 def sheet_ratios(staged: DataFrame) -> DataFrame:
@@ -92,12 +148,9 @@ def null_rate_audit(
 def duplicate_keys(facts: DataFrame) -> DataFrame:
     """Business keys with several rows, and how many different `versions` of the measures they have.
 
-    Most keys occur once. Counting key hashes, a much narrower shuffle, rules those out first.
+    The facts are scanned once, and copies are combined before they are shuffled.
     """
-    hashed = facts.withColumn("key_hash", fingerprint(BUSINESS_KEY))
-    repeated = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
-    suspects = join_lookup(hashed, repeated, ["key_hash"], "left_semi")
-    versions = suspects.groupBy(*BUSINESS_KEY, *MEASURES).agg(
+    versions = facts.groupBy(*BUSINESS_KEY, *MEASURES).agg(
         F.count("*").alias("copies"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),

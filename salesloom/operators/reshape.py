@@ -68,7 +68,11 @@ def cells_of_wide_table(wide: DataFrame) -> DataFrame:
 
 
 def cells_of_sheets(dated_sheets: DataFrame, source: Sequence[str] = ("file_id",)) -> DataFrame:
-    """The cell table of decoded files, each with its own column order and `week_dates`."""
+    """The cell table of decoded files, each with its own column order and `week_dates`.
+
+    If dates were guessed, each cell says in `date_guessed` whether its own was.
+    """
+    guessing = "week_guessed" in dated_sheets.columns
     places = {
         f"{column}_place": F.array_position("header", name).cast("int")
         for name, column in SHEET_HEADERS.items()
@@ -87,6 +91,7 @@ def cells_of_sheets(dated_sheets: DataFrame, source: Sequence[str] = ("file_id",
         F.get("header", "position").alias("week_raw"),
         F.get("week_dates", "position").alias("week_start_date"),
         "cell_text",
+        *([F.get("week_guessed", "position").alias("date_guessed")] if guessing else []),
     )
 
 
@@ -106,26 +111,38 @@ def pivot_measures(
     cells: DataFrame,
     source: Sequence[str] = ("sheet_id",),
     nullable_keys: Sequence[str] = NULLABLE_KEYS,
+    *,
+    count_voided: bool = False,
 ) -> DataFrame:
     """One fact for each source, segment and week that has a numeric cell.
 
     Repeated cells are summed, unit amounts included. A measure is null if it has no cell, or if
     its sum is infinite or too large. An unknown measure makes the fact but fills nothing. Segments
     are told apart by their exact text, and the age is typed only afterwards.
+
+    A fact is `date_guessed` if any of its cells is. On request, `voided_amounts` counts its
+    measures that are null although they have cells.
     """
     usable = numeric_cells(cells).where(has_key(nullable_keys) & F.isnotnull("week_start_date"))
     amounts = usable.withColumn("amount", to_decimal(F.col("cell_text"), _CELL_AMOUNT))
     sums = [_sum_of(label).alias(measure) for label, measure in MEASURE_LABELS.items()]
+    if "date_guessed" in cells.columns:
+        sums.append(F.bool_or("date_guessed").alias("date_guessed"))
+    if count_voided:
+        filled = (F.bool_or(F.col("measure_name") == label) for label in MEASURE_LABELS)
+        voided = (has & _sum_of(label).isNull() for has, label in zip(filled, MEASURE_LABELS))
+        sums.append(sum(each.cast("int") for each in voided).alias("voided_amounts"))
     facts = amounts.groupBy(*source, *DIMENSIONS, "week_start_date").agg(*sums)
     return facts.withColumn("customer_age", to_whole_number(F.col("customer_age")))
 
 
 def scrub_infinities(rows: DataFrame, amounts: Sequence[str] = MEASURES) -> DataFrame:
-    """Make floating-point amounts exact. Infinite, NaN and oversized values become null.
+    """Make amounts in text or floating point exact. Infinite, junk and oversized ones become null.
 
-    Facts from other systems pass through here first, since all later steps expect decimals.
+    Facts that are reloaded from CSV pass through here, since all later steps expect decimals.
     """
-    return rows.withColumns({name: F.col(name).try_cast(SHEET_AMOUNT) for name in amounts})
+    exact = {name: to_decimal(F.col(name).cast("string"), SHEET_AMOUNT) for name in amounts}
+    return rows.withColumns(exact)
 
 
 def _sum_of(measure_label: str) -> Column:

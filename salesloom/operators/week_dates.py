@@ -48,12 +48,14 @@ def date_csv_blocks(blocks: DataFrame, formats: Sequence[str] = HEADER_FORMATS)
 
 
 def date_workbook_weeks(sheets: DataFrame) -> DataFrame:
-    """Date each header on its own, as a day serial or as yyyy-MM-dd text."""
-    dates = F.transform(
-        "header", lambda name: F.coalesce(serial_date(name), strict_date(name, "yyyy-MM-dd"))
+    """Date each header on its own: a number as a day serial, and a text as yyyy-MM-dd."""
+    dates = F.zip_with(
+        "serials",
+        "header",
+        lambda serial, name: F.coalesce(serial_date(serial), strict_date(name, "yyyy-MM-dd")),
     )
     counted = _count_numeric_cells(sheets).withColumn("date_format", F.lit(None).cast("string"))
-    return with_column_once(counted, "week_dates", dates)
+    return with_column_once(counted, "week_dates", dates).drop("serials")
 
 
 def week_headers(dated_sheets: DataFrame) -> DataFrame:

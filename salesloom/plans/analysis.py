@@ -8,22 +8,17 @@ from pyspark.sql import functions as F
 from salesloom.errors import SalesloomError
 from salesloom.models.demographic import DemographicModel
 from salesloom.models.trend import trend_regression
+from salesloom.operators.cleaning import in_scope_facts
 from salesloom.operators.exclusions import exclusion_alert
 from salesloom.operators.reports import kpi_summary
 from salesloom.plans import exports
-from salesloom.plans.handover import describe, read_exported_facts
-from salesloom.plans.warehouse import CLEAN, STAGING, Warehouse
+from salesloom.plans.fact_reload import read_fact_files
+from salesloom.plans.handover import describe
+from salesloom.plans.warehouse import CLEAN, Warehouse
 from salesloom.session import run_together
-from salesloom.sources.large_files import read_numbered_lines
-from salesloom.sources.storage import require_input, spread_if_few_files
-from salesloom.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
-# What the input may be: the fact CSV that a reshaping job wrote, dealers' own twelve-column CSV
-# files, or a Parquet table of such files' numbered lines.
-INPUT_LAYOUTS = ("fact-csv", "dealer-csv", "line-table")
-
 # The summary's name for each export's row count.
 _ROW_COUNT_NAMES = {
     "state_financials": "state_rows",
@@ -41,14 +36,18 @@ def run_analysis(
     output_path: str,
     layout: str = "fact-csv",
     database: str | None = None,
+    *,
+    require_scope: bool = False,
 ) -> DataFrame:
     """Stage the input, replace every table and export, and return a one-row summary of the run.
 
-    The job stops before it changes anything if the input is absent.
+    The job stops before it changes anything if the input is absent. With `require_scope` it also
+    stops after staging if the allow-list admits none of the facts, as it is then the wrong list.
     """
-    require_input(spark, input_path)
     warehouse = Warehouse(spark, warehouse_path, database)
-    _stage(warehouse, input_path, layout)
+    staged = warehouse.stage_judged(read_fact_files(spark, input_path, layout))
+    if require_scope and in_scope_facts(staged, allow_list).isEmpty() and not staged.isEmpty():
+        raise SalesloomError("No staged sub-category is on the allow-list. Is it the right list?")
     warehouse.rebuild_from_staging(allow_list)
     return export_analysis(warehouse, output_path)
 
@@ -59,11 +58,12 @@ def export_analysis(warehouse: Warehouse, output_path: str) -> DataFrame:
     The models are fitted to the exported reports, so they cost no further pass over the facts.
     """
     spark, clean = warehouse.spark, warehouse.table(CLEAN)
-    reports, counts, kpis = run_together(
+    reports, counts, kpis, revenue = run_together(
         spark,
         lambda: exports.export_reports(clean, output_path),
         lambda: warehouse.row_counts().select("*", exclusion_alert()).first(),
         lambda: kpi_summary(clean).first(),
+        lambda: exports.clean_revenue(clean),
     )
     log.log(logging.WARNING if counts.alert else logging.INFO, "Rows: %s", describe(counts))
     log.info("Key figures: %s", describe(kpis))
@@ -72,7 +72,7 @@ def export_analysis(warehouse: Warehouse, output_path: str) -> DataFrame:
         spark,
         lambda: _fit_and_export_demographics(reports["demographic_summary"], output_path),
         lambda: trend_regression(monthly).first(),
-        lambda: dict(exports.confirmed_totals(reports).select("report", "row_count").collect()),
+        lambda: dict(row[:2] for row in exports.confirmed_totals(reports, revenue).collect()),
         lambda: exports.export_trend_model(monthly, output_path),
     )
     figures = [
@@ -93,16 +93,3 @@ def _fit_and_export_demographics(summary: DataFrame, output_path: str) -> Demogr
     model = DemographicModel(summary)
     exports.export_demographic_model(model, output_path)
     return model
-
-
-def _stage(warehouse: Warehouse, path: str, layout: str) -> None:
-    spark = warehouse.spark
-    if layout == "fact-csv":
-        warehouse.replace_table(STAGING, read_exported_facts(spark, path))
-    elif layout == "dealer-csv":
-        warehouse.stage_lines(read_numbered_lines(spark, [path]))
-    elif layout == "line-table":
-        lines = spark.read.schema(SCHEMAS["fact_lines"]).parquet(path)
-        warehouse.stage_lines(spread_if_few_files(lines, path))
-    else:
-        raise SalesloomError(f"No layout {layout!r}. The layouts are: {', '.join(INPUT_LAYOUTS)}")

@@ -1,6 +1,6 @@
 """Everything in one job: from delivered sheets and workbooks to the exported reports and models.
 
-The work folder gets `facts/`, `quarantine/`, `warehouse/` and `exports/`. The fact CSV is the
+The work folder gets all that a folder load writes, `warehouse/` and `exports/`. The fact CSV is the
 hand-over between the two halves. Once it is whole and audited, it is marked with a fingerprint of
 the files it came from. A restart over the same files finds the mark and skips the first half; any
 other set of files replaces everything.
@@ -8,46 +8,52 @@ other set of files replaces everything.
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.sums import totals
+from salesloom.functions.sums import exact_sum, totals
 from salesloom.plans.analysis import run_analysis
-from salesloom.plans.folder_etl import (
-    MIXED_SOURCE,
-    csv_sheets,
-    landed_sheets,
-    load_sheets,
-    mixed_sheets,
-    stored_workbook_sheets,
-)
+from salesloom.plans.folder_etl import MIXED_SOURCE, landed_sheets, load_sheets, table_sheets
 from salesloom.plans.warehouse import Warehouse
 from salesloom.sources import storage
-from salesloom.sources.landing import read_landing_folder
+from salesloom.sources.landing import read_landing_folder, unread_files
 from salesloom.sources.sheets import FILE_COLUMNS
 
 log = logging.getLogger(__name__)
 
 
 def run_landing_folder(
-    spark: SparkSession, landing: str, allow_list: DataFrame, work: str
+    spark: SparkSession,
+    landing: str,
+    allow_list: DataFrame,
+    work: str,
+    *,
+    guess_dates: bool = False,
+    require_scope: bool = False,
 ) -> Warehouse:
-    """Run the whole job over a folder in which CSV sheets and workbooks lie mixed."""
-    landed = read_landing_folder(spark, landing)
-    return _run(landed, lambda: landed_sheets(landed), allow_list, work)
+    """Run the whole job over a folder in which CSV sheets and workbooks lie mixed.
+
+    With `guess_dates`, week headers of any locale are dated, and the facts say where that was so.
+    """
+    files = [read_landing_folder(spark, landing), unread_files(spark, landing)]
+    _load_once(files, lambda: landed_sheets(spark, landing), work, guess_dates)
+    return _analyse(allow_list, work, require_scope)
 
 
 def run_sheets_to_reports(
-    csv_files: DataFrame, workbook_files: DataFrame, allow_list: DataFrame, work: str
+    csv_files: DataFrame,
+    workbook_files: DataFrame | None,
+    allow_list: DataFrame,
+    work: str,
+    *,
+    guess_dates: bool = False,
 ) -> Warehouse:
-    """Run the whole job over two file tables, and return the warehouse it published."""
-
-    def decode() -> DataFrame:
-        return mixed_sheets(csv_sheets(csv_files), stored_workbook_sheets(workbook_files))
-
-    files = csv_files.select(*FILE_COLUMNS).union(workbook_files.select(*FILE_COLUMNS))
-    return _run(files, decode, allow_list, work)
+    """Run the whole job over file tables, and return the warehouse it published."""
+    files = [table for table in (csv_files, workbook_files) if table is not None]
+    _load_once(files, lambda: table_sheets(csv_files, workbook_files), work, guess_dates)
+    return _analyse(allow_list, work, require_scope=False)
 
 
 def sales_by_file_kind(clean: DataFrame) -> DataFrame:
@@ -60,18 +66,32 @@ def sales_by_file_kind(clean: DataFrame) -> DataFrame:
     )
 
 
-def _run(
-    files: DataFrame, decode: Callable[[], DataFrame], allow_list: DataFrame, work: str
-) -> Warehouse:
-    spark = files.sparkSession
-    mark = f"{work}/facts/_MADE_FROM_{_fingerprint(files)}"
-    if storage.exists(spark, mark):
+def sales_on_guessed_dates(clean: DataFrame) -> DataFrame:
+    """This job's clean table by country and month, with the part whose week was guessed."""
+    return clean.groupBy("country", "year_month").agg(
+        F.count("*").alias("row_count"),
+        *totals("revenue", "gross_profit"),
+        F.count_if("date_guessed").alias("guessed_rows"),
+        F.zeroifnull(exact_sum("if(date_guessed, revenue, NULL)")).alias("guessed_revenue"),
+    )
+
+
+def _load_once(
+    tables: list[DataFrame], decode: Callable[[], DataFrame], work: str, guess_dates: bool
+) -> None:
+    files = reduce(DataFrame.union, (table.select(*FILE_COLUMNS) for table in tables))
+    mark = f"{work}/facts/_MADE_FROM_{_fingerprint(files)}{'_GUESSING' * guess_dates}"
+    if storage.exists(files.sparkSession, mark):
         log.info("These files were reshaped before; going on from %s/facts", work)
     else:
-        load_sheets(decode(), work, MIXED_SOURCE, audit=True)
-        storage.publish_text(spark, mark, "")
-    run_analysis(spark, f"{work}/facts", allow_list, f"{work}/warehouse", f"{work}/exports")
-    return Warehouse(spark, f"{work}/warehouse")
+        load_sheets(decode(), work, MIXED_SOURCE, audit=True, guess_dates=guess_dates)
+        storage.publish_text(files.sparkSession, mark, "")
+
+
+def _analyse(allow_list: DataFrame, work: str, require_scope: bool) -> Warehouse:
+    spark, folders = allow_list.sparkSession, (f"{work}/warehouse", f"{work}/exports")
+    run_analysis(spark, f"{work}/facts", allow_list, *folders, require_scope=require_scope)
+    return Warehouse(spark, folders[0])
 
 
 def _fingerprint(files: DataFrame) -> str:

@@ -1,11 +1,13 @@
 """The CSV exports for dashboards and stakeholders. Each replaces its own folder under `output`."""
 
+from decimal import Decimal
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.errors import SalesloomError
+from salesloom.functions.sums import exact_sum
 from salesloom.models.demographic import DemographicModel
 from salesloom.models.trend import trend_report
 from salesloom.plans.warehouse import ordered_report
@@ -46,8 +48,13 @@ def export_reports(clean: DataFrame, output: str) -> dict[str, DataFrame]:
     return written | export(state_totals, "subcategory_scoreboard", "monthly_trend")
 
 
-def confirmed_totals(exports: dict[str, DataFrame]) -> DataFrame:
-    """Each export's rows and revenue. They cut the same sales, so unequal revenue is an error."""
+def clean_revenue(clean: DataFrame) -> Decimal:
+    """The exact revenue of the clean facts, summed apart from every report."""
+    return clean.agg(F.zeroifnull(exact_sum("revenue"))).first()[0]
+
+
+def confirmed_totals(exports: dict[str, DataFrame], revenue: Decimal) -> DataFrame:
+    """Each export's rows and revenue as read back. It is an error unless that is the clean one."""
     each = [
         rows.agg(
             F.lit(name).alias("report"),
@@ -57,8 +64,8 @@ def confirmed_totals(exports: dict[str, DataFrame]) -> DataFrame:
         for name, rows in exports.items()
     ]
     totals = reduce(DataFrame.unionByName, each).toArrow()
-    if len(totals["total_revenue"].unique()) > 1:
-        raise SalesloomError(f"The exports disagree; did the input change? {totals.to_pylist()}")
+    if wrong := [row for row in totals.to_pylist() if row["total_revenue"] != revenue]:
+        raise SalesloomError(f"These exports disagree with the clean revenue of {revenue}: {wrong}")
     return each[0].sparkSession.createDataFrame(totals)
 
 

@@ -1,11 +1,11 @@
-"""Turn delivered CSV sheets and workbooks into the fact CSV, quarantining files that are unfit.
+"""Turn delivered CSV sheets and workbooks into the fact CSV, and account for all that is lost.
 
-`files` is a file table (`file_id`, `file_name`, `received_at`, `content`), such as
-`read_landing_folder` gives. The output folder gets `facts/` and `quarantine/`.
+`files` is a file table (`file_id`, `file_name`, `received_at`, `content`). Each file is read and
+decoded once. The output folder gets `facts/` and `quarantine/`; an audited load adds `audit/` and
+`losses/`, and one that guesses dates `guessed_headers/`.
 """
 
 import logging
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,19 +13,21 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.operators import week_dates
-from salesloom.operators.date_guessing import with_guessed_dates
+from salesloom.operators.date_guessing import guessed_headers, with_guessed_dates
 from salesloom.operators.reshape import cells_of_sheets, pivot_measures
-from salesloom.plans.handover import audit_and_export, describe, export_facts
+from salesloom.operators.sheet_losses import LOSSES, cell_accounts, loss_report
+from salesloom.plans.handover import audit_and_export_stored, describe, export_facts
 from salesloom.session import run_together
 from salesloom.sources.csv_files import write_csv
-from salesloom.sources.landing import read_landing_folder
-from salesloom.sources.large_files import cut_into_blocks, read_sheet_blocks
+from salesloom.sources.landing import read_landing_folder, unread_files
+from salesloom.sources.large_files import read_sheet_blocks, sheet_blocks
 from salesloom.sources.sheets import (
     FILE_COLUMNS,
     decode_csv_sheets,
     decode_workbooks,
     is_accepted,
     is_workbook_name,
+    refuse_unread,
     refused_files,
 )
 from salesloom.sources.storage import materialize
@@ -34,58 +36,79 @@ log = logging.getLogger(__name__)
 
 MIXED_SOURCE = ("file_kind", "file_id")
 
-# A CSV sheet larger than this is decoded in blocks, by many tasks.
+# A CSV sheet larger than this is decoded in blocks, by many tasks. The rows are the same.
 MAX_WHOLE_FILE_BYTES = 8 * 1024 * 1024
+_BLOCKS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class FolderEtlResult:
-    """What a load wrote, as it reads back, and what it found. `health` is None without an audit."""
+    """What a load wrote, as it reads back, and what it found. The last three need an audit."""
 
     facts: DataFrame
-    health: Row | None
     quarantine: DataFrame
     counts: Row
+    health: Row | None = None
+    audit: DataFrame | None = None
+    losses: DataFrame | None = None
 
 
 def csv_sheets(files: DataFrame) -> DataFrame:
-    """CSV files as decoded sheets with dated weeks. A large file is shared out in blocks."""
+    """CSV files as stored sheets with dated weeks, from one read of their content.
+
+    That pass only cuts a large file into blocks, which are then shared out and decoded.
+    """
+    text = F.col("content").cast("string")
     is_large = F.octet_length("content") > MAX_WHOLE_FILE_BYTES
-    large = files.where(is_large)
-    if large.isEmpty():
-        return _from_whole_files(files)
-    from_blocks = _from_blocks(cut_into_blocks(large))
-    return _from_whole_files(files.where(~is_large)).unionByName(from_blocks)
+    parts = files.select(
+        *FILE_COLUMNS,
+        F.when(~is_large, text).alias("content"),
+        F.explode_outer(F.when(is_large, sheet_blocks(text))).alias("block"),
+    )
+    decoded = week_dates.date_csv_weeks(decode_csv_sheets(parts, "block"))
+    stored = materialize(decoded, "sheets", bulky=True)
+    whole = stored.where("block IS NULL").drop("block")
+    blocks = stored.where("block IS NOT NULL").selectExpr(*FILE_COLUMNS, "block AS content")
+    count = blocks.count()
+    if not count:
+        return whole
+    return whole.unionByName(_from_blocks(blocks.repartition(-(-count // _BLOCKS_PER_TASK))))
 
 
 def workbook_sheets(files: DataFrame) -> DataFrame:
-    """Workbooks as decoded sheets with dated weeks."""
-    return week_dates.date_workbook_weeks(decode_workbooks(files))
-
+    """Workbooks as stored sheets with dated weeks."""
+    decoded = week_dates.date_workbook_weeks(decode_workbooks(files))
+    return materialize(decoded, "workbooks", bulky=True)
 
-def stored_workbook_sheets(files: DataFrame) -> DataFrame:
-    """`workbook_sheets` for repeated reads. Unlike CSV, they cost less to store than to redo."""
-    return materialize(workbook_sheets(files), "workbooks", bulky=True)
 
-
-def mixed_sheets(from_csv: DataFrame, from_workbooks: DataFrame) -> DataFrame:
+def table_sheets(csv_files: DataFrame, workbook_files: DataFrame | None) -> DataFrame:
     """The sheets of both kinds of file in one table, told apart by `MIXED_SOURCE`."""
-    return from_csv.withColumn("file_kind", F.lit("csv")).unionByName(
-        from_workbooks.withColumn("file_kind", F.lit("workbook"))
+    if workbook_files is None:
+        return _of_kind(csv_sheets(csv_files), "csv")
+    from_csv, from_workbooks = run_together(
+        csv_files.sparkSession, lambda: csv_sheets(csv_files), lambda: workbook_sheets(
+            workbook_files
+        )
     )
+    return _of_kind(from_csv, "csv").unionByName(_of_kind(from_workbooks, "workbook"))
 
 
-def landed_sheets(landed: DataFrame) -> DataFrame:
-    """`mixed_sheets` for all files of a landing folder. Strays are checked as CSV, and refused."""
+def landed_sheets(spark: SparkSession, landing: str) -> DataFrame:
+    """`table_sheets` for every file in a landing folder. Strays are checked as CSV, and refused."""
+    landed = read_landing_folder(spark, landing)
     text_files = landed.where(~is_workbook_name())
     is_large = F.col("length") > MAX_WHOLE_FILE_BYTES
-    from_csv = _from_whole_files(text_files.where(~is_large))
-    # These paths are part of the folder's listing, which Spark holds in this process anyway.
-    large = [_as_pattern(row.path) for row in text_files.where(is_large).select("path").collect()]
-    if large:
-        blocks = read_sheet_blocks(landed.sparkSession, large)
-        from_csv = from_csv.unionByName(_from_blocks(blocks))
-    return mixed_sheets(from_csv, stored_workbook_sheets(landed.where(is_workbook_name())))
+    sheets = table_sheets(text_files.where(~is_large), landed.where(is_workbook_name()))
+    if not text_files.where(is_large).select("path").isEmpty():
+        large = F.expr(
+            f"""_metadata.file_size > {MAX_WHOLE_FILE_BYTES}
+                AND NOT endswith(lower(_metadata.file_name), '.xlsx')"""
+        )
+        blocks = read_sheet_blocks(spark, [landing], only=large)
+        sheets = sheets.unionByName(_of_kind(_from_blocks(blocks), "csv"))
+    kind = F.when(is_workbook_name(), "workbook").otherwise("csv")
+    unread = refuse_unread(unread_files(spark, landing)).withColumn("file_kind", kind)
+    return sheets.unionByName(unread, allowMissingColumns=True)
 
 
 def facts_of(sheets: DataFrame, source: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -97,7 +120,7 @@ def run_folder_etl(
     spark: SparkSession, landing: str, output: str, *, guess_dates: bool = False
 ) -> FolderEtlResult:
     """Load and audit all CSV sheets and workbooks that lie in a landing folder."""
-    sheets = landed_sheets(read_landing_folder(spark, landing))
+    sheets = landed_sheets(spark, landing)
     return load_sheets(sheets, output, MIXED_SOURCE, audit=True, guess_dates=guess_dates)
 
 
@@ -109,47 +132,66 @@ def load_sheets(
     audit: bool = False,
     guess_dates: bool = False,
 ) -> FolderEtlResult:
-    """Replace the facts and the quarantine under `output`. Each takes one pass over `sheets`.
+    """Replace what an earlier load wrote under `output`. No finding stops the load.
 
     With `guess_dates`, week headers that fit no listed format are dated too.
     """
-    dated = with_guessed_dates(sheets) if guess_dates else sheets
-    facts, facts_path = facts_of(dated, source), f"{output}/facts"
+    spark = sheets.sparkSession
+    if guess_dates:
+        sheets = _with_logged_guesses(sheets, f"{output}/guessed_headers")
+
+    def make_facts() -> DataFrame:
+        facts = pivot_measures(cells_of_sheets(sheets, source), source, count_voided=audit)
+        return materialize(facts, "facts") if audit else export_facts(facts, f"{output}/facts")
+
+    def account_for_files() -> list:
+        labels = (column for column in source if column not in FILE_COLUMNS)
+        files = materialize(cell_accounts(sheets, *labels), "file-log")
+        return [files, write_csv(refused_files(files), f"{output}/quarantine"), _log_losses(files)]
+
+    facts, (files, quarantine, counts) = run_together(spark, make_facts, account_for_files)
+    if not audit:
+        return FolderEtlResult(facts, quarantine, counts)
+    # A segment's week that two files report is counted twice, so keys are compared across files.
+    audited, losses = run_together(
+        spark,
+        lambda: audit_and_export_stored(facts.drop("voided_amounts"), f"{output}/facts", source=()),
+        lambda: _store_losses(loss_report(files, facts, list(source)), f"{output}/losses"),
+    )
+    report = write_csv(audited.report, f"{output}/audit")
+    return FolderEtlResult(audited.facts, quarantine, counts, audited.health, report, losses)
 
-    def hand_over() -> tuple[DataFrame, Row | None]:
-        if audit:
-            return audit_and_export(facts, facts_path, source)
-        return export_facts(facts, facts_path), None
 
-    (exported, health), (quarantine, counts) = run_together(
-        sheets.sparkSession, hand_over, lambda: _account_for_files(dated, f"{output}/quarantine")
-    )
-    log.info("Sheets: %s", describe(counts))
-    return FolderEtlResult(exported, health, quarantine, counts)
+def _from_blocks(blocks: DataFrame) -> DataFrame:
+    return week_dates.date_csv_blocks(decode_csv_sheets(blocks))
 
 
-def _from_whole_files(files: DataFrame) -> DataFrame:
-    return week_dates.date_csv_weeks(decode_csv_sheets(files))
+def _of_kind(sheets: DataFrame, kind: str) -> DataFrame:
+    return sheets.withColumn("file_kind", F.lit(kind))
 
 
-def _from_blocks(blocks: DataFrame) -> DataFrame:
-    return week_dates.date_csv_blocks(decode_csv_sheets(blocks))
+def _with_logged_guesses(sheets: DataFrame, path: str) -> DataFrame:
+    guesses = guessed_headers(sheets)
+    write_csv(sheets.select("file_id", "file_name").distinct().join(guesses, "file_id"), path)
+    return with_guessed_dates(sheets, guesses)
 
 
-def _account_for_files(sheets: DataFrame, quarantine_path: str) -> tuple[DataFrame, Row]:
-    """Quarantine the refused files, and count the files and the cells under undated headers."""
-    per_file = sheets.groupBy(*FILE_COLUMNS, "status", "missing_columns").agg(
-        F.sum(week_dates.undated_cells(F.col("week_dates"))).alias("undated")
-    )
-    files = materialize(per_file, "file-log")
+def _log_losses(files: DataFrame) -> Row:
     counts = files.agg(
         F.count_if(is_accepted()).alias("accepted_files"),
         F.count_if(~is_accepted()).alias("refused_files"),
-        F.zeroifnull(F.sum("undated")).alias("undated_cells"),
-    )
-    return write_csv(refused_files(files), quarantine_path), counts.first()
-
-
-def _as_pattern(path: str) -> str:
-    """The glob pattern that matches only this path."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in (*LOSSES, "null_key_rows")),
+        F.expr("count_if(missing_measures != '') AS files_lacking_measures"),
+    ).first()
+    log.log(logging.WARNING if any(counts[1:]) else logging.INFO, "Sheets: %s", describe(counts))
+    return counts
+
+
+def _store_losses(report: DataFrame, path: str) -> DataFrame:
+    stored = write_csv(report, path)
+    barren, voided = stored.selectExpr("count_if(fact_rows = 0)", "sum(voided_amounts)").first()
+    if barren:
+        log.warning("%d accepted files give no fact; see %s", barren, path)
+    if voided:
+        log.warning("%d amounts are infinite or too large, and were left empty", voided)
+    return stored

@@ -2,21 +2,46 @@
 
 import logging
 from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from salesloom.errors import MissingColumnsError, SalesloomError
+from salesloom.functions.cells import to_whole_number
+from salesloom.functions.csv_text import csv_fields
+from salesloom.functions.dates import strict_date
 from salesloom.operators.derive import with_derived_columns
-from salesloom.operators.fact_audits import health_audit
-from salesloom.schema import FACT_COLUMNS, SHEET_AMOUNT, fact_ddl
-from salesloom.sources.csv_files import read_csv, read_csv_header, write_csv
+from salesloom.operators.fact_audits import audit_report, fact_profile, health_of
+from salesloom.operators.reshape import scrub_infinities
+from salesloom.schema import FACT_COLUMNS
+from salesloom.session import run_together
+from salesloom.sources.csv_files import read_csv_header, read_csv_texts, write_csv
+from salesloom.sources.fact_lines import DATE_FORMAT, NUMBER_COLUMNS, number_outcomes, split_judged
+from salesloom.sources.landing import file_identity
 from salesloom.sources.storage import exists, materialize, require_input
 
 log = logging.getLogger(__name__)
 
-# The columns that may stand before the facts' own to say where each came from.
-_SOURCE_DDL = "sheet_id bigint, file_kind string, file_id bigint"
+# The columns that may stand beside the facts' own to say where each came from.
+_ORIGIN_TYPES = {
+    "sheet_id": "bigint",
+    "file_kind": "string",
+    "file_id": "bigint",
+    "date_guessed": "boolean",
+}
+
+# The log shows this many rows of an audit, and leaves out the rarest labels if there are more.
+_LOGGED_AUDIT_ROWS = 200
+
+
+class AuditedFacts(NamedTuple):
+    """Exported facts as they read back, their `health_audit`, and the whole `audit_report`."""
+
+    facts: DataFrame
+    health: Row
+    report: DataFrame
 
 
 def export_facts(facts: DataFrame, path: str) -> DataFrame:
@@ -24,11 +49,11 @@ def export_facts(facts: DataFrame, path: str) -> DataFrame:
     return write_csv(with_derived_columns(facts), path)
 
 
-def read_exported_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a fact CSV with the declared types. Columns go by name; source columns are optional.
+def judge_exported_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a fact CSV as `judge_fact_lines` reads dealers' files. Columns go by name.
 
-    The derived columns are computed afresh rather than parsed, so that a file from another tool,
-    or one corrected by hand, cannot contradict itself.
+    No value stops the read: an infinite, missing or junk number is null, and an age of '30.0' is
+    30. A record with a bad date or number of fields has a `reason`, its `file_name` and its text.
     """
     require_input(spark, path)
     if exists(spark, f"{path}/_temporary"):
@@ -37,29 +62,85 @@ def read_exported_facts(spark: SparkSession, path: str) -> DataFrame:
     absent = [name for name in FACT_COLUMNS if name not in header]
     if absent:
         raise MissingColumnsError(absent)
-    declared = StructType.fromDDL(f"{_SOURCE_DDL}, {fact_ddl(SHEET_AMOUNT)}")
-    known = [name for name in declared.names if name in header]
-    schema = StructType(
-        [declared[name] if name in known else StructField(name, StringType()) for name in header]
+    _, file_name, _ = file_identity()
+    texts = read_csv_texts(spark, path, header).select("*", file_name, F.struct("*").alias("text"))
+    origins = {
+        name: F.col(name).try_cast(kind) for name, kind in _ORIGIN_TYPES.items() if name in header
+    }
+    typed = scrub_infinities(texts).withColumns(
+        {
+            **origins,
+            "customer_age": to_whole_number(F.col("customer_age")),
+            "week_start_date": strict_date(F.col("week_start_date"), DATE_FORMAT),
+        }
+    )
+    reason = (
+        F.when(F.array_size(csv_fields(F.col("malformed"))) < len(header), "too_few_fields")
+        .when(F.isnotnull("malformed"), "too_many_fields")
+        .when(F.col("text.week_start_date") == "week_start_date", "header")
+        .when(F.isnull("week_start_date"), "bad_date")
+    )
+    line = F.coalesce("malformed", F.to_csv(F.col("text").dropFields("malformed"), {"escape": '"'}))
+    return typed.select(
+        *origins,
+        *FACT_COLUMNS,
+        number_outcomes({name: F.col("text")[name] for name in NUMBER_COLUMNS}),
+        "file_name",
+        F.when(reason.isNotNull(), line).alias("line_text"),
+        reason.alias("reason"),
     )
-    return with_derived_columns(read_csv(spark, path, schema).select(known))
+
+
+def read_exported_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The facts of a fact CSV, without the records that `judge_exported_facts` rejects.
+
+    The derived columns are computed afresh rather than parsed, so that a file from another tool,
+    or one corrected by hand, cannot contradict itself.
+    """
+    facts, _ = split_judged(judge_exported_facts(spark, path))
+    return with_derived_columns(facts)
 
 
 def source_columns(facts: DataFrame) -> list[str]:
-    """The columns that say where each of these facts came from."""
-    return facts.columns[: facts.columns.index(FACT_COLUMNS[0])]
+    """The columns that say which sheet or file each of these facts came from."""
+    return [name for name in ("sheet_id", "file_kind", "file_id") if name in facts.columns]
+
+
+def audit_facts(facts: DataFrame, source: Sequence[str]) -> tuple[Row, DataFrame]:
+    """The health row and the whole audit of facts, from one pass over them. Both are logged."""
+    derived = with_derived_columns(facts.select(*source, *FACT_COLUMNS))
+    profile = materialize(fact_profile(derived, source), "fact-profile")
+    report = audit_report(profile, columns=len(derived.columns) - len(source))
+    health, _ = run_together(
+        facts.sparkSession, health_of(profile).first, lambda: _log_audit(report)
+    )
+    return health, report
+
+
+def audit_and_export(facts: DataFrame, path: str, source: Sequence[str]) -> AuditedFacts:
+    """Audit freshly made facts, and export them whatever the audit finds."""
+    return audit_and_export_stored(materialize(facts, "facts"), path, source)
 
 
-def audit_and_export(facts: DataFrame, path: str, source: Sequence[str]) -> tuple[DataFrame, Row]:
-    """Log the health audit of freshly made facts, then export them whatever it found."""
-    stored = materialize(facts, "facts")
-    health = health_audit(with_derived_columns(stored), source).first()
-    log.info("Health audit: %s", describe(health))
-    if health.duplicate_rows:
-        log.warning("%d facts repeat a business key and may double revenue", health.duplicate_rows)
-    return export_facts(stored, path), health
+def audit_and_export_stored(stored: DataFrame, path: str, source: Sequence[str]) -> AuditedFacts:
+    """`audit_and_export` for facts that are cheap to read twice."""
+    exported, findings = run_together(
+        stored.sparkSession, lambda: export_facts(stored, path), lambda: audit_facts(stored, source)
+    )
+    return AuditedFacts(exported, *findings)
 
 
 def describe(figures: Row) -> str:
     """A row of figures as one line for the log."""
     return ", ".join(f"{name}={value}" for name, value in figures.asDict().items())
+
+
+def _log_audit(report: DataFrame) -> None:
+    is_label = F.col("section").isin("country", "product_category")
+    rows = report.orderBy(is_label, F.desc("figure")).take(_LOGGED_AUDIT_ROWS)
+    for section, own in groupby(sorted(rows, key=lambda row: row.section), lambda row: row.section):
+        items = ", ".join(f"{row.item}={row.week_value or row.figure}" for row in own)
+        log.info("Audit, %s: %s", section, items)
+    for row in rows:
+        if row.flagged:
+            log.warning("Audit, %s: %s is %s", row.section, row.item, row.figure)

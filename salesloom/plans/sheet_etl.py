@@ -16,10 +16,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SheetEtlResult:
-    """The facts as they read back, their health audit, and the row of `reshape_losses`."""
+    """The facts as they read back, their audit in short and whole, and `reshape_losses`."""
 
     facts: DataFrame
     health: Row
+    audit: DataFrame
     losses: Row
 
 
@@ -31,7 +32,7 @@ def run_sheet_etl(spark: SparkSession, input_path: str, output_path: str) -> She
     require_input(spark, input_path)
     wide = standardise_names(spread_if_few_files(spark.read.parquet(input_path), input_path))
     facts = pivot_measures(cells_of_wide_table(wide))
-    (exported, health), losses = run_together(
+    audited, losses = run_together(
         spark,
         lambda: audit_and_export(facts, output_path, ["sheet_id"]),
         lambda: reshape_losses(wide).first(),
@@ -40,4 +41,4 @@ def run_sheet_etl(spark: SparkSession, input_path: str, output_path: str) -> She
     for measure, sheets in sorted(losses.sheets_lacking.items()):
         if sheets:
             log.warning("%d sheets have no value for %s", sheets, measure)
-    return SheetEtlResult(exported, health, losses)
+    return SheetEtlResult(*audited, losses)

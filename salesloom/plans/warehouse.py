@@ -12,7 +12,7 @@ from salesloom.operators.cleaning import clean_facts, with_rule_flags
 from salesloom.operators.derive import with_derived_columns
 from salesloom.session import run_together
 from salesloom.sources import storage
-from salesloom.sources.fact_lines import parse_fact_lines
+from salesloom.sources.fact_lines import judge_fact_lines, split_judged
 
 STAGING = "stg_sales_raw"
 ALLOW_LIST = "allowed_sub_categories"
@@ -74,7 +74,11 @@ class Warehouse:
 
     def stage_lines(self, lines: DataFrame) -> DataFrame:
         """Replace the staging table from lines of fact CSV files, and the rejected lines too."""
-        facts, rejected = parse_fact_lines(lines)
+        return self.stage_judged(judge_fact_lines(lines))
+
+    def stage_judged(self, judged: DataFrame) -> DataFrame:
+        """`stage_lines` for judged lines. They are stored first, so that each is parsed once."""
+        facts, rejected = split_judged(storage.materialize(judged.drop("outcomes"), "judged-lines"))
         staged, _ = run_together(
             self.spark,
             lambda: self.replace_table(STAGING, with_derived_columns(facts)),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.cells import to_whole_number
 from salesloom.operators import cleaning, exclusions, fact_audits, reshape
+from salesloom.operators.common import decimals_to_doubles
 from salesloom.plans.folder_etl import csv_sheets, workbook_sheets
 from salesloom.plans.handover import export_facts, read_exported_facts
 from salesloom.plans.warehouse import Warehouse
@@ -18,7 +19,6 @@ from salesloom.queries.inputs import (
     wide_rows,
     workbook_files,
 )
-from salesloom.queries.quality import health_audit
 from salesloom.schema import BUSINESS_KEY
 from salesloom.sources import sheets
 from salesloom.sources.fact_lines import parse_fact_lines
@@ -137,20 +137,26 @@ def state_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The health audit's totals alone, which need no shuffle of the facts."""
-    totals = ("total_rows", "total_revenue", "total_gross_profit", "overall_margin_pct")
-    return health_audit(spark, data_dir).select(*totals)
+    """The facts' numbers of rows and columns and their totals, which need no shuffle of them."""
+    columns = staged_facts(spark, data_dir).drop("sheet_id", "loaded_at").columns
+    return _health(spark, data_dir).select(
+        "total_rows",
+        F.lit(len(columns)).alias("total_columns"),
+        "total_revenue",
+        "total_gross_profit",
+        "overall_margin_pct",
+    )
 
 
 def health_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health audit's counts of flagged rows alone."""
     counts = ("null_states", "city_states", "zero_revenue_rows", "null_margin_rows")
-    return health_audit(spark, data_dir).select(*counts)
+    return _health(spark, data_dir).select(*counts)
 
 
 def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health audit's ranges of weeks and ages alone."""
-    return health_audit(spark, data_dir).select("first_week", "last_week", "min_age", "max_age")
+    return _health(spark, data_dir).select("first_week", "last_week", "min_age", "max_age")
 
 
 def allowlist_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,3 +216,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tally(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
+
+
+def _health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decimals_to_doubles(fact_audits.health_audit(staged_facts(spark, data_dir), source=None))

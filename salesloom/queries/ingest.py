@@ -6,6 +6,7 @@ from salesloom.operators import reshape
 from salesloom.operators.date_guessing import guess_week_dates
 from salesloom.operators.week_dates import week_headers
 from salesloom.plans import folder_etl
+from salesloom.plans.fact_reload import run_fact_reload
 from salesloom.plans.handover import export_facts
 from salesloom.plans.sheet_etl import run_sheet_etl
 from salesloom.plans.warehouse import Warehouse
@@ -13,6 +14,7 @@ from salesloom.queries.inputs import (
     csv_files,
     fact_lines,
     facts_to_store,
+    locale_files,
     wide_rows,
     workbook_files,
 )
@@ -37,11 +39,27 @@ def csv_sheet_folder_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_folder_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts on the first tab of all readable and complete workbooks."""
-    sheets = folder_etl.stored_workbook_sheets(workbook_files(spark, data_dir))
+    sheets = folder_etl.workbook_sheets(workbook_files(spark, data_dir))
     result = folder_etl.load_sheets(sheets, scratch_path(spark, "workbooks"))
     return result.facts.select("file_id", *FACT_COLUMNS)
 
 
+def audited_folder_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all sheets and workbooks, and read the audit that is stored beside their facts."""
+    return _audited_load(spark, data_dir).audit
+
+
+def landing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all sheets and workbooks, and read what became of each one's filled cells."""
+    return _audited_load(spark, data_dir).losses.drop("file_name")
+
+
+def tolerant_fact_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the fact files, and count each one's missing, infinite, junk and loaded numbers."""
+    lines, output = table_path(data_dir, "fact_lines"), scratch_path(spark, "fact-reload")
+    return run_fact_reload(spark, lines, output, layout="line-table").accounts
+
+
 def fact_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All weekly facts with their derived columns, written as CSV and read back."""
     return export_facts(facts_to_store(spark, data_dir), scratch_path(spark, "fact-csv"))
@@ -65,8 +83,9 @@ def week_header_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guessed_week_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The week columns of accepted CSV sheets, dated also where no listed format fits them."""
-    return guess_week_dates(week_header_dates(spark, data_dir))
+    """The week columns of all accepted CSV sheets, dated also where no listed format fits them."""
+    files = csv_files(spark, data_dir).unionByName(locale_files(spark, data_dir))
+    return guess_week_dates(week_headers(folder_etl.csv_sheets(files)))
 
 
 def unpivot_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +94,9 @@ def unpivot_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select(
         "sheet_id", *reshape.ROW_LABELS, "week_raw", "cell_value", "week_start_date"
     )
+
+
+def _audited_load(spark: SparkSession, data_dir: str) -> folder_etl.FolderEtlResult:
+    sheets = folder_etl.table_sheets(csv_files(spark, data_dir), workbook_files(spark, data_dir))
+    output = scratch_path(spark, "folder-load")
+    return folder_etl.load_sheets(sheets, output, folder_etl.MIXED_SOURCE, audit=True)

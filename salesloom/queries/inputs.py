@@ -17,6 +17,11 @@ def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_files", spread=True)
 
 
+def locale_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV sheets whose exports write dates in local ways."""
+    return read_table(spark, data_dir, "locale_sheet_files", spread=True)
+
+
 def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered workbooks, one row for each file."""
     return read_table(spark, data_dir, "workbook_files", spread=True)

@@ -68,3 +68,8 @@ def revenue_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_shift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which markets, products and genders account for the step in revenue of August 2015."""
     return markets.level_shift_drivers(clean_sales(spark, data_dir))
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a cohort's buyers keep buying, and what each has brought in, month by month."""
+    return cohorts.cohort_lifetime_value(clean_sales(spark, data_dir))

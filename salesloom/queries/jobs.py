@@ -6,14 +6,20 @@ from salesloom.operators.common import decimals_to_doubles
 from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.exclusions import row_count_listing
 from salesloom.plans.analysis import run_analysis
-from salesloom.plans.end_to_end import run_sheets_to_reports, sales_by_file_kind
-from salesloom.plans.exports import confirmed_totals, export_reports
+from salesloom.plans.end_to_end import (
+    run_sheets_to_reports,
+    sales_by_file_kind,
+    sales_on_guessed_dates,
+)
+from salesloom.plans.exports import clean_revenue, confirmed_totals, export_reports
+from salesloom.plans.fact_repair import run_fact_repair
 from salesloom.plans.warehouse import CLEAN, Warehouse
 from salesloom.queries.inputs import (
     allow_list,
     clean_sales,
     csv_files,
     facts_to_store,
+    locale_files,
     workbook_files,
 )
 from salesloom.sources.storage import scratch_path
@@ -36,8 +42,9 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four dashboard reports, and give each one's rows and revenue as read back."""
-    exports = export_reports(clean_sales(spark, data_dir), scratch_path(spark, "exports"))
-    return decimals_to_doubles(confirmed_totals(exports))
+    clean = clean_sales(spark, data_dir)
+    exports = export_reports(clean, scratch_path(spark, "exports"))
+    return decimals_to_doubles(confirmed_totals(exports, clean_revenue(clean)))
 
 
 def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +69,24 @@ def sheets_to_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_path(spark, "sheets-to-reports"),
     )
     return decimals_to_doubles(sales_by_file_kind(warehouse.table(CLEAN)))
+
+
+def date_fallback_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run everything from sheets with local dates, and show how much revenue rests on guesses."""
+    warehouse = run_sheets_to_reports(
+        locale_files(spark, data_dir),
+        None,
+        allow_list(spark, data_dir),
+        scratch_path(spark, "local-dates"),
+        guess_dates=True,
+    )
+    return decimals_to_doubles(sales_on_guessed_dates(warehouse.table(CLEAN)))
+
+
+def fact_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend spellings, categories and amounts, republish the clean table, and list what changed."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    result = run_fact_repair(
+        warehouse, facts_to_store(spark, data_dir), allow_list(spark, data_dir)
+    )
+    return result.changes.drop("old")

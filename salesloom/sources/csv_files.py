@@ -4,8 +4,10 @@ Quotes are doubled as spreadsheets expect, and spaces are kept. A null is an emp
 empty text is a pair of quotes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesloom.sources.storage import claim_output
 
@@ -49,6 +51,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     )
 
 
+def read_csv_texts(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """Read every field as text. A record with another number of fields is given in `malformed`."""
+    schema = StructType([StructField(name, StringType()) for name in (*header, "malformed")])
+    return (
+        spark.read.schema(schema)
+        .options(**_DIALECT, columnNameOfCorruptRecord="malformed", columnPruning=False)
+        .csv(path, multiLine=True, nullValue=_NULL_ON_READ, enforceSchema=False)
+    )
+
+
 def read_csv_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV folder."""
     return spark.read.options(**_DIALECT).csv(path).columns

@@ -1,5 +1,7 @@
 """Typing the lines of dealers' fact CSV files, and setting aside those that are not facts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +11,24 @@ from salesloom.functions.dates import strict_date
 from salesloom.operators.common import with_column_once
 from salesloom.schema import DIMENSIONS, FACT_COLUMNS, MEASURES, STAGED_AMOUNT
 
-_DATE_FORMAT = "yyyy-MM-dd"
+DATE_FORMAT = "yyyy-MM-dd"
+NUMBER_COLUMNS = ("customer_age", *MEASURES)
 
+# What becomes of a number's field. Junk, oversized values and fractional ages are 'rejected'.
+OUTCOMES = ("missing", "infinite", "rejected", "loaded")
+
+# What is kept of a line only if it is rejected.
+_LINE_COLUMNS = ("file_name", "received_at", "line_text")
 
-def parse_fact_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split numbered lines into typed facts and rejected lines with a `reason`.
+
+def judge_fact_lines(lines: DataFrame) -> DataFrame:
+    """Parse numbered lines once: `FACT_COLUMNS`, `outcomes`, and the `reason` if it is no fact.
 
     A line is a fact if it has exactly the twelve declared fields and a valid week. Any other bad
-    value, infinities included, only makes its own field null.
+    value, infinities included, only makes its own field null. Only rejected lines keep their text.
     """
     split = with_column_once(lines, "fields", csv_fields(F.col("line_text")))
-    dated = with_column_once(split, "week", strict_date(_field("week_start_date"), _DATE_FORMAT))
+    dated = with_column_once(split, "week", strict_date(_field("week_start_date"), DATE_FORMAT))
     reason = (
         F.when(F.col("line_text") == "", "empty_line")
         .when(F.size("fields") < len(FACT_COLUMNS), "too_few_fields")
@@ -27,24 +36,69 @@ def parse_fact_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(_field("week_start_date") == "week_start_date", "header")
         .when(F.isnull("week"), "bad_date")
     )
-    judged = dated.withColumn("reason", reason)
-    # A header is expected on the first line, and a fault anywhere else.
-    rejected = judged.where("reason IS NOT NULL AND NOT (reason = 'header' AND line_no = 1)")
-    return _typed(judged.where("reason IS NULL")), rejected.select(*lines.columns, "reason")
+    measure_fields = F.slice("fields", -len(MEASURES), len(MEASURES))
+    amounts = F.transform(measure_fields, lambda text: to_decimal(text, STAGED_AMOUNT))
+    typed = dated.withColumn("amounts", amounts).withColumns(
+        {
+            **{dimension: null_if_missing(_field(dimension)) for dimension in DIMENSIONS},
+            "customer_age": to_whole_number(_field("customer_age")),
+            "week_start_date": F.col("week"),
+            **{measure: F.get("amounts", place) for place, measure in enumerate(MEASURES)},
+            "reason": reason,
+            "line_text": F.when(reason.isNotNull(), F.col("line_text")),
+        }
+    )
+    outcomes = number_outcomes({name: _field(name) for name in NUMBER_COLUMNS})
+    return typed.select(*lines.columns, *FACT_COLUMNS, outcomes, "reason")
 
 
-def _field(column: str) -> Column:
-    return F.get("fields", FACT_COLUMNS.index(column))
+def parse_fact_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split numbered lines into typed facts and rejected lines with a `reason`."""
+    return split_judged(judge_fact_lines(lines))
 
 
-def _typed(lines: DataFrame) -> DataFrame:
-    measure_fields = F.slice("fields", -len(MEASURES), len(MEASURES))
-    amounts = F.transform(measure_fields, lambda text: to_decimal(text, STAGED_AMOUNT))
-    columns = {
-        **{dimension: null_if_missing(_field(dimension)) for dimension in DIMENSIONS},
-        "customer_age": to_whole_number(_field("customer_age")),
-        "week_start_date": F.col("week"),
-        **{measure: F.get("amounts", place) for place, measure in enumerate(MEASURES)},
-    }
-    typed = lines.withColumn("amounts", amounts).withColumns(columns)
-    return typed.select("file_id", "line_no", *FACT_COLUMNS)
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts among judged lines, and the others with their file, text and `reason`."""
+    facts = judged.where("reason IS NULL").drop(*_LINE_COLUMNS, "outcomes", "reason")
+    rejected = judged.where("reason IS NOT NULL").drop(*FACT_COLUMNS, "outcomes")
+    if "line_no" in judged.columns:
+        # A header is expected on the first line, and a fault anywhere else.
+        rejected = rejected.where("NOT (reason = 'header' AND line_no = 1)")
+    return facts, rejected
+
+
+def number_outcomes(texts: Mapping[str, Column]) -> Column:
+    """`outcomes`: which of the OUTCOMES each text had, given the typed column of the same name."""
+    each = (
+        F.when(F.isnotnull(name), "loaded")
+        .when(null_if_missing(text).isNull(), "missing")
+        .when(text.rlike(r"\A *[+-]?(?i:inf|infinity) *\z"), "infinite")
+        .otherwise("rejected")
+        .alias(name)
+        for name, text in texts.items()
+    )
+    return F.struct(*each).alias("outcomes")
+
+
+def value_accounts(judged: DataFrame, file: str = "file_id") -> DataFrame:
+    """For each file and number column, what became of its values, and the total of those loaded."""
+    of_facts = "FILTER (WHERE reason IS NULL)"
+    accounts = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr(f"count(*) {of_facts} AS fact_rows"),
+            F.expr("count_if(reason = 'bad_date') AS bad_date_lines"),
+            *(
+                F.expr(f"count_if(outcomes.{name} = '{o}') {of_facts} AS {o}_values")
+                for o in OUTCOMES
+            ),
+            F.expr(f"double(zeroifnull(sum({name}) {of_facts})) AS loaded_total"),
+        )
+        for name in NUMBER_COLUMNS
+    )
+    files = judged.groupBy(file).agg(F.array(*accounts).alias("accounts"))
+    return files.select(file, F.inline("accounts"))
+
+
+def _field(column: str) -> Column:
+    return F.get("fields", FACT_COLUMNS.index(column))

@@ -1,24 +1,49 @@
 """Folders of delivered files, read into the same shapes as the file tables of a data folder."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.sources.storage import require_input
+from salesloom.sources.storage import list_files, require_input, size_of
 from salesloom.sources.tables import FILES_PER_BATCH, stream_options
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Spark's readers never open such names, or anything in such folders: they mark unfinished work.
+_HIDDEN = re.compile(r"(^|/)(\.|_(?!metadata|common_metadata|[^/]*=))|\._COPYING_(/|$)")
+
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each file below the folder: `file_identity`, `path`, `length` and `content`.
 
-    Spark passes over files of zero length and names that start with '_' or '.'.
+    Those that Spark passes over are in `unread_files`.
     """
     require_input(spark, folder)
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     return files.select(*file_identity(), "path", "length", "content")
 
 
+def unread_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The identity of files that are empty or have a `hidden` name, which starts with '_' or '.'.
+
+    The folder is walked only if it holds more files than Spark reads.
+    """
+    complete = size_of(spark, folder)[0] == read_landing_folder(spark, folder).count()
+    unread = [
+        (path, changed, bool(_HIDDEN.search(path)))
+        for path, length, changed in (() if complete else list_files(spark, folder))
+        if not length or _HIDDEN.search(path)
+    ]
+    files = spark.createDataFrame(unread, "path string, changed bigint, hidden boolean")
+    return (files.coalesce(1) if unread else files.limit(0)).selectExpr(
+        "xxhash64(path, changed) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "timestamp_millis(changed) AS received_at",
+        "hidden",
+    )
+
+
 def stream_landing_folder(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

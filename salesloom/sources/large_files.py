@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesloom.functions.csv_text import csv_records
-from salesloom.operators.common import with_column_once
+from salesloom.functions.csv_text import closes_quotes, csv_records, ends_in_quotes, rest_of_record
 from salesloom.operators.joins import join_lookup
 from salesloom.sources.landing import file_identity
 from salesloom.sources.sheets import FILE_COLUMNS
@@ -16,15 +15,18 @@ LINES_PER_BLOCK = 2000
 
 
 def read_numbered_lines(
-    spark: SparkSession, paths: Sequence[str], line_end: str | None = None
+    spark: SparkSession, paths: Sequence[
+        str
+    ], line_end: str | None = None, only: Column | None = None
 ) -> DataFrame:
     """The lines of text files: the file's identity, `line_no` (from 1) and `line_text`.
 
     No line is shuffled. Each task numbers its own split, and the splits' line counts tell where
     each one starts. The numbered lines are stored first, since a second read might split otherwise.
+    `only` is a condition on `_metadata`, by which other files are passed over unread.
     """
     text = spark.read.text(list(paths), lineSep=line_end, recursiveFileLookup=True)
-    positioned = text.select(
+    positioned = (text if only is None else text.where(only)).select(
         *file_identity(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
@@ -44,46 +46,107 @@ def read_numbered_lines(
 
 
 def read_sheet_blocks(
-    spark: SparkSession, paths: Sequence[str], lines_per_block: int = LINES_PER_BLOCK
+    spark: SparkSession,
+    paths: Sequence[str],
+    lines_per_block: int = LINES_PER_BLOCK,
+    only: Column | None = None,
 ) -> DataFrame:
     """CSV sheets that are too large for one task, as a file table with many rows for each file.
 
-    Every block is a small sheet of its own: the file's first two records, then a run of its data.
-    A block starts only after an even number of quotes, so no quoted line break is cut through.
+    Every block is a small sheet of its own: a junk record, the file's header, and a run of its
+    data. Blocks hold exactly the records that `csv_records` finds in the whole file, and only a
+    single record can make one longer than `lines_per_block`.
     """
-    lines = read_numbered_lines(spark, paths, "\n").withColumn(
-        "stretch", F.expr(f"line_no div {lines_per_block}")
+    in_order = F.expr("sort_array(collect_list((line_no, line_text))).line_text")
+    stretches = (
+        read_numbered_lines(spark, paths, "\n", only)
+        .groupBy(*FILE_COLUMNS, F.expr(f"(line_no - 1) div {lines_per_block} AS stretch"))
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
     )
-    so_far = "OVER (PARTITION BY file_id ORDER BY stretch)"
-    block_numbers = (
-        lines.groupBy("file_id", "stretch")
-        .agg(F.sum(F.regexp_count("line_text", F.lit('"'))).alias("quotes"))
-        .withColumn("opens_block", F.expr(f"(sum(quotes) {so_far} - quotes) % 2 = 0"))
-        .selectExpr("file_id", "stretch", f"count_if(opens_block) {so_far} AS block_no")
+    stretches = materialize(stretches, "stretches", bulky=True)
+    return _with_headers(materialize(_whole_records(stretches), "blocks", bulky=True))
+
+
+def sheet_blocks(content: Column, records_per_block: int = LINES_PER_BLOCK) -> Column:
+    """The same blocks, as an array, for a large sheet that is held in one value."""
+
+    def blocks_of(records: Column) -> Column:
+        preamble, last = F.slice(records, 1, 2), F.greatest(F.size(records), F.lit(3))
+        starts = F.sequence(F.lit(3), last, F.lit(records_per_block))
+        return F.transform(
+            starts,
+            lambda at: F.concat_ws("\n", preamble, F.slice(records, at, records_per_block)),
+        )
+
+    # Passing the records through an array of one has them split only once.
+    return F.flatten(F.transform(F.array(csv_records(content)), blocks_of))
+
+
+def _quote_states(stretches: DataFrame) -> DataFrame:
+    """Whether each stretch of lines starts `in_quotes`.
+
+    Each stretch says how it would end for either start, and a file's stretches are then chained. A
+    quote that nothing closes is an ordinary character, so no field is open after the last close.
+    """
+    text = F.col("text")
+    outcomes = F.struct(
+        "stretch",
+        ends_in_quotes(text, starts_in_quotes=False).alias("from_outside"),
+        ends_in_quotes(text, starts_in_quotes=True).alias("from_inside"),
     )
-    in_order = F.expr("sort_array(collect_list((line_no, line_text))).line_text")
-    blocks = (
-        join_lookup(lines, block_numbers, ["file_id", "stretch"])
-        .groupBy(*FILE_COLUMNS, "block_no")
-        .agg(F.array_join(in_order, "\n").alias("text"))
+    files = stretches.groupBy("file_id").agg(
+        F.sort_array(F.collect_list(outcomes)).alias("outcomes"),
+        F.max(F.when(closes_quotes(text), F.col("stretch")).otherwise(-1)).alias("last_close"),
     )
-    first_two = F.array_join(F.slice(csv_records(F.col("text")), 1, 2), "\n")
-    preambles = blocks.where("block_no = 1").select("file_id", first_two.alias("preamble"))
-    content = F.concat_ws("\n", F.expr("if(block_no > 1, preamble, NULL)"), "text")
-    return join_lookup(blocks, preambles, ["file_id"]).select(
-        *FILE_COLUMNS, content.alias("content")
+    chained = """aggregate(outcomes, array(false), (states, next) -> array_append(
+        states, if(element_at(states, -1), next.from_inside, next.from_outside)))"""
+    states = files.selectExpr("*", f"posexplode({chained}) AS (stretch, open)")
+    return states.selectExpr(
+        "file_id", "bigint(stretch)", "open AND stretch <= last_close AS in_quotes"
     )
 
 
-def cut_into_blocks(files: DataFrame, records_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """The same blocks for large sheets in a file table, shared out over all cores."""
-    texts = F.expr(
-        f"""transform(
-                sequence(3, greatest(size(records), 3), {records_per_block}),
-                start -> concat_ws('\\n', slice(records, 1, 2),
-                                   slice(records, start, {records_per_block})))"""
+def _whole_records(stretches: DataFrame) -> DataFrame:
+    """Move the end of a record that a cut went through back to the stretch in which it starts."""
+    carried = F.when(F.col("in_quotes"), rest_of_record(F.col("text"))).otherwise("")
+    cuts = (
+        join_lookup(stretches, _quote_states(stretches), ["file_id", "stretch"])
+        .select(
+            "file_id", "stretch", F.length(carried).alias("carried"), F.length("text").alias("size")
+        )
+        .selectExpr(
+            "file_id",
+            "stretch",
+            "carried",
+            """max(if(carried < size, stretch, NULL)) OVER (PARTITION BY file_id ORDER BY stretch
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_block""",
+        )
+    )
+    parts = join_lookup(stretches, cuts, ["file_id", "stretch"]).selectExpr(
+        *FILE_COLUMNS,
+        "stretch",
+        """stack(2, earlier_block, left(text, carried), stretch, substr(text, carried + 1))
+           AS (block_no, text)""",
+    )
+    joined = F.expr("array_join(sort_array(collect_list((stretch, text))).text, '') AS text")
+    return parts.where("text != ''").groupBy(*FILE_COLUMNS, "block_no").agg(joined)
+
+
+def _with_headers(blocks: DataFrame) -> DataFrame:
+    """Put before each block those of the file's first two records that lie in earlier blocks."""
+    first_two = F.posexplode(F.slice(csv_records(F.col("text")), 1, 2)).alias("place", "record")
+    preambles = (
+        blocks.select("file_id", "block_no", first_two)
+        .withColumn(
+            "rank", F.expr("row_number() OVER (PARTITION BY file_id ORDER BY block_no, place)")
+        )
+        .where("rank <= 2")
+        .groupBy("file_id")
+        .agg(F.expr("sort_array(collect_list((rank, block_no, record))) AS preamble"))
+    )
+    earlier = F.expr("filter(preamble, each -> each.block_no < block_no).record")
+    return (
+        join_lookup(blocks, preambles, ["file_id"], "left")
+        .where("block_no >= zeroifnull(array_max(preamble.block_no))")
+        .select(*FILE_COLUMNS, F.concat_ws("\n", earlier, "text").alias("content"))
     )
-    split = with_column_once(files, "records", csv_records(F.col("content").cast("string")))
-    blocks = split.select(*FILE_COLUMNS, F.posexplode(texts).alias("block_no", "content"))
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return blocks.repartition(cores, "file_id", "block_no").drop("block_no")

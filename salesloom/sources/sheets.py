@@ -11,6 +11,8 @@ measure with one column for each week. Both decoders return one row for each fil
 A large file may take several rows that share out its records. A bad file never fails the job.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,11 @@ def is_workbook_name() -> Column:
     return F.lower("file_name").endswith(".xlsx")
 
 
-def decode_csv_sheets(files: DataFrame) -> DataFrame:
+def decode_csv_sheets(files: DataFrame, *kept: str) -> DataFrame:
     """Decode CSV sheets, refusing them for a 'bad_suffix', 'no_header' or 'missing_columns'.
 
-    Names without any suffix count as CSV, because some exports drop it.
+    Names without any suffix count as CSV, because some exports drop it. Further columns of
+    `files` can be `kept`.
     """
     named_as_csv = F.expr("NOT contains(file_name, '.') OR endswith(lower(file_name), '.csv')")
     lines = F.when(named_as_csv, csv_records(F.col("content").cast("string")))
@@ -46,6 +49,7 @@ def decode_csv_sheets(files: DataFrame) -> DataFrame:
         problem,
         header=csv_fields(F.get("lines", 1)),
         records=F.slice("lines", 3, F.size("lines")),
+        kept=kept,
     )
     return checked.withColumn("records", F.transform("records", csv_fields))
 
@@ -53,25 +57,35 @@ def decode_csv_sheets(files: DataFrame) -> DataFrame:
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode the first tab of .xlsx workbooks on the executors.
 
-    Files are refused as CSV sheets are, or as 'unreadable'.
+    Files are refused as CSV sheets are, or as 'unreadable'. `serials` runs parallel to `header`,
+    and has the day serial of each header that is stored as a number.
     """
     candidates = files.select(
         *FILE_COLUMNS, F.when(is_workbook_name(), F.col("content")).alias("content")
     )
     decoded = candidates.mapInArrow(
-        decode_workbook_batches,
+        partial(decode_workbook_batches, label_headers=frozenset(SHEET_HEADERS)),
         "file_id bigint, file_name string, received_at timestamp, "
-        "header array<string>, records array<array<string>>",
+        "header array<string>, serials array<string>, records array<array<string>>",
     )
     problem = (
         F.when(~is_workbook_name(), "bad_suffix")
         .when(F.isnull("header"), "unreadable")
         .when(F.size("header") == 0, "no_header")
     )
-    return _check_headers(decoded, problem, header=F.col("header"), records=F.col("records"))
+    return _check_headers(decoded, problem, F.col("header"), F.col("records"), kept=("serials",))
+
+
+def refuse_unread(unread: DataFrame) -> DataFrame:
+    """The `unread_files` of a landing folder as sheets: empty ones, or with a 'hidden_name'."""
+    empty = decode_csv_sheets(unread.withColumn("content", F.lit("")), "hidden")
+    status = F.when(F.col("hidden"), "hidden_name").when(is_workbook_name(), "unreadable")
+    return empty.withColumn("status", status.otherwise(F.col("status"))).drop("hidden")
 
 
-def _check_headers(files: DataFrame, problem: Column, header: Column, records: Column) -> DataFrame:
+def _check_headers(
+    files: DataFrame, problem: Column, header: Column, records: Column, kept: tuple[str, ...]
+) -> DataFrame:
     """Give each file its status; `problem` is what is wrong with it apart from its header."""
     absent = F.when(problem.isNull(), F.array_except(F.lit(list(SHEET_HEADERS)), header))
     checked = with_column_once(files, "absent", absent)
@@ -79,6 +93,7 @@ def _check_headers(files: DataFrame, problem: Column, header: Column, records: C
     incomplete = F.size("absent") > 0
     return checked.select(
         *FILE_COLUMNS,
+        *kept,
         F.coalesce(problem, F.when(incomplete, "missing_columns"), F.lit(ACCEPTED)).alias("status"),
         F.when(incomplete, F.array_join("absent", ",")).alias("missing_columns"),
         F.when(complete, header).alias("header"),

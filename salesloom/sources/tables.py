@@ -17,6 +17,7 @@ SCHEMAS = {
     ),
     "fact_lines": "file_id bigint, line_no bigint, line_text string",
     "sheet_files": "file_id bigint, file_name string, received_at timestamp, content string",
+    "locale_sheet_files": "file_id bigint, file_name string, received_at timestamp, content string",
     "workbook_files": "file_id bigint, file_name string, received_at timestamp, content binary",
     "allowed_sub_categories": "sub_category string",
     "state_populations": "state string, country string, population bigint",

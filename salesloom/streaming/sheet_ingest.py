@@ -5,18 +5,28 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_of, year_month
 from salesloom.functions.sums import totals
+from salesloom.operators.date_guessing import guessed_headers, with_guessed_dates
 from salesloom.plans.folder_etl import csv_sheets, facts_of
 from salesloom.schema import SHEET_AMOUNT, fact_ddl
-from salesloom.sources.sheets import refused_files
+from salesloom.sources.sheets import refuse_unread, refused_files
 from salesloom.sources.versioned import VersionedTable
 from salesloom.streaming.job import StreamingJob
 
 
 class SheetIngest(StreamingJob):
-    """Appends the facts of a stream of files to one table, and the refused files to another."""
+    """Appends the facts of a stream of files to one table, and the refused files to another.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With `guess_dates`, week headers of any locale are dated, and a third table lists the guesses.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *, guess_dates: bool = False):
         super().__init__(spark, path)
+        self.guess_dates = guess_dates
+        self.guesses = VersionedTable(
+            spark,
+            f"{path}/guessed_headers",
+            "file_id bigint, column_no int, week_raw string, week_start_date date",
+        )
         self.facts = VersionedTable(
             spark, f"{path}/facts", f"file_id bigint, {fact_ddl(SHEET_AMOUNT)}"
         )
@@ -29,9 +39,21 @@ class SheetIngest(StreamingJob):
 
     def commit(self, batch: DataFrame, change: str) -> None:
         sheets = csv_sheets(batch)
+        if self.guess_dates:
+            guesses = guessed_headers(sheets)
+            self.guesses.append(guesses, change)
+            sheets = with_guessed_dates(sheets, guesses)
         self.facts.append(facts_of(sheets), change)
         self.quarantine.append(refused_files(sheets).distinct(), change)
 
+    def refuse(self, unread: DataFrame) -> None:
+        """Quarantine the `unread_files` of the watched folder, which never enter the stream."""
+        new = refused_files(refuse_unread(unread)).join(
+            self.quarantine.read(), "file_id", "left_anti"
+        )
+        if not new.isEmpty():
+            self.quarantine.append(new)
+
     def read(self) -> DataFrame:
         """The stored facts' count and totals for each file and month."""
         months = self.facts.read().groupBy("file_id", month_of())

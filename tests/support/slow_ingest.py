@@ -50,16 +50,20 @@ class Sheet:
             labels = tuple(text_or_none(cell(record, self.header.index(name))) for name in REQUIRED)
             yield from ((labels, at, cell(record, at)) for at in self.weeks if cell(record, at))
 
-    def facts(self) -> list[tuple]:
+    def amounts(self) -> dict[tuple, dict[str, list]]:
+        """The numbers of each fact, by the name of their measure."""
         found = defaultdict(lambda: defaultdict(list))
         for (*segment, measure), place, text in self.cells():
             keyed = None not in (*segment[:4], segment[5], measure, self.dates[place])
             if keyed and number(text) is not None:
                 found[(*segment, self.dates[place])][measure].append(number(text))
+        return found
+
+    def facts(self) -> list[tuple]:
         return [
             (self.file["file_id"], key[0], whole(key[1]), *key[2:])
             + tuple(amount(sums[name], 18, 6) for name in MEASURE_NAMES)
-            for key, sums in found.items()
+            for key, sums in self.amounts().items()
         ]
 
 
@@ -158,7 +162,9 @@ def _first_tab(archive: zipfile.ZipFile) -> dict[int, list[str]]:
         kind, text = element.getAttribute("t"), inner(element, "v") + inner(element, "t")
         row = rows[int(row_no)]
         row += [""] * (place - len(row))
-        row.append(strings[int(text)] if kind == "s" else "" if kind == "e" else text)
+        in_label_column = int(row_no) > 2 and cell(rows[2], place) in REQUIRED
+        blank = kind == "e" and in_label_column
+        row.append(strings[int(text)] if kind == "s" else "" if blank else text)
     return rows
 
 

@@ -57,6 +57,18 @@ def test_a_lone_ambiguous_header_follows_its_plain_neighbours(spark):
         assert first[0] == (date(2015, 3, 1), "guessed")
 
 
+def test_a_weekly_run_outweighs_a_mistyped_header_and_mends_a_swapped_one(spark):
+    run = [*WEEKS, date(2015, 3, 15)]
+    mistyped, *others = guesses(
+        spark,
+        "3/1/2015,3/8/2015,15/3/2015",
+        "01.03.2015,03.08.2015,15.03.2015",
+        "01.03.2015,3/8/15,15 MA\u0308RZ 2015",
+    )
+    assert mistyped == list(zip(run, ["listed", "listed", "guessed"]))
+    assert [[week for week, _ in headers] for headers in others] == [run, run]
+
+
 def test_only_a_gap_in_the_weekly_run_is_filled(spark):
     gap, no_gap, no_dates = guesses(
         spark,

@@ -7,8 +7,10 @@ from itertools import product
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from salesloom.errors import MissingColumnsError, MissingInputError
+from salesloom.kernels import xlsx
 from salesloom.operators import reshape
 from salesloom.operators.week_dates import date_csv_blocks, week_headers
 from salesloom.plans import folder_etl
@@ -19,7 +21,7 @@ from salesloom.schema import FACT_COLUMNS
 from salesloom.session import with_settings
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.fact_lines import parse_fact_lines
-from salesloom.sources.large_files import cut_into_blocks, read_numbered_lines, read_sheet_blocks
+from salesloom.sources.large_files import read_numbered_lines, read_sheet_blocks, sheet_blocks
 from salesloom.sources.sheets import decode_csv_sheets, decode_workbooks, file_check
 from tests.support import slow_ingest as slow
 from tests.support.compare import assert_same_rows
@@ -147,7 +149,8 @@ def test_a_sheet_read_in_blocks_gives_the_same_facts_as_read_whole(spark, tmp_pa
     table = files_frame(spark, ("large.csv", content))
     whole = facts_of(csv_sheets(table)).drop("file_id")
     assert whole.count() == 7
-    for blocks in (from_disk, cut_into_blocks(table, records_per_block=7)):
+    cut = F.explode(sheet_blocks(F.col("content").cast("string"), records_per_block=7))
+    for blocks in (from_disk, table.withColumn("content", cut)):
         assert blocks.count() > 10
         facts = facts_of(date_csv_blocks(decode_csv_sheets(blocks))).drop("file_id")
         assert_same_rows(facts.collect(), whole.collect())
@@ -166,7 +169,7 @@ def test_large_landed_files_are_loaded_or_refused_like_small_ones(spark, tmp_pat
     )
     assert sorted(values(result.facts, "revenue")) == [(7,), (4999,), (5000,)]
     assert values(result.quarantine, "file_name", "reason") == [("large.bak", "bad_suffix")]
-    assert (*result.counts, result.health.total_rows) == (3, 1, 9999, 3)
+    assert (*result.counts[:4], result.health.total_rows) == (3, 1, 0, 9999, 3)
 
 
 def test_small_sheet_gives_its_known_facts(spark):
@@ -266,6 +269,23 @@ def test_workbook_cell_kinds(spark):
     ]
 
 
+def test_only_a_header_stored_as_a_number_is_a_day_serial(spark):
+    year = 't="inlineStr"><is><t>2015</t></is>'
+    rows = [
+        ["junk"], [*LABELS.split(","), year, "42064"], [*SEGMENT.split(","), "Revenue", "1", "2"]
+    ]
+    facts = facts_of(workbook_sheets(files_frame(spark, ("s.xlsx", workbook(rows)))))
+    assert values(facts, "week_start_date", "revenue") == [(date(2015, 3, 1), 2)]
+
+
+def test_a_long_tab_comes_in_blocks_but_is_refused_whole_if_its_end_is_damaged(spark):
+    content = workbook([*grid(sheet("42064", *["1"] * 4500)), ['t="s"><v>9999999</v>']])
+    _, _, first_block = next(xlsx.first_tab_blocks(content, ()))
+    assert len(first_block) == 2000
+    decoded = decode_workbooks(files_frame(spark, ("s.xlsx", content)))
+    assert values(decoded, "status") == [("unreadable",)]
+
+
 def test_bad_workbooks_are_refused_without_failing_the_job(spark):
     good = workbook(grid(sheet("42064", "5")))
     files = files_frame(
@@ -289,7 +309,9 @@ def test_folder_load_quarantines_counts_and_replaces(spark, tmp_path):
     result = load_sheets(csv_sheets(files), str(tmp_path))
     assert values(result.facts, "revenue", "year_month", "age_band") == [(3, "2015-03", "25-34")]
     assert values(result.quarantine, "file_name", "reason") == [("b.txt", "bad_suffix")]
-    assert result.counts.asDict() == {"accepted_files": 1, "refused_files": 1, "undated_cells": 1}
+    found = {name for name, count in result.counts.asDict().items() if count == 1}
+    assert found == {"accepted_files", "refused_files", "undated_cells", "files_lacking_measures"}
+    assert sum(result.counts) == 4
 
 
 def write_wide(path, header: str, *rows: str) -> str:

@@ -1,6 +1,7 @@
 """The whole jobs and the command line, from files on disk to files on disk."""
 
 import csv
+from decimal import Decimal
 from pathlib import Path
 
 import pandas as pd
@@ -193,10 +194,14 @@ def test_exports_stay_ordered_across_files(spark, odd_dir, tmp_path):
 def test_exports_that_disagree_on_revenue_are_an_error(spark):
     exports = {
         "state_financials": spark.sql("SELECT 10.00 AS total_revenue"),
-        "monthly_trend": spark.sql("SELECT 10.01 AS monthly_revenue"),
+        "monthly_trend": spark.sql("SELECT 10.00 AS monthly_revenue"),
     }
+    assert confirmed_totals(exports, Decimal(10)).count() == 2
     with pytest.raises(SalesloomError, match="disagree"):
-        confirmed_totals(exports)
+        confirmed_totals(exports, Decimal("10.01"))
+    exports["monthly_trend"] = spark.sql("SELECT 10.01 AS monthly_revenue")
+    with pytest.raises(SalesloomError, match="disagree.*monthly_trend"):
+        confirmed_totals(exports, Decimal(10))
 
 
 def test_an_unfinished_fact_csv_is_not_analysed(spark, tmp_path):
@@ -210,6 +215,8 @@ def test_an_unfinished_fact_csv_is_not_analysed(spark, tmp_path):
 def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
     earlier = storage.materialize(spark.range(3), "earlier")
     with storage.temporary_scratch(spark):
+        with storage.temporary_scratch(spark):
+            pass
         (file,) = storage.materialize(spark.range(1).coalesce(1), "inside").inputFiles()
         assert storage.exists(spark, file)
     assert not storage.exists(spark, file)
@@ -254,7 +261,41 @@ def test_a_fact_csv_from_another_tool_is_derived_afresh_and_audited(spark, tmp_p
     assert command("audit", "--input", tmp_path / "facts.csv") == 0
     printed = capsys.readouterr().out.replace(" ", "")
     assert "duplicate_rows|1" in printed
-    assert "|unit_cost|2|2|100.0|true|" in printed
+    assert "|null_pct|unit_cost|100.0|NULL|true|" in printed
+
+
+def test_analyse_takes_odd_numbers_and_quarantines_bad_lines(spark, tmp_path):
+    # The faults are made up for the test.
+    bad_date, short = f"{SEGMENT},2015-02-30,1,1,1,1,1,x", f"{SEGMENT},2015-03-01"
+    lines = [",".join([*FACT_COLUMNS, "margin_pct"]), bad_date, short, f"{short},1,1,1,1,1,x,y"]
+    lines += [f"{SEGMENT.replace('30', '30.0')},2015-03-01,inf,NA,10,-inf,tbd,inf"]
+    (tmp_path / "facts.csv").write_text("\n".join(lines))
+    (tmp_path / "scope.txt").write_text("Sea Kayaks\n")
+    paths = ["--input", tmp_path / "facts.csv", "--output", tmp_path / "out"]
+    analyse = ["analyse", *paths, "--warehouse", tmp_path / "warehouse"]
+    assert command(*analyse, "--allow-list", tmp_path / "scope.txt") == 0
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert values(warehouse.table(CLEAN), "customer_age", *MEASURES) == [
+        (30, None, None, 10, None, None)
+    ]
+    assert sorted(values(warehouse.table(REJECTED_LINES), "reason", "file_name", "line_text")) == [
+        ("bad_date", "facts.csv", bad_date),
+        ("too_few_fields", "facts.csv", short),
+        ("too_many_fields", "facts.csv", lines[3]),
+    ]
+    assert command("reload", *paths) == 0
+    accounts = spark.read.parquet(str(tmp_path / "out" / "value_accounts"))
+    assert values(accounts.where("column_name = 'cost'")) == [
+        ("facts.csv", "cost", 1, 1, 0, 1, 0, 0, 0)
+    ]
+
+
+def test_analyse_stops_if_the_allow_list_admits_nothing(spark, tmp_path, capsys):
+    export_facts(frame(spark, [fact()]).drop("loaded_at"), str(tmp_path / "facts"))
+    paths = ["--warehouse", tmp_path / "warehouse", "--output", tmp_path / "exports"]
+    assert command("analyse", "--input", tmp_path / "facts", *paths) == 1
+    assert "allow-list" in capsys.readouterr().err
+    assert not (tmp_path / "exports").exists()
 
 
 def test_absent_input_stops_a_command_before_it_writes(spark, tmp_path, capsys):

@@ -15,14 +15,14 @@ from salesloom.plans.folder_etl import csv_sheets, facts_of
 from salesloom.queries.catalog import all_queries
 from salesloom.queries.definitions import sql_definition
 from salesloom.session import with_settings
-from salesloom.sources.large_files import cut_into_blocks
+from salesloom.sources.large_files import sheet_blocks
 from salesloom.sources.storage import materialize
 from salesloom.sources.tables import read_table
 from salesloom.streaming import job
 from salesloom.streaming.dedup import FactDeduplication
 from tests.support.compare import assert_same_rows
 from tests.support.rows import fact, frame, values
-from tests.support.spark import executed, planned
+from tests.support.spark import executed, planned, scans_of
 
 QUERIES = all_queries()
 NO_AUTOMATIC_HELP = {
@@ -45,6 +45,8 @@ NO_AUTOMATIC_HELP = {
         "trend_regression",
         "state_product_trends",
         "chow_break_test",
+        "duplicate_keys",
+        "health_audit",
     ],
 )
 def test_reports_are_one_scan_without_joins_or_python(spark, medium_dir, name):
@@ -72,9 +74,19 @@ def test_reshaping_takes_one_shuffle_and_no_python(spark, medium_dir):
         assert not re.search("Python|MapInArrow", plan)
 
 
-def test_each_file_is_split_into_records_once(spark, medium_dir):
-    plan = planned(facts_of(csv_sheets(read_table(spark, medium_dir, "sheet_files"))))
-    assert plan.count("StartsWith(content") == 1
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("csv_sheet_folder_etl", "sheet_files"),
+        ("landing_loss_report", "workbook_files"),
+        ("analysis_run", "fact_lines"),
+        ("demographic_regression", "weekly_facts"),
+    ],
+)
+def test_a_job_reads_its_input_once(spark, odd_dir, name, table):
+    with scans_of(spark, f"{table}.parquet") as scans:
+        QUERIES[name](spark, odd_dir).collect()
+    assert len(scans) == 1
 
 
 @pytest.mark.parametrize("name", ["heavy_revenue_segments", "forecast_backtest"])
@@ -103,6 +115,14 @@ def test_fast_sums_are_exact(spark, amount_type, amounts, as_cents):
     assert ("rint" in planned(total)) == as_cents
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("amount", ["9999999999.99", "-9999999999.99"])
+def test_fast_sums_hold_more_cents_than_64_bits_do(spark, ansi, amount):
+    with with_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        rows = spark.range(20_000_000).selectExpr(f"CAST({amount} AS decimal(12,2)) AS amount")
+        assert rows.select(exact_sum("amount")).first()[0] == 20_000_000 * Decimal(amount)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_lookup_leaves_the_hot_key_spread(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
@@ -135,7 +155,7 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, odd_dir, odd_db,
 def test_results_are_the_same_when_sheets_are_cut_into_blocks(spark, medium_dir, monkeypatch, name):
     whole = QUERIES[name](spark, medium_dir).toArrow()
     monkeypatch.setattr(folder_etl, "MAX_WHOLE_FILE_BYTES", 20)
-    monkeypatch.setattr(folder_etl, "cut_into_blocks", lambda files: cut_into_blocks(files, 4))
+    monkeypatch.setattr(folder_etl, "sheet_blocks", lambda content: sheet_blocks(content, 4))
     assert_same_rows(QUERIES[name](spark, medium_dir).toArrow(), whole)
 
 

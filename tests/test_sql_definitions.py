@@ -35,7 +35,7 @@ def test_query_matches_its_definition(spark, odd_dir, odd_db, name):
     ("name", "whole"), [(name, whole) for whole, parts in PARTS_OF.items() for name in parts]
 )
 def test_part_matches_the_definition_of_its_whole(spark, odd_dir, odd_db, name, whole):
-    actual = QUERIES[name](spark, odd_dir).toArrow()
+    actual = QUERIES[name](spark, odd_dir).drop("total_columns").toArrow()
     expected = odd_db.sql(sql_definition(whole)).to_arrow_table()
     assert_same_rows(actual, expected.select(actual.column_names))
 
@@ -44,3 +44,14 @@ def test_complete_segments_are_those_with_a_quantity(spark, odd_dir, odd_db):
     expected = odd_db.sql(sql_definition("demographic_summary") + " WHERE total_quantity NOT NULL")
     actual = QUERIES["complete_segments"](spark, odd_dir)
     assert_same_rows(actual.toArrow(), expected.to_arrow_table())
+
+
+def test_health_totals_count_the_fact_columns(spark, odd_dir):
+    assert QUERIES["health_totals"](spark, odd_dir).first().total_columns == 23
+
+
+def test_the_ordered_report_is_in_order(spark, odd_dir, odd_db):
+    keys = ["country", "state", "year_month", "sub_category", "product_category"]
+    expected = odd_db.sql(sql_definition("state_financials")).select(*keys).order(", ".join(keys))
+    actual = QUERIES["report_ordering"](spark, odd_dir).collect()
+    assert [tuple(row[key] for key in keys) for row in actual] == expected.fetchall()
