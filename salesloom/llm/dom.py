@@ -15,6 +15,7 @@ PROSE = HEADINGS | frozenset(
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav search".split())
 _BOXES = frozenset("article center details div fieldset main section table td th tr".split())
+_ENTRY_PARTS = frozenset("article div footer header li p".split())
 _BLOCKS = PROSE | _FURNITURE | _BOXES
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -35,10 +36,11 @@ _ENDS = {
 
 # Words in a class, id or role by which authors mark what is not the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies dialog foot "
+    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies reply share sharing side sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
 _STATE_WORDS = frozenset("category has is no tag with".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -48,12 +50,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Elements nested deeper than this count as part of their ancestor. Their text is kept.
 _MAX_DEPTH = 60
 
+# The longest text that passes for an author's name or a date.
+_MAX_SIGNATURE_CHARS = 60
+
 
 class Layout(NamedTuple):
-    """An element without its text. `label` is its tag, and after a dot its first class or id."""
+    """An element without its text. `label` is its tag, and after a dot its first class or id.
+
+    It `is_record` if it stands for a run of signed entries, as reader comments are.
+    """
 
     label: str
     is_furniture: bool
+    is_record: bool
     children: tuple["Layout", ...]
 
 
@@ -94,17 +103,29 @@ class _Element:
         self.content = [part for part in self.content if type(part) is tuple or part.summarise()]
         elements = (part for part in self.content if type(part) is not tuple)
         children = []
-        # Nameless boxes are told apart by their place alone, so they never form a run.
-        for _, run in groupby(
-            elements, lambda part: id(part) if part.label in _BOXES else part.layout
-        ):
+        for _, alike in groupby(elements, _Element.likeness):
+            run = list(alike)
             for element in run:
                 element.step = self.size
-            children.append(element.layout)
-            self.size += element.size
-        self.layout = Layout(self.label, self.is_furniture, tuple(children))
+            is_record = len(run) > 1 and all(map(_Element.is_signed, run))
+            children.append(run[0].layout._replace(is_record=is_record))
+            self.size += run[0].size
+        self.layout = Layout(self.label, self.is_furniture, False, tuple(children))
         return bool(self.content)
 
+    def likeness(self) -> object:
+        """What siblings in a run share. Nameless boxes differ by their place, so they form none."""
+        return id(self) if self.label in _BOXES and not self.is_signed() else self.layout
+
+    def is_signed(self) -> bool:
+        """Whether this is an entry of several fields that begins or ends with a very short one."""
+        tags = {each.label.partition(".")[0] for each in (self, *self.layout.children)}
+        if self.size == 1 or not tags <= _ENTRY_PARTS:
+            return False
+        blocks = list(self.blocks(0, False))
+        shortest = min(len(blocks[0].text), len(blocks[-1].text))
+        return len({block.node for block in blocks}) > 1 and shortest <= _MAX_SIGNATURE_CHARS
+
     def blocks(self, node: int, in_furniture: bool) -> Iterator[Block]:
         in_furniture = in_furniture or self.is_furniture
         for part in self.content:

@@ -6,8 +6,9 @@
 3. Aggregations over all the host's pages say how much of each slot's text is constant, recurs or is
    fresh.
 4. A layout's wrapper drops the constant slots as template. Of the varying ones it keeps the region
-   with most fresh text, since adverts and reader comments vary too. Markup that names such
-   furniture is heeded, which also serves hosts with a single page.
+   with most fresh text, since adverts vary too, and leaves out lists of signed entries such as
+   reader comments. Markup that names such furniture is heeded, which also serves hosts with a
+   single page.
 
 No step gathers a host in one task: trees are matched in pairs, and the rest is counting.
 """
@@ -32,6 +33,7 @@ CONSTANT_SHARE = 0.8
 _BLOCK = pa.struct(
     {"node": pa.int32(), "link_chars": pa.int32(), "in_furniture": pa.bool_(), "text": pa.string()}
 )
+_HASHES = pa.list_(pa.int64())
 _PAGE_SCHEMA = (
     "page_id long, url string, site long, layout string, "
     "blocks array<struct<node: int, link_chars: int, in_furniture: boolean, text: string>>"
@@ -111,21 +113,28 @@ def _aligned_layouts(parsed: DataFrame, outlines: DataFrame) -> DataFrame:
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(*(batch[name].to_pylist() for name in ("layout", "reference", "site")))
-            slots = [align(Node.parse(one), Node.parse(other), site) for one, other, site in pairs]
-            yield batch.select(kept).append_column("slots", pa.array(slots, pa.list_(pa.int64())))
-
-    schema = "layout_id long, layout string, site_pages long, slots array<long>"
+            slots, records = [], []
+            for layout, reference, site in zip(batch["layout"], batch["reference"], batch["site"]):
+                tree = Node.parse(layout.as_py())
+                slots.append(align(tree, Node.parse(reference.as_py()), site.as_py()))
+                records.append([at for at, node in zip(slots[-1], tree.walk()) if node.is_record])
+            rows = batch.select(kept).append_column("slots", pa.array(slots, _HASHES))
+            yield rows.append_column("record_slots", pa.array(records, _HASHES))
+
+    schema = (
+        "layout_id long, layout string, site_pages long, "
+        "slots array<long>, record_slots array<long>"
+    )
     return join_salted(layouts, sites, ["site"], ["layout_id"]).mapInArrow(match, schema)
 
 
 def _slot_statistics(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each `slot` with its `figures`, as `wrappers.Slot` describes them."""
-    # An empty block in every slot of a page counts the pages that have the slot.
-    blocks = """inline(array_distinct(
+    # Empty blocks count the pages that have a slot at all (0), and that have records in it (1).
+    empty = "slot -> named_struct('slot', slot, 'text_hash', {}L, 'chars', 0, 'link_chars', 0)"
+    blocks = f"""inline(array_distinct(
         transform(outline, b -> struct(slots[b.node] AS slot, b.text_hash, b.chars, b.link_chars))
-        || transform(slots, slot -> named_struct(
-            'slot', slot, 'text_hash', 0L, 'chars', 0, 'link_chars', 0))))"""
+        || transform(slots, {empty.format(0)}) || transform(record_slots, {empty.format(1)})))"""
     figures = """struct(
         max(pages) AS pages,
         max(pages) / max(site_pages) AS page_share,
@@ -134,7 +143,8 @@ def _slot_statistics(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
         sum(if(pages > 1, chars * pages, 0)) / max(pages) AS recurring,
         sum(if(is_constant, chars * pages, 0)) / max(pages) AS constant,
         sum(chars - link_chars) / max(pages) AS fresh,
-        collect_list(if(is_constant AND chars > 0, text_hash, null)) AS constants)"""
+        collect_list(if(is_constant AND chars > 0, text_hash, null)) AS constants,
+        3 * sum(if(text_hash = 1, pages, 0)) > max(pages) AS holds_records)"""
     return (
         join_stored(outlines, layouts.drop("layout"), ["layout_id"])
         .selectExpr("site_pages", blocks)
@@ -163,7 +173,7 @@ def _wrappers(layouts: DataFrame, statistics: DataFrame) -> DataFrame:
                 wrappers.append(induce_wrapper(Node.parse(layout.as_py()), slots.as_py(), by_id))
             content, constants = zip(*wrappers)
             columns = [
-                batch["layout_id"], pa.array(content), pa.array(constants, pa.list_(pa.int64()))
+                batch["layout_id"], pa.array(content), pa.array(constants, _HASHES)
             ]
             yield pa.record_batch(columns, ["layout_id", "content", "constants"])
 

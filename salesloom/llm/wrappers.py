@@ -20,6 +20,9 @@ _LINK_SHARE = 0.7
 # If less of the content region varies, the host's pages are copies and reveal no template.
 _MIN_VARYING_SHARE = 0.15
 
+# Less fresh text than this, on the average page, is a label and not prose.
+_MIN_PROSE_CHARS = 60
+
 # How much a box that holds the headline is preferred to one that does not.
 _HEADLINE_BONUS = 5
 
@@ -39,9 +42,10 @@ class Slot(NamedTuple):
     constant: float
     fresh: float
     constants: list[int]
+    holds_records: bool
 
 
-_UNSEEN_SLOT = Slot(0, 0, 0, 0, 0, 0, 0, [])
+_UNSEEN_SLOT = Slot(0, 0, 0, 0, 0, 0, 0, [], False)
 
 
 @dataclass(eq=False)
@@ -50,6 +54,7 @@ class Node:
 
     label: str
     is_furniture: bool
+    is_record: bool
     children: list["Node"]
     form: int
     slot: Slot = _UNSEEN_SLOT
@@ -60,9 +65,10 @@ class Node:
     def parse(cls, layout: str) -> "Node":
         """The tree of a `dom.Layout` in JSON."""
 
-        def build(label: str, is_furniture: bool, parts: list) -> Node:
+        def build(label: str, is_furniture: bool, is_record: bool, parts: list) -> Node:
             children = [build(*part) for part in parts]
-            return cls(label, is_furniture, children, _hash(label, *(c.form for c in children)))
+            form = _hash(label, *(child.form for child in children))
+            return cls(label, is_furniture, is_record, children, form)
 
         return build(*json.loads(layout))
 
@@ -144,6 +150,7 @@ def induce_wrapper(
         node.slot = slots.get(slot_id, _UNSEEN_SLOT)
         node.weight = 0 if node.tag in HEADINGS else node.slot.fresh / sharers[slot_id]
     _prune_furniture(layout, sum(node.weight for node in nodes))
+    _prune_records(layout, after_prose=False)
     _add_up(layout)
     region = _content_region(layout)
     content = {node for node in region if not _is_template(node)}
@@ -170,13 +177,34 @@ def _prune_furniture(node: Node, page_weight: float) -> None:
     def wraps_article(box: Node) -> bool:
         tags = {inner.tag for inner in box.walk()}
         most = 2 * sum(inner.weight for inner in box.walk()) > page_weight
-        return "main" in tags or (most and "h1" in tags and box.tag in ("div", "form", "section"))
+        titled = "h1" in tags and box.tag in ("article", "div", "section")
+        return "main" in tags or (
+            most and (titled or (box.tag == "form" and bool(tags & HEADINGS)))
+        )
 
     node.children = [each for each in node.children if not each.is_furniture or wraps_article(each)]
     for child in node.children:
         _prune_furniture(child, page_weight)
 
 
+def _prune_records(node: Node, after_prose: bool) -> bool:
+    """Cut off signed entries that follow fresh prose, and say whether such prose has begun.
+
+    A box goes with its entries, unless it has fresh text besides.
+    """
+    after_prose = after_prose or (node.weight > _MIN_PROSE_CHARS and not _is_template(node))
+    kept = []
+    for child in node.children:
+        if after_prose and child.slot.holds_records:
+            continue
+        had_records = after_prose and any(inner.slot.holds_records for inner in child.walk())
+        after_prose = _prune_records(child, after_prose)
+        if not had_records or sum(inner.weight for inner in child.walk()) > _MIN_PROSE_CHARS:
+            kept.append(child)
+    node.children = kept
+    return after_prose
+
+
 def _add_up(node: Node) -> None:
     node.has_headline = node.tag == "h1" and not _is_template(node)
     for child in node.children:

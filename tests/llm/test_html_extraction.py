@@ -31,6 +31,9 @@ SITES = {
         <div class="g"><p>{legal}</p></div>""",
     "nameless": """{optional}<div><ul><li>{links}</ul></div><div>{pooled}</div>
         <div><h1>{title}</h1>{body}</div><div><p>{legal}</p></div>""",
+    "discussed": """<h1>{title}</h1><div class="k">{body}</div>
+        <div class="m"><h3>{number} voices</h3>{signed}</div>""",
+    "interleaved": """<div class="k"><h1>{title}</h1>{body}<div class="m">{signed}</div></div>""",
     "table": """<table><tr><td>{links}<tr><td><ul><li>{links}</ul><td><h1>{title}</h1>{body}
         <td>{pooled}<tr><td>{legal}</table>""",
 }
@@ -52,6 +55,10 @@ def page_of(host, number):
         pooled=prose(("pool", number % 3), 25),
         fresh=prose(chance.random(), 10),
         chatter=prose(chance.random(), 400),
+        signed="".join(
+            f'<div class="n"><b>reader{n}</b><p>{prose(chance.random(), 300)}</p></div>'
+            for n in range(number % 4)
+        ),
         legal=LEGAL,
         optional='<div class="z"><p>Closed on Sunday</p></div>' * (number % 2),
     )

@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from salesloom.llm import queries
 from salesloom.llm.definitions import sql_definition
+from salesloom.llm.html_extraction import extract_main_text
 from salesloom.sources.storage import materialize
 from tests.llm.support import bag, documents_of, odd_rows, plain_words, with_clashing_columns
 from tests.llm.test_quality_rules import plain_statistics
@@ -76,6 +77,18 @@ def test_main_texts_are_the_articles(spark, folder, tables):
     assert bag(queries.main_texts(spark, folder).collect()) == bag(expected)
 
 
+def test_alignment_alone_finds_the_articles_when_markup_names_nothing(spark, folder, tables):
+    def anonymous(page):
+        markup = re.sub(
+            r'<(/?)(nav|article|footer|div class="ad")>', r"<\1div>", page.get("html", "")
+        )
+        return page["page_id"], "https://one.example/", markup
+
+    pages = spark.createDataFrame(map(anonymous, tables["pages"]), ["page_id", "url", "html"])
+    expected = bag(queries.main_texts(spark, folder), "page_id", "text")
+    assert bag(extract_main_text(pages), "page_id", "text") == expected
+
+
 def test_rule_verdicts_never_keep_what_fails_the_base_rules(spark, folder, texts):
     for row in queries.rule_verdicts(spark, folder).collect():
         assert row[1:6] == plain_statistics(texts[row.doc_id])
