@@ -55,7 +55,9 @@ _HTTP_HEADER = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_DAMAGE = (ValueError, OSError, OverflowError, zlib.error)
+
+# What damaged content raises. A failing store raises something else, and its task is run again.
+_DAMAGE = (ValueError, EOFError, OverflowError, gzip.BadGzipFile, zlib.error)
 
 
 def list_packages(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:

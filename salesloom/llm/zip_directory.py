@@ -3,6 +3,7 @@
 The layouts are those of PKWARE's .ZIP File Format Specification, sections 4.3 and 4.5.3.
 """
 
+import gzip
 import io
 import struct
 import zlib
@@ -38,7 +39,7 @@ class Member(NamedTuple):
 def members(file: pa.NativeFile) -> Iterator[Member]:
     """Every member in directory order. Raises ValueError if the package is damaged or encrypted."""
     size, start = _directory_range(file)
-    directory = io.BufferedReader(file.get_stream(start, size))
+    directory = io.BufferedReader(_stretch(file, start, size))
     while directory.peek(1):
         flags, method, length, unpacked, *sizes, header_at = _record(directory, _CENTRAL_HEADER)
         name, extra, _ = (directory.read(size) for size in sizes)
@@ -47,7 +48,7 @@ def members(file: pa.NativeFile) -> Iterator[Member]:
         _, length, header_at = _widened(extra, [unpacked, length, header_at])
         # The local header repeats the name, and has extra fields of its own.
         local = struct.calcsize(_LOCAL_HEADER[1])
-        skipped = _record(file.get_stream(header_at, local), _LOCAL_HEADER)
+        skipped = _record(_stretch(file, header_at, local), _LOCAL_HEADER)
         decoded = name.decode("utf-8" if flags & _UTF8_NAME else "cp437")
         yield Member(decoded, method, header_at + local + sum(skipped), length)
 
@@ -56,10 +57,10 @@ def open_range(file: pa.NativeFile, method: int, offset: int, length: int) -> io
     """Stream a whole member, or any range of a stored one. Gzip within it is undone as well."""
     if method not in (STORED, DEFLATED):
         raise ValueError(f"unsupported compression method {method}")
-    packed = file.get_stream(offset, length)
+    packed = _stretch(file, offset, length)
     stream = io.BufferedReader(_Inflated(packed) if method == DEFLATED else packed, 1 << 18)
     if stream.peek(2).startswith(b"\x1f\x8b"):
-        return io.BufferedReader(pa.CompressedInputStream(stream, "gzip"), 1 << 16)
+        return io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
     return stream
 
 
@@ -78,11 +79,17 @@ def _directory_range(file: pa.NativeFile) -> tuple[int, int]:
         if at < locator or not tail.startswith(_ZIP64_LOCATOR[0], at - locator):
             return size, start
         (end_at,) = struct.unpack_from(_ZIP64_LOCATOR[1], tail, at - locator)
-        return _record(file.get_stream(end_at, struct.calcsize(_ZIP64_END[1])), _ZIP64_END)
+        return _record(_stretch(file, end_at, struct.calcsize(_ZIP64_END[1])), _ZIP64_END)
     raise ValueError("no ZIP directory at the end of the file")
 
 
-def _record(stream: BinaryIO, kind: tuple[bytes, struct.Struct]) -> tuple:
+def _stretch(file: pa.NativeFile, offset: int, length: int) -> pa.NativeFile:
+    if offset + length > file.size():
+        raise ValueError("ZIP directory points beyond the end of the file")
+    return file.get_stream(offset, length)
+
+
+def _record(stream: BinaryIO, kind: tuple[bytes, str]) -> tuple:
     signature, layout = kind
     data = stream.read(struct.calcsize(layout))
     if len(data) < struct.calcsize(layout) or not data.startswith(signature):
