@@ -9,7 +9,7 @@ one step under the batch's name, which makes a batch that is sent twice count on
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.llm.corpus import identified
@@ -47,7 +47,7 @@ class TokenLedger:
     def __init__(self, spark: SparkSession, path: str, tokenizers: Sequence[TokenizerFile]):
         self._tokenizers = list(tokenizers)
         schema = f"{_ENTRY}, documents long, batch string, book string"
-        self._table = VersionedTable(spark, path, schema, partition_by="book")
+        self._table = VersionedTable(spark, path, schema, partition_by="book", cluster_by="doc_id")
 
     def apply(self, batch: str, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:
         """Book a batch, unless one of this name is booked already. Says whether it did.
@@ -88,18 +88,21 @@ class TokenLedger:
             .selectExpr("doc_id", "tokenizer", "counted.*", "1L AS documents")
         )
         added = materialize(join_null_safe(counted, gone, ["doc_id"], "left_anti"), "token-counts")
+        if self._table.is_empty():
+            return added
         changed = added.selectExpr("doc_id", "false AS deleted").distinct()
         changed = changed.unionByName(gone.selectExpr("doc_id", "true AS deleted"))
         recounted = F.col("tokenizer").isin([file.version for file in self._tokenizers])
+        nearby = self.journal().where(self._table.clusters_of(changed))
         taken_back = (
-            join_lookup(self.journal(), changed, ["doc_id"])
+            join_lookup(nearby, changed, ["doc_id"])
             .where(F.col("deleted") | recounted)
             .select("doc_id", *KEYS, *((-F.col(name)).alias(name) for name in AMOUNTS))
         )
         return _net(added.unionByName(taken_back), ["doc_id", *KEYS])
 
 
-def _net(entries: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up signed amounts, leaving out what cancels."""
     sums = entries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in AMOUNTS))
     return sums.where(" OR ".join(f"{name} != 0" for name in AMOUNTS))
