@@ -242,6 +242,18 @@ def test_a_robust_trend_that_does_not_converge_is_an_error(spark, monkeypatch):
         ).collect()
 
 
+def test_intervals_also_cover_at_an_earlier_and_a_later_origin(spark, medium_dir):
+    rows, sales = slow.clean_rows(medium_dir), clean_sales(spark, medium_dir)
+    actual = rows.groupby(["country", "state", "year_month"]).revenue.sum().reset_index()
+    for origin in (date(2016, 2, 1), date(2016, 6, 1)):
+        forecast = revenue_forecast_intervals(sales.where(F.col("week_start_date") < origin))
+        complete = forecast.where("year_month < '2016-07'").toPandas()
+        scored = complete.fillna({"country": slow.NULL}).merge(actual, how="left")
+        assert 0.92 <= scored.revenue.fillna(0).between(
+            scored.lower_95, scored.upper_95
+        ).mean() < 0.98
+
+
 def test_forecasts_cover_held_out_months_and_beat_a_rolling_mean(spark, medium_dir):
     past = clean_sales(spark, medium_dir).where(F.col("week_start_date") < date(2016, 5, 1))
     forecast = revenue_forecast_intervals(past).toPandas().fillna({"country": slow.NULL})
