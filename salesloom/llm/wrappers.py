@@ -172,7 +172,10 @@ def _is_template(node: Node) -> bool:
 
 
 def _prune_furniture(node: Node, page_weight: float) -> None:
-    """Cut off what is marked as furniture, unless it plainly wraps the article."""
+    """Cut off what is marked as furniture, unless it plainly wraps the article.
+
+    A headline in it stays if it changes from page to page.
+    """
 
     def wraps_article(box: Node) -> bool:
         tags = {inner.tag for inner in box.walk()}
@@ -182,7 +185,13 @@ def _prune_furniture(node: Node, page_weight: float) -> None:
             most and (titled or (box.tag == "form" and bool(tags & HEADINGS)))
         )
 
-    node.children = [each for each in node.children if not each.is_furniture or wraps_article(each)]
+    def remains(box: Node) -> list[Node]:
+        if not box.is_furniture or wraps_article(box):
+            return [box]
+        headlines = (inner for inner in box.walk() if inner.tag == "h1" and inner.slot.pages > 1)
+        return [each for each in headlines if 2 * each.slot.recurring < each.slot.chars]
+
+    node.children = [kept for child in node.children for kept in remains(child)]
     for child in node.children:
         _prune_furniture(child, page_weight)
 

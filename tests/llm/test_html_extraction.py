@@ -31,7 +31,7 @@ SITES = {
         <div class="g"><p>{legal}</p></div>""",
     "nameless": """{optional}<div><ul><li>{links}</ul></div><div>{pooled}</div>
         <div><h1>{title}</h1>{body}</div><div><p>{legal}</p></div>""",
-    "discussed": """<h1>{title}</h1><div class="k">{body}</div>
+    "discussed": """<header>{links}<h1>{title}</h1></header><div class="k">{body}</div>
         <div class="m"><h3>{number} voices</h3>{signed}</div>""",
     "interleaved": """<div class="k"><h1>{title}</h1>{body}<div class="m">{signed}</div></div>""",
     "table": """<table><tr><td>{links}<tr><td><ul><li>{links}</ul><td><h1>{title}</h1>{body}
