@@ -17,9 +17,11 @@ NULL_RATE_LIMIT_PCT = 5
 AMOUNT_TOLERANCE = "0.01"
 _UNIT_AMOUNTS = {"revenue": "unit_price", "cost": "unit_cost"}
 
-# The kinds of fact that a profile counts by their amounts.
+# The kinds of fact that a profile counts.
 _TALLIES = {
     "total_rows": "true",
+    "null_states": f"state_flag = '{NO_STATE}'",
+    "city_states": f"geo_flag = '{CITY_AS_STATE}'",
     "zero_revenue_rows": "revenue <=> 0",
     "null_margin_rows": "gross_profit IS NULL OR revenue = 0",
     **{f"null_{measure}": f"{measure} IS NULL" for measure in MEASURES},
@@ -35,8 +37,7 @@ def fact_profile(staged: DataFrame, source: Sequence[str] | None = ("sheet_id",)
     rows = staged.withColumns({name: F.expr(f"bigint({test})") for name, test in _TALLIES.items()})
     added = [*(F.sum(name).alias(name) for name in _TALLIES), *sums("revenue", "gross_profit")]
     if source is not None:
-        labels = ("age_band", "geo_flag", "state_flag")
-        rows = rows.groupBy(*source, *DIMENSIONS, "week_start_date", *labels).agg(*added)
+        rows = rows.groupBy(*source, *DIMENSIONS, "week_start_date", "age_band").agg(*added)
     return rows.groupBy("country", "product_category", "sub_category", "age_band").agg(
         *added,
         F.expr("bigint(NULL)" if source is None else "count(*)").alias("keys"),
@@ -44,8 +45,6 @@ def fact_profile(staged: DataFrame, source: Sequence[str] | None = ("sheet_id",)
         F.max("week_start_date").alias("last_week"),
         F.min("customer_age").alias("min_age"),
         F.max("customer_age").alias("max_age"),
-        F.expr(f"sum(if(state_flag = '{NO_STATE}', total_rows, 0)) AS null_states"),
-        F.expr(f"sum(if(geo_flag = '{CITY_AS_STATE}', total_rows, 0)) AS city_states"),
     )
 
 
