@@ -50,10 +50,11 @@ def guess_week_dates(headers: DataFrame, week_starts_on: str = "Sunday") -> Data
     """Give the rows of `week_headers` their likeliest date, and name its `date_source`.
 
     - 'listed': the sheet's listed format gave the same date, which is shown as `listed_date`;
-    - 'guessed': the header was read in its `field_order`, or allows only one reading;
-    - 'neighbours': it holds a number but no date ('wk 17'), and stands in a gap of the weekly run.
+    - 'guessed': the header was read in its `field_order`, or allows only one reading.
 
-    Other columns, such as 'Notes', stay undated. The usual first day of a week only breaks ties.
+    Other columns stay undated, so the order of columns changes no date. If such a header holds a
+    number ('wk 17', '31.02.2015') and stands in a gap of the weekly run, `gap_date` suggests that
+    week to whoever corrects the sheet. The usual first day of a week only breaks ties.
     """
     stored = materialize(headers, "week-headers")
     read = join_lookup(stored, _readings(stored.select("week_raw").distinct()), ["week_raw"])
@@ -65,17 +66,17 @@ def guess_week_dates(headers: DataFrame, week_starts_on: str = "Sunday") -> Data
         "numeric_cells",
         "if(needs_order, choice.name, NULL) AS field_order",
         "week_start_date AS listed_date",
-        "coalesce(guess, gap_date) AS week_start_date",
+        "guess AS week_start_date",
         """CASE WHEN guess = week_start_date THEN 'listed'
-                WHEN guess IS NOT NULL THEN 'guessed'
-                WHEN gap_date IS NOT NULL THEN 'neighbours' END AS date_source""",
+                WHEN guess IS NOT NULL THEN 'guessed' END AS date_source""",
+        "if(guess IS NULL, gap_date, NULL) AS gap_date",
     )
 
 
 def guessed_headers(dated_sheets: DataFrame) -> DataFrame:
     """The week columns whose date rests on a guess, as no listed format gives it. It is stored."""
     guesses = guess_week_dates(week_headers(dated_sheets))
-    return materialize(guesses.where("date_source != 'listed'"), "guessed-headers")
+    return materialize(guesses.where("date_source = 'guessed'"), "guessed-headers")
 
 
 def with_guessed_dates(dated_sheets: DataFrame, guesses: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from salesloom.operators.date_guessing import guess_week_dates
 from salesloom.operators.week_dates import week_headers
 from salesloom.plans.folder_etl import csv_sheets, load_sheets
 from salesloom.queries.ingest import guessed_week_dates, week_header_dates
+from salesloom.queries.inputs import locale_files
+from tests.support.compare import assert_same_rows
 from tests.support.files import sheet
 from tests.support.rows import files_frame, values
 
@@ -42,7 +46,7 @@ def guesses(spark, *headers: str) -> list[list[tuple]]:
     files = files_frame(spark, *(("s.csv", sheet(weeks, "1,1")) for weeks in headers))
     rows = guess_week_dates(week_headers(csv_sheets(files))).orderBy("column_no").collect()
     return [
-        [(row.week_start_date, row.date_source) for row in rows if row.file_id == file_id]
+        [(r.week_start_date, r.date_source or r.gap_date) for r in rows if r.file_id == file_id]
         for file_id in range(1, len(headers) + 1)
     ]
 
@@ -69,7 +73,7 @@ def test_a_weekly_run_outweighs_a_mistyped_header_and_mends_a_swapped_one(spark)
     assert [[week for week, _ in headers] for headers in others] == [run, run]
 
 
-def test_only_a_gap_in_the_weekly_run_is_filled(spark):
+def test_a_date_is_suggested_only_for_a_gap_in_the_weekly_run(spark):
     gap, no_gap, no_dates = guesses(
         spark,
         "2015-03-01,wk 10,3/15/2015,Notes,2015-03-29,Total 2015",
@@ -78,7 +82,7 @@ def test_only_a_gap_in_the_weekly_run_is_filled(spark):
     )
     assert gap == [
         (date(2015, 3, 1), "listed"),
-        (date(2015, 3, 8), "neighbours"),
+        (None, date(2015, 3, 8)),
         (date(2015, 3, 15), "guessed"),
         (None, None),
         (date(2015, 3, 29), "listed"),
@@ -96,6 +100,13 @@ def test_guessing_rescues_the_facts_of_a_foreign_sheet(spark, tmp_path):
     assert sorted(values(result.facts, "week_start_date", "revenue")) == list(zip(WEEKS, [1, 2]))
 
 
+def test_the_order_of_columns_changes_no_guess(spark, medium_dir):
+    headers = week_headers(csv_sheets(locale_files(spark, medium_dir)))
+    shuffled = headers.withColumn("column_no", F.expr("column_no * 37 % 101"))
+    columns = ("file_id", "week_raw", "week_start_date")
+    assert_same_rows(*(values(guess_week_dates(each), *columns) for each in (headers, shuffled)))
+
+
 def test_guesses_on_delivered_sheets_keep_listed_dates_and_add_only_real_weeks(spark, medium_dir):
     columns = ("file_id", "column_no", "week_start_date")
     listed = set(values(week_header_dates(spark, medium_dir).select(*columns).dropna()))
