@@ -185,6 +185,8 @@ class VersionedTable:
             version, rising = version + step * found, rising and found
             step = step * 2 if rising else step // 2
         if not version:
+            if storage.exists(self.spark, f"{self.path}/commits/*.*.json"):
+                raise SalesloomError(f"{self.path} has an older layout; load it anew elsewhere.")
             return _Commit(0, None, [])
         manifest = storage.read_text(self.spark, self._manifest_path(version))
         return _Commit(version, **json.loads(manifest))

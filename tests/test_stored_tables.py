@@ -47,6 +47,12 @@ def test_table_changes_are_whole_named_and_isolated(spark, tmp_path):
         table.append(rows, "../elsewhere")
 
 
+def test_a_table_of_an_older_layout_is_not_taken_for_empty(spark, tmp_path):
+    storage.publish_text(spark, f"{tmp_path}/commits/000000000001.first.json", "[]")
+    with pytest.raises(SalesloomError, match="older layout"):
+        VersionedTable(spark, str(tmp_path), "id bigint").read()
+
+
 def test_a_writer_that_was_overtaken_commits_nothing(spark, tmp_path):
     class Overtaken(VersionedTable):
         def _write(self, rows):
