@@ -1,14 +1,24 @@
-"""How results name documents, and how their verdicts are applied to a corpus."""
+"""How passes over a corpus name its documents and store results, and how verdicts are applied."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.operators.joins import join_lookup, join_stored
+from salesloom.session import with_settings
 from salesloom.sources.storage import materialize
 
 # With the hash of its text, a row is judged on its own even if its id is null or used twice.
 IDENTITY = ("doc_id", "text_hash")
 
+# A batch of texts is held several times over outside the heap, in the JVM and in Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
+
+def run_pass(rows: DataFrame, purpose: str, *, bulky: bool = False) -> DataFrame:
+    """`materialize` for rows that Python computes from texts, which it gets in small batches."""
+    with with_settings(rows.sparkSession, SMALL_BATCHES):
+        return materialize(rows, purpose, bulky=bulky)
+
 
 def identified(documents: DataFrame, *columns: str | Column) -> DataFrame:
     """`doc_id`, `text_hash`, `text` and the given columns. A null text becomes an empty one."""

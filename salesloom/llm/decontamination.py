@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.llm.corpus import IDENTITY, identified
+from salesloom.llm.corpus import IDENTITY, identified, run_pass
 from salesloom.llm.key_filter import broadcast_filter, may_hold
 from salesloom.llm.words import (
     ALPHANUMERIC,
@@ -67,14 +67,14 @@ def find_contamination(
     windows = materialize(_item_windows(benchmark, window_words, shingle_words), "item-windows")
     widths = [width for (width,) in windows.select("width").distinct().collect()]
     corpus = identified(documents)
-    prefixes = materialize(_prefixes(windows, corpus, widths, min_containment), "prefixes")
+    prefixes = run_pass(_prefixes(windows, corpus, widths, min_containment), "prefixes")
     find = partial(
         _find_candidates,
         wanted=broadcast_filter(prefixes, "shingle"),
         widths=widths,
         window_words=window_words,
     )
-    scanned = materialize(corpus.mapInArrow(find, _CANDIDATE_SCHEMA), "candidates")
+    scanned = run_pass(corpus.mapInArrow(find, _CANDIDATE_SCHEMA), "candidates")
     hits = materialize(_verified(scanned.where("shingle IS NOT NULL"), prefixes), "hits")
 
     passages = hits.select(*IDENTITY, "passage").distinct()

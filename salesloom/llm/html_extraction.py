@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.corpus import SMALL_BATCHES
 from salesloom.llm.dom import read_page
 from salesloom.llm.hot_groups import join_salted
 from salesloom.llm.words import text_slices
 from salesloom.llm.wrappers import Node, Slot, align, induce_wrapper
 from salesloom.operators.joins import join_lookup, join_stored
+from salesloom.session import with_settings
 from salesloom.sources.storage import materialize, scratch_path, write_parquet
 
 # A block is constant if it stands in the same slot on this share of its host's distinct pages.
@@ -77,7 +79,8 @@ def _parsed(pages: DataFrame) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long"), url, site, html.alias("text"))
     parsed = rows.mapInArrow(_read_pages, _PAGE_SCHEMA)
     parsed = parsed.withColumn("layout_id", F.xxhash64("site", "layout"))
-    return write_parquet(parsed, scratch_path(pages.sparkSession, "pages"), compression="zstd")
+    with with_settings(pages.sparkSession, SMALL_BATCHES):
+        return write_parquet(parsed, scratch_path(pages.sparkSession, "pages"), compression="zstd")
 
 
 def _read_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.corpus import identified
+from salesloom.llm.corpus import SMALL_BATCHES, identified
 from salesloom.llm.key_filter import broadcast_filter, may_hold
 from salesloom.llm.words import NON_BLANK, gram_hashes, split_words, spread, text_slices
 from salesloom.session import with_settings
@@ -51,7 +51,7 @@ def train_kneser_ney(texts: DataFrame, order: int = 3) -> DataFrame:
         raise ValueError(f"A model has an order of at least 1, not {order}.")
     spark = texts.sparkSession
     path = scratch_path(spark, "language-model")
-    with temporary_scratch(spark), with_settings(spark, _DROP_SHUFFLE_FILES):
+    with temporary_scratch(spark), with_settings(spark, _DROP_SHUFFLE_FILES | SMALL_BATCHES):
         counts = materialize(_adjusted_counts(texts, order), "gram-counts")
         discount, vocabulary = _discounts(counts, order)
         contexts = counts.groupBy("context", "order").agg(
@@ -71,7 +71,8 @@ def perplexities(documents: DataFrame, model: DataFrame) -> DataFrame:
 
     The commonest n-grams would be the hot keys of the join, so tasks look them up in a bounded
     copy. The others go to the shard of the model that their hash names, unless a Bloom filter rules
-    them out. Neither shortcut changes a result. Under an empty model all perplexities are null.
+    them out. Neither shortcut changes a result. Where near copies make a rare n-gram hot, adaptive
+    execution splits its shard. Under an empty model all perplexities are null.
     """
     grams, order, unknown = model.selectExpr(
         "count(*)", "coalesce(max(order), 1)", "max(if(order = 0, weight, null))"

@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from salesloom.llm.corpus import identified
+from salesloom.llm.corpus import identified, run_pass
 from salesloom.llm.tokenizer import Encoder, TokenizerFile
-from salesloom.sources.storage import materialize
 
 # The leftovers of this many tasks are merged by one.
 MERGE_FAN_IN = 8
@@ -147,7 +146,7 @@ def pack_documents(
 
     schema = from_arrow_schema(_PIECES)
     texts = identified(documents, F.spark_partition_id().alias("task")).drop("text_hash")
-    packed = materialize(texts.mapInArrow(pack, schema), "packed", bulky=True)
+    packed = run_pass(texts.mapInArrow(pack, schema), "packed", bulky=True)
     group = F.expr(f"shiftright(sequence_id, {_TASK_SHIFT}) div {MERGE_FAN_IN}")
     leftovers = packed.where(F.col("leftover") == F.lit(True)).withColumn("tasks", group)
     merged = leftovers.groupBy("tasks").applyInArrow(merge, schema)

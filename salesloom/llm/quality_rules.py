@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.corpus import IDENTITY, identified
+from salesloom.llm.corpus import IDENTITY, identified, run_pass
 from salesloom.llm.hot_groups import join_salted
 from salesloom.llm.words import NON_BLANK, Words, split_words, spread, text_slices
 from salesloom.sources.storage import materialize
@@ -54,7 +54,7 @@ def judge_documents(
     """
     outcomes = [F.when(F.expr(condition), name) for name, condition in rules.items()]
     failed = F.array_compact(F.array(*outcomes).cast("array<string>"))
-    judged = materialize(
+    judged = run_pass(
         text_statistics(documents, host).withColumn("failed_rules", failed), "rules"
     )
     rates = host_failure_rates(judged).select("host", "host_failure_rate")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.components import LINK_SCHEMA, as_stars, connected_components
-from salesloom.llm.corpus import IDENTITY, identified, without, without_repeats
+from salesloom.llm.corpus import IDENTITY, identified, run_pass, without, without_repeats
 from salesloom.llm.hot_groups import join_salted
 from salesloom.llm.words import offsets_of, slices_by_cost, spread, text_slices
 from salesloom.operators.joins import join_stored
@@ -50,7 +50,7 @@ def near_duplicate_groups(
     hashed whole. Repeated rows get equal results. A row without id takes part, but cannot name a
     group, so a group of only such rows has a null `component_id`. No rows in, no rows out.
     """
-    signed = materialize(fingerprints(documents, shingle_words, seed), "fingerprints")
+    signed = run_pass(fingerprints(documents, shingle_words, seed), "fingerprints")
     distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     distinct = materialize(distinct, "distinct-fingerprints")
     roots = connected_components(_links(distinct, max_distance, segments))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.llm.corpus import identified
+from salesloom.llm.corpus import identified, run_pass
 from salesloom.llm.tokenizer import Encoder, TokenizerFile
 from salesloom.operators.joins import join_lookup, join_null_safe
 from salesloom.sources.storage import materialize
@@ -87,7 +87,7 @@ class TokenLedger:
             .agg(F.max(F.struct("bytes", "source", "lang", "tokens")).alias("counted"))
             .selectExpr("doc_id", "tokenizer", "counted.*", "1L AS documents")
         )
-        added = materialize(join_null_safe(counted, gone, ["doc_id"], "left_anti"), "token-counts")
+        added = run_pass(join_null_safe(counted, gone, ["doc_id"], "left_anti"), "token-counts")
         if self._table.is_empty():
             return added
         changed = added.selectExpr("doc_id", "false AS deleted").distinct()

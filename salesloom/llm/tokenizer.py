@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from salesloom.errors import SalesloomError
-from salesloom.llm.words import cut_at, offsets_of, text_bytes, text_slices
+from salesloom.llm.words import cut_at, text_bytes, text_slices
 
 _PROBE = "It's 7 o'clock.\nÉtés  chauds,\n\n 2024!! Naïve\u00a0 x7y a.b <tag> ΟΔΟΣ  \tend. "
 
@@ -27,10 +27,13 @@ _PLAIN_FRAGMENT = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _DIVIDER = "7"
 _FRAGMENTS_PER_CALL = 200
 
+_SLICE_BYTES = 4 << 20
+_MAX_REMEMBERED = 300_000
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's definition, which travels with the tasks, so only the driver needs the file."""
+    """A tokenizer's definition, which travels with the tasks, so executors need no file."""
 
     name: str
     definition: str
@@ -61,31 +64,36 @@ class Encoder:
         self._divider = self._ids(_DIVIDER)[-1:]
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, *added, _PROBE])
-        (gathered,) = self._by_fragments([pa.array([probe])])
-        self.splits_at_words = gathered.to_pylist() == [self._ids(probe)]
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = self._each(self._known)
+        self.splits_at_words = self._gathered(pa.array([probe])).to_pylist() == [self._ids(probe)]
 
     def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.LargeListArray]]:
         """Slices of the batch, each with the ids of every `text` in it. Null has none."""
-        parts = list(text_slices([batch]))
-        texts = [part["text"].fill_null("") for part in parts]
-        return zip(
-            parts, self._by_fragments(texts) if self.splits_at_words else map(self._each, texts)
-        )
-
-    def _by_fragments(self, slices: list[pa.Array]) -> Iterator[pa.LargeListArray]:
-        fragments, bounds = zip(*map(_fragments, slices))
-        distinct = pc.unique(pa.chunked_array(fragments)).view(pa.large_string())
-        plain = pc.match_substring_regex(distinct, _PLAIN_FRAGMENT)
-        words, others = distinct.filter(plain), distinct.filter(pc.invert(plain))
-        ids = pa.concat_arrays([self._many_at_once(words), self._each(others)])
-        known = pa.concat_arrays([words, others]).view(pa.large_binary())
-        rows = pc.index_in(pa.chunked_array(fragments), known)
-        starts = offsets_of([len(each) for each in fragments])
-        del fragments
-        for start, end, text_bounds in zip(starts, starts[1:], bounds):
-            gathered = ids.take(rows[start:end].combine_chunks())
-            offsets = gathered.offsets.to_numpy()[text_bounds]
-            yield pa.LargeListArray.from_arrays(offsets, gathered.values)
+        ids_of = self._gathered if self.splits_at_words else self._each
+        for part in text_slices([batch], _SLICE_BYTES):
+            yield part, ids_of(part["text"].fill_null(""))
+        # Workers are reused, and would otherwise keep their peak memory through later stages.
+        pa.default_memory_pool().release_unused()
+
+    def _gathered(self, texts: pa.Array) -> pa.LargeListArray:
+        fragments, bounds = _fragments(texts)
+        coded = fragments.view(pa.large_string()).dictionary_encode()
+        ids = self._looked_up(coded.dictionary).take(coded.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.to_numpy()[bounds], ids.values)
+
+    def _looked_up(self, distinct: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct fragments. Those met first are remembered, being the commonest."""
+        rows = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_FRAGMENT).to_numpy(False)
+        plain, others = (np.flatnonzero((rows < 0) & kind) for kind in (is_plain, ~is_plain))
+        new = np.concatenate([plain, others])
+        rows[new] = len(self._known) + np.arange(len(new))
+        encoded = self._many_at_once(distinct.take(plain)), self._each(distinct.take(others))
+        ids = pa.concat_arrays([self._known_ids, *encoded])
+        if len(self._known) < _MAX_REMEMBERED:
+            self._known, self._known_ids = pa.concat_arrays([self._known, distinct.take(new)]), ids
+        return ids.take(rows)
 
     def _many_at_once(self, words: pa.Array) -> pa.LargeListArray:
         calls = (

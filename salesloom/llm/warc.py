@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesloom.llm import zip_directory
+from salesloom.llm.corpus import run_pass
 from salesloom.llm.hot_groups import join_salted
 from salesloom.llm.warc_records import format_record, parse_records, split_payload
 from salesloom.operators.joins import join_lookup
@@ -150,7 +151,7 @@ def write_packages(
             records = _write_package(package, chain([first], waiting), date, package_bytes)
             yield pa.record_batch({"package": [package], "records": [records]})
 
-    return materialize(marked.mapInArrow(write, "package string, records long"), "packages")
+    return run_pass(marked.mapInArrow(write, "package string, records long"), "packages")
 
 
 def _byte_ranges(members: DataFrame) -> DataFrame:

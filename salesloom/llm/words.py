@@ -113,8 +113,10 @@ def slices_by_cost(
         yield batch.slice(start, end - start)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of about SLICE_BYTES of their `text` column. No text is cut."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about `max_bytes` of their `text` column. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from slices_by_cost(batch, sizes, SLICE_BYTES)
+        yield from slices_by_cost(batch, sizes, max_bytes)
