@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,34 +98,28 @@ def find_contamination(
 def _item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """`item_id`, a window's words as `passage`, its `shingles` in order, and their `width`."""
 
-    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             words = split_words(part["text"], ALPHANUMERIC, lower=True)
-            item, place = spread(words.counts)
-            width = np.minimum(words.counts, shingle_words)
-            ends = np.flatnonzero(place >= width[item] - 1)
-            hashes = np.stack(gram_hashes(words.hashes(), shingle_words))[width[item[ends]], ends]
-            counts = np.bincount(item[ends], minlength=len(part))
+            item, start = spread(np.maximum(words.counts - window_words + 1, words.counts > 0))
+            first, length = words.bounds[item] + start, np.minimum(words.counts[item], window_words)
+            width = np.minimum(length, shingle_words)
+            window, place = spread(length - width + 1)
+            grams = np.stack(gram_hashes(words.hashes(), shingle_words))
+            shingles = grams[width[window], (first + width - 1)[window] + place]
             yield pa.record_batch(
                 {
-                    "item_id": part["item_id"],
-                    "words": words.stretches(words.bounds[:-1], words.counts),
-                    "shingles": pa.ListArray.from_arrays(offsets_of(counts), hashes),
+                    "item_id": part["item_id"].take(item),
+                    "length": length.astype(np.int32),
+                    "width": width.astype(np.int32),
+                    "passage": pc.binary_join(words.stretches(first, length), " "),
+                    "shingles": pa.ListArray.from_arrays(offsets_of(length - width + 1), shingles),
                 }
             )
 
     items = benchmark.select("item_id", F.col("text").cast("string"))
-    schema = f"item_id {items.dtypes[0][1]}, words array<string>, shingles array<long>"
-    cut = """inline(transform(sequence(1, size(words) - length + 1), start -> named_struct(
-        'passage', array_join(slice(words, start, length), ' '),
-        'shingles', slice(shingles, start, length - width + 1))))"""
-    return (
-        items.mapInArrow(shingle, schema)
-        .where("size(words) > 0")
-        .withColumn("length", F.least(F.size("words"), F.lit(window_words)))
-        .withColumn("width", F.least("length", F.lit(shingle_words)))
-        .selectExpr("item_id", "length", "width", cut)
-    )
+    window = "length int, width int, passage string, shingles array<long>"
+    return items.mapInArrow(cut, f"item_id {items.dtypes[0][1]}, {window}")
 
 
 def _prefixes(

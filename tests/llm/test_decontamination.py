@@ -87,6 +87,12 @@ def test_partial_containment_matches_brute_force_without_any_broadcast(spark, mo
     assert bag(found, *COLUMNS) == bag(expected)
 
 
+def test_a_very_long_item_is_found_to_its_last_window(spark):
+    item = " ".join(f"w{n}" for n in range(100_000))
+    found = find_contamination(documents_of(spark, [item[-77:]]), benchmark_of(spark, [(1, item)]))
+    assert bag(found, *COLUMNS) == bag([(0, 11, 11, [(0, 11)], [1])])
+
+
 @pytest.mark.parametrize("texts, items", [([], ITEMS), ([QUESTION], [])])
 def test_empty_tables_hit_nothing(spark, texts, items):
     found = find_contamination(documents_of(spark, texts), benchmark_of(spark, items))
