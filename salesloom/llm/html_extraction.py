@@ -25,6 +25,7 @@ from salesloom.llm.dom import read_page
 from salesloom.llm.hot_groups import join_salted
 from salesloom.llm.words import text_slices
 from salesloom.llm.wrappers import Node, Slot, align, induce_wrapper
+from salesloom.operators.common import with_column_once
 from salesloom.operators.joins import join_lookup, join_stored
 from salesloom.session import with_settings
 from salesloom.sources.storage import materialize, scratch_path, write_parquet
@@ -135,9 +136,11 @@ def _slot_statistics(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each `slot` with its `figures`, as `wrappers.Slot` describes them."""
     # Empty blocks count the pages that have a slot at all (0), and that have records in it (1).
     empty = "slot -> named_struct('slot', slot, 'text_hash', {}L, 'chars', 0, 'link_chars', 0)"
-    blocks = f"""inline(array_distinct(
+    blocks = f"""sort_array(
         transform(outline, b -> struct(slots[b.node] AS slot, b.text_hash, b.chars, b.link_chars))
-        || transform(slots, {empty.format(0)}) || transform(record_slots, {empty.format(1)})))"""
+        || transform(slots, {empty.format(0)}) || transform(record_slots, {empty.format(1)}))"""
+    # Spark's array_distinct would compare every struct with every other.
+    distinct = "inline(filter(blocks, (block, at) -> block IS DISTINCT FROM get(blocks, at - 1)))"
     figures = """struct(
         max(pages) AS pages,
         max(pages) / max(site_pages) AS page_share,
@@ -148,9 +151,10 @@ def _slot_statistics(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
         sum(chars - link_chars) / max(pages) AS fresh,
         collect_list(if(is_constant AND chars > 0, text_hash, null)) AS constants,
         3 * sum(if(text_hash = 1, pages, 0)) > max(pages) AS holds_records)"""
+    pages = join_stored(outlines, layouts.drop("layout"), ["layout_id"])
     return (
-        join_stored(outlines, layouts.drop("layout"), ["layout_id"])
-        .selectExpr("site_pages", blocks)
+        with_column_once(pages, "blocks", F.expr(blocks))
+        .selectExpr("site_pages", distinct)
         .groupBy("slot", "text_hash", "chars", "link_chars", "site_pages")
         .agg(F.count("*").alias("pages"))
         .withColumn("is_constant", F.expr(f"pages > 1 AND pages >= {CONSTANT_SHARE} * site_pages"))
