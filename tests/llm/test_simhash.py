@@ -8,6 +8,7 @@ import xxhash
 
 from salesloom.llm import simhash
 from salesloom.llm.components import connected_components
+from salesloom.operators import joins
 from tests.llm.support import ascii_lower, bag, documents_of, odd_rows, prose
 
 
@@ -70,7 +71,9 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, distance, segments):
     assert bag(roots, "node", "root") == bag(expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     text = prose("copied", 300)
     rows = [(doc_id, text, "en", "web") for doc_id in (7, 3, 3, 9, None)]
     rows += [

@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 from salesloom.llm import words
 from tests.llm.support import ascii_lower
 
-TEXTS = st.lists(st.none() | st.text("aZ9 \t\n\x0b\x1c\x00_.é\u00a0\u212a😀", max_size=12), max_size=6)
+TEXTS = st.lists(
+    st.none() | st.text("aZ9 \t\n\x0b\x1c\x00_.é\u00a0\u212a😀", max_size=12), max_size=6
+)
 
 
 @pytest.mark.parametrize("pattern", [words.NON_BLANK, words.ALPHANUMERIC])
