@@ -4,13 +4,27 @@ import pytest
 
 from salesloom.queries.catalog import all_queries
 from salesloom.queries.definitions import defined_queries, sql_definition
+from salesloom.schema import MEASURES
 from tests.support.compare import assert_same_rows, connect
 
 # The step-by-step queries run the same code as the whole ones.
 QUERIES = {
     name: query for name, query in all_queries().items() if not query.__module__.endswith("_steps")
 }
-ROWS_WITHOUT_DEFINITION = {"analysis_run": [(0, 0, None, None, 0, 0, 0, 0, None, None, None)]}
+EMPTY_HEALTH = {
+    "columns": 23.0,
+    **dict.fromkeys(["first_week", "last_week", "min_age", "max_age"]),
+    **dict.fromkeys(["total_rows", "duplicate_rows", "null_states", "city_states"], 0.0),
+    **dict.fromkeys(["zero_revenue_rows", "null_margin_rows", "sub_categories"], 0.0),
+    **dict.fromkeys(["total_revenue", "total_gross_profit", "overall_margin_pct"], 0.0),
+}
+ROWS_WITHOUT_DEFINITION = {
+    "analysis_run": [(0, 0, None, None, 0, 0, 0, 0, None, None, None)],
+    "audited_folder_etl": [
+        *(("health", item, figure, None, False) for item, figure in EMPTY_HEALTH.items()),
+        *(("null_pct", measure, None, None, False) for measure in MEASURES),
+    ],
+}
 
 
 @pytest.mark.parametrize("name", QUERIES)
