@@ -27,7 +27,7 @@ from salesloom.sources import storage
 MAX_FOLDERS = 8
 
 # The most values of the cluster column that are pushed into a scan one by one.
-MAX_PUSHED_VALUES = 1000
+MAX_PUSHED_VALUES = 200
 
 # Parquet skips whole pages by their least and greatest value, so a clustered table has short ones.
 _CLUSTERED_PAGES = {"parquet.page.row.count.limit": 2000}
@@ -85,7 +85,8 @@ class VersionedTable:
         few = [value for (value,) in values.take(MAX_PUSHED_VALUES + 1)]
         column = F.col(self.cluster_by)
         if len(few) <= MAX_PUSHED_VALUES:
-            return column.isin(few) | column.isNull()
+            listed = ", ".join(f"{value}L" for value in few) or "NULL"
+            return F.expr(f"{self.cluster_by} IN ({listed})") | column.isNull()
         return column.between(*values.agg(F.min(column), F.max(column)).first()) | column.isNull()
 
     def append(self, rows: DataFrame, change: str | None = None) -> None:
