@@ -118,7 +118,7 @@ def _fragments(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """The texts cut between words, and where each text's fragments begin.
 
     A cut lies before the last space of any white space, before a line break that follows a visible
-    ASCII character, and before sentence punctuation that follows an ASCII letter.
+    ASCII character, and before common punctuation that follows an ASCII or Latin-1 letter.
     """
     content, offsets = text_bytes(texts)
 
@@ -131,7 +131,9 @@ def _fragments(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     cut = np.zeros(len(data), np.bool_)
     cut[:-1] = (data[:-1] == 0x20) & ~may_be_space[1:]
     cut[1:] |= (data[1:] == 0x0A) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    cut[1:] |= among(b".,!?;:")[1:] & is_letter[:-1]
+    is_mark = among(b".,!?;:#*$%&")
+    cut[1:] |= is_mark[1:] & is_letter[:-1]
+    cut[2:] |= is_mark[2:] & (data[:-2] == 0xC3) & ((data[1:-1] | 0x20) != 0xB7)
     cut[offsets[offsets < len(data)]] = True
     starts = np.flatnonzero(cut)
     return cut_at(data, starts), np.searchsorted(starts, offsets)

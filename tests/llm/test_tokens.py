@@ -19,7 +19,8 @@ from tests.support.spark import stopping_at
 
 NAMES = ("word_bpe_49k", "byte_bpe_50k")
 BITS = [
-    *"aZé7Σİ.,!'\n\t\r\x00\x85\u00a0\u0301\u2003\u3000😀×", " ", "  ", "'s", "the", "<|endoftext|>"
+    *"aZé7Σİ.,!'\n\t\r\x00\x85\u00a0\u0301\u2003\u3000😀×",
+    *(" ", "  ", "&#", "'s", "the", "<|endoftext|>"),
 ]
 TEXT = st.lists(st.sampled_from(BITS), max_size=14).map("".join)
 
