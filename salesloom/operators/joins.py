@@ -44,12 +44,22 @@ def join_stored(
 ) -> DataFrame:
     """Join facts to a table with one row for each key, without gathering a hot key in one task.
 
-    A small table is broadcast. Of a large one, only the rows of the commonest keys are, and the
-    other facts are joined by shuffle. Which keys count as common affects the speed and never the
-    result. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    A small table is broadcast, and a large one goes to `join_large`. `how` is 'inner', 'left',
+    'left_semi' or 'left_anti'.
     """
     if _measured_bytes(stored) <= MAX_BROADCAST_BYTES:
         return join_null_safe(facts, F.broadcast(stored), keys, how)
+    return join_large(facts, stored, keys, how)
+
+
+def join_large(
+    facts: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_stored` for a table that is known to grow with the facts.
+
+    Only the rows of the commonest keys are broadcast, and the other facts are joined by shuffle.
+    Which keys count as common affects the speed and never the result.
+    """
     common = ", ".join(f"{value}L" for value in _hot_fingerprints(facts, keys))
     is_hot = F.expr(f"{_fingerprint_sql(keys)} IN ({common})" if common else "false")
     hot = join_null_safe(facts.where(is_hot), F.broadcast(stored.where(is_hot)), keys, how)
