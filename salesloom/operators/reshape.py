@@ -124,15 +124,21 @@ def pivot_measures(
     measures that are null although they have cells.
     """
     usable = numeric_cells(cells).where(has_key(nullable_keys) & F.isnotnull("week_start_date"))
-    amounts = usable.withColumn("amount", to_decimal(F.col("cell_text"), _CELL_AMOUNT))
-    sums = [_sum_of(label).alias(measure) for label, measure in MEASURE_LABELS.items()]
+    further = []
     if "date_guessed" in cells.columns:
-        sums.append(F.bool_or("date_guessed").alias("date_guessed"))
+        further.append(F.bool_or("date_guessed").alias("date_guessed"))
     if count_voided:
         filled = (F.bool_or(F.col("measure_name") == label) for label in MEASURE_LABELS)
         voided = (has & _sum_of(label).isNull() for has, label in zip(filled, MEASURE_LABELS))
-        sums.append(sum(each.cast("int") for each in voided).alias("voided_amounts"))
-    facts = amounts.groupBy(*source, *DIMENSIONS, "week_start_date").agg(*sums)
+        further.append(sum(each.cast("int") for each in voided).alias("voided_amounts"))
+    return sum_cells(usable, source, *further)
+
+
+def sum_cells(cells: DataFrame, source: Sequence[str], *further: Column) -> DataFrame:
+    """The aggregation of `pivot_measures` over all given cells, with any further aggregates."""
+    amounts = cells.withColumn("amount", to_decimal(F.col("cell_text"), _CELL_AMOUNT))
+    sums = [_sum_of(label).alias(measure) for label, measure in MEASURE_LABELS.items()]
+    facts = amounts.groupBy(*source, *DIMENSIONS, "week_start_date").agg(*sums, *further)
     return facts.withColumn("customer_age", to_whole_number(F.col("customer_age")))
 
 

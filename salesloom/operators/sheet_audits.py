@@ -4,8 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.cells import is_numeric
-from salesloom.operators.reshape import ROW_LABELS, has_key, week_cells, week_columns, week_date_at
-from salesloom.schema import DIMENSIONS, MEASURE_LABELS
+from salesloom.operators.reshape import (
+    ROW_LABELS,
+    has_key,
+    sum_cells,
+    week_cells,
+    week_columns,
+    week_date_at,
+)
+from salesloom.schema import DIMENSIONS, FACT_COLUMNS, MEASURE_LABELS
+from salesloom.sources.storage import materialize
+
+_MEASURE_BITS = {label: 1 << place for place, label in enumerate(MEASURE_LABELS)}
 
 
 def reshape_counters(wide: DataFrame) -> DataFrame:
@@ -37,32 +47,27 @@ def reshape_counters(wide: DataFrame) -> DataFrame:
     )
 
 
-def reshape_losses(wide: DataFrame) -> DataFrame:
-    """One row for the whole table: the rows and cells that give no fact, each under one cause.
+def facts_and_losses(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A wide table's facts, as stored, and one row of its losses. The table is read once.
 
-    `sheets_lacking` maps each measure to the number of sheets in which it yields no value.
+    The losses are the rows and cells that give no fact, each under one cause. `sheets_lacking` maps
+    each measure to the number of sheets in which it yields no value. Lost cells pass through the
+    pivot without their labels, so they add only a few rows for each sheet to its shuffle.
     """
-    counts = {
-        "raw_rows": "count_if(opens_row)",
-        "null_key_rows": "count_if(opens_row AND NOT keyed)",
-        "blank_cells": f"count_if(opens_row) * {len(week_columns(wide))} - count(cell_text)",
-        "junk_cells": "count_if(NOT is_number)",
-        "null_key_cells": "count_if(is_number AND NOT keyed)",
-        "undated_cells": "count_if(is_number AND keyed AND week IS NULL)",
-        "kept_cells": "count_if(is_number AND keyed AND week IS NOT NULL)",
-    }
-    yields = {measure: _values_of(label) for label, measure in MEASURE_LABELS.items()}
-    sheets = (
-        _filled_cells(wide)
-        .withColumn("week", week_date_at(wide, "position"))
-        .groupBy("sheet_id")
-        .agg(*(F.expr(count).alias(name) for name, count in (counts | yields).items()))
-    )
-    lacking = (f"'{label}', count_if({measure} = 0)" for label, measure in MEASURE_LABELS.items())
-    return sheets.selectExpr(
-        *(f"zeroifnull(sum({name})) AS {name}" for name in counts),
-        f"map({', '.join(lacking)}) AS sheets_lacking",
+    cells = _filled_cells(wide).withColumn("week_start_date", week_date_at(wide, "position"))
+    kept = F.expr("is_number AND keyed AND week_start_date IS NOT NULL")
+    labels = (*ROW_LABELS, "week_start_date", "cell_text")
+    bits = " ".join(f"WHEN '{label}' THEN {bit}" for label, bit in _MEASURE_BITS.items())
+    pivoted = sum_cells(
+        cells.withColumns({name: F.when(kept, F.col(name)) for name in labels}),
+        ["sheet_id", "is_number", "keyed"],
+        F.expr("count(is_number) AS cells"),
+        F.expr("count_if(opens_row) AS opened_rows"),
+        F.expr(f"bit_or(CASE measure_name {bits} ELSE 0 END) AS measures"),
     )
+    stored = materialize(pivoted, "facts")
+    facts = stored.where("week_start_date IS NOT NULL").select("sheet_id", *FACT_COLUMNS)
+    return facts, _total_losses(stored, len(week_columns(wide)))
 
 
 def missing_measures(wide: DataFrame) -> DataFrame:
@@ -93,6 +98,28 @@ def rejected_cell_profile(cells: DataFrame) -> DataFrame:
     )
 
 
+def _total_losses(pivoted: DataFrame, weeks: int) -> DataFrame:
+    cells = "sum(cells) FILTER (WHERE {})".format
+    counts = {
+        "raw_rows": "sum(opened_rows)",
+        "null_key_rows": "sum(opened_rows) FILTER (WHERE NOT keyed)",
+        "blank_cells": f"sum(opened_rows) * {weeks} - sum(cells)",
+        "junk_cells": cells("NOT is_number"),
+        "null_key_cells": cells("is_number AND NOT keyed"),
+        "undated_cells": cells("is_number AND keyed AND week_start_date IS NULL"),
+        "kept_cells": cells("week_start_date IS NOT NULL"),
+    }
+    sheets = pivoted.groupBy("sheet_id").agg(
+        F.bit_or("measures").alias("measures"),
+        *(F.expr(count).alias(name) for name, count in counts.items()),
+    )
+    lacking = (f"'{label}', count_if(measures & {bit} = 0)" for label, bit in _MEASURE_BITS.items())
+    return sheets.selectExpr(
+        *(f"zeroifnull(sum({name})) AS {name}" for name in counts),
+        f"map({', '.join(lacking)}) AS sheets_lacking",
+    )
+
+
 def _values_of(measure_label: str) -> str:
     return f"count_if(is_number AND keyed AND measure_name = '{measure_label}')"
 

@@ -16,7 +16,7 @@ from salesloom.operators import week_dates
 from salesloom.operators.date_guessing import guessed_headers, with_guessed_dates
 from salesloom.operators.reshape import cells_of_sheets, pivot_measures
 from salesloom.operators.sheet_losses import LOSSES, cell_accounts, loss_report
-from salesloom.plans.handover import audit_and_export_stored, describe, export_facts
+from salesloom.plans.handover import audit_and_export, describe, export_facts
 from salesloom.session import run_together
 from salesloom.sources.csv_files import write_csv
 from salesloom.sources.landing import read_landing_folder, unread_files
@@ -155,7 +155,7 @@ def load_sheets(
     # A segment's week that two files report is counted twice, so keys are compared across files.
     audited, losses = run_together(
         spark,
-        lambda: audit_and_export_stored(facts.drop("voided_amounts"), f"{output}/facts", source=()),
+        lambda: audit_and_export(facts.drop("voided_amounts"), f"{output}/facts", source=()),
         lambda: _store_losses(loss_report(files, facts, list(source)), f"{output}/losses"),
     )
     report = write_csv(audited.report, f"{output}/audit")

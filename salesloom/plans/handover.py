@@ -117,13 +117,8 @@ def audit_facts(facts: DataFrame, source: Sequence[str]) -> tuple[Row, DataFrame
     return health, report
 
 
-def audit_and_export(facts: DataFrame, path: str, source: Sequence[str]) -> AuditedFacts:
-    """Audit freshly made facts, and export them whatever the audit finds."""
-    return audit_and_export_stored(materialize(facts, "facts"), path, source)
-
-
-def audit_and_export_stored(stored: DataFrame, path: str, source: Sequence[str]) -> AuditedFacts:
-    """`audit_and_export` for facts that are cheap to read twice."""
+def audit_and_export(stored: DataFrame, path: str, source: Sequence[str]) -> AuditedFacts:
+    """Audit facts that are cheap to read twice, and export them whatever the audit finds."""
     exported, findings = run_together(
         stored.sparkSession, lambda: export_facts(stored, path), lambda: audit_facts(stored, source)
     )

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from salesloom.operators.reshape import cells_of_wide_table, pivot_measures, standardise_names
-from salesloom.operators.sheet_audits import reshape_losses
+from salesloom.operators.reshape import standardise_names
+from salesloom.operators.sheet_audits import facts_and_losses
 from salesloom.plans.handover import audit_and_export, describe
 from salesloom.session import run_together
 from salesloom.sources.storage import require_input, spread_if_few_files
@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SheetEtlResult:
-    """The facts as they read back, their audit in short and whole, and `reshape_losses`."""
+    """The facts as they read back, their audit in short and whole, and the reshape's losses."""
 
     facts: DataFrame
     health: Row
@@ -31,11 +31,9 @@ def run_sheet_etl(spark: SparkSession, input_path: str, output_path: str) -> She
     """
     require_input(spark, input_path)
     wide = standardise_names(spread_if_few_files(spark.read.parquet(input_path), input_path))
-    facts = pivot_measures(cells_of_wide_table(wide))
+    facts, lost = facts_and_losses(wide)
     audited, losses = run_together(
-        spark,
-        lambda: audit_and_export(facts, output_path, ["sheet_id"]),
-        lambda: reshape_losses(wide).first(),
+        spark, lambda: audit_and_export(facts, output_path, ["sheet_id"]), lost.first
     )
     log.info("Reshape: %s", describe(losses))
     for measure, sheets in sorted(losses.sheets_lacking.items()):

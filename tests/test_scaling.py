@@ -77,6 +77,7 @@ def test_reshaping_takes_one_shuffle_and_no_python(spark, medium_dir):
 @pytest.mark.parametrize(
     ("name", "table"),
     [
+        ("sheet_to_facts_etl", "sheet_rows"),
         ("csv_sheet_folder_etl", "sheet_files"),
         ("landing_loss_report", "workbook_files"),
         ("analysis_run", "fact_lines"),
