@@ -10,6 +10,10 @@ models compete on their one-month-ahead error over months they had not yet seen:
 
 A handful of trials cannot tell a small gain from luck, so the level is kept unless another model
 is clearly better.
+
+Sales have heavier tails than the models assume. So the whole method is also run on the history
+without its last months, and all intervals are stretched by what it would have taken to cover 95% of
+those (split conformal prediction, pooled over the markets).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +25,9 @@ from salesloom.models import forecasts
 from salesloom.models.breaks import with_best_split
 from salesloom.models.lines import line_statistics, with_line
 from salesloom.models.series import common_months
+from salesloom.operators.joins import join_null_safe
 from salesloom.schema import MARKET
+from salesloom.sources.storage import materialize
 
 # The last piece has at least this many months, and the models are tried on all but its first few.
 _MIN_PIECE_MONTHS = 5
@@ -33,6 +39,9 @@ _CLEAR_GAIN = 0.7
 # Intervals need changes that die away, so the autoregression is kept within this bound.
 _MAX_PHI = 0.95
 
+# Fewer held-out months than this say too little about the worst twentieth of the errors.
+_MIN_CALIBRATION_MONTHS = 100
+
 
 def revenue_forecast_intervals(clean: DataFrame, horizons: int = 3) -> DataFrame:
     """One row for each market and horizon; none under five months. No figure is negative.
@@ -40,8 +49,13 @@ def revenue_forecast_intervals(clean: DataFrame, horizons: int = 3) -> DataFrame
     `fitted_from` is the first month used, `weekly_backtest_mae` the chosen model's error per week,
     and `lower_95` to `upper_95` the interval for the month's revenue.
     """
-    steps = forecasts.with_horizons(_fit_all_models(_last_piece(clean)), horizons)
-    weekly = _with_bounds(_with_best_model(steps))
+    series = common_months(clean, MARKET, skip_latest=True).withColumn(
+        "monthly_revenue", F.round(F.col("monthly_revenue") / weeks_in(), 4)
+    )
+    series = materialize(series, "weekly-revenue")
+    piece = _last_piece(series)
+    reach = F.col("reach") * _needed_stretch(series, piece, horizons)
+    weekly = _with_bounds(_weekly_forecasts(piece, horizons).withColumn("reach", reach))
     return weekly.withColumn("weeks", weeks_in()).selectExpr(
         *MARKET,
         "horizon",
@@ -55,14 +69,32 @@ def revenue_forecast_intervals(clean: DataFrame, horizons: int = 3) -> DataFrame
     )
 
 
-def _last_piece(clean: DataFrame) -> DataFrame:
-    """Each market's months since its level shift, if any, numbered afresh, with revenue per week.
+def _needed_stretch(series: DataFrame, piece: DataFrame, horizons: int) -> float:
+    """The factor of at least 1 on `reach` that would have covered 95% of the latest months.
 
-    The best split is the best of several, so its p-value is multiplied by their number.
+    A market whose level shifted too lately for the earlier forecast to know of it is left out.
     """
-    series = common_months(clean, MARKET, skip_latest=True).withColumn(
-        "monthly_revenue", F.round(F.col("monthly_revenue") / weeks_in(), 4)
+    shorter = series.withColumn("n_months", F.col("n_months") - horizons)
+    earlier = _weekly_forecasts(_last_piece(shorter.where("month_index <= n_months")), horizons)
+    known = piece.selectExpr(*MARKET, "month", "month_index", "double(monthly_revenue) AS actual")
+    # The reach at which `_with_bounds` would put a bound on the actual figure.
+    needed = """if(actual < 8 * forecast,
+                   3 * forecast * abs(cbrt(actual / forecast) - 1), 3 * (actual - forecast) / 7)"""
+    months, percent = (
+        join_null_safe(earlier, known, [*MARKET, "month"])
+        .where(f"reach > 0.01 AND month_index - horizon >= {_MIN_PIECE_MONTHS}")
+        .selectExpr(f"ceil(100 * {needed} / reach) AS percent")
+        .selectExpr("count(*)", "percentile_disc(0.95) WITHIN GROUP (ORDER BY percent)")
+        .first()
     )
+    return max(percent / 100, 1.0) if months >= _MIN_CALIBRATION_MONTHS else 1.0
+
+
+def _last_piece(series: DataFrame) -> DataFrame:
+    """Each market's months since its level shift, if any, numbered afresh.
+
+    The best split is the best of several, so its p-value is multiplied by their number.
+    """
     market = f"OVER (PARTITION BY {', '.join(MARKET)})"
     splits = with_best_split(series, MARKET, min_after=_MIN_PIECE_MONTHS).selectExpr(
         "*",
@@ -138,19 +170,27 @@ def _with_best_model(steps: DataFrame) -> DataFrame:
     return steps.withColumns({"flat": level, "line": line, "arima": arima}).withColumn("best", best)
 
 
-def _with_bounds(steps: DataFrame) -> DataFrame:
-    """Add the weekly `forecast`, `lower` and `upper`.
+def _weekly_forecasts(piece: DataFrame, horizons: int) -> DataFrame:
+    """Each market's `forecast` per week at each horizon, and the `reach` of its interval.
 
     The winner's own interval is too narrow, since it won by fitting well. So it is made at least as
-    wide as the level's, and widened by how far the level and the line disagree. Sums of sales lean
-    to the right, so it is laid out evenly on the cube-root scale (Wilson and Hilferty).
+    wide as the level's, and widened by how far the level and the line disagree.
     """
-    widened = steps.selectExpr(
+    steps = forecasts.with_horizons(_fit_all_models(piece), horizons)
+    return _with_best_model(steps).selectExpr(
         "*",
         "greatest(best.forecast, 0) AS forecast",
         "hypot(greatest(best.reach, flat.reach), line.forecast - flat.forecast) AS reach",
     )
-    leaning = widened.withColumn("lean", F.expr("least(try_divide(reach, 3 * forecast), 1)"))
+
+
+def _with_bounds(steps: DataFrame) -> DataFrame:
+    """Add the weekly `lower` and `upper`.
+
+    Sums of sales lean to the right, so the interval is laid out evenly on the cube-root scale
+    (Wilson and Hilferty).
+    """
+    leaning = steps.withColumn("lean", F.expr("least(try_divide(reach, 3 * forecast), 1)"))
     return leaning.selectExpr(
         "*",
         "forecast * pow(1 - lean, 3) AS lower",

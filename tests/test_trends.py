@@ -228,6 +228,20 @@ def test_a_market_without_a_break_keeps_its_whole_history(spark):
     assert set(values(forecast, "fitted_from")) == {("2015-01",)}
 
 
+def test_intervals_widen_when_other_markets_have_lately_been_missed(spark):
+    sundays = np.array([4, 4, 5, 4, 5, 4, 4, 5, 4, 4, 5, 4])
+    calm = np.array([100, 104, 97, 102, 99, 103, 98, 101, 100, 102, 99, 5])
+
+    def width_beside(others):
+        markets = {f"Other {n}": others for n in range(40)} | {"Calm": calm}
+        facts = [row for at, y in markets.items() for row in monthly_facts(sundays * y, state=at)]
+        forecast = revenue_forecast_intervals(staged(spark, facts))
+        row = forecast.where("state = 'Calm' AND horizon = 1").first()
+        return row.upper_95 - row.lower_95
+
+    assert width_beside(calm + 30 * (np.arange(12) == 9)) > 3 * width_beside(calm)
+
+
 def test_fits_are_read_as_weak_or_significant(spark):
     assert trend.trend_regression(months(spark, [5, 1, 6, 2, 5])).first()[-1] == "weak"
     (summary,) = trend.trend_report(months(spark, [1, 2, 4, 5, 6])).tail(1)
@@ -249,7 +263,7 @@ def test_intervals_also_cover_at_an_earlier_and_a_later_origin(spark, medium_dir
         forecast = revenue_forecast_intervals(sales.where(F.col("week_start_date") < origin))
         complete = forecast.where("year_month < '2016-07'").toPandas()
         scored = complete.fillna({"country": slow.NULL}).merge(actual, how="left")
-        assert 0.92 <= scored.revenue.fillna(0).between(
+        assert 0.94 <= scored.revenue.fillna(0).between(
             scored.lower_95, scored.upper_95
         ).mean() < 0.98
 
@@ -262,7 +276,7 @@ def test_forecasts_cover_held_out_months_and_beat_a_rolling_mean(spark, medium_d
     scored = forecast.merge(actual, how="left").fillna({"revenue": 0})
     assert set(scored.year_month) == {"2016-04", "2016-05", "2016-06"}
     assert scored.forecast_revenue.between(scored.lower_95, scored.upper_95).all()
-    assert 0.85 <= scored.revenue.between(scored.lower_95, scored.upper_95).mean() <= 0.995
+    assert 0.94 <= scored.revenue.between(scored.lower_95, scored.upper_95).mean() <= 0.995
     # Markets that hardly sell are easy to cover, so the active ones are also judged alone.
     recent = rows[rows.year_month.between("2016-01", "2016-03")].groupby(["country", "state"])
     active = scored.merge(recent.revenue.agg(["size", "sum"]).query("size >= 15").reset_index())
