@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from salesloom.llm.corpus import SMALL_BATCHES, identified
 from salesloom.llm.key_filter import broadcast_filter, may_hold
-from salesloom.llm.words import NON_BLANK, gram_hashes, split_words, spread, text_slices
+from salesloom.llm.words import NON_BLANK, gram_hashes, offsets_of, split_words, spread, text_slices
+from salesloom.operators.joins import join_large
 from salesloom.session import with_settings
 from salesloom.sources.storage import materialize, scratch_path, temporary_scratch, write_parquet
 
@@ -66,14 +67,18 @@ def train_kneser_ney(texts: DataFrame, order: int = 3) -> DataFrame:
         return write_parquet(_weights(terms, contexts, order, 1 / (vocabulary + 1)), path)
 
 
-def perplexities(documents: DataFrame, model: DataFrame) -> DataFrame:
+def perplexities(documents: DataFrame, model: DataFrame, shards: int = 4) -> DataFrame:
     """`text_hash`, `n_words` and `perplexity` of each distinct text. The end mark counts as a word.
 
-    The commonest n-grams would be the hot keys of the join, so tasks look them up in a bounded
-    copy. The others go to the shard of the model that their hash names, unless a Bloom filter rules
-    them out. Neither shortcut changes a result. Where near copies make a rare n-gram hot, adaptive
-    execution splits its shard. Under an empty model all perplexities are null.
+    The corpus is read once. Its tasks look the model's commonest n-grams up in a bounded copy, and
+    store the others unless a Bloom filter rules them out. Those are joined to the model's `shards`
+    one after another, so that only one shard's shuffle is on disk at a time. An n-gram that is rare
+    in the model but hot in the corpus is kept out of the shuffle. None of this changes a result.
+    Under an empty model all perplexities are null.
     """
+    if shards < 1:
+        raise ValueError(f"A model has at least 1 shard, not {shards}.")
+    spark = documents.sparkSession
     grams, order, unknown = model.selectExpr(
         "count(*)", "coalesce(max(order), 1)", "max(if(order = 0, weight, null))"
     ).first()
@@ -83,21 +88,33 @@ def perplexities(documents: DataFrame, model: DataFrame) -> DataFrame:
         common=_commonest(model, grams, order),
         known=broadcast_filter(model, "gram"),
     )
-    requests = (
-        identified(documents)
-        .drop("doc_id")
-        .mapInArrow(look_up, "text_hash long, gram long, n_words long, common_weight long")
-    )
-    sums = (
-        requests.join(model.select("gram", "weight"), "gram", "left")
-        .groupBy("text_hash")
-        .agg(
-            F.max("n_words").alias("n_words"),
-            F.expr("sum(coalesce(common_weight, weight)) div count(n_words) AS weight"),
-        )
-    )
+    schema = "text_hash long, n_words long, weight long, rare_grams array<long>"
     per_word = F.col("weight") / (F.col("n_words") + 1) + F.lit(unknown).cast("long")
-    return sums.select("text_hash", "n_words", F.exp(-per_word / WEIGHT_SCALE).alias("perplexity"))
+    perplexity = F.exp(-per_word / WEIGHT_SCALE).alias("perplexity")
+    path = scratch_path(spark, "perplexities")
+    with temporary_scratch(spark), with_settings(spark, _DROP_SHUFFLE_FILES | SMALL_BATCHES):
+        texts = identified(documents).drop("doc_id")
+        requests = materialize(texts.mapInArrow(look_up, schema), "requests")
+        parts = [_shard_weights(requests, model, shard, shards) for shard in range(shards)]
+        # A text may have been met in several batches, and has then been weighed that many times.
+        sums = (
+            reduce(DataFrame.unionByName, parts, requests.drop("rare_grams"))
+            .groupBy("text_hash")
+            .agg(
+                F.max("n_words").alias("n_words"),
+                F.expr("sum(weight) div count(n_words) AS weight"),
+            )
+        )
+        return write_parquet(sums.select("text_hash", "n_words", perplexity), path)
+
+
+def _shard_weights(requests: DataFrame, model: DataFrame, shard: int, shards: int) -> DataFrame:
+    """What the rare n-grams in one shard of the model add to the `weight` of each text."""
+    in_shard = f"pmod(gram, {shards}) = {shard}"
+    wanted = requests.select("text_hash", F.explode("rare_grams").alias("gram")).where(in_shard)
+    found = join_large(wanted, model.select("gram", "weight").where(in_shard), ["gram"])
+    sums = materialize(found.groupBy("text_hash").agg(F.sum("weight").alias("weight")), "weights")
+    return sums.withColumn("n_words", F.lit(None).cast("long"))
 
 
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
@@ -199,20 +216,28 @@ def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
 def _look_up(
     batches: Iterable[pa.RecordBatch], order: int, common: Broadcast, known: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """For each text, one row with the weight of its common n-grams, and one for each rare one."""
+    """For each text, the weight of its common n-grams, and the rare ones that may be known."""
     common_grams, common_weights = pd.Index(common.value[0]), common.value[1]
-    names = ["text_hash", "gram", "n_words", "common_weight"]
     for part in text_slices(batches):
         hashes, distinct = np.unique(part["text_hash"].to_numpy(), return_index=True)
         n_words, text, place, grams = _padded_grams(part["text"].take(distinct), order)
+        # The start marks are not predicted, but they are the context of the first word.
+        wanted = [
+            (place >= (0 if length == order else -1)) & may_hold(known.value, grams[length])
+            for length in range(1, order + 1)
+        ]
+        end, length = np.nonzero(np.column_stack(wanted))
+        gram, owner = np.stack(grams[1:])[length, end], text[end]
+        rows = common_grams.get_indexer(gram)
+        rare = rows < 0
         totals = np.zeros(len(hashes), np.int64)
-        for length in range(1, order + 1):
-            # The start marks are not predicted, but they are the context of the first word.
-            counted = place >= (0 if length == order else -1)
-            ends = np.flatnonzero(counted & may_hold(known.value, grams[length]))
-            rows = common_grams.get_indexer(grams[length][ends])
-            np.add.at(totals, text[ends[rows >= 0]], common_weights[rows[rows >= 0]])
-            rare = ends[rows < 0]
-            blank = pa.nulls(len(rare), pa.int64())
-            yield pa.record_batch([hashes[text[rare]], grams[length][rare], blank, blank], names)
-        yield pa.record_batch([hashes, hashes, n_words, totals], names)
+        np.add.at(totals, owner[~rare], common_weights[rows[~rare]])
+        bounds = offsets_of(np.bincount(owner[rare], minlength=len(hashes)))
+        yield pa.record_batch(
+            {
+                "text_hash": hashes,
+                "n_words": n_words,
+                "weight": totals,
+                "rare_grams": pa.ListArray.from_arrays(bounds, gram[rare]),
+            }
+        )
