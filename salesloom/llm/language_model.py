@@ -53,7 +53,9 @@ def train_kneser_ney(texts: DataFrame, order: int = 3) -> DataFrame:
     spark = texts.sparkSession
     path = scratch_path(spark, "language-model")
     with temporary_scratch(spark), with_settings(spark, _DROP_SHUFFLE_FILES | SMALL_BATCHES):
-        counts = materialize(_adjusted_counts(texts, order), "gram-counts")
+        counts_path = scratch_path(spark, "gram-counts")
+        with temporary_scratch(spark):
+            counts = write_parquet(_adjusted_counts(texts, order), counts_path)
         discount, vocabulary = _discounts(counts, order)
         contexts = counts.groupBy("context", "order").agg(
             F.sum("count").alias("total"),
@@ -164,10 +166,17 @@ def _weights(terms: DataFrame, contexts: DataFrame, order: int, uniform: float)
             level = materialize(level, "probabilities")
             below = level.selectExpr("gram AS suffix", "own + shared AS lower")
         parts.append(level.selectExpr("gram", "order", "occurrences", "1 + own / shared"))
-    factors = reduce(DataFrame.union, parts).toDF("gram", "order", "occurrences", "factor")
-    return factors.groupBy("gram", "order").agg(
-        F.max("occurrences").alias("occurrences"),
-        F.sum(F.rint(F.log("factor") * WEIGHT_SCALE).cast("long")).alias("weight"),
+    weight = F.rint(F.log("weight") * WEIGHT_SCALE).cast("long")
+    *shorter, longest = (
+        part.toDF("gram", "order", "occurrences", "weight").withColumn("weight", weight)
+        for part in parts
+    )
+    # The longest n-grams are no context, so they have one part and need no shuffle.
+    return (
+        reduce(DataFrame.union, shorter)
+        .groupBy("gram", "order")
+        .agg(F.max("occurrences").alias("occurrences"), F.sum("weight").alias("weight"))
+        .unionByName(longest)
     )
 
 
