@@ -110,6 +110,11 @@ def perplexities(documents: DataFrame, model: DataFrame, shards: int = 4) -> Dat
         return write_parquet(sums.select("text_hash", "n_words", perplexity), path)
 
 
+def unknown_word_perplexity(model: DataFrame) -> float | None:
+    """The perplexity that a text of only unknown words tends to. An empty model has none."""
+    return model.where("order = 0").agg(F.exp(-F.max("weight") / WEIGHT_SCALE)).first()[0]
+
+
 def _shard_weights(requests: DataFrame, model: DataFrame, shard: int, shards: int) -> DataFrame:
     """What the rare n-grams in one shard of the model add to the `weight` of each text."""
     in_shard = f"pmod(gram, {shards}) = {shard}"
