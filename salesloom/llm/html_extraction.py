@@ -5,10 +5,11 @@
    Nodes that are matched share a *slot*.
 3. Aggregations over all the host's pages say how much of each slot's text is constant, recurs or is
    fresh.
-4. A layout's wrapper drops the constant slots as template. Of the varying ones it keeps the region
-   with most fresh text, since adverts vary too, and leaves out lists of signed entries such as
-   reader comments. Markup that names such furniture is heeded, which also serves hosts with a
-   single page.
+4. A layout's wrapper keeps the region with most fresh text, since adverts vary too, and leaves out
+   lists of signed entries such as reader comments. Markup that names such furniture is heeded,
+   which also serves hosts with a single page.
+5. Within the region, a block is dropped as template only if it is itself constant, or one of a
+   pool, on pages whose articles differ. Near copies prove nothing, however many they are.
 
 No step gathers a host in one task: trees are matched in pairs, and the rest is counting.
 """
@@ -24,7 +25,15 @@ from salesloom.llm.corpus import SMALL_BATCHES
 from salesloom.llm.dom import read_page
 from salesloom.llm.hot_groups import join_salted
 from salesloom.llm.words import text_slices
-from salesloom.llm.wrappers import Node, Slot, align, induce_wrapper
+from salesloom.llm.wrappers import (
+    MIN_VARYING_SHARE,
+    TEMPLATE_SHARE,
+    Node,
+    Slot,
+    Wrapper,
+    align,
+    induce_wrapper,
+)
 from salesloom.operators.common import with_column_once
 from salesloom.operators.joins import join_lookup, join_stored
 from salesloom.session import with_settings
@@ -37,6 +46,7 @@ _BLOCK = pa.struct(
     {"node": pa.int32(), "link_chars": pa.int32(), "in_furniture": pa.bool_(), "text": pa.string()}
 )
 _HASHES = pa.list_(pa.int64())
+_FLAGS = pa.list_(pa.bool_())
 _PAGE_SCHEMA = (
     "page_id long, url string, site long, layout string, "
     "blocks array<struct<node: int, link_chars: int, in_furniture: boolean, text: string>>"
@@ -57,13 +67,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     parsed = _parsed(pages)
     outlines = materialize(_distinct_outlines(parsed), "page-outlines")
     layouts = materialize(_aligned_layouts(parsed, outlines), "layouts")
-    wrappers = _wrappers(layouts, _slot_statistics(outlines, layouts))
-    is_content = "content[b.node] AND NOT array_contains(constants, xxhash64(b.text))"
-    return join_lookup(parsed.drop("layout"), wrappers, ["layout_id"]).select(
+    wrappers = materialize(_wrappers(layouts, _slot_statistics(outlines, layouts)), "wrappers")
+    template = materialize(_template_blocks(_original_blocks(outlines, wrappers)), "template")
+    return _without_template(parsed, wrappers, template).select(
         "page_id",
         "url",
         host_of(F.col("url")).alias("host"),
-        F.array_join(F.expr(f"filter(blocks, b -> {is_content}).text"), "\n").alias("text"),
+        F.array_join("content.text", "\n").alias("text"),
     )
 
 
@@ -164,7 +174,7 @@ def _slot_statistics(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def _wrappers(layouts: DataFrame, statistics: DataFrame) -> DataFrame:
-    """For each layout, which nodes hold `content`, and the `constants` to drop from those."""
+    """For each layout, its `slots` and the fields of its `wrappers.Wrapper`."""
     used = layouts.select("layout_id", F.explode(F.array_distinct("slots")).alias("slot"))
     figures = (
         join_salted(used, statistics, ["slot"], ["layout_id"])
@@ -178,11 +188,81 @@ def _wrappers(layouts: DataFrame, statistics: DataFrame) -> DataFrame:
             for layout, slots, known in zip(batch["layout"], batch["slots"], batch["known"]):
                 by_id = {each["slot"]: Slot(**each["figures"]) for each in known.as_py()}
                 wrappers.append(induce_wrapper(Node.parse(layout.as_py()), slots.as_py(), by_id))
-            content, constants = zip(*wrappers)
-            columns = [
-                batch["layout_id"], pa.array(content), pa.array(constants, _HASHES)
-            ]
-            yield pa.record_batch(columns, ["layout_id", "content", "constants"])
+            types = _FLAGS, _FLAGS, _FLAGS, _HASHES, pa.bool_()
+            rows = batch.select(["layout_id", "slots"])
+            for name, values, kind in zip(Wrapper._fields, zip(*wrappers), types):
+                rows = rows.append_column(name, pa.array(values, kind))
+            yield rows
 
-    schema = "layout_id long, content array<boolean>, constants array<long>"
+    schema = (
+        "layout_id long, slots array<long>, region array<boolean>, suspect array<boolean>, "
+        "heading array<boolean>, constants array<long>, mostly_copies boolean"
+    )
     return layouts.join(figures, "layout_id").mapInArrow(induce, schema)
+
+
+def _original_blocks(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The blocks in the content region of each `page` that has an article of its own.
+
+    Such a page has enough text, besides headings, that no other page has in the same slot.
+    """
+    in_region = """inline(transform(filter(outline, b -> region[b.node]), b -> struct(
+        slots[b.node] AS slot, xxhash64(slots[b.node], b.text_hash) AS block, b.chars,
+        heading[b.node] AS is_heading)))"""
+    pages = join_stored(outlines, wrappers, ["layout_id"])
+    pages = with_column_once(pages, "page", F.xxhash64("layout_id", "outline"))
+    blocks = materialize(pages.selectExpr("page", in_region).distinct(), "region-blocks")
+    shared = blocks.groupBy("block").agg(F.count("*").alias("pages")).where("pages > 1")
+    originals = (
+        join_lookup(blocks, shared, ["block"], "left")
+        .groupBy("page")
+        .agg(
+            F.expr("sum(if(pages IS NULL AND NOT is_heading, chars, 0)) AS own"),
+            F.sum("chars").alias("total"),
+        )
+        .where(F.col("own") >= MIN_VARYING_SHARE * F.col("total"))
+    )
+    return blocks.join(originals, "page", "left_semi")
+
+
+def _template_blocks(blocks: DataFrame) -> DataFrame:
+    """Each `block` that recurs, and is constant in its slot or in a slot that mostly recurs."""
+    blocks = materialize(blocks, "original-blocks")
+    counts = blocks.groupBy("slot", "block", "chars").agg(F.count("*").alias("pages"))
+    shared = materialize(counts.where("pages > 1"), "shared-blocks")
+    slots = blocks.groupBy("slot").agg(
+        F.count_distinct("page").alias("slot_pages"), F.sum("chars").alias("slot_chars")
+    )
+    recurring = shared.groupBy("slot").agg(F.expr("sum(chars * pages) AS recurring"))
+    is_constant = F.col("pages") >= CONSTANT_SHARE * F.col("slot_pages")
+    is_pooled = F.col("recurring") > TEMPLATE_SHARE * F.col("slot_chars")
+    judged = join_lookup(shared, slots.join(recurring, "slot"), ["slot"])
+    return judged.where(is_constant | is_pooled).select("block")
+
+
+def _without_template(parsed: DataFrame, wrappers: DataFrame, template: DataFrame) -> DataFrame:
+    """The pages with their `content`: the blocks of the region that are not `template`.
+
+    Among copies, a page of which next to nothing would be left keeps its whole region.
+    """
+    in_region = """transform(filter(blocks, b -> region[b.node]), b -> struct(b.text, if(
+        suspect[b.node] OR array_contains(constants, xxhash64(b.text)),
+        xxhash64(slots[b.node], xxhash64(b.text)), null) AS block))"""
+    pages = join_stored(parsed.drop("layout"), wrappers, ["layout_id"])
+    pages = pages.selectExpr("page_id", "url", "mostly_copies", f"{in_region} AS whole")
+    pages = pages.withColumn("suspects", F.array_compact("whole.block"))
+    pages = pages.withColumn("suspects_id", F.xxhash64("suspects"))
+    suspects = pages.select("suspects_id", F.explode("suspects").alias("block")).distinct()
+    drops = (
+        join_stored(materialize(suspects, "suspects"), template, ["block"], "left_semi")
+        .groupBy("suspects_id")
+        .agg(F.collect_list("block").alias("dropped"))
+    )
+    rest = "filter(whole, b -> array_contains(dropped, b.block) IS NOT TRUE)"
+    chars = "aggregate({}, 0L, (total, b) -> total + length(b.text))".format
+    is_copy = f"mostly_copies AND {chars('rest')} < {MIN_VARYING_SHARE} * {chars('whole')}"
+    return (
+        join_lookup(pages, drops, ["suspects_id"], "left")
+        .withColumn("rest", F.expr(rest))
+        .withColumn("content", F.expr(f"if({is_copy}, whole, rest)"))
+    )

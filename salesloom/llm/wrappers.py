@@ -14,11 +14,11 @@ from salesloom.llm.dom import HEADINGS, PROSE
 _STRETCH = 128
 
 # A slot is template if this share of its text recurs, and navigation if this share is links.
-_TEMPLATE_SHARE = 0.9
+TEMPLATE_SHARE = 0.9
 _LINK_SHARE = 0.7
 
-# If less of the content region varies, the host's pages are copies and reveal no template.
-_MIN_VARYING_SHARE = 0.15
+# If less of the content region varies, pages are copies and reveal no template.
+MIN_VARYING_SHARE = 0.15
 
 # Less fresh text than this, on the average page, is a label and not prose.
 _MIN_PROSE_CHARS = 60
@@ -48,6 +48,20 @@ class Slot(NamedTuple):
 _UNSEEN_SLOT = Slot(0, 0, 0, 0, 0, 0, 0, [], False)
 
 
+class Wrapper(NamedTuple):
+    """Where a layout's content lies, and where template may stand within it. Flags are in preorder.
+
+    Only blocks of `suspect` nodes and the `constants` can be template. `mostly_copies` says that
+    little of the region varies from page to page.
+    """
+
+    region: list[bool]
+    suspect: list[bool]
+    heading: list[bool]
+    constants: list[int]
+    mostly_copies: bool
+
+
 @dataclass(eq=False)
 class Node:
     """A node of a layout. Equal subtrees have the same `form`."""
@@ -140,10 +154,8 @@ class TreeMatcher:
                 j += 1
 
 
-def induce_wrapper(
-    layout: Node, slot_ids: Sequence[int], slots: dict[int, Slot]
-) -> tuple[list[bool], list[int]]:
-    """Whether each node in preorder holds content, and the hashes of template blocks among them."""
+def induce_wrapper(layout: Node, slot_ids: Sequence[int], slots: dict[int, Slot]) -> Wrapper:
+    """The wrapper of a layout, given the slot of each of its nodes and what those slots hold."""
     nodes = list(layout.walk())
     sharers = Counter(slot_ids)
     for node, slot_id in zip(nodes, slot_ids):
@@ -155,11 +167,15 @@ def induce_wrapper(
     region = _content_region(layout)
     content = {node for node in region if not _is_template(node)}
     varying = sum(node.slot.chars - node.slot.recurring for node in content)
-    if varying < _MIN_VARYING_SHARE * sum(node.slot.chars for node in region):
-        return [node in region for node in nodes], []
     # Where a fixed line shares a slot with the article, only many pages can tell it from a quote.
     constants = {text for node in content if node.slot.pages > 3 for text in node.slot.constants}
-    return [node in content for node in nodes], sorted(constants)
+    return Wrapper(
+        region=[node in region for node in nodes],
+        suspect=[node not in content for node in nodes],
+        heading=[node.tag in HEADINGS for node in nodes],
+        constants=sorted(constants),
+        mostly_copies=varying < MIN_VARYING_SHARE * sum(node.slot.chars for node in region),
+    )
 
 
 def _is_template(node: Node) -> bool:
@@ -168,7 +184,7 @@ def _is_template(node: Node) -> bool:
     if slot.page_share < 0.3 or (node.tag == "h1" and slot.pages <= 3):
         return False
     recurring = slot.constant if node.tag in HEADINGS else slot.recurring
-    return recurring > _TEMPLATE_SHARE * slot.chars
+    return recurring > TEMPLATE_SHARE * slot.chars
 
 
 def _prune_furniture(node: Node, page_weight: float) -> None:

@@ -110,6 +110,26 @@ def test_odd_pages_and_hosts_of_copies(spark):
     assert bag(found, "page_id", "url", "text") == bag((*case[:2], case[3]) for case in cases)
 
 
+def test_near_copies_cost_no_article_its_paragraphs(spark):
+    def article(number, seed, with_list, extra=""):
+        title, body = f"Story {number}", [prose((seed, n), 100) for n in range(4)]
+        items = [prose((number, "item", n), 50) for n in range(2 * with_list)]
+        html = f"<h1>{title}</h1><p>{'<p>'.join(body)}<ul><li>{'<li>'.join(items)}</ul>{extra}"
+        return f"<article>{html}</article>", "\n".join([title, *body, *items])
+
+    fixed = "<p>Reprints need our consent.</p>"
+    cases = [("//wire.example", *article(n, "wire", False)) for n in range(1000)]
+    cases += [("//wire.example", *article(n, n, True)) for n in range(1000, 1020)]
+    cases += [("//wire.example", *article(1020, "wire", True))]
+    for n in range(60):
+        note = prose(("note", n % 3 if n else "once"), 25)
+        html, text = article(n, n, False, f'{fixed}<div class="e">{note}</div>')
+        cases.append(("//notes.example", html, text if n else f"{text}\n{note}"))
+    found = extracted(spark, [(n, url, html) for n, (url, html, _) in enumerate(cases)])
+    texts = dict(found.select("page_id", "text").collect())
+    assert [n for n, case in enumerate(cases) if texts[n] != case[2]] == []
+
+
 def test_no_pages_give_no_texts(spark):
     assert extracted(spark, []).count() == 0
 
