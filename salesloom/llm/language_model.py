@@ -37,6 +37,9 @@ MAX_REPLICATED_GRAMS = 250_000
 # The discounts of counts 1, 2 and more, for an order that has too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# The longest n-grams are weighed in this many parts, so only one part's shuffle is on disk at once.
+_WEIGHT_PARTS = 4
+
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 
 # Every step ends in a stored table, after which its shuffle files only take up disk.
@@ -66,7 +69,9 @@ def train_kneser_ney(texts: DataFrame, order: int = 3) -> DataFrame:
         terms = counts.join(contexts.select("context", "total", "backoff"), "context").withColumn(
             "own", (F.col("count") - discount).cast("double") / F.col("total")
         )
-        return write_parquet(_weights(terms, contexts, order, 1 / (vocabulary + 1)), path)
+        parts = _weights(terms, contexts, order, 1 / (vocabulary + 1))
+        stored = [write_parquet(part, f"{path}/{number}") for number, part in enumerate(parts)]
+    return reduce(DataFrame.unionByName, stored)
 
 
 def perplexities(documents: DataFrame, model: DataFrame, shards: int = 4) -> DataFrame:
@@ -158,7 +163,7 @@ def _discounts(counts: DataFrame, order: int) -> tuple[Column, int]:
     return discount, sum(grams for (length, _), grams in seen.items() if length == 1)
 
 
-def _weights(terms: DataFrame, contexts: DataFrame, order: int, uniform: float) -> DataFrame:
+def _weights(terms: DataFrame, contexts: DataFrame, order: int, uniform: float) -> list[DataFrame]:
     """Interpolate each order with the one below, and add up the two parts of each weight."""
     backoff = F.col("backoff") * F.when(F.col("order") == 1, uniform).otherwise(1.0)
     parts = [contexts.select("context", F.col("order") - 1, "followers", backoff)]
@@ -177,12 +182,13 @@ def _weights(terms: DataFrame, contexts: DataFrame, order: int, uniform: float)
         for part in parts
     )
     # The longest n-grams are no context, so they have one part and need no shuffle.
-    return (
+    summed = (
         reduce(DataFrame.union, shorter)
         .groupBy("gram", "order")
         .agg(F.max("occurrences").alias("occurrences"), F.sum("weight").alias("weight"))
-        .unionByName(longest)
     )
+    number = F.pmod("gram", F.lit(_WEIGHT_PARTS))
+    return [*(longest.where(number == each) for each in range(_WEIGHT_PARTS)), summed]
 
 
 def _commonest(model: DataFrame, grams: int, order: int) -> Broadcast:
