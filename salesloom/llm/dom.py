@@ -47,14 +47,11 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Elements nested deeper than this count as part of their ancestor. Their text is kept.
-_MAX_DEPTH = 60
-
 # The longest text that passes for an author's name or a date.
 _MAX_SIGNATURE_CHARS = 60
 
 
-class Layout(NamedTuple):
+class LayoutNode(NamedTuple):
     """An element without its text. `label` is its tag, and after a dot its first class or id.
 
     It `is_record` if it stands for a run of signed entries, as reader comments are.
@@ -63,7 +60,11 @@ class Layout(NamedTuple):
     label: str
     is_furniture: bool
     is_record: bool
-    children: tuple["Layout", ...]
+    depth: int
+
+
+# A tree as its nodes in preorder. Being flat, it can be stored and read however deep it is.
+Layout = list[LayoutNode]
 
 
 class Block(NamedTuple):
@@ -84,55 +85,80 @@ def read_page(html: str) -> tuple[Layout, list[Block]]:
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\ufeff"))
     builder.close()
-    builder.root.summarise()
-    return builder.root.layout, list(builder.root.blocks(0, False))
+    forms: dict[tuple, int] = {}
+    for element in reversed(builder.elements):
+        element.summarise(forms)
+    return list(builder.root.layout()), list(builder.root.blocks())
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class _Element:
+    """Elements of equal layout have the same `form`. `runs` has the first child of each run."""
+
     label: str
     is_furniture: bool = False
-    depth: int = 0
     content: list["_Element | tuple[int, str]"] = field(default_factory=list)
-    layout: Layout | None = None
+    runs: list["_Element"] = field(default_factory=list)
+    is_record: bool = False
+    form: int = 0
     size: int = 1
     step: int = 0
-
-    def summarise(self) -> bool:
-        """Work out the layout, and each child's step in preorder. Says whether there is text."""
-        self.content = [part for part in self.content if type(part) is tuple or part.summarise()]
-        elements = (part for part in self.content if type(part) is not tuple)
-        children = []
+    # The lengths of the first and the last block, and the first and last node that holds any.
+    first_chars: int = 0
+    last_chars: int = 0
+    first_node: int = 0
+    last_node: int = 0
+
+    def summarise(self, forms: dict[tuple, int]) -> None:
+        """Work out the form, and each child's step in preorder. The children must be done."""
+        self.content = [part for part in self.content if type(part) is tuple or part.content]
+        if not self.content:
+            return
+        elements = [part for part in self.content if type(part) is not tuple]
+        holders = [0] if len(elements) < len(self.content) else []
         for _, alike in groupby(elements, _Element.likeness):
             run = list(alike)
             for element in run:
                 element.step = self.size
-            is_record = len(run) > 1 and all(map(_Element.is_signed, run))
-            children.append(run[0].layout._replace(is_record=is_record))
+                holders += self.size + element.first_node, self.size + element.last_node
+            run[0].is_record = len(run) > 1 and all(map(_Element.is_signed, run))
+            self.runs.append(run[0])
             self.size += run[0].size
-        self.layout = Layout(self.label, self.is_furniture, False, tuple(children))
-        return bool(self.content)
+        shape = self.label, self.is_furniture, *((run.form, run.is_record) for run in self.runs)
+        self.form = forms.setdefault(shape, len(forms))
+        first, last = self.content[0], self.content[-1]
+        self.first_chars = len(first[1]) if type(first) is tuple else first.first_chars
+        self.last_chars = len(last[1]) if type(last) is tuple else last.last_chars
+        self.first_node, self.last_node = min(holders), max(holders)
 
     def likeness(self) -> object:
         """What siblings in a run share. Nameless boxes differ by their place, so they form none."""
-        return id(self) if self.label in _BOXES and not self.is_signed() else self.layout
+        return self if self.label in _BOXES and not self.is_signed() else self.form
 
     def is_signed(self) -> bool:
         """Whether this is an entry of several fields that begins or ends with a very short one."""
-        tags = {each.label.partition(".")[0] for each in (self, *self.layout.children)}
-        if self.size == 1 or not tags <= _ENTRY_PARTS:
-            return False
-        blocks = list(self.blocks(0, False))
-        shortest = min(len(blocks[0].text), len(blocks[-1].text))
-        return len({block.node for block in blocks}) > 1 and shortest <= _MAX_SIGNATURE_CHARS
-
-    def blocks(self, node: int, in_furniture: bool) -> Iterator[Block]:
-        in_furniture = in_furniture or self.is_furniture
-        for part in self.content:
+        return (
+            self.first_node < self.last_node
+            and min(self.first_chars, self.last_chars) <= _MAX_SIGNATURE_CHARS
+            and all(each.label.partition(".")[0] in _ENTRY_PARTS for each in (self, *self.runs))
+        )
+
+    def layout(self) -> Iterator[LayoutNode]:
+        pending = [(self, 0)]
+        while pending:
+            element, depth = pending.pop()
+            yield LayoutNode(element.label, element.is_furniture, element.is_record, depth)
+            pending += [(run, depth + 1) for run in reversed(element.runs)]
+
+    def blocks(self) -> Iterator[Block]:
+        pending = [(self, 0, False)]
+        while pending:
+            part, node, in_furniture = pending.pop()
             if type(part) is tuple:
                 yield Block(node, part[0], in_furniture, part[1])
             else:
-                yield from part.blocks(node + part.step, in_furniture)
+                place = node + part.step, in_furniture or part.is_furniture
+                pending += [(inner, *place) for inner in reversed(part.content)]
 
 
 class _Open(NamedTuple):
@@ -150,6 +176,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.root = _Element("body")
+        self.elements = [self.root]
         self._stack = [_Open("body", self.root, "body", False)]
         self._open_tags = Counter()
         self._text: list[str] = []
@@ -168,11 +195,11 @@ class _TreeBuilder(HTMLParser):
         unseen = unseen or tag in _UNSEEN or _is_hidden(attributes)
         if is_block and not unseen:
             self._end_block()
-            if element.depth < _MAX_DEPTH:
-                in_article = self._open_tags["article"] + self._open_tags["main"] > 0
-                marked = _is_furniture(tag, attributes, in_article)
-                element.content.append(_Element(_label(tag, attributes), marked, element.depth + 1))
-                element = element.content[-1]
+            in_article = self._open_tags["article"] + self._open_tags["main"] > 0
+            marked = _is_furniture(tag, attributes, in_article)
+            element.content.append(_Element(_label(tag, attributes), marked))
+            element = element.content[-1]
+            self.elements.append(element)
         self._stack.append(_Open(tag, element, tag if is_block else block_tag, unseen))
         self._open_tags[tag] += 1
 

@@ -1,8 +1,8 @@
 """Aligning two layouts by simple tree matching, and choosing the content nodes of one."""
 
 import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -70,7 +70,8 @@ class Node:
     is_furniture: bool
     is_record: bool
     children: list["Node"]
-    form: int
+    form: int = 0
+    size: int = 1
     slot: Slot = _UNSEEN_SLOT
     weight: float = 0.0
     has_headline: bool = False
@@ -78,13 +79,16 @@ class Node:
     @classmethod
     def parse(cls, layout: str) -> "Node":
         """The tree of a `dom.Layout` in JSON."""
-
-        def build(label: str, is_furniture: bool, is_record: bool, parts: list) -> Node:
-            children = [build(*part) for part in parts]
-            form = _hash(label, *(child.form for child in children))
-            return cls(label, is_furniture, is_record, children, form)
-
-        return build(*json.loads(layout))
+        nodes, path = [], []
+        for label, is_furniture, is_record, depth in json.loads(layout):
+            nodes.append(cls(label, is_furniture, is_record, []))
+            if depth:
+                path[depth - 1].children.append(nodes[-1])
+            path[depth:] = nodes[-1:]
+        for node in reversed(nodes):
+            node.form = _hash(node.label, *(child.form for child in node.children))
+            node.size += sum(child.size for child in node.children)
+        return nodes[0]
 
     @property
     def tag(self) -> str:
@@ -92,9 +96,11 @@ class Node:
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in preorder."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            node = pending.pop()
+            yield node
+            pending += reversed(node.children)
 
 
 def align(layout: Node, reference: Node, site: int) -> list[int]:
@@ -104,17 +110,16 @@ def align(layout: Node, reference: Node, site: int) -> list[int]:
     takes one that follows from its label and its parent's slot, so like insertions meet as well.
     The paragraphs of one parent are a repeated field, and share a slot wherever they stand.
     """
-    matcher = TreeMatcher()
-
-    def slots(node: Node, partner: Node | None, slot: int) -> Iterator[int]:
-        yield slot
+    matcher, slots, pending = TreeMatcher(), [], [(layout, reference, site)]
+    while pending:
+        node, partner, slot = pending.pop()
+        slots.append(slot)
         pairs = matcher.match(node, partner)[1] if partner else {}
-        for place, child in enumerate(node.children):
+        for place, child in reversed(list(enumerate(node.children))):
             other = partner.children[pairs[place]] if place in pairs else None
             position = None if child.tag in PROSE else pairs.get(place)
-            yield from slots(child, other, _hash(slot, child.label, position))
-
-    return list(slots(layout, reference, site))
+            pending.append((child, other, _hash(slot, child.label, position)))
+    return slots
 
 
 class TreeMatcher:
@@ -127,18 +132,38 @@ class TreeMatcher:
         """The number of matched nodes, and which child of `one` goes with which of `other`."""
         if one.label != other.label:
             return 0, {}
-        if (one.form, other.form) not in self._known:
-            size, pairs = 1, {}
-            for start in range(0, min(len(one.children), len(other.children)), _STRETCH):
-                stretches = (node.children[start : start + _STRETCH] for node in (one, other))
-                for row, column, matched in self._best_pairs(*stretches):
-                    size += matched
-                    pairs[start + row] = start + column
-            self._known[one.form, other.form] = size, pairs
+        pending = [(one, other, False)]
+        while pending:
+            left, right, is_ready = pending.pop()
+            forms = left.form, right.form
+            if forms in self._known:
+                continue
+            if left.form == right.form:
+                self._known[forms] = left.size, {at: at for at in range(len(left.children))}
+            elif is_ready:
+                self._known[forms] = self._match_children(left.children, right.children)
+            else:
+                pending.append((left, right, True))
+                partners = _places(right.children)
+                for row in {child.form: child for child in left.children}.values():
+                    for places in partners[row.label].values():
+                        pending.append((row, right.children[places[0]], False))
         return self._known[one.form, other.form]
 
+    def _match_children(self, rows: list[Node], columns: list[Node]) -> tuple[int, dict[int, int]]:
+        size, pairs = 1, {}
+        for start in range(0, min(len(rows), len(columns)), _STRETCH):
+            stretches = (nodes[start : start + _STRETCH] for nodes in (rows, columns))
+            for row, column, matched in self._best_pairs(*stretches):
+                size += matched
+                pairs[start + row] = start + column
+        return size, pairs
+
+    def _gain(self, row: Node, column: Node) -> int:
+        return self._known[row.form, column.form][0] if row.label == column.label else 0
+
     def _best_pairs(self, rows: list[Node], columns: list[Node]) -> Iterator[tuple[int, int, int]]:
-        gains = [[self.match(row, column)[0] for column in columns] for row in rows]
+        gains = [[self._gain(row, column) for column in columns] for row in rows]
         best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
         for i in reversed(range(len(rows))):
             for j in reversed(range(len(columns))):
@@ -154,6 +179,14 @@ class TreeMatcher:
                 j += 1
 
 
+def _places(siblings: list[Node]) -> dict[str, dict[int, list[int]]]:
+    """Where the siblings stand, by label and form."""
+    places = defaultdict(dict)
+    for place, node in enumerate(siblings):
+        places[node.label].setdefault(node.form, []).append(place)
+    return places
+
+
 def induce_wrapper(layout: Node, slot_ids: Sequence[int], slots: dict[int, Slot]) -> Wrapper:
     """The wrapper of a layout, given the slot of each of its nodes and what those slots hold."""
     nodes = list(layout.walk())
@@ -161,8 +194,8 @@ def induce_wrapper(layout: Node, slot_ids: Sequence[int], slots: dict[int, Slot]
     for node, slot_id in zip(nodes, slot_ids):
         node.slot = slots.get(slot_id, _UNSEEN_SLOT)
         node.weight = 0 if node.tag in HEADINGS else node.slot.fresh / sharers[slot_id]
-    _prune_furniture(layout, sum(node.weight for node in nodes))
-    _prune_records(layout, after_prose=False)
+    _prune_furniture(layout)
+    _prune_records(layout)
     _add_up(layout)
     region = _content_region(layout)
     content = {node for node in region if not _is_template(node)}
@@ -187,19 +220,28 @@ def _is_template(node: Node) -> bool:
     return recurring > TEMPLATE_SHARE * slot.chars
 
 
-def _prune_furniture(node: Node, page_weight: float) -> None:
+def _totals(page: Node, value: Callable[[Node], float]) -> dict[Node, float]:
+    """For each node, the sum of a value over it and all below it."""
+    totals = {}
+    for node in reversed(list(page.walk())):
+        totals[node] = value(node) + sum(map(totals.get, node.children))
+    return totals
+
+
+def _prune_furniture(page: Node) -> None:
     """Cut off what is marked as furniture, unless it plainly wraps the article.
 
     A headline in it stays if it changes from page to page.
     """
+    weights = _totals(page, lambda node: node.weight)
+    mains = _totals(page, lambda node: node.tag == "main")
+    titles = _totals(page, lambda node: node.tag == "h1")
+    headings = _totals(page, lambda node: node.tag in HEADINGS)
 
     def wraps_article(box: Node) -> bool:
-        tags = {inner.tag for inner in box.walk()}
-        most = 2 * sum(inner.weight for inner in box.walk()) > page_weight
-        titled = "h1" in tags and box.tag in ("article", "div", "section")
-        return "main" in tags or (
-            most and (titled or (box.tag == "form" and bool(tags & HEADINGS)))
-        )
+        most = 2 * weights[box] > weights[page]
+        titled = titles[box] > 0 and box.tag in ("article", "div", "section")
+        return mains[box] > 0 or (most and (titled or (box.tag == "form" and headings[box] > 0)))
 
     def remains(box: Node) -> list[Node]:
         if not box.is_furniture or wraps_article(box):
@@ -207,35 +249,39 @@ def _prune_furniture(node: Node, page_weight: float) -> None:
         headlines = (inner for inner in box.walk() if inner.tag == "h1" and inner.slot.pages > 1)
         return [each for each in headlines if 2 * each.slot.recurring < each.slot.chars]
 
-    node.children = [kept for child in node.children for kept in remains(child)]
-    for child in node.children:
-        _prune_furniture(child, page_weight)
+    for node in page.walk():
+        node.children = [kept for child in node.children for kept in remains(child)]
 
 
-def _prune_records(node: Node, after_prose: bool) -> bool:
-    """Cut off signed entries that follow fresh prose, and say whether such prose has begun.
+def _prune_records(page: Node) -> None:
+    """Cut off signed entries that follow fresh prose.
 
     A box goes with its entries, unless it has fresh text besides.
     """
-    after_prose = after_prose or (node.weight > _MIN_PROSE_CHARS and not _is_template(node))
-    kept = []
-    for child in node.children:
-        if after_prose and child.slot.holds_records:
-            continue
-        had_records = after_prose and any(inner.slot.holds_records for inner in child.walk())
-        after_prose = _prune_records(child, after_prose)
-        if not had_records or sum(inner.weight for inner in child.walk()) > _MIN_PROSE_CHARS:
-            kept.append(child)
-    node.children = kept
-    return after_prose
-
-
-def _add_up(node: Node) -> None:
-    node.has_headline = node.tag == "h1" and not _is_template(node)
-    for child in node.children:
-        _add_up(child)
-        node.weight += child.weight
-        node.has_headline |= child.has_headline
+    nodes = list(page.walk())
+    after_prose, has_begun = set(), False
+    for node in nodes:
+        if has_begun:
+            after_prose.add(node)
+        has_begun = has_begun or (node.weight > _MIN_PROSE_CHARS and not _is_template(node))
+    records, weights = _totals(page, lambda node: node.slot.holds_records), {}
+
+    def stays(node: Node) -> bool:
+        if node not in after_prose or not records[node]:
+            return True
+        return not node.slot.holds_records and weights[node] > _MIN_PROSE_CHARS
+
+    for node in reversed(nodes):
+        node.children = list(filter(stays, node.children))
+        weights[node] = node.weight + sum(map(weights.get, node.children))
+
+
+def _add_up(page: Node) -> None:
+    for node in reversed(list(page.walk())):
+        node.has_headline = node.tag == "h1" and not _is_template(node)
+        for child in node.children:
+            node.weight += child.weight
+            node.has_headline |= child.has_headline
 
 
 def _appeal(node: Node) -> float:
@@ -267,20 +313,26 @@ def _content_region(page: Node) -> set[Node]:
 
 def _follow_fresh_text(node: Node) -> Iterator[Node]:
     """Descend into the box with most fresh text, keeping the prose that stands right beside it."""
-    boxes = [child for child in node.children if child.tag not in PROSE]
-    best = max(boxes, key=_appeal, default=None)
-    peers = [box for box in boxes if box.label == best.label]
-    if best and best.label in ("div", "td", "tr"):
-        peers = [best] if node.tag == "body" or 3 * best.weight > 2 * node.weight else peers
-    if sum(peer.weight for peer in peers) <= node.weight - sum(box.weight for box in boxes):
-        yield from node.walk()
-        return
-    if node.tag != "body":
-        yield node
-        peers = peers + [child for child in node.children if child.tag in PROSE]
-    alone = sum(peer.label == best.label for peer in peers) == 1
-    for peer in peers:
-        yield from _follow_fresh_text(peer) if peer is best and alone else peer.walk()
+    pending = [node]
+    while pending:
+        node = pending.pop()
+        boxes = [child for child in node.children if child.tag not in PROSE]
+        best = max(boxes, key=_appeal, default=None)
+        peers = [box for box in boxes if box.label == best.label]
+        if best and best.label in ("div", "td", "tr"):
+            peers = [best] if node.tag == "body" or 3 * best.weight > 2 * node.weight else peers
+        if sum(peer.weight for peer in peers) <= node.weight - sum(box.weight for box in boxes):
+            yield from node.walk()
+            return
+        if node.tag != "body":
+            yield node
+            peers = peers + [child for child in node.children if child.tag in PROSE]
+        alone = sum(peer.label == best.label for peer in peers) == 1
+        for peer in peers:
+            if peer is best and alone:
+                pending.append(peer)
+            else:
+                yield from peer.walk()
 
 
 def _hash(*parts: object) -> int:

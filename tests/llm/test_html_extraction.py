@@ -130,6 +130,16 @@ def test_near_copies_cost_no_article_its_paragraphs(spark):
     assert [n for n, case in enumerate(cases) if texts[n] != case[2]] == []
 
 
+def test_furniture_is_dropped_at_any_depth(spark):
+    cases = []
+    for depth in (70, 3000):
+        for n in range(4):
+            html, text = page_of("semantic", n)
+            cases.append((depth + n, f"//deep{depth}.example", "<div>" * depth + html, text))
+    found = extracted(spark, [case[:3] for case in cases])
+    assert bag(found, "page_id", "text") == bag((case[0], case[3]) for case in cases)
+
+
 def test_no_pages_give_no_texts(spark):
     assert extracted(spark, []).count() == 0
 
