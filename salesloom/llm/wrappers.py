@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 import xxhash
 
 from salesloom.llm.dom import HEADINGS, PROSE
 
-# Longer lists of siblings are matched stretch against stretch, which keeps the cost linear.
-_STRETCH = 128
+# Sibling lists that need a larger table are halved first, which saves memory and loses no match.
+_MAX_TABLE_CELLS = 4096
 
 # A slot is template if this share of its text recurs, and navigation if this share is links.
 TEMPLATE_SHARE = 0.9
@@ -151,18 +152,47 @@ class TreeMatcher:
         return self._known[one.form, other.form]
 
     def _match_children(self, rows: list[Node], columns: list[Node]) -> tuple[int, dict[int, int]]:
-        size, pairs = 1, {}
-        for start in range(0, min(len(rows), len(columns)), _STRETCH):
-            stretches = (nodes[start : start + _STRETCH] for nodes in (rows, columns))
-            for row, column, matched in self._best_pairs(*stretches):
-                size += matched
-                pairs[start + row] = start + column
-        return size, pairs
+        """Equal subtrees at either end have no better partner, so only the rest is searched."""
+        head = _equal_prefix(rows, columns)
+        tail = _equal_prefix(rows[head:][::-1], columns[head:][::-1])
+        row_end, column_end = len(rows) - tail, len(columns) - tail
+        pairs = {at: at for at in range(head)}
+        for row, column in self._best_pairs(rows[head:row_end], columns[head:column_end]):
+            pairs[head + row] = head + column
+        pairs |= {row_end + at: column_end + at for at in range(tail)}
+        return 1 + sum(self._gain(rows[i], columns[j]) for i, j in pairs.items()), pairs
 
     def _gain(self, row: Node, column: Node) -> int:
         return self._known[row.form, column.form][0] if row.label == column.label else 0
 
-    def _best_pairs(self, rows: list[Node], columns: list[Node]) -> Iterator[tuple[int, int, int]]:
+    def _best_pairs(self, rows: list[Node], columns: list[Node]) -> Iterator[tuple[int, int]]:
+        """Long lists are split where a best match crosses the middle row (Hirschberg, 1975)."""
+        if len(rows) < 2 or len(rows) * len(columns) <= _MAX_TABLE_CELLS:
+            yield from self._table_pairs(rows, columns)
+            return
+        middle = len(rows) // 2
+        above = self._prefix_sizes(rows[:middle], columns)
+        below = self._prefix_sizes(rows[middle:][::-1], columns[::-1])[::-1]
+        split = int(np.argmax(above + below))
+        yield from self._best_pairs(rows[:middle], columns[:split])
+        for row, column in self._best_pairs(rows[middle:], columns[split:]):
+            yield middle + row, split + column
+
+    def _prefix_sizes(self, rows: list[Node], columns: list[Node]) -> np.ndarray:
+        """The size of the best match of all the rows with each prefix of the columns."""
+        partners = {
+            label: [np.array(places) for places in forms.values()]
+            for label, forms in _places(columns).items()
+        }
+        best = np.zeros(len(columns) + 1, np.int64)
+        for row in rows:
+            reached = best[:-1].copy()
+            for places in partners.get(row.label, ()):
+                reached[places] += self._gain(row, columns[places[0]])
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], reached))
+        return best
+
+    def _table_pairs(self, rows: list[Node], columns: list[Node]) -> Iterator[tuple[int, int]]:
         gains = [[self._gain(row, column) for column in columns] for row in rows]
         best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
         for i in reversed(range(len(rows))):
@@ -171,7 +201,7 @@ class TreeMatcher:
         i = j = 0
         while best[i][j]:
             if gains[i][j] and best[i][j] == best[i + 1][j + 1] + gains[i][j]:
-                yield i, j, gains[i][j]
+                yield i, j
                 i, j = i + 1, j + 1
             elif best[i][j] == best[i + 1][j]:
                 i += 1
@@ -179,6 +209,11 @@ class TreeMatcher:
                 j += 1
 
 
+def _equal_prefix(rows: list[Node], columns: list[Node]) -> int:
+    unlike = (at for at, (row, column) in enumerate(zip(rows, columns)) if row.form != column.form)
+    return next(unlike, min(len(rows), len(columns)))
+
+
 def _places(siblings: list[Node]) -> dict[str, dict[int, list[int]]]:
     """Where the siblings stand, by label and form."""
     places = defaultdict(dict)

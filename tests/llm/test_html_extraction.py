@@ -169,3 +169,11 @@ def test_matching_skips_an_inserted_sibling_of_the_same_name():
     root, banner, *others = align(page, reference, site=0)
     assert [root, *others] == align(reference, reference, site=0)
     assert banner not in others
+
+
+@pytest.mark.parametrize("ending", ["", "<blockquote>quote</blockquote>"])
+def test_long_sibling_lists_are_matched_whole(ending):
+    rest = "<h2>a</h2><p>b</p>" * 200 + "<div>fixed line</div>"
+    reference, page = tree_of(rest), tree_of("<h3>c</h3><pre>d</pre>" * 70 + rest + ending)
+    assert TreeMatcher().match(page, reference) == (402, {140 + n: n for n in range(401)})
+    assert align(reference, reference, site=0)[-1] in align(page, reference, site=0)
