@@ -172,7 +172,9 @@ def _of_kind(sheets: DataFrame, kind: str) -> DataFrame:
 
 def _with_logged_guesses(sheets: DataFrame, path: str) -> DataFrame:
     guesses = guessed_headers(sheets)
-    write_csv(sheets.select("file_id", "file_name").distinct().join(guesses, "file_id"), path)
+    names = sheets.select("file_id", "file_name").distinct()
+    # Headers pack so tightly that Spark, going by their files, would broadcast millions of them.
+    write_csv(names.join(guesses.hint("merge"), "file_id"), path)
     return with_guessed_dates(sheets, guesses)
 
 

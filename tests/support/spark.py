@@ -38,20 +38,33 @@ def executed(rows: DataFrame) -> str:
 
 
 @contextmanager
-def scans_of(spark: SparkSession, name: str) -> Iterator[list[str]]:
-    """After the block, the list has an entry for each scan of a file or folder of that name."""
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list has the physical plan of each query and write that ran in it."""
     store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
-    scans = []
+    plans = []
     bus.waitUntilEmpty()
     earlier = store.executionsList().lastOption()
     last_id = earlier.get().executionId() if earlier.isDefined() else -1
-    yield scans
+    yield plans
     bus.waitUntilEmpty()
     executions = store.executionsList().reverseIterator()
     while executions.hasNext() and (execution := executions.next()).executionId() > last_id:
-        scans += re.findall(
-            rf"Location: .*/{re.escape(name)}]", execution.physicalPlanDescription()
-        )
+        plans.append(execution.physicalPlanDescription())
+
+
+def writes_to(plans: list[str], path_part: str) -> list[str]:
+    """Those of the plans that write to such a path."""
+    return [plan for plan in plans if re.search(rf"Arguments: file:\S*/{path_part}\b", plan)]
+
+
+@contextmanager
+def scans_of(spark: SparkSession, name: str) -> Iterator[list[str]]:
+    """After the block, the list has an entry for each scan of a file or folder of that name."""
+    scans = []
+    with plans_run(spark) as plans:
+        yield scans
+    for plan in plans:
+        scans += re.findall(rf"Location: .*/{re.escape(name)}]", plan)
 
 
 def rows_scanned(rows: DataFrame) -> int:
