@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesloom.functions.dates import month_of, year_month
-from salesloom.operators.joins import fingerprint
+from salesloom.operators.joins import fingerprint, join_large
 from salesloom.sources.storage import temporary_scratch
 from salesloom.sources.versioned import VersionedTable
 
@@ -65,15 +65,16 @@ def stored_candidates(table: VersionedTable, batch: DataFrame, keys: Sequence[st
 
     Only the batch's months are read, and of those only the pages that can hold its sheets.
     For a batch of ordinary size, rows with other keys are dropped during the scan too; a larger
-    batch leaves that to the shuffle that follows.
+    batch drops them by a shuffled join. So what follows never has to hold the whole table.
     """
     if table.is_empty():
         return table.read()
     months = dict(batch.groupBy(month_of()).count().select(year_month(), "count").collect())
     stored = table.read(months).where(table.clusters_of(batch))
-    if sum(months.values()) > MAX_BROADCAST_KEYS:
-        return stored
     hashes = batch.select(fingerprint(keys).alias("key_hash")).distinct()
+    if sum(months.values()) > MAX_BROADCAST_KEYS:
+        hashed = stored.withColumn("key_hash", fingerprint(keys))
+        return join_large(hashed, hashes, ["key_hash"], "left_semi").drop("key_hash")
     return stored.join(F.broadcast(hashes), fingerprint(keys) == F.col("key_hash"), "left_semi")
 
 

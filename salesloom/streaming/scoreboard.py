@@ -9,6 +9,7 @@ from salesloom.operators.cleaning import clean_facts
 from salesloom.operators.derive import with_derived_columns
 from salesloom.operators.revisions import clean_contributions, winning_revisions
 from salesloom.schema import BUSINESS_KEY, SEGMENT_WEEK_DDL
+from salesloom.session import DROP_SHUFFLE_FILES, with_settings
 from salesloom.sources.versioned import VersionedTable
 from salesloom.streaming.job import StreamingJob, cached, stored_candidates
 
@@ -47,13 +48,14 @@ class RevisedScoreboard(StreamingJob):
         entries = clean_facts(with_derived_columns(facts), self.allow_list).selectExpr(
             *BUSINESS_KEY, f"CAST(NULL AS {_VERSION_TYPE}) AS version", "1L AS row_count", "revenue"
         )
-        self._post(entries, "seed")
+        with with_settings(facts.sparkSession, DROP_SHUFFLE_FILES):
+            self._post(entries, "seed")
 
     def commit(self, batch: DataFrame, change: str) -> None:
         offers = clean_contributions(winning_revisions(batch), self.allow_list)
         entries = stored_candidates(self.ledger, batch, BUSINESS_KEY)
         with cached(_corrections(offers, entries)) as corrections:
-            self._post(corrections.hint("rebalance"), change)
+            self._post(corrections, change)
 
     def read(self) -> DataFrame:
         """The sub-categories that have clean rows, ranked by revenue. Ties share a rank."""
@@ -65,7 +67,9 @@ class RevisedScoreboard(StreamingJob):
         """The ledger goes last: until then, a replay computes the same entries."""
         board = _by_product(self.board.read().unionByName(_by_product(entries)))
         self.board.replace(board.where("row_count > 0"), change=change)
-        self.ledger.append(entries.select("*", year_month("week_start_date")), change)
+        # The ledger sorts what each task writes, so tasks get shares of a fixed size.
+        dated = entries.select("*", year_month("week_start_date"))
+        self.ledger.append(dated.hint("rebalance", "year_month", "sheet_id"), change)
 
 
 def _by_product(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,13 @@
 """Neither a task nor a broadcast holds a share of the data that grows with it."""
 
 from salesloom.plans.folder_etl import csv_sheets, load_sheets
+from salesloom.queries.inputs import allow_list
+from salesloom.sources.tables import read_table
+from salesloom.streaming import job
+from salesloom.streaming.dedup import FactDeduplication
+from salesloom.streaming.scoreboard import RevisedScoreboard
 from tests.support.files import sheet
-from tests.support.rows import files_frame, values
+from tests.support.rows import fact, files_frame, frame, values
 from tests.support.spark import plans_run, writes_to
 
 
@@ -15,3 +20,21 @@ def test_guessed_headers_are_logged_without_a_broadcast(spark, tmp_path):
     logged = spark.read.csv(f"{tmp_path}/guessed_headers", header=True)
     expected = [("a.csv", "2015-03-01"), ("a.csv", "2015-03-08")]
     assert sorted(values(logged, "file_name", "week_start_date")) == expected
+
+
+def test_the_ledger_is_seeded_in_shares_of_a_fixed_size(spark, odd_dir, tmp_path):
+    board = RevisedScoreboard(spark, str(tmp_path), allow_list(spark, odd_dir))
+    with plans_run(spark) as plans:
+        board.seed(read_table(spark, odd_dir, "weekly_facts"))
+    (plan,) = writes_to(plans, "ledger")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
+def test_a_batch_too_large_to_broadcast_meets_only_its_own_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(job, "MAX_BROADCAST_KEYS", 0)
+    dedup = FactDeduplication(spark, str(tmp_path))
+    stored = frame(spark, [fact(state=state) for state in (None, "a", "b")])
+    dedup.commit(dedup.prepare(stored), "first")
+    batch = frame(spark, [fact(state=state) for state in (None, None, "b", "c")])
+    found = job.stored_candidates(dedup.table, batch, ["sheet_id", "state"])
+    assert values(found.sort("state"), "state") == [(None,), ("b",)]
