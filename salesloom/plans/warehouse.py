@@ -152,11 +152,12 @@ class Warehouse:
         path = f"{self.location}/{name}"
         storage.claim_output(self.spark, path)
         options = {"format": "parquet", "mode": "overwrite", "partitionBy": partition_by}
-        if self.database:
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
-            rows.write.saveAsTable(f"{self.database}.{name}", path=path, **options)
-        else:
-            rows.write.save(path, **options)
+        with storage.without_sorting(rows.sparkSession, partition_by):
+            if self.database:
+                self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
+                rows.write.saveAsTable(f"{self.database}.{name}", path=path, **options)
+            else:
+                rows.write.save(path, **options)
         storage.publish_text(self.spark, self._schema_path(name), rows.schema.json())
         return self.table(name)
 

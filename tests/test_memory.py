@@ -1,6 +1,9 @@
 """Neither a task nor a broadcast holds a share of the data that grows with it."""
 
+import pytest
+
 from salesloom.plans.folder_etl import csv_sheets, load_sheets
+from salesloom.queries.catalog import all_queries
 from salesloom.queries.inputs import allow_list
 from salesloom.sources.tables import read_table
 from salesloom.streaming import job
@@ -38,3 +41,17 @@ def test_a_batch_too_large_to_broadcast_meets_only_its_own_keys(spark, tmp_path,
     batch = frame(spark, [fact(state=state) for state in (None, None, "b", "c")])
     found = job.stored_candidates(dedup.table, batch, ["sheet_id", "state"])
     assert values(found.sort("state"), "state") == [(None,), ("b",)]
+
+
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [
+        ("clean_table_publish", "sales_clean"),
+    ],
+)
+def test_partitioned_facts_are_written_without_a_sort(spark, odd_dir, name, folder):
+    with plans_run(spark) as plans:
+        all_queries()[name](spark, odd_dir)
+    (plan,) = writes_to(plans, folder)
+    assert "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
