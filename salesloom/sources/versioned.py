@@ -166,10 +166,13 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write, typed = f"data/write=w{uuid.uuid4().hex}", rows.to(self.schema)
-        writer = typed.write
+        path = f"{self.path}/{write}"
         if self.cluster_by:
             writer = typed.sortWithinPartitions(*self._layout).write.options(**_CLUSTERED_PAGES)
-        writer.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+            writer.parquet(path, partitionBy=self.partition_by)
+        else:
+            with storage.without_sorting(rows.sparkSession, self.partition_by):
+                typed.write.parquet(path, partitionBy=self.partition_by)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
