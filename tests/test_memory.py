@@ -50,6 +50,7 @@ def test_a_batch_too_large_to_broadcast_meets_only_its_own_keys(spark, tmp_path,
         ("view_publish_scan", "sales_clean"),
         ("warehouse_setup", "sales_clean"),
         ("fact_revision_upsert", r"fact-store-\w+/data"),
+        ("fact_repair_run", "sales_clean"),
     ],
 )
 def test_partitioned_facts_are_written_without_a_sort(spark, odd_dir, name, folder):
