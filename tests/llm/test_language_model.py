@@ -88,19 +88,36 @@ def test_a_rare_passage_that_many_texts_share_is_scored_exactly(spark, monkeypat
 def test_the_training_text_grows_with_the_trusted_text(spark):
     def trained_on(count):
         documents = documents_of(spark, [prose(n, 12) for n in range(count)])
-        verdicts = classify_quality(documents, documents, min_training_texts=5)
+        verdicts = classify_quality(documents, documents)
         return verdicts.where("in_training").count()
 
-    assert [trained_on(800), trained_on(4_000)] == pytest.approx([50, 250], rel=0.3)
+    assert [trained_on(800), trained_on(4_000)] == [800, 4_000]
 
 
 def test_the_training_text_grows_just_above_its_floor_too(spark):
     sizes = {"en": 200, "fr": 420, "de": 900}
     rows = [(n, prose((lang, n), 12), lang, "web") for lang in sizes for n in range(sizes[lang])]
     documents = documents_of(spark, rows)
-    verdicts = classify_quality(documents, documents, min_training_texts=100)
+    verdicts = classify_quality(documents, documents)
     trained = Counter(row.lang for row in verdicts.where("in_training").collect())
-    assert trained == {"en": 106, "fr": 120, "de": 150}
+    assert trained == {"en": 200, "fr": 420, "de": 900}
+
+
+def test_every_trusted_text_counts_in_the_model_and_in_the_limit(spark):
+    texts = [prose(n, 60) for n in range(34)]
+    documents = documents_of(spark, [(n, text, "en", "web") for n, text in enumerate(texts)])
+    verdicts = classify_quality(documents, spark.range(30).toDF("doc_id")).sort("doc_id").collect()
+    whole = PlainKneserNey(texts[:30], 3)
+    expected = [whole.perplexity(text) for text in texts]
+    assert [row.perplexity for row in verdicts] == pytest.approx(expected, rel=1e-5)
+
+    folds = [[texts[row.doc_id] for row in verdicts[:30] if row.text_hash % 2 == n] for n in (0, 1)]
+    models = [PlainKneserNey(others, 3) for others in reversed(folds)]
+    held_out = [("en", model.perplexity(text)) for model, own in zip(models, folds) for text in own]
+    reference = spark.createDataFrame(held_out, "lang string, perplexity double")
+    unknown = 1 / whole.probability((b"unknown",))
+    limit = perplexity_limits(reference, 0.995, unknown=unknown).first().max_perplexity
+    assert [row.max_perplexity for row in verdicts] == pytest.approx([limit] * 34, rel=1e-5)
 
 
 def test_classifier_rejects_junk_and_keeps_unlabelled_good_text(spark):
@@ -115,11 +132,9 @@ def test_classifier_rejects_junk_and_keeps_unlabelled_good_text(spark):
     ]
     rows = good + junk + odd_rows()
     trusted = spark.createDataFrame([(n,) for n in [*range(400), 7, None]], "doc_id long")
-    verdicts = classify_quality(
-        documents_of(spark, rows), trusted, min_training_texts=150
-    ).collect()
+    verdicts = classify_quality(documents_of(spark, rows), trusted).collect()
     assert bag((row.doc_id,) for row in verdicts) == bag(row[:1] for row in rows)
-    assert Counter(row.lang for row in verdicts if row.in_training) == {"en": 141, "fr": 71}
+    assert Counter(row.lang for row in verdicts if row.in_training) == {"en": 266, "fr": 134}
     by_id = {row.doc_id: row for row in verdicts}
     assert all(by_id[doc_id].kept for doc_id in [*range(400, 600), 1003, 9004, 9005])
     assert not any(by_id[doc_id].kept for doc_id in (1000, 1001, 1002, 9000, 9001, 9002))
@@ -158,10 +173,10 @@ def test_thinly_labelled_languages_beside_a_large_one_reject_their_junk(spark):
         trusted += range(first, first + 90)
         junk.update(range(first + 200, first + 220))
     ids = spark.createDataFrame([(n,) for n in trusted], "doc_id long")
-    verdicts = classify_quality(documents_of(spark, rows), ids, min_training_texts=100).collect()
+    verdicts = classify_quality(documents_of(spark, rows), ids).collect()
     assert {row.doc_id for row in verdicts if not row.kept} == junk
     trained = Counter(row.lang for row in verdicts if row.in_training)
-    assert trained["de"] == trained[None] >= 45
+    assert trained["de"] == trained[None] == 90
 
 
 @pytest.mark.parametrize("texts, kept", [([], []), (["some words", None], [(0, True), (1, False)])])
