@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from salesloom.llm import queries
+from salesloom.llm import quality_classifier, queries
 from salesloom.llm.definitions import sql_definition
 from salesloom.llm.html_extraction import extract_main_text
 from salesloom.sources.storage import materialize
-from tests.llm.support import bag, documents_of, odd_rows, plain_words, with_clashing_columns
+from tests.llm.support import bag, documents_of, odd_rows, plain_words, prose, with_clashing_columns
 from tests.llm.test_quality_rules import plain_statistics
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_tokens import plain_ids
@@ -141,6 +141,22 @@ def test_each_stage_drops_its_own_cases_and_keeps_good_documents(spark, folder,
     assert {row.doc_id for row in corpus_pipeline.packing(spark, docs, folder).collect()} == before
 
 
+def test_the_classifier_stage_learns_from_every_trusted_text(spark, tmp_path, monkeypatch):
+    train, sizes = quality_classifier.train_kneser_ney, []
+
+    def train_and_count(texts, order):
+        sizes.append(texts.count())
+        return train(texts, order)
+
+    monkeypatch.setattr(quality_classifier, "train_kneser_ney", train_and_count)
+    labels = [{"doc_id": n, "quality": int(n < 12), "toxic": 0} for n in range(14)]
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    docs = documents_of(spark, [prose(n, 20) for n in range(16)])
+    corpus_pipeline.quality_classifier(spark, docs, str(tmp_path))
+    *folds, whole = sizes
+    assert whole == sum(folds) == 12
+
+
 def test_run_packs_the_ids_of_what_is_kept(spark, folder, texts):
     pieces = corpus_pipeline.run(spark, folder).collect()
     packed = {piece.doc_id for piece in pieces}
