@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from salesloom.llm import language_model
+from salesloom.llm import gram_counts, language_model
 from salesloom.llm.corpus import identified
 from salesloom.llm.quality_classifier import classify_quality, perplexity_limits
 from salesloom.operators import joins
+from salesloom.sources import storage
 from tests.llm.support import bag, documents_of, odd_rows, prose
 
 
@@ -85,6 +86,39 @@ def test_a_rare_passage_that_many_texts_share_is_scored_exactly(spark, monkeypat
     assert sorted(row.perplexity for row in found) == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_model_built_in_many_buckets_and_parts_matches_the_recursion(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BUCKET_BYTES", 2_000)
+    monkeypatch.setattr(gram_counts, "_MAX_WAITING_GRAMS", 10)
+    training = [*TRAINING, TRAINING[0], None]
+    model = language_model.train_kneser_ney(documents_of(spark, training), 4)
+    grams = [row.gram for row in model.collect()]
+    assert len(grams) == len(set(grams))
+    documents = documents_of(spark, SCORED)
+    scores = identified(documents).join(language_model.perplexities(documents, model), "text_hash")
+    found = [row.perplexity for row in scores.orderBy("doc_id").collect()]
+    plain = PlainKneserNey(training, 4)
+    assert found == pytest.approx([plain.perplexity(text) for text in SCORED], rel=1e-5)
+
+
+def test_scoring_stores_the_rare_grams_of_one_shard_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_REPLICATED_GRAMS", 0)
+    files, sizes = [], []
+
+    def store_and_measure(rows, purpose):
+        stored = storage.materialize(rows, purpose)
+        if "rare_grams" in stored.columns:
+            assert not any(storage.exists(spark, path) for path in files)
+            files.extend(stored.inputFiles())
+            sizes.append(stored.selectExpr("sum(size(rare_grams))").first()[0])
+        return stored
+
+    documents = documents_of(spark, TRAINING)
+    model = language_model.train_kneser_ney(documents)
+    monkeypatch.setattr(language_model, "materialize", store_and_measure)
+    language_model.perplexities(documents, model, shards=2)
+    assert max(sizes) < 0.7 * sum(sizes)
+
+
 def test_the_training_text_grows_with_the_trusted_text(spark):
     def trained_on(count):
         documents = documents_of(spark, [prose(n, 12) for n in range(count)])
