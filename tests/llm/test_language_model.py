@@ -119,6 +119,24 @@ def test_scoring_stores_the_rare_grams_of_one_shard_at_a_time(spark, monkeypatch
     assert max(sizes) < 0.7 * sum(sizes)
 
 
+def test_the_filter_of_a_large_shard_stays_within_eight_megabytes(spark, monkeypatch):
+    build, sizes = language_model.broadcast_filter, []
+
+    def build_and_measure(*arguments):
+        known = build(*arguments)
+        sizes.append(known.value.nbytes)
+        return known
+
+    monkeypatch.setattr(language_model, "broadcast_filter", build_and_measure)
+    # These n-grams are made up for the test, and occur in no text.
+    padding = spark.range(4_300_000).selectExpr("xxhash64(id)", "3", "1L", "7L")
+    model = language_model.train_kneser_ney(documents_of(spark, TRAINING)).union(padding)
+    (found,) = language_model.perplexities(documents_of(spark, SCORED[:1]), model, 1).collect()
+    assert max(sizes) <= 8 << 20
+    expected = PlainKneserNey(TRAINING, 3).perplexity(SCORED[0])
+    assert found.perplexity == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_training_text_grows_with_the_trusted_text(spark):
     def trained_on(count):
         documents = documents_of(spark, [prose(n, 12) for n in range(count)])
