@@ -2,10 +2,13 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from salesloom.llm import gram_counts, language_model
+from salesloom.llm import gram_counts, gram_keys, language_model
 from salesloom.llm.corpus import identified
 from salesloom.llm.quality_classifier import classify_quality, perplexity_limits
 from salesloom.operators import joins
@@ -119,6 +122,37 @@ def test_scoring_stores_the_rare_grams_of_one_shard_at_a_time(spark, monkeypatch
     assert max(sizes) < 0.7 * sum(sizes)
 
 
+def test_counts_leave_the_disk_as_the_model_takes_their_place(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BUCKET_BYTES", 450)
+    write, sizes = DataFrameWriter.parquet, []
+
+    def measure_and_write(writer, path, **options):
+        if "language-model" in path:
+            sizes.append(storage.size_of(spark, f"{folder}/*/gram-counts-*")[1])
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    with storage.temporary_scratch(spark):
+        folder = storage.scratch_path(spark, "any").rpartition("/")[0]
+        model = language_model.train_kneser_ney(documents_of(spark, TRAINING))
+        assert sizes[-1] < 0.6 * sizes[0]
+        monkeypatch.setattr(language_model, "MAX_REPLICATED_GRAMS", 10)
+        monkeypatch.setattr(language_model, "_BUCKET_GRAMS", 200)
+        found = language_model.perplexities(documents_of(spark, SCORED * 2), model, 2).collect()
+    expected = map(PlainKneserNey(TRAINING, 3).perplexity, {text or "" for text in SCORED})
+    assert sorted(row.perplexity for row in found) == pytest.approx(sorted(expected), rel=1e-5)
+
+
+def test_words_of_any_length_have_equal_keys_only_if_they_are_equal():
+    words = ["a" * size + end for size in range(40) for end in ("a", "b", "\x00", "é", ".")]
+    texts = [" ".join(words), None, " \t\x0b", "\r\n".join(reversed(words))]
+    tokens, bounds = gram_keys.padded_tokens(pa.array(texts), 3)
+    first, null, blank, last = (tokens[start:end].tolist() for start, end in pairwise(bounds))
+    assert null == blank == [gram_keys.START, gram_keys.START, gram_keys.END]
+    assert first[2:-1] == last[2:-1][::-1]
+    assert len(set(first[2:-1])) == len(words)
+
+
 def test_the_filter_of_a_large_shard_stays_within_eight_megabytes(spark, monkeypatch):
     build, sizes = language_model.broadcast_filter, []
 
