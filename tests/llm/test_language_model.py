@@ -122,6 +122,28 @@ def test_scoring_stores_the_rare_grams_of_one_shard_at_a_time(spark, monkeypatch
     assert max(sizes) < 0.7 * sum(sizes)
 
 
+def test_a_model_joined_in_more_turns_makes_no_more_rows_for_each_text(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_REPLICATED_GRAMS", 10)
+    texts = [prose(("short", n), 12) for n in range(500)]
+    documents = documents_of(spark, texts)
+    model = language_model.train_kneser_ney(documents_of(spark, TRAINING))
+    expected = sorted(map(PlainKneserNey(TRAINING, 3).perplexity, texts))
+    counts = []
+
+    def store_and_count(rows, purpose):
+        stored = storage.materialize(rows, purpose)
+        counts[-1] += stored.count()
+        return stored
+
+    monkeypatch.setattr(language_model, "materialize", store_and_count)
+    for bucket_grams in (200_000, 200):
+        monkeypatch.setattr(language_model, "_BUCKET_GRAMS", bucket_grams)
+        counts.append(0)
+        found = language_model.perplexities(documents, model, shards=1).collect()
+        assert sorted(row.perplexity for row in found) == pytest.approx(expected, rel=1e-5)
+    assert 0 < counts[1] - counts[0] < len(texts) / 10
+
+
 def test_counts_leave_the_disk_as_the_model_takes_their_place(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_BUCKET_BYTES", 450)
     write, sizes = DataFrameWriter.parquet, []
