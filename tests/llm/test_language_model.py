@@ -4,11 +4,12 @@ import math
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from salesloom.llm import gram_counts, gram_keys, language_model
+from salesloom.llm import gram_counts, gram_keys, language_model, packed_model, records
 from salesloom.llm.corpus import identified
 from salesloom.llm.quality_classifier import classify_quality, perplexity_limits
 from salesloom.operators import joins
@@ -165,6 +166,54 @@ def test_counts_leave_the_disk_as_the_model_takes_their_place(spark, monkeypatch
     assert sorted(row.perplexity for row in found) == pytest.approx(sorted(expected), rel=1e-5)
 
 
+def test_the_classifier_frees_its_texts_once_counted_and_its_model_once_applied(spark, monkeypatch):
+    write, copies = DataFrameWriter.parquet, []
+
+    def stored(purpose):
+        return sum(size for name, size, _ in storage.list_files(spark, folder) if purpose in name)
+
+    def measure_and_write(writer, path, **options):
+        if "language-model" in path:
+            copies.append(stored("training"))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    documents = documents_of(spark, TRAINING)
+    with storage.temporary_scratch(spark):
+        folder = storage.scratch_path(spark, "any").rpartition("/")[0]
+        assert classify_quality(documents, documents).count() == len(TRAINING)
+        assert copies[0] > 0 and copies[-1] == 0
+        assert stored("language-model") == 0
+
+
+def test_a_packed_model_scores_exactly_while_its_used_shards_leave_the_disk(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BUCKET_BYTES", 700)
+    monkeypatch.setattr(language_model, "MAX_REPLICATED_GRAMS", 500)
+    with storage.temporary_scratch(spark):
+        folder = storage.scratch_path(spark, "any").rpartition("/")[0]
+        sizes = []
+
+        def remove_and_measure(key):
+            sizes.append(storage.size_of(spark, f"{folder}/language-model-*")[1])
+            store.remove_up_to(key)
+
+        with language_model.packed_training(spark) as store:
+            model = language_model.train_kneser_ney(documents_of(spark, TRAINING))
+        assert model.count() < packed_model.unpack_model(model).count() / 5
+        documents = documents_of(spark, SCORED)
+        found = language_model.perplexities(documents, model, 2, release=remove_and_measure)
+        found = sorted(row.perplexity for row in found.collect())
+    assert 0 < sizes[1] < 0.8 * sizes[0]
+    expected = map(PlainKneserNey(TRAINING, 3).perplexity, {text or "" for text in SCORED})
+    assert found == pytest.approx(sorted(expected), rel=1e-5)
+
+
+@pytest.mark.parametrize("keys", [[], [3, 2, 1, 2, -1, -2], [2**63 - 1, 0, -(2**63), 2**63 - 2]])
+def test_keys_that_differ_only_in_their_lowest_bits_are_sorted_too(keys):
+    ordered, places = records.sorted_keys(np.array(keys, np.int64))
+    assert ordered.tolist() == [keys[place] for place in places] == sorted(keys)
+
+
 def test_words_of_any_length_have_equal_keys_only_if_they_are_equal():
     words = ["a" * size + end for size in range(40) for end in ("a", "b", "\x00", "é", ".")]
     texts = [" ".join(words), None, " \t\x0b", "\r\n".join(reversed(words))]
