@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.operators.bloom import might_contain
 from salesloom.sources.storage import materialize
 
 # The largest lookup table, in uncompressed bytes, that is copied to every executor.
@@ -66,6 +67,23 @@ def join_large(
     return hot.unionByName(join_null_safe(facts.where(~is_hot), stored.hint("merge"), keys, how))
 
 
+def split_unmatched(
+    facts: DataFrame, stored: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Facts that are sure to have no key of the stored table, and the others, which need a join.
+
+    This keeps most facts out of the shuffle where only few of them match. The others are stored,
+    because `join_large` reads them several times. A table that is small enough to broadcast needs
+    no shuffle, so all facts are left to the join.
+    """
+    listed = stored.select(*keys)
+    hash_alike = listed.dtypes == facts.select(*keys).dtypes
+    if not hash_alike or _measured_bytes(listed) <= MAX_BROADCAST_BYTES:
+        return facts.limit(0), facts
+    may_match = might_contain(listed, fingerprint(keys))
+    return facts.where(~may_match), materialize(facts.where(may_match), "join-candidates")
+
+
 def _fingerprint_sql(columns: Sequence[str], seed: int = 0) -> str:
     parts = ", ".join(f"isnull({column}), {column}" for column in columns)
     return f"xxhash64({seed}, {parts})"

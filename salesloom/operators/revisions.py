@@ -11,7 +11,7 @@ from salesloom.functions.dates import month_of, year_month
 from salesloom.functions.sums import exact_sum
 from salesloom.operators.cleaning import clean_facts, with_rule_flags
 from salesloom.operators.derive import with_derived_columns
-from salesloom.operators.joins import join_lookup
+from salesloom.operators.joins import join_lookup, split_unmatched
 from salesloom.schema import BUSINESS_KEY, MEASURES
 
 REVISION_COLUMNS = (*BUSINESS_KEY, *MEASURES, "revision_id", "revised_at", "withdrawn")
@@ -32,7 +32,9 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 def unrevised(facts: DataFrame, revisions: DataFrame) -> DataFrame:
     """The facts whose business key has no revision."""
-    return join_lookup(facts, revisions.select(*BUSINESS_KEY).distinct(), BUSINESS_KEY, "left_anti")
+    unmatched, candidates = split_unmatched(facts, revisions, BUSINESS_KEY)
+    revised_keys = revisions.select(*BUSINESS_KEY).distinct()
+    return unmatched.unionByName(join_lookup(candidates, revised_keys, BUSINESS_KEY, "left_anti"))
 
 
 def clean_contributions(revisions: DataFrame, allow_list: DataFrame) -> DataFrame:

@@ -74,3 +74,15 @@ def rows_scanned(rows: DataFrame) -> int:
     nodes = (leaves.apply(place) for place in range(leaves.size()))
     scans = (node for node in nodes if "parquet" in node.nodeName())
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def largest_shuffle(rows: DataFrame) -> int:
+    """The most rows that one shuffle takes when a query without adaptive execution runs."""
+    rows.collect()
+    most, waiting = 0, [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+    return most
