@@ -8,32 +8,41 @@ from pyspark.sql import functions as F
 from salesloom.functions.sums import sums, totals
 
 TEXT_DIMENSIONS = ("country", "state", "product_category", "sub_category", "customer_gender")
+FILING = ("sub_category", "product_category")
 
 
-def label_variants(facts: DataFrame, dimensions: Sequence[str] = TEXT_DIMENSIONS) -> DataFrame:
+def label_counts(facts: DataFrame, dimensions: Sequence[str] = TEXT_DIMENSIONS) -> DataFrame:
+    """The `row_count` and `total_revenue` of each combination of labels.
+
+    Both audits take such `counted` facts too, with or without the revenue, and so can share a scan.
+    """
+    return facts.groupBy(*dimensions).agg(F.count("*").alias("row_count"), *totals("revenue"))
+
+
+def label_variants(
+    facts: DataFrame, dimensions: Sequence[str] = TEXT_DIMENSIONS, *, counted: bool = False
+) -> DataFrame:
     """Labels that differ from a commoner one only in case, outer spaces or Unicode form."""
-    combinations = facts.groupBy(*dimensions).agg(
-        F.count("*").alias("row_count"), *totals("revenue")
-    )
-    labels = (
-        combinations.unpivot(["row_count", "total_revenue"], list(dimensions), "dimension", "label")
-        .groupBy("dimension", "label")
-        .agg(F.sum("row_count").alias("row_count"), *sums("total_revenue"))
-    )
+    combinations = facts if counted else label_counts(facts, dimensions)
+    figures = combinations.drop(*dimensions).columns
+    each = combinations.unpivot(figures, list(dimensions), "dimension", "label")
+    labels = _rolled_up(each, ("dimension", "label"))
     alike = Window.partitionBy("dimension", F.collate(F.trim("label"), "UNICODE_CI"))
     usual = F.first("label").over(alike.orderBy(F.desc("row_count"), "label"))
     return labels.withColumn("usual_label", usual).where("label != usual_label")
 
 
-def misfiled_categories(facts: DataFrame) -> DataFrame:
+def misfiled_categories(facts: DataFrame, *, counted: bool = False) -> DataFrame:
     """Facts filed under no category, or another than the one their sub-category mostly has."""
-    filings = (
-        facts.where("sub_category IS NOT NULL")
-        .groupBy("sub_category", "product_category")
-        .agg(F.count("*").alias("row_count"), *totals("revenue"))
-    )
+    named = facts.where("sub_category IS NOT NULL")
+    filings = _rolled_up(named, FILING) if counted else label_counts(named, FILING)
     commonest_first = Window.partitionBy("sub_category").orderBy(
         F.isnull("product_category"), F.desc("row_count"), "product_category"
     )
     judged = filings.withColumn("usual_category", F.first("product_category").over(commonest_first))
     return judged.where("product_category IS DISTINCT FROM usual_category")
+
+
+def _rolled_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    revenue = sums("total_revenue") if "total_revenue" in counts.columns else []
+    return counts.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), *revenue)

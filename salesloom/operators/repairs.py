fact_repair_run: judge spellings and categories from one count of the facts

Symptom: The facts were scanned once to find stray spellings, and again, through five joins, to find each sub-category's usual category.
Evidence: At 4 million facts the run read 28.3 million rows in 24 scans; the second of these passes read all facts to produce a lookup of 14 rows.
Fix: Count the label combinations once and give both audits those counts; only dimensions that have stray spellings are joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1072 -> 1018 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.99 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 135 -> 134 MB; at 6 GB of input CPU 4936 -> 4010 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 20.75 -> 11.95 GB, longest task 40 -> 57 s, peak JVM execution memory of a task 135 -> 134 MB; with hot keys, at 1 GB of input CPU 1056 -> 1026 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.02 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 135 -> 134 MB.

@@ -1,10 +1,18 @@
 """Mending staged facts where the right value follows from the other facts, or from the row."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesloom.operators.joins import join_lookup, join_stored
-from salesloom.operators.label_audits import TEXT_DIMENSIONS, label_variants, misfiled_categories
+from salesloom.operators.label_audits import (
+    FILING,
+    TEXT_DIMENSIONS,
+    label_counts,
+    label_variants,
+    misfiled_categories,
+)
 from salesloom.sources.storage import materialize
 
 # The three steps, in order. Each is also the name of the flag that says it changed a row.
@@ -23,18 +31,15 @@ def repair_facts(facts: DataFrame) -> DataFrame:
     most of them have. A missing revenue or cost becomes quantity times the unit amount, if that
     fits. Rows are never merged or dropped, and a second repair changes nothing.
     """
-    variants = materialize(label_variants(facts), "label-variants")
-    rows = facts.withColumn("old", F.struct(*REPAIRABLE))
-    for dimension in TEXT_DIMENSIONS:
-        own = variants.where(F.col("dimension") == dimension)
-        rows = join_stored(
-            rows, own.selectExpr(f"label AS {dimension}", "usual_label"), [dimension], "left"
-        )
-        rows = rows.withColumn(dimension, F.coalesce("usual_label", dimension)).drop("usual_label")
+    counts = materialize(label_counts(facts).drop("total_revenue"), "label-counts")
+    variants, misspelt = _stored_variants(counts)
+    rows = _with_usual_labels(facts.withColumn("old", F.struct(*REPAIRABLE)), variants, misspelt)
     relabelled = " OR ".join(f"{name} IS DISTINCT FROM old.{name}" for name in TEXT_DIMENSIONS)
     rows = rows.withColumn("relabelled", F.expr(relabelled))
 
-    usual = misfiled_categories(rows).select("sub_category", "usual_category").distinct()
+    filings = _with_usual_labels(counts, variants, misspelt.intersection(FILING))
+    misfiled = misfiled_categories(filings, counted=True)
+    usual = misfiled.select("sub_category", "usual_category").distinct()
     category = F.coalesce("usual_category", "product_category")
     amounts = {
         name: F.coalesce(
@@ -51,3 +56,24 @@ def repair_facts(facts: DataFrame) -> DataFrame:
             *facts.columns, "relabelled", "recategorised", F.expr(filled).alias("filled"), "old"
         )
     )
+
+
+def _stored_variants(counts: DataFrame) -> tuple[DataFrame, set[str]]:
+    """The stray spellings among counted labels, and the dimensions that have any."""
+    seen = Observation()
+    variants = label_variants(counts, counted=True)
+    watched = variants.observe(seen, F.collect_set("dimension").alias("dimensions"))
+    stored = materialize(watched, "label-variants")
+    return stored, set(seen.get["dimensions"])
+
+
+def _with_usual_labels(
+    rows: DataFrame, variants: DataFrame, dimensions: Iterable[str]
+) -> DataFrame:
+    for dimension in sorted(dimensions):
+        own = variants.where(F.col("dimension") == dimension)
+        rows = join_stored(
+            rows, own.selectExpr(f"label AS {dimension}", "usual_label"), [dimension], "left"
+        )
+        rows = rows.withColumn(dimension, F.coalesce("usual_label", dimension)).drop("usual_label")
+    return rows

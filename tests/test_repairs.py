@@ -6,7 +6,9 @@ from salesloom.plans.fact_repair import REPAIRED, run_fact_repair
 from salesloom.plans.warehouse import CLEAN, Warehouse
 from salesloom.queries.inputs import facts_to_store
 from salesloom.sources.storage import materialize
+from tests.support.compare import assert_same_rows
 from tests.support.rows import fact, frame, values
+from tests.support.spark import scans_of
 
 
 def test_each_step_mends_its_fault_and_is_logged(spark, tmp_path):
@@ -43,3 +45,28 @@ def test_a_second_repair_changes_nothing(spark, odd_dir):
     assert repaired.count() == facts.count()
     assert not repaired.where(changed).isEmpty()
     assert repair_facts(repaired.select(facts.columns)).where(changed).isEmpty()
+
+
+def test_spellings_and_categories_are_judged_from_one_scan(spark, odd_dir):
+    with scans_of(spark, "weekly_facts.parquet") as scans:
+        repair_facts(facts_to_store(spark, odd_dir))
+    assert len(scans) == 1
+
+
+def test_every_repeat_and_spelling_votes_for_its_category_but_no_null_does(spark):
+    # Sub-category, category and copies, then the sub-category and category as repaired.
+    filings = [
+        ("Oars", "Boats", 3, "Oars", "Gear"),
+        ("Oars", "Gear", 2, "Oars", "Gear"),
+        ("oars ", "gear", 2, "Oars", "Gear"),
+        ("Oars", None, 9, "Oars", "Gear"),
+        ("", "Gear", 1, "", "Boats"),
+        ("", "Boats", 1, "", "Boats"),
+        ("Ropes", None, 2, "Ropes", None),
+        (None, "BOATS", 1, None, "Boats"),
+        (None, None, 2, None, None),
+    ]
+    copies = [filing for filing in filings for _ in range(filing[2])]
+    rows = [fact(sub_category=sub, product_category=top, state=None) for sub, top, *_ in copies]
+    repaired = values(repair_facts(frame(spark, rows)), "sub_category", "product_category")
+    assert_same_rows(repaired, [filing[3:] for filing in copies])
