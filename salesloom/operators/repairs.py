fact_repair_run: write its tables without a scratch copy of all facts

Symptom: Every fact was written to scratch with its old values, and that copy was read four times: for the log, the totals, the repaired table and the clean table.
Evidence: At 4 million facts the copy was the costliest stage (27 of 78 CPU s), and its reads were 16 of the run's 24.4 million rows.
Fix: Write the repaired table and the log straight from the stored lookups, take the totals during that write, and publish the clean table from the repaired one; facts are still copied first if they come from a table that is being replaced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1072 -> 1018 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.99 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 135 -> 134 MB; at 6 GB of input CPU 4936 -> 4010 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 20.75 -> 11.95 GB, longest task 40 -> 57 s, peak JVM execution memory of a task 135 -> 134 MB; with hot keys, at 1 GB of input CPU 1056 -> 1026 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.02 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 135 -> 134 MB.

@@ -33,8 +33,10 @@ def repair_facts(facts: DataFrame) -> DataFrame:
     """
     counts = materialize(label_counts(facts).drop("total_revenue"), "label-counts")
     variants, misspelt = _stored_variants(counts)
-    rows = _with_usual_labels(facts.withColumn("old", F.struct(*REPAIRABLE)), variants, misspelt)
-    relabelled = " OR ".join(f"{name} IS DISTINCT FROM old.{name}" for name in TEXT_DIMENSIONS)
+    # Old values pass the joins as plain columns, so `old` is built only for rows that need it.
+    rows = facts.withColumns({f"old_{name}": F.col(name) for name in REPAIRABLE})
+    rows = _with_usual_labels(rows, variants, misspelt)
+    relabelled = " OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in TEXT_DIMENSIONS)
     rows = rows.withColumn("relabelled", F.expr(relabelled))
 
     filings = _with_usual_labels(counts, variants, misspelt.intersection(FILING))
@@ -47,14 +49,13 @@ def repair_facts(facts: DataFrame) -> DataFrame:
         )
         for name, unit in _UNIT_AMOUNTS.items()
     }
-    filled = " OR ".join(f"{name} IS DISTINCT FROM old.{name}" for name in _UNIT_AMOUNTS)
+    filled = " OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in _UNIT_AMOUNTS)
+    old = F.struct(*(F.col(f"old_{name}").alias(name) for name in REPAIRABLE)).alias("old")
     return (
         join_lookup(rows, usual, ["sub_category"], "left")
         .withColumn("recategorised", ~category.eqNullSafe(F.col("product_category")))
         .withColumns({"product_category": category, **amounts})
-        .select(
-            *facts.columns, "relabelled", "recategorised", F.expr(filled).alias("filled"), "old"
-        )
+        .select(*facts.columns, "relabelled", "recategorised", F.expr(filled).alias("filled"), old)
     )
 
 

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from salesloom.functions.sums import exact_sum
@@ -13,7 +13,7 @@ from salesloom.operators.repairs import REPAIRABLE, STEPS, repair_facts
 from salesloom.plans.handover import describe
 from salesloom.plans.warehouse import Warehouse
 from salesloom.session import run_together
-from salesloom.sources.storage import materialize
+from salesloom.sources.storage import matching_names, materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,25 +34,52 @@ def run_fact_repair(warehouse: Warehouse, facts: DataFrame, allow_list: DataFram
     The log has each changed row as `repair_facts` gives it, and whether it `was_clean` and
     `is_clean`.
     """
-    judged = materialize(_with_cleanliness(repair_facts(facts), allow_list), "repairs")
-    repaired = judged.select(facts.columns)
-    effect = judged.agg(
-        F.count_if("was_clean").alias("clean_rows_before"),
-        F.count_if("is_clean").alias("clean_rows_after"),
-        F.zeroifnull(exact_sum("if(was_clean, old.revenue, NULL)")).alias("clean_revenue_before"),
-        F.zeroifnull(exact_sum("if(is_clean, revenue, NULL)")).alias("clean_revenue_after"),
-    )
-    changes, figures, *_ = run_together(
+    judged = _with_cleanliness(repair_facts(_safe_from_overwrite(facts, warehouse)), allow_list)
+
+    def republish() -> Row:
+        repaired, effect = _store_repaired(warehouse, judged, facts.columns)
+        warehouse.publish_clean(with_derived_columns(repaired), allow_list)
+        return effect
+
+    # Applying the stored lookups for each of the two writes is cheaper than a copy of all rows.
+    changes, figures = run_together(
         warehouse.spark,
         lambda: warehouse.replace_table(REPAIR_LOG, judged.where(" OR ".join(STEPS))),
-        effect.first,
-        lambda: warehouse.replace_table(REPAIRED, repaired),
-        lambda: warehouse.publish_clean(with_derived_columns(repaired), allow_list),
+        republish,
     )
     log.info("Repair: %s", describe(figures))
     return RepairResult(changes, figures)
 
 
+def _safe_from_overwrite(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The facts, or a copy if they may come from a table that is replaced while they are read.
+
+    Part files have unique names, by whatever path they are reached. Cached facts name no files.
+    """
+    pattern = f"{warehouse.location}/{{{REPAIRED},{REPAIR_LOG}}}/part-*"
+    replaced = set(matching_names(warehouse.spark, pattern))
+    read = {path.rpartition("/")[2] for path in facts.inputFiles()}
+    at_risk = replaced & read if read else replaced
+    return materialize(facts, "facts-to-repair") if at_risk else facts
+
+
+def _store_repaired(
+    warehouse: Warehouse, judged: DataFrame, columns: list[str]
+) -> tuple[DataFrame, Row]:
+    """Replace the repaired facts, and total the clean rows and revenue as they are written."""
+    effect = Observation()
+    rows = judged.selectExpr(*columns, "was_clean", "is_clean", "old.revenue AS old_revenue")
+    watched = rows.observe(
+        effect,
+        F.count_if("was_clean").alias("clean_rows_before"),
+        F.count_if("is_clean").alias("clean_rows_after"),
+        F.zeroifnull(exact_sum("if(was_clean, old_revenue, NULL)")).alias("clean_revenue_before"),
+        F.zeroifnull(exact_sum("if(is_clean, revenue, NULL)")).alias("clean_revenue_after"),
+    )
+    repaired = warehouse.replace_table(REPAIRED, watched.select(columns))
+    return repaired, Row(**effect.get)
+
+
 def _with_cleanliness(repaired: DataFrame, allow_list: DataFrame) -> DataFrame:
     """Judge each row twice by the rules of the clean table: with its old values and its new."""
     rows = repaired.withColumn("new", F.struct(*REPAIRABLE))

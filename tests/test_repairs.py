@@ -1,14 +1,18 @@
 """Repairs of staged facts. The faults are made up for the tests."""
 
+import re
+
+import pytest
+
 from salesloom.operators.cleaning import allow_list_of
 from salesloom.operators.repairs import STEPS, repair_facts
-from salesloom.plans.fact_repair import REPAIRED, run_fact_repair
+from salesloom.plans.fact_repair import REPAIR_LOG, REPAIRED, run_fact_repair
 from salesloom.plans.warehouse import CLEAN, Warehouse
-from salesloom.queries.inputs import facts_to_store
+from salesloom.queries.inputs import allow_list, clean_sales, facts_to_store
 from salesloom.sources.storage import materialize
 from tests.support.compare import assert_same_rows
 from tests.support.rows import fact, frame, values
-from tests.support.spark import scans_of
+from tests.support.spark import plans_run, scans_of, writes_to
 
 
 def test_each_step_mends_its_fault_and_is_logged(spark, tmp_path):
@@ -70,3 +74,43 @@ def test_every_repeat_and_spelling_votes_for_its_category_but_no_null_does(spark
     rows = [fact(sub_category=sub, product_category=top, state=None) for sub, top, *_ in copies]
     repaired = values(repair_facts(frame(spark, rows)), "sub_category", "product_category")
     assert_same_rows(repaired, [filing[3:] for filing in copies])
+
+
+def test_amounts_are_read_only_to_write_the_three_tables(spark, odd_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with plans_run(spark) as plans:
+        run_fact_repair(warehouse, facts_to_store(spark, odd_dir), allow_list(spark, odd_dir))
+    passes = [plan for plan in plans if re.search(r"ReadSchema: .*revenue:", plan)]
+    assert len(passes) == 3
+    assert all(writes_to(passes, name) for name in (REPAIRED, REPAIR_LOG, CLEAN))
+
+
+@pytest.mark.parametrize("source", ["table", "link", "cache"])
+def test_the_repaired_table_can_be_repaired_in_place(spark, tmp_path, source):
+    warehouse, scope = Warehouse(spark, str(tmp_path)), allow_list_of(spark, ["Sea Kayaks"])
+    rows = [fact(), fact(), fact(state=None), fact(sub_category="sea kayaks", revenue=None)]
+    run_fact_repair(warehouse, frame(spark, rows).drop("loaded_at"), scope)
+    facts = warehouse.table(REPAIRED)
+    expected = facts.toArrow()
+    if source == "link":
+        (tmp_path / "latest").symlink_to(tmp_path / REPAIRED)
+        facts = spark.read.parquet(f"{tmp_path}/latest")
+    elif source == "cache":
+        facts = warehouse.table(REPAIRED).cache()
+    changes, effect = run_fact_repair(warehouse, facts, scope)
+    facts.unpersist()
+    assert changes.isEmpty()
+    assert tuple(effect) == (3, 3, 300, 300)
+    assert_same_rows(warehouse.table(REPAIRED).toArrow(), expected)
+
+
+@pytest.mark.parametrize("database", [None, "repairs"])
+def test_the_effect_is_that_on_the_clean_table(spark, odd_dir, empty_dir, tmp_path, database):
+    warehouse = Warehouse(spark, str(tmp_path), database)
+    for folder in (odd_dir, empty_dir):
+        facts, scope = facts_to_store(spark, folder), allow_list(spark, folder)
+        effect = run_fact_repair(warehouse, facts, scope).effect
+        tables = {"before": clean_sales(spark, folder), "after": warehouse.table(CLEAN)}
+        for when, clean in tables.items():
+            totals = clean.selectExpr("count(*)", "zeroifnull(sum(revenue))").first()
+            assert (effect[f"clean_rows_{when}"], effect[f"clean_revenue_{when}"]) == totals
